@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from streetloom.analysis.timetable import trip_hops
-from streetloom.learning import map_matching, route_mode, run_times, snap_tolerance, zones
+from streetloom.learning import centre_lines, map_matching, route_mode, run_times, snap_tolerance, zones
 from streetloom.queries.dataset import Dataset
 from streetloom.runtime import run_together
 from streetloom.settings import LAYER_SETTINGS
@@ -49,3 +49,8 @@ def map_match_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     build = data.build(replace(LAYER_SETTINGS, collapse="cluster", split="chain"))
     lines, network = run_together(spark, [data.route_lines, lambda: build.repair(data.links)])
     return map_matching.match_lines(lines, network.segments, reach=20.0).withColumnRenamed("line_id", "shape_id")
+
+
+def fit_centre_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit one smooth line through the traces of each street that lie within about 6 m of each other."""
+    return centre_lines.fit_centre_lines(Dataset(spark, data_dir, out_dir).route_lines(), spread=6.0)
