@@ -1 +1,26 @@
 """Street networks from transit feeds and line layers, on Spark."""
+
+from streetloom.functions.projection import Projection
+from streetloom.plans.feed import feed_to_network, folders_to_networks
+from streetloom.plans.layers import convert_layer, lines_to_network
+from streetloom.plans.network import Network, NetworkBuild
+from streetloom.session import build_session
+from streetloom.settings import FEED_SETTINGS, LAYER_SETTINGS, Settings
+from streetloom.sources.feed_files import FeedFolders
+from streetloom.sources.store import TableStore
+
+__all__ = [
+    "FEED_SETTINGS",
+    "LAYER_SETTINGS",
+    "FeedFolders",
+    "Network",
+    "NetworkBuild",
+    "Projection",
+    "Settings",
+    "TableStore",
+    "build_session",
+    "convert_layer",
+    "feed_to_network",
+    "folders_to_networks",
+    "lines_to_network",
+]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streetloom.functions.geometry import ENDS, distance, undirected
 from streetloom.operators.duplicates import drop_copies
-from streetloom.operators.skew import balanced_join
+from streetloom.operators.skew import balanced_join, lookup
 from streetloom.operators.spatial import CELL, as_others, cells_near_segments, closest, points_near_segments
 from streetloom.runtime import materialize
 from streetloom.settings import MILLIMETRE
@@ -31,7 +31,7 @@ def dangling_ends(links: DataFrame, snap: float, reach: float) -> DataFrame:
     )
     key = ["own_link_id", "is_end"]
     pairs = points_near_segments(lone, kept, max(snap, reach) + MILLIMETRE).filter("link_id != own_link_id")
-    nearest = closest(materialize(pairs.select(*key, "link_id", "distance")), key, "link_id", MILLIMETRE)
+    nearest = closest(pairs.select(*key, "link_id", "distance"), key, "link_id", MILLIMETRE)
     gap = F.col("least")
     return (
         lone.join(nearest, key, "left")
@@ -75,7 +75,7 @@ def _either_way(links: DataFrame) -> DataFrame:
 def _with_fans(links: DataFrame) -> DataFrame:
     ends = links.selectExpr("*", "explode(array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y))) AS end")
     return (
-        ends.join(ends.groupBy("end").count(), "end")
+        lookup(ends, ends.groupBy("end").count(), ["end"])
         .groupBy(*links.columns)
         .agg(F.max(F.struct("count", "end"))["end"].alias("fan"))
     )

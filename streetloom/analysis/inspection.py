@@ -14,7 +14,7 @@ from streetloom.operators.duplicates import distinct_midpoints, drop_near_duplic
 from streetloom.operators.lines import line_links
 from streetloom.operators.nodes import count_nodes, link_outcome, nodes_on_links
 from streetloom.operators.ordering import first_by, listed_ids
-from streetloom.operators.skew import balanced_join
+from streetloom.operators.skew import balanced_join, lookup
 from streetloom.operators.spatial import as_others, flag_near_segments, own_cell
 from streetloom.operators.splitting import drop_repeated_segments, split_at_nearest
 from streetloom.runtime import materialize
@@ -22,13 +22,14 @@ from streetloom.runtime import materialize
 
 def links_near_endpoints(endpoints: DataFrame, held: DataFrame) -> DataFrame:
     """Spell out the links near each single endpoint: ``(endpoint_id, link_id, own_link_id, x, y)``."""
-    pairs = balanced_join(endpoints.withColumnRenamed("link_id", "own_link_id"), held.select("link_id", "x", "y"), "xy")
+    own = endpoints.withColumnRenamed("link_id", "own_link_id")
+    pairs = balanced_join(own, held.select("link_id", "x", "y"), ["x", "y"])
     return pairs.select("endpoint_id", "link_id", "own_link_id", "x", "y")
 
 
 def describe_nodes(endpoints: DataFrame, nodes: DataFrame, held: DataFrame) -> DataFrame:
     """Each node with lists of the other endpoints at its position and of the links near it."""
-    merged = endpoints.join(nodes, ["x", "y"]).filter("endpoint_id != node_id")
+    merged = lookup(endpoints, nodes, ["x", "y"]).filter("endpoint_id != node_id")
     return (
         nodes.join(listed_ids(merged, ["node_id"], "endpoint_id", "n_others", "other_endpoints"), "node_id", "left")
         .join(listed_ids(held, ["node_id"], "link_id", "n_links", "link_ids"), "node_id")
@@ -92,11 +93,11 @@ def sweep_duplicate_radius(links: DataFrame, radii_cm: Sequence[int]) -> DataFra
 def near_duplicate_groups(links: DataFrame, radius: float) -> DataFrame:
     """Chains of near duplicates. ``drift_m`` is how far a link's midpoint is from that of its group's lowest link."""
     midpoints = link_midpoints(links)
-    groups = chained_groups(distinct_midpoints(midpoints), 2 * radius).drop("id")
-    members = materialize(midpoints.join(groups, ["x", "y"]))
+    groups = chained_groups(distinct_midpoints(midpoints), 2 * radius).drop("id", "is_alone")
+    members = materialize(lookup(midpoints, groups, ["x", "y"]))
     heads = first_by(members, ["cluster_id"], "link_id", F.count("*").alias("group_size"))
     drift = distance("x", "y", "other_x", "other_y")
-    return members.join(as_others(heads, ["cluster_id", "group_size"]), "cluster_id").select(
+    return lookup(members, as_others(heads, ["cluster_id", "group_size"]), ["cluster_id"]).select(
         "link_id", F.col("cluster_id").alias("group_id"), "group_size", drift.alias("drift_m")
     )
 

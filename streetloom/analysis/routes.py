@@ -12,7 +12,7 @@ from streetloom.functions.projection import Projection
 from streetloom.operators.lines import line_links, new_vertices
 from streetloom.operators.ordering import scan
 from streetloom.operators.shapes import DEGREE_ENDS, project_ends, route_shapes
-from streetloom.operators.skew import balanced_join, limit
+from streetloom.operators.skew import balanced_join, limit, lookup
 from streetloom.operators.spatial import points_near_segments
 from streetloom.runtime import materialize
 
@@ -60,7 +60,7 @@ def link_usage(links: DataFrame, trips: DataFrame) -> DataFrame:
     links = materialize(links)
     trip_counts = trips.groupBy("shape_id").agg(F.count_distinct("trip_id").alias("n_trips"))
     by_shapes = (
-        links.join(trip_counts, "shape_id", "left")
+        lookup(links, trip_counts, ["shape_id"], "left")
         .groupBy(*_LINK)
         .agg(F.count("*").alias("n_shapes"), F.sum("n_trips").alias("n_trips"))
     )
@@ -103,7 +103,7 @@ def exclusive_length(links: DataFrame, trips: DataFrame, projection: Projection)
     used = materialize(_route_links(materialize(links), trips))
     crowding = project_ends(used.groupBy(*_LINK).agg(F.count("*").alias("n_routes")), projection)
     return (
-        used.join(crowding, _LINK)
+        lookup(used, crowding, _LINK)
         .groupBy("route_id")
         .agg(
             F.count("*").alias("n_links"),
@@ -127,6 +127,8 @@ def hourly_overlap(links: DataFrame, running_trips: DataFrame, stop_times: DataF
     )
     active = materialize(
         running_trips.filter("route_id IS NOT NULL AND shape_id IS NOT NULL")
+        .select("trip_id", "route_id", "shape_id")
+        .distinct()
         .join(spans, "trip_id")
         .withColumn("hour", F.explode("hours"))
         .groupBy("route_id", "shape_id", F.expr("hour - hour % 64").alias("base"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from streetloom.functions.geometry import distance
 from streetloom.functions.times import seconds, service_day
 from streetloom.operators.ordering import scan
-from streetloom.operators.skew import balanced_join
+from streetloom.operators.skew import Groups, lookup
+from streetloom.runtime import materialize
 
 # GTFS exception types.
 SERVICE_ADDED, SERVICE_REMOVED = 1, 2
@@ -47,7 +48,8 @@ def service_days(calendar_dates: DataFrame) -> DataFrame:
 
 def trips_running_on(trips: DataFrame, calendar_dates: DataFrame, date: int) -> DataFrame:
     """The rows of ``trips`` whose service runs on the ``yyyyMMdd`` date."""
-    return trips.join(service_days(calendar_dates).filter(F.col("service_date") == date), "service_id", "left_semi")
+    running = service_days(calendar_dates).filter(F.col("service_date") == date)
+    return lookup(trips, running, ["service_id"], "left_semi")
 
 
 def daily_route_service(trips: DataFrame, calendar_dates: DataFrame, shape_lengths: DataFrame) -> DataFrame:
@@ -57,14 +59,9 @@ def daily_route_service(trips: DataFrame, calendar_dates: DataFrame, shape_lengt
     service before the calendar multiplies them. Only trips under several services are expanded one by one.
     """
     key = ["route_id", "trip_id"]
-    days = service_days(calendar_dates).select("service_id", "service_day")
-    runs = (
-        trips.dropna(subset=[*key, "service_id"])
-        .select(*key, "service_id", "shape_id")
-        .distinct()
-        .join(shape_lengths, "shape_id", "left")
-        .fillna(0.0, ["length_m"])
-    )
+    days = materialize(service_days(calendar_dates).select("service_id", "service_day"))
+    runs = trips.dropna(subset=[*key, "service_id"]).select(*key, "service_id", "shape_id").distinct()
+    runs = materialize(lookup(runs, shape_lengths, Groups(trips, ["shape_id"]), "left").fillna(0.0, ["length_m"]))
     per_trip = runs.groupBy(*key).agg(
         F.min("service_id").alias("service_id"),
         F.max("service_id").alias("last_service"),
@@ -95,7 +92,7 @@ def stop_headways(running_trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     Departures are counted per second first, so even the busiest stop's window has at most one row per second.
     """
     departures = (
-        stop_times.join(running_trips.select("trip_id").distinct(), "trip_id", "left_semi")
+        lookup(stop_times, running_trips.select("trip_id").distinct(), ["trip_id"], "left_semi")
         .select("stop_id", "trip_id", time_seconds(stop_times, "departure_time").alias("secs"))
         .dropna()
         .groupBy("stop_id", "secs")
@@ -106,7 +103,7 @@ def stop_headways(running_trips: DataFrame, stop_times: DataFrame) -> DataFrame:
         F.sum("n").alias("n_departures"),
         F.min("secs").alias("first_secs"),
         F.max("secs").alias("last_secs"),
-        F.max("gap").alias("longest_gap_secs"),
+        F.expr("coalesce(max(gap), if(sum(n) > 1, 0, NULL)) AS longest_gap_secs"),
         F.expr("try_divide(sum(gap * gap), 2 * sum(gap)) AS mean_wait_secs"),
     )
 
@@ -129,26 +126,26 @@ def expand_frequencies(frequencies: DataFrame) -> DataFrame:
     )
 
 
-def trip_calls(stop_times: DataFrame) -> DataFrame:
+def trip_calls(stop_times: DataFrame, trips: Groups) -> DataFrame:
     """``(trip_id, stop_sequence, stop_id, arrival_secs, departure_secs)`` for every call that has only one version."""
-    version = F.struct("stop_id", "arrival_time", "departure_time")
+    sequence = F.col("stop_sequence")
+    versions = stop_times.select("trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time").distinct()
+    versions = versions.filter("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
     return (
-        stop_times.filter("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
-        .groupBy("trip_id", "stop_sequence")
-        .agg(F.min(version).alias("call"), F.max(version).alias("rival"))
-        .filter("call = rival")
-        .select("trip_id", "stop_sequence", "call.*")
+        scan(versions, trips, ["stop_sequence"], previous={"before": sequence}, following={"after": sequence})
+        .filter("before IS DISTINCT FROM stop_sequence AND after IS DISTINCT FROM stop_sequence")
         .withColumns({f"{event}_secs": time_seconds(stop_times, f"{event}_time") for event in ("arrival", "departure")})
-        .drop("arrival_time", "departure_time")
+        .drop("arrival_time", "departure_time", "before", "after")
     )
 
 
 def interpolate_arrivals(stop_times: DataFrame) -> DataFrame:
     """Space the calls between two timing points evenly. ``time_source`` is ``given``, ``filled`` or ``unknown``."""
-    order = {"by": ["trip_id"], "order_by": ["stop_sequence"], "sized_by": stop_times}
-    ranked = scan(trip_calls(stop_times).drop("departure_secs"), **order, totals={"rank": F.lit(1)})
+    trips = Groups(stop_times, ["trip_id"])
+    calls = trip_calls(stop_times, trips).drop("departure_secs")
+    ranked = scan(calls, trips, ["stop_sequence"], totals={"rank": F.lit(1)})
     timed = F.expr("if(arrival_secs IS NULL, NULL, struct(rank, arrival_secs AS secs))")
-    framed = scan(ranked, **order, previous={"before": timed}, following={"after": timed})
+    framed = scan(ranked, trips, ["stop_sequence"], previous={"before": timed}, following={"after": timed})
     filled = "before.secs + floor((after.secs - before.secs) * (rank - before.rank) / (after.rank - before.rank))"
     return framed.withColumn("filled", F.expr(filled)).selectExpr(
         "trip_id",
@@ -166,8 +163,9 @@ def trip_hops(stop_times: DataFrame, positions: DataFrame) -> DataFrame:
     Columns: ``trip_id``, the first call's ``stop_sequence`` and ``departure_secs``, ``from_stop``, ``to_stop``,
     ``secs`` and the straight ``distance_m``.
     """
+    trips = Groups(stop_times, ["trip_id"])
     following = {"next": F.struct("stop_id", "arrival_secs")}
-    calls = scan(trip_calls(stop_times), ["trip_id"], ["stop_sequence"], following=following, sized_by=stop_times)
+    calls = scan(trip_calls(stop_times, trips), trips, ["stop_sequence"], following=following)
     hops = calls.selectExpr(
         "trip_id",
         "stop_sequence",

@@ -9,7 +9,7 @@ from streetloom.functions.digests import set_digest
 from streetloom.functions.projection import Projection
 from streetloom.operators.ordering import first_by, scan
 from streetloom.operators.shapes import DEGREE_ENDS, POINT_ORDER, has_moved, points_with_previous, shape_links
-from streetloom.operators.skew import balanced_join
+from streetloom.operators.skew import Groups, balanced_join, lookup
 from streetloom.operators.spatial import as_others
 from streetloom.runtime import materialize
 
@@ -24,16 +24,17 @@ def duplicate_shapes(shapes: DataFrame, projection: Projection) -> DataFrame:
     Paths are compared by digests of their numbered points, so no path is ever gathered into one row.
     """
     moved = points_with_previous(shapes, projection).filter(F.col("previous").isNull() | has_moved())
-    paths = scan(moved, ["shape_id"], POINT_ORDER, totals={"pos": F.lit(1)}, sized_by=shapes)
+    by_shape = Groups(shapes, ["shape_id"])
+    paths = scan(moved, by_shape, POINT_ORDER, totals={"pos": F.lit(1)})
     ends = paths.groupBy("shape_id").agg(F.max("pos").alias("last_pos")).filter("last_pos > 0")
     forward, backward = set_digest("pos", "lat", "lon"), set_digest(F.col("last_pos") - F.col("pos"), "lat", "lon")
     digests = materialize(
-        paths.join(ends, "shape_id")
+        lookup(paths, ends, by_shape)
         .groupBy("shape_id")
         .agg(F.least(forward, backward).alias("path"), (forward > backward).alias("is_flipped"))
     )
     groups = first_by(digests, ["path"], "shape_id", F.count("*").alias("group_size"))
-    return digests.join(as_others(groups, ["path", "group_size"]), "path").selectExpr(
+    return lookup(digests, as_others(groups, ["path", "group_size"]), ["path"]).selectExpr(
         "shape_id", "other_shape_id AS first_shape_id", "group_size", "is_flipped != other_is_flipped AS is_reversed"
     )
 
@@ -44,9 +45,9 @@ def similar_shapes(shapes: DataFrame, projection: Projection, threshold: float)
     Shapes with the same links are one *variant*, and only variants are compared. The result is exact.
     """
     links = materialize(shape_links(shapes, projection))
-    digests = links.groupBy("shape_id").agg(set_digest(*_LINK).alias("digest"))
+    digests = materialize(links.groupBy("shape_id").agg(set_digest(*_LINK).alias("digest")))
     names = digests.groupBy("digest").agg(F.min("shape_id").alias("variant"))
-    members = materialize(digests.join(names, "digest").select("shape_id", "variant", "digest.size"))
+    members = materialize(lookup(digests, names, ["digest"]).select("shape_id", "variant", "digest.size"))
     variants = members.filter("shape_id = variant")
 
     similar = _similar_sets(links.join(variants, "shape_id").drop("shape_id"), threshold)
@@ -68,7 +69,7 @@ def _similar_sets(links: DataFrame, threshold: float) -> DataFrame:
     street that most shapes use sorts last, so it suggests no pairs. Candidates are then checked on all links.
     """
     loose = f"{threshold - _SLACK!r}D"
-    links = materialize(links.join(links.groupBy(*_LINK).agg(F.count("*").alias("n_users")), _LINK))
+    links = materialize(lookup(links, links.groupBy(*_LINK).agg(F.count("*").alias("n_users")), _LINK))
     ranked = scan(links, ["variant"], ["n_users", *_LINK], totals={"rank": F.lit(1)})
     fronts = materialize(
         ranked.withColumn("rest", F.expr("size - rank"))

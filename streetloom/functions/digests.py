@@ -13,7 +13,7 @@ def set_digest(*values: Column | str) -> Column:
     sets get the same digest with a chance of about one in 2**128. The rows of a group must be distinct.
     """
     return F.struct(
-        F.count(F.lit(1)).alias("size"),
+        F.count("*").alias("size"),
         F.bit_xor(F.xxhash64(F.lit("low"), *values)).alias("low"),
         F.bit_xor(F.xxhash64(F.lit("high"), *reversed(values))).alias("high"),
     )

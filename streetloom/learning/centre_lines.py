@@ -16,11 +16,14 @@ from streetloom.operators.lines import line_links
 from streetloom.operators.merging import merged_vertices
 from streetloom.operators.nodes import nodes_on_links
 from streetloom.operators.ordering import number_rows, scan
+from streetloom.operators.skew import lookup
 from streetloom.operators.spatial import points_near_segments
 from streetloom.operators.splitting import split_in_order
 from streetloom.runtime import materialize
 
 _PULLS = 2
+# A trace that cuts a bend comes closer to it with every cut.
+_CUTS = 2
 # How strongly a vertex is held in place, relative to the pull of the traces. It only matters along the street.
 _INERTIA = 0.05
 _SMOOTHING = 0.5
@@ -37,7 +40,9 @@ def fit_centre_lines(lines: DataFrame, spread: float) -> DataFrame:
         traces = _moved(traces, _pulled_vertices(traces, spread))
     for offset in (0.0, 0.5):
         traces = _moved(traces, _pooled_vertices(traces, spread, offset))
-    streets = number_rows(_cut_at_vertices(traces, spread / 2), ENDS, "line_id")
+    for _ in range(_CUTS):
+        traces = _fused(_cut_at_vertices(traces, spread))
+    streets = number_rows(traces, ENDS, "line_id")
     as_lines = streets.selectExpr("line_id", "0L AS part", "array(struct(x1 x, y1 y), struct(x2 x, y2 y)) AS geom")
     return _smoothed(materialize(merged_vertices(as_lines)), spread / 4)
 
@@ -83,16 +88,19 @@ def _pulled_vertices(traces: DataFrame, spread: float) -> DataFrame:
 def _pooled_vertices(traces: DataFrame, size: float, offset: float) -> DataFrame:
     """Send the vertices in each grid cell to their centre of mass. Unlike chaining, this cannot swallow a street."""
     cell = {f"cell_{axis}": F.floor(F.col(axis) / size + offset) for axis in "xy"}
-    vertices = _vertices(traces).withColumns(cell)
+    vertices = materialize(_vertices(traces)).withColumns(cell)
     centres = vertices.groupBy(*cell).agg(*(F.expr(f"sum({axis} * mass) / sum(mass) AS to_{axis}") for axis in "xy"))
-    return vertices.join(centres, list(cell))
+    return lookup(vertices, centres, list(cell))
 
 
 def _cut_at_vertices(traces: DataFrame, snap: float) -> DataFrame:
     """Cut the traces at each other's vertices, after which those of one street are equal."""
     nodes = _vertices(traces).withColumn("node_id", F.struct("x", "y"))
-    held = materialize(nodes_on_links(nodes, traces.withColumn("link_id", F.struct(*ENDS)), snap))
-    return split_in_order(held).select(*ENDS).withColumns(undirected()).distinct()
+    held = nodes_on_links(nodes, traces.withColumn("link_id", F.struct(*ENDS, length().alias("length"))), snap)
+    # A vertex beside an end belongs to a side street. Taking only those in a lens around the trace leaves it out.
+    is_end = "(x = link_id.x1 AND y = link_id.y1) OR (x = link_id.x2 AND y = link_id.y2)"
+    held = held.filter(f"{is_end} OR distance < least(along, link_id.length - along)")
+    return split_in_order(materialize(held)).withColumn("weight", F.lit(1))
 
 
 def _smoothed(vertices: DataFrame, noise: float) -> DataFrame:

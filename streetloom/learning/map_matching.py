@@ -18,7 +18,7 @@ from streetloom.operators.kernels import Arcs, index_nodes
 from streetloom.operators.lines import line_links
 from streetloom.operators.ordering import running_totals, scan
 from streetloom.operators.paths import for_each_group
-from streetloom.operators.skew import limit
+from streetloom.operators.skew import Groups, limit
 from streetloom.operators.spatial import points_near_segments
 from streetloom.runtime import materialize
 
@@ -27,6 +27,8 @@ _LEG_METRES = 100.0
 _LEGS_PER_STRETCH = 512
 # A segment this far from the line costs twice its length.
 _NOISE_METRES = 4.0
+# Being away from the end of a leg when the next one starts has a price, which makes the way follow dead ends.
+_LAG_COST_PER_METRE = 8.0
 _OFF_STREET_COST_PER_METRE = 12.0
 _BREAK_COST = 150.0
 # Every corridor row becomes several arcs, so a task takes fewer rows than a block of a plain graph.
@@ -91,7 +93,7 @@ def _cheapest_ways():
         legs = legs.sort_values(["search", "leg"], ignore_index=True)
         rows = rows.sort_values(["search", "leg", "from_node", "to_node"], ignore_index=True)
         leg = pd.MultiIndex.from_frame(legs[["search", "leg"]]).get_indexer(pd.MultiIndex.from_frame(rows[["search", "leg"]]))
-        is_last = ~legs["search"].duplicated(keep="last").to_numpy()
+        is_last, leg_length = ~legs["search"].duplicated(keep="last").to_numpy(), legs["length_m"].to_numpy()
 
         # A state is a network node during one leg, or being off the network before or after a leg.
         nodes, a, b = index_nodes(rows["from_node"].to_numpy(), rows["to_node"].to_numpy())
@@ -110,10 +112,10 @@ def _cheapest_ways():
             zip(
                 (a, b, drive),
                 (b, a, drive),
-                (on[stays], later[stays], to_end[stays]),
+                (on[stays], later[stays], _LAG_COST_PER_METRE * np.minimum(to_end, leg_length[of_leg])[stays]),
                 (before[of_leg], on, _BREAK_COST + _OFF_STREET_COST_PER_METRE * to_start),
                 (on, before[of_leg] + 1, _BREAK_COST + _OFF_STREET_COST_PER_METRE * to_end),
-                (before, before + 1, _OFF_STREET_COST_PER_METRE * legs["length_m"].to_numpy()),
+                (before, before + 1, _OFF_STREET_COST_PER_METRE * leg_length),
             ),
         )
         cost = np.full(before[-1] + 2, np.inf)
@@ -137,7 +139,7 @@ def _cheapest_ways():
 
 
 def _number_paths(matched: DataFrame) -> DataFrame:
-    order = {"by": ["line_id"], "order_by": ["search", "turn"], "sized_by": matched}
+    order = {"by": Groups(matched, ["line_id"]), "order_by": ["search", "turn"]}
     linked = scan(matched, **order, totals={"path_pos": F.lit(1)}, previous={"came_from": F.col("to_node")})
     breaks = F.expr("int(coalesce(came_from != from_node, false))")
     return scan(linked, **order, totals={"earlier_breaks": breaks}).select(

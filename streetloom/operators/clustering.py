@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from streetloom.operators.cliques import CLIQUE, approaches, members_in_reach, summarise_cliques, with_clique
 from streetloom.operators.components import connected_components
+from streetloom.operators.skew import Groups, lookup
 from streetloom.operators.spatial import as_others, points_near_points
 from streetloom.runtime import materialize
 
@@ -19,14 +20,17 @@ from streetloom.runtime import materialize
 def chained_groups(points: DataFrame, reach: float, by: Sequence[str] = ()) -> DataFrame:
     """Add ``cluster_id``, the lowest id that each point ``(id, x, y)`` is tied to by steps of at most ``reach``.
 
-    Ids must be unique over all ``by`` groups. Two cliques are joined at once if a point of one reaches the
-    leader of the other. Their members are compared only where they come close without that.
+    ``is_alone`` marks the points tied to no other position. Ids must be unique over all ``by`` groups.
+
+    Two cliques are joined at once if a point of one reaches the leader of the other. Their members are compared
+    only where they come close without that.
     """
     members = with_clique(points, reach)
+    in_cliques = Groups(members, [*by, *CLIQUE])
     cliques = materialize(summarise_cliques(members, by))
-    members = materialize(members.join(cliques.select(*by, *CLIQUE, "leader"), [*by, *CLIQUE]))
+    led = lookup(members, cliques, in_cliques).select(*by, "x", "y", "leader")
 
-    visits = approaches(members.select(*by, "x", "y", "leader"), cliques, reach, by).filter("leader != other_leader")
+    visits = approaches(led, cliques, reach, by).filter("leader != other_leader")
     visits = materialize(
         visits.withColumns({"a": F.least("leader", "other_leader"), "b": F.greatest("leader", "other_leader")})
     )
@@ -35,36 +39,48 @@ def chained_groups(points: DataFrame, reach: float, by: Sequence[str] = ()) -> D
     proven = members_in_reach(members.select(*by, *CLIQUE, "x", "y"), doubtful, reach, by).select(*certain.columns)
     edges = certain.unionByName(proven).groupBy("a", "b").agg(F.min("other_x").alias("x"), F.min("other_y").alias("y"))
 
-    labels = connected_components(materialize(edges)).withColumnRenamed("node", "leader")
-    labelled = members.join(labels, "leader", "left")
-    return labelled.select(*points.columns, F.coalesce("component", "leader").alias("cluster_id"))
+    labels = cliques.join(connected_components(materialize(edges)).toDF("leader", "component"), "leader", "left")
+    labels = labels.selectExpr(
+        *in_cliques.by,
+        "coalesce(component, leader) AS cluster_id",
+        "component IS NULL AND west = east AND south = north AS is_alone",
+    )
+    return lookup(members, labels, in_cliques).select(*points.columns, "cluster_id", "is_alone")
 
 
-def cluster_points(points: DataFrame, radius: float, min_points: int, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``kind`` and ``cluster_id`` to the points ``(id, x, y)``.
+def cluster_positions(points: DataFrame, radius: float, min_points: int, by: Sequence[str] = ()) -> DataFrame:
+    """Cluster the points ``(id, x, y)``, giving one row per position: its lowest ``id``, ``weight``, ``kind`` and
+    ``cluster_id``.
 
     A point is ``core`` if at least ``min_points`` points, itself included, are within ``radius``. Core points
     within the radius of each other share a cluster, which is named after its lowest core id. A ``border``
     point is within the radius of a core point and takes the lowest such cluster. The rest are ``noise``.
     """
-    place = [*by, "x", "y"]
-    positions = materialize(points.groupBy(*place).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight")))
+    positions = materialize(points.groupBy(*by, "x", "y").agg(F.min("id").alias("id"), F.count("*").alias("weight")))
+    if min_points <= 2:
+        # Any neighbour makes a point core, so there is nothing to count and there are no border points.
+        is_core = ~F.col("is_alone") | (F.col("weight") >= min_points)
+        labels = {"kind": F.when(is_core, "core").otherwise("noise"), "cluster_id": F.when(is_core, F.col("cluster_id"))}
+        return chained_groups(positions, radius, by).withColumns(labels).select(*positions.columns, *labels)
 
     # Only points of a light clique can fail to be core, and few of those are within reach of any one point.
-    members = with_clique(positions, radius)
-    light = members.groupBy(*by, *CLIQUE).agg(F.sum("weight").alias("total")).filter(F.col("total") < min_points)
-    doubtful = materialize(members.join(light, [*by, *CLIQUE], "left_semi").select(*place, "id"))
+    members, clique = with_clique(positions, radius), [*by, *CLIQUE]
+    light = members.groupBy(*clique).agg(F.sum("weight").alias("total")).filter(F.col("total") < min_points)
+    doubtful = materialize(lookup(members, light, clique, "left_semi").select(*positions.columns))
     neighbours = materialize(points_near_points(doubtful, as_others(positions, by), radius, by))
-    sparse = neighbours.groupBy("id").agg(F.sum("other_weight").alias("total")).filter(F.col("total") < min_points)
+    sparse = neighbours.groupBy(*positions.columns).agg(F.sum("other_weight").alias("total"))
+    sparse = sparse.filter(F.col("total") < min_points).drop("total")
 
     core = chained_groups(materialize(positions.join(sparse, "id", "left_anti")), radius, by)
-    labels = core.select(*place, F.lit("core").alias("kind"), "cluster_id")
-    if min_points > 2:
-        border = (
-            neighbours.join(sparse, "id", "left_semi")
-            .join(core.select(F.col("id").alias("other_id"), "cluster_id"), "other_id")
-            .groupBy(*place)
-            .agg(F.lit("border").alias("kind"), F.min("cluster_id").alias("cluster_id"))
-        )
-        labels = labels.unionByName(border)
-    return points.join(labels, place, "left").fillna("noise", ["kind"])
+    others = (
+        neighbours.join(sparse, "id", "left_semi")
+        .join(core.selectExpr("id AS other_id", "cluster_id"), "other_id", "left")
+        .groupBy(*positions.columns)
+        .agg(F.expr("if(count(cluster_id) > 0, 'border', 'noise') AS kind"), F.min("cluster_id").alias("cluster_id"))
+    )
+    return others.unionByName(core.withColumn("kind", F.lit("core")).drop("is_alone"))
+
+
+def cluster_points(points: DataFrame, radius: float, min_points: int, by: Sequence[str] = ()) -> DataFrame:
+    """Add the ``kind`` and ``cluster_id`` of :func:`cluster_positions` to every point."""
+    return lookup(points, cluster_positions(points, radius, min_points, by).drop("id", "weight"), [*by, "x", "y"])

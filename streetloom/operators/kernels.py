@@ -60,11 +60,16 @@ class Arcs:
     def relax(self, weight: np.ndarray, cost: np.ndarray, ceiling: float = np.inf) -> np.ndarray:
         """Lower ``cost`` in place to the cheapest way from any finite entry, and return each entry's last arc or -1.
 
-        ``cost`` may hold several independent searches one after another, each ``n_nodes`` long.
+        ``cost`` may hold several independent searches one after another, each ``n_nodes`` long. Only entries
+        below a rising horizon are expanded, so that few are expanded twice, yet many go in each array operation.
         """
-        via = np.full(len(cost), -1)
-        frontier = np.flatnonzero(np.isfinite(cost))
-        while len(frontier):
+        via, is_queued = np.full(len(cost), -1), np.isfinite(cost)
+        queue, horizon, stride = np.flatnonzero(is_queued), 0.0, weight.mean() / 2
+        while len(queue):
+            horizon = max(horizon + stride, cost[queue].min())
+            is_due = cost[queue] <= horizon
+            frontier = queue[is_due]
+            is_queued[frontier] = False
             arc, owner = self.leaving(frontier % self.n_nodes)
             source = frontier[owner]
             target, offer = source - self.tail[arc] + self.head[arc], cost[source] + weight[arc]
@@ -73,7 +78,9 @@ class Arcs:
             np.minimum.at(cost, target, offer)
             best = offer == cost[target]
             via[target[best]] = arc[best]
-            frontier = target[via[target] == arc]
+            joining = target[(via[target] == arc) & ~is_queued[target]]
+            is_queued[joining] = True
+            queue = np.concatenate([queue[~is_due], joining])
         return via
 
     def inflow(self, own: np.ndarray) -> np.ndarray:

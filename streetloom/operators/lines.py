@@ -48,9 +48,10 @@ def measure_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def line_links(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per pair of consecutive, unequal vertices: ``(line_id, pos, x1, y1, x2, y2)``."""
+    """One row per pair of consecutive, unequal vertices, with ``pos, x1, y1, x2, y2`` in place of ``part, geom``."""
     first_pos = _sum_over_earlier_parts(F.size("geom") - 1, [*by, "line_id"])
-    return _links_of_parts(drawn_parts(lines).withColumn("_first_pos", first_pos)).select(*by, "line_id", "pos", *ENDS)
+    links = _links_of_parts(drawn_parts(lines).withColumn("_first_pos", first_pos))
+    return links.select(*lines.drop("part", "geom").columns, "pos", *ENDS)
 
 
 def chop_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

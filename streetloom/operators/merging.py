@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetloom.operators.lines import assemble_lines, drawn_parts, line_links
+from streetloom.operators.skew import lookup
 from streetloom.runtime import materialize, materialize_and_count
 
 _JUMPS_PER_PASS = 3
@@ -30,8 +31,9 @@ def merged_vertices(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Crossings and overlaps neither join nor cut anything.
     """
     places = materialize(chain_places(lines, by))
-    sizes = places.groupBy(*by, "merged_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    links = line_links(lines, by).join(places.join(sizes, [*by, "merged_id"]), [*by, "line_id"])
+    sizes = places.groupBy(*by, "merged_id").agg(F.count("*").alias("n_lines"))
+    placed = lines.join(lookup(places, sizes, [*by, "merged_id"]), [*by, "line_id"])
+    links = line_links(placed, by)
     turned = links.selectExpr(
         *by,
         "merged_id AS line_id",
@@ -90,7 +92,7 @@ def _directed_copies(lines: DataFrame, by: Sequence[str]) -> DataFrame:
         )
     )
     joints = copies.groupBy(*by, "x", "y").agg(
-        F.count(F.lit(1)).alias("n_ends"), F.min("copy").alias("one"), F.max("copy").alias("other")
+        F.count("*").alias("n_ends"), F.min("copy").alias("one"), F.max("copy").alias("other")
     )
     turns = (
         joints.filter("n_ends = 2")

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetloom.functions.geometry import ENDS, position_along
-from streetloom.operators.clustering import cluster_points
+from streetloom.operators.clustering import cluster_positions
 from streetloom.operators.ordering import number_rows
+from streetloom.operators.skew import lookup
 from streetloom.operators.spatial import points_near_segments
 from streetloom.runtime import materialize
 
@@ -33,7 +34,7 @@ def link_endpoints(links: DataFrame, by: Sequence[str] = (), id_limit: int | Non
 def collapse_identical(endpoints: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One node per position: ``(node_id, x, y, n_endpoints)``. Its id is the lowest endpoint number there."""
     nodes = endpoints.groupBy(*by, "x", "y").agg(
-        F.min("endpoint_id").alias("node_id"), F.count(F.lit(1)).alias("n_endpoints")
+        F.min("endpoint_id").alias("node_id"), F.count("*").alias("n_endpoints")
     )
     return nodes.select(*by, "node_id", "x", "y", "n_endpoints")
 
@@ -57,10 +58,8 @@ def collapse_clusters(
     its endpoints. Returns the new nodes and the new ``held``.
     """
     place = [*by, "x", "y"]
-    clustered = cluster_points(endpoints.select(*place, F.col("endpoint_id").alias("id")), radius, min_points, by)
-    positions = materialize(
-        clustered.groupBy(*place).agg(F.expr("min(coalesce(cluster_id, id)) AS node_id"), F.expr("count(*) AS n"))
-    )
+    clustered = cluster_positions(endpoints.withColumnRenamed("endpoint_id", "id"), radius, min_points, by)
+    positions = materialize(clustered.selectExpr(*place, "coalesce(cluster_id, id) AS node_id", "weight AS n"))
     nodes = materialize(
         positions.groupBy(*by, "node_id").agg(
             *(F.expr(f"if(min({c}) = max({c}), min({c}), sum({c} * n) / sum(n)) AS {c}") for c in "xy"),
@@ -68,8 +67,7 @@ def collapse_clusters(
         )
     )
     merged = (
-        held.drop("node_id")
-        .join(positions, place)
+        lookup(held.drop("node_id"), positions, place)
         .groupBy(*by, "link_id", "node_id")
         .agg(F.min("distance").alias("distance"))
         .join(nodes, [*by, "node_id"])
@@ -80,7 +78,7 @@ def collapse_clusters(
 
 def count_nodes(held: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_nodes`` for each link."""
-    return held.groupBy(*by, "link_id").agg(F.count(F.lit(1)).alias("n_nodes"))
+    return held.groupBy(*by, "link_id").agg(F.count("*").alias("n_nodes"))
 
 
 def link_outcome() -> Column:

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetloom.operators.skew import hot_keys, limit
+from streetloom.operators.skew import Groups
 from streetloom.runtime import materialize
 
 # monotonically_increasing_id() keeps the row's position within its partition in these bits.
@@ -56,13 +56,12 @@ def running_totals(
 
 def scan(
     rows: DataFrame,
-    by: Sequence[str],
+    by: Sequence[str] | Groups,
     order_by: Sequence[str],
     *,
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
-    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add columns that depend on the rows before or after each row in its group. Keys must not be null.
 
@@ -70,16 +69,15 @@ def scan(
         totals: new columns holding the sum of a value over the earlier rows, 0 for the first row.
         previous: new columns holding the last non-null value among the earlier rows.
         following: new columns holding the first non-null value among the later rows.
-        sized_by: a table with about the same group sizes that is cheaper to read than ``rows``.
     """
     totals, previous, following = totals or {}, previous or {}, following or {}
     columns = _ScanColumns(list(totals), list(previous), list(following))
     values = rows.withColumns({**totals, **previous, **following})
-    hot = hot_keys([rows if sized_by is None else sized_by], by, limit(rows.sparkSession, "windowRows"))
-    if hot is None:
-        return columns.over(values, by, order_by)
-    ordinary = columns.over(values.join(hot, list(by), "left_anti"), by, order_by)
-    return ordinary.unionByName(columns.over_slices(values.join(hot, list(by), "left_semi"), by, order_by))
+    groups = Groups.of(rows, by)
+    if groups.hot is None:
+        return columns.over(values, groups.by, order_by)
+    ordinary, hot = groups.split(values)
+    return columns.over(ordinary, groups.by, order_by).unionByName(columns.over_slices(hot, groups.by, order_by))
 
 
 def listed_ids(rows: DataFrame, by: Sequence[str], id_column: str, count: str, listing: str) -> DataFrame:

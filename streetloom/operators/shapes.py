@@ -15,6 +15,8 @@ from streetloom.functions.geometry import ENDS, length, undirected
 from streetloom.functions.projection import Projection
 from streetloom.operators.lines import assemble_lines
 from streetloom.operators.ordering import scan
+from streetloom.operators.skew import Groups, lookup
+from streetloom.runtime import materialize
 
 BUS = 3
 POINT_ORDER = ("sequence", "lat", "lon")
@@ -77,8 +79,8 @@ def route_shapes(trips: DataFrame) -> DataFrame:
 def shapes_of_route_type(shapes: DataFrame, trips: DataFrame, routes: DataFrame, route_type: int = BUS) -> DataFrame:
     """The rows of the shapes that any trip on a route of this type uses."""
     wanted = routes.filter(F.col("route_type") == route_type).select("route_id").distinct()
-    used = route_shapes(trips).join(wanted, "route_id", "left_semi").select("shape_id").distinct()
-    return shapes.join(used, "shape_id", "left_semi")
+    used = lookup(route_shapes(trips), wanted, Groups(trips, ["route_id"]), "left_semi")
+    return lookup(shapes, materialize(used.select("shape_id").distinct()), ["shape_id"], "left_semi")
 
 
 def stop_positions(stops: DataFrame, projection: Projection) -> DataFrame:

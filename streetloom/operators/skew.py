@@ -1,8 +1,9 @@
 """Finding hot keys, and joins that spread them over many tasks.
 
-Adaptive execution splits a join partition that is large in bytes, which is enough for many-to-one lookups. It
-cannot see a key whose two sides are modest but whose product is huge, and it does nothing for windows. For
-those, a sampled count finds the hot keys first. The sample only decides how work is divided, never a result.
+Adaptive execution splits an oversized join partition only where both sides come straight from a shuffle. It
+does nothing for a join with an aggregate on the same key, for a key whose two sides are modest but whose
+product is huge, or for a window. For those, a sampled count finds the hot keys first. The sample only decides
+how work is divided, never a result, and without hot keys the plan is the plain one.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# How many rows one key may have before it is split. Each can be set on the session as spark.streetloom.<name>.
+# Sizes above which work is divided further. Each can be set on the session as spark.streetloom.<name>.
 LIMITS = {
-    "joinKeyRows": 2_000,
-    "windowRows": 50_000,
-    "linePartVertices": 32_768,
-    "linkNodes": 48,
-    "shortLineLinks": 512,
-    "graphBlockEdges": 100_000,
+    "groupRows": 50_000,  # rows of one key in a window or a lookup
+    "joinKeyRows": 2_000,  # rows of one key on either side of a many-to-many join
+    "linePartVertices": 32_768,  # vertices in one row of a line table
+    "linkNodes": 48,  # nodes on a link that is split inside one row
+    "shortLineLinks": 512,  # links of a line that a stop is compared with one by one
+    "graphBlockEdges": 100_000,  # edges that a task holds in memory
 }
 
 _SAMPLED_ROWS_AT_LIMIT = 40
@@ -37,28 +38,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(tables: Sequence[DataFrame], keys: Sequence[str], max_rows: int) -> DataFrame | None:
-    """The keys with more than about ``max_rows`` rows in any of ``tables``, or ``None`` if there are none.
+class Groups:
+    """The key columns ``by``, and which of their values are hot in ``rows``.
 
-    Column ``_shares_<i>`` says into how many shares the key's rows of table ``i`` should be cut. Only the
-    20,000 heaviest keys are returned, which bounds the broadcast; any other key holds less than a
-    20,000th of the rows and is processed the ordinary way.
+    Operators that take key columns count the rows that they are given. Pass them one of these instead to count
+    only once, or to count a table with about the same groups that is cheaper to read.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_rows)
-    samples = [table.select(*keys, F.lit(i).alias("_table")).sample(fraction, seed=i) for i, table in enumerate(tables)]
-    shares = {
-        f"_shares_{i}": F.expr(f"int(least(ceil(count_if(_table = {i}) / {fraction * max_rows}D), {_MAX_SHARES}))")
-        for i in range(len(tables))
-    }
-    hot = (
-        reduce(DataFrame.unionByName, samples)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_weight"), *(share.alias(name) for name, share in shares.items()))
-        .filter(" OR ".join(f"{name} > 1" for name in shares))
-    )
-    heaviest = hot.orderBy(F.desc("_weight")).limit(_MAX_HOT_KEYS).drop("_weight")
-    found = heaviest.collect()
-    return F.broadcast(hot.sparkSession.createDataFrame(found, heaviest.schema)) if found else None
+
+    def __init__(self, rows: DataFrame, by: Sequence[str]) -> None:
+        self.by = list(by)
+        self.hot = _hot_keys([rows, rows.limit(0)], by, limit(rows.sparkSession, "groupRows"))
+
+    @classmethod
+    def of(cls, rows: DataFrame, by: Sequence[str] | Groups) -> Groups:
+        return by if isinstance(by, Groups) else cls(rows, by)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary groups, and those of hot ones."""
+        is_listed = F.struct(*self.by) == F.col("_key")
+        return rows.join(self.hot, is_listed, "left_anti"), rows.join(self.hot, is_listed, "left_semi")
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Groups, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a table that has one row per key, or very few. The rows of a hot key are salted.
+
+    ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    groups = Groups.of(rows, on)
+    if groups.hot is None:
+        return rows.join(table, groups.by, how)
+    left, right = (_salted(side, groups.hot, groups.by, number) for number, side in enumerate((rows, table)))
+    return left.join(right, [*groups.by, "_salt"], how).drop("_salt")
 
 
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], few_right: bool = False) -> DataFrame:
@@ -69,19 +79,48 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], few_righ
     broadcast, because the optimizer's size estimates do not see how far an ``explode`` has multiplied it.
     """
     spark = left.sparkSession
-    hot = hot_keys([left, right.limit(0) if few_right else right], on, limit(spark, "joinKeyRows"))
+    hot = _hot_keys([left, right.limit(0) if few_right else right], on, limit(spark, "joinKeyRows"))
     if hot is None:
         return left.join(right.hint("merge"), list(on))
+    keys = [*on, "_salt"]
+    left, right = (
+        _salted(side, hot, on, number).repartition(shuffle_partitions(spark), *keys)
+        for number, side in enumerate((left, right))
+    )
+    return left.join(right.hint("merge"), keys).drop("_salt")
 
-    salted_keys = [*on, "_share_0", "_share_1"]
 
-    def salted(rows: DataFrame, own: int, other: int) -> DataFrame:
-        return (
-            rows.join(hot, list(on), "left")
-            .withColumn(f"_share_{own}", F.pmod(F.hash(*rows.columns), F.expr(f"greatest(_shares_{own}, 1)")))
-            .withColumn(f"_share_{other}", F.expr(f"explode(sequence(0, greatest(_shares_{other}, 1) - 1))"))
-            .drop("_shares_0", "_shares_1")
-            .repartition(shuffle_partitions(spark), *salted_keys)
-        )
+def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str], max_rows: int) -> DataFrame | None:
+    """Each ``_key`` with more than about ``max_rows`` rows on either side, or ``None`` if there is none.
 
-    return salted(left, 0, 1).join(salted(right, 1, 0).hint("merge"), salted_keys).drop("_share_0", "_share_1")
+    ``_shares`` says into how many shares to cut the key's rows on each side. Only the 20,000 heaviest keys are
+    listed, which bounds the broadcast. Any other key has less than a 20,000th of the rows and is left unsplit.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_rows)
+    samples = (side.select(*keys, F.lit(i).alias("_side")).sample(fraction, seed=i) for i, side in enumerate(sides))
+    shares = (
+        f"int(greatest(1, least(ceil(count_if(_side = {i}) / {fraction * max_rows}D), {_MAX_SHARES})))" for i in (0, 1)
+    )
+    heaviest = (
+        reduce(DataFrame.unionByName, samples)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("_weight"), F.expr(f"array({', '.join(shares)}) AS _shares"))
+        .filter("array_max(_shares) > 1")
+        .orderBy(F.desc("_weight"))
+        .limit(_MAX_HOT_KEYS)
+        .select(F.struct(*keys).alias("_key"), "_shares")
+    )
+    found = heaviest.toArrow()
+    return F.broadcast(heaviest.sparkSession.createDataFrame(found, heaviest.schema)) if len(found) else None
+
+
+def _salted(rows: DataFrame, hot: DataFrame, on: Sequence[str], side: int) -> DataFrame:
+    """Put each row in one share of its own side, and copy it for every share of the other side."""
+    own = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.expr(f"coalesce(_shares[{side}], 1)"))
+    other = F.expr(f"explode(sequence(0, coalesce(_shares[{1 - side}], 1) - 1))")
+    return (
+        rows.join(hot, F.struct(*on) == F.col("_key"), "left")
+        .withColumn(f"_share_{side}", own)
+        .withColumn(f"_share_{1 - side}", other)
+        .select(*rows.columns, F.expr(f"_share_0 * {_MAX_SHARES} + _share_1 AS _salt"))
+    )

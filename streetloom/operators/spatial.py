@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from streetloom.functions.geometry import ENDS, distance, distance_to_segment, undirected
 from streetloom.operators.ordering import first_by
-from streetloom.operators.skew import balanced_join
+from streetloom.operators.skew import balanced_join, lookup
 from streetloom.runtime import materialize, materialize_and_count
 
 CELL = ("cell_x", "cell_y")
@@ -96,16 +96,17 @@ def flag_near_segments(points: DataFrame, segments: DataFrame, reach: float, nam
     """Add the boolean ``name``: is any segment within ``reach`` of the point? Each position is searched once."""
     positions = materialize(points.select("x", "y").distinct())
     near = points_near_segments(positions, segments.select(*ENDS), reach).select("x", "y").distinct()
-    return points.join(near.withColumn(name, F.lit(True)), ["x", "y"], "left").fillna(False, [name])
+    return lookup(points, near.withColumn(name, F.lit(True)), ["x", "y"], "left").fillna(False, [name])
 
 
 def closest(pairs: DataFrame, keys: Sequence[str], prefer: str, tie: float) -> DataFrame:
     """For each key, the pair with the lowest ``prefer`` among those within ``tie`` of the key's ``least`` distance.
 
-    Reads ``pairs`` twice, so that both aggregations combine on the map side however many partners a key has.
+    Both aggregations combine on the map side, so a key may have any number of partners.
     """
+    pairs = materialize(pairs)
     least = pairs.groupBy(*keys).agg(F.min("distance").alias("least"))
-    return first_by(pairs.join(least, list(keys)).filter(F.col("distance") <= F.col("least") + tie), keys, prefer)
+    return first_by(lookup(pairs, least, keys).filter(F.col("distance") <= F.col("least") + tie), keys, prefer)
 
 
 def closest_at_any_distance(
@@ -123,7 +124,7 @@ def closest_at_any_distance(
     """
     found, reach = [], first_reach
     while reach < float("inf"):
-        best = closest(materialize(search(points, reach + tie)), keys, prefer, tie)
+        best = closest(search(points, reach + tie), keys, prefer, tie)
         found.append(materialize(best.filter(F.col("least") <= reach)))
         points, n_left = materialize_and_count(points.join(found[-1], list(keys), "left_anti"))
         if n_left == 0:

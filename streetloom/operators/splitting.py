@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from streetloom.operators.nodes import count_nodes
 from streetloom.operators.ordering import first_by, scan
-from streetloom.operators.skew import limit
+from streetloom.operators.skew import Groups, limit, lookup
 from streetloom.operators.spatial import as_others, closest_at_any_distance, points_near_points
 from streetloom.runtime import materialize
 
@@ -78,9 +78,9 @@ def drop_repeated_segments(segments: DataFrame, by: Sequence[str] = ()) -> DataF
 
 def flag_repeated_segments(segments: DataFrame) -> DataFrame:
     """Add ``is_repeat``, which is true for the segments that :func:`drop_repeated_segments` removes."""
-    paired = _with_node_pair(segments)
+    paired = _with_node_pair(materialize(segments))
     firsts = paired.groupBy("low_node", "high_node").agg(F.min("link_id").alias("first_link"))
-    return paired.join(firsts, ["low_node", "high_node"]).select(
+    return lookup(paired, firsts, ["low_node", "high_node"]).select(
         *segments.columns, F.expr("link_id > first_link AS is_repeat")
     )
 
@@ -105,9 +105,9 @@ def _nearest_in_row(held: DataFrame, tie: float, by: Sequence[str]) -> DataFrame
         held.groupBy(*by, "link_id")
         .agg(F.sort_array(F.collect_list(F.struct("node_id", "x", "y"))).alias("nodes"))
         .filter("size(nodes) > 1")
-        .withColumn("least", F.expr(least))
-        .withColumn("choice", F.expr(f"if(size(least) = 2, array(1, 0), {choice})"))
-        .selectExpr("*", f"posexplode({givers}) AS (index, giver)")
+        .withColumn("least", F.expr(f"if(size(nodes) = 2, NULL, {least})"))
+        .withColumn("choice", F.expr(f"if(least IS NULL, array(1, 0), {choice})"))
+        .selectExpr("*", f"posexplode(if(size(nodes) = 2, array(0), {givers})) AS (index, giver)")
         .selectExpr(
             *by,
             "link_id",
@@ -137,5 +137,5 @@ def _nearest_by_search(held: DataFrame, tie: float, by: Sequence[str]) -> DataFr
         "true AS is_split",
     )
     once = first_by(_with_node_pair(pairs), [*keys, "low_node", "high_node"], "from_node")
-    ranked = scan(once, keys, ["from_node"], totals={"index": F.lit(1)}, sized_by=held)
+    ranked = scan(once, Groups(held, keys), ["from_node"], totals={"index": F.lit(1)})
     return ranked.withColumn("pair_idx", F.col("index") + 1).selectExpr(*by, *_SEGMENT_COLUMNS)

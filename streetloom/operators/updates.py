@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from streetloom.functions.geometry import vertex_pairs
 from streetloom.functions.projection import Projection
 from streetloom.operators.shapes import DEGREE_ENDS, shape_links
+from streetloom.operators.skew import Groups, lookup
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def updated_shapes(winners: DataFrame) -> DataFrame:
 
 def apply_updates(shapes: DataFrame, winners: DataFrame) -> DataFrame:
     """The ``shapes`` table with every updated shape replaced by its winning version."""
-    return shapes.join(winners.select("shape_id"), "shape_id", "left_anti").unionByName(updated_shapes(winners))
+    return lookup(shapes, winners.select("shape_id"), ["shape_id"], "left_anti").unionByName(updated_shapes(winners))
 
 
 def usable_points(projection: Projection) -> Column:
@@ -54,7 +55,7 @@ def link_changes(shapes: DataFrame, winners: DataFrame, projection: Projection)
     Shapes without an update are chopped once and count on both sides.
     """
     updated = winners.select("shape_id", F.lit(True).alias("is_updated"))
-    old = shape_links(shapes, projection).join(updated, "shape_id", "left")
+    old = lookup(shape_links(shapes, projection), updated, Groups(shapes, ["shape_id"]), "left")
     new = shape_links(updated_shapes(winners), projection)
     return (
         old.selectExpr(*DEGREE_ENDS, "true AS before", "is_updated IS NULL AS after")

@@ -61,12 +61,14 @@ class Network:
     """A repaired network, with the tables that explain it.
 
     Attributes:
+        endpoints: ``(endpoint_id, link_id, x, y)``.
         nodes: ``(node_id, x, y, n_endpoints)``.
         held: the nodes that each link holds.
         pieces: the segments of all links, before repeated node pairs are removed.
         segments: the final segments, one per node pair, each with its ``segment_id``.
     """
 
+    endpoints: DataFrame
     nodes: DataFrame
     held: DataFrame
     pieces: DataFrame
@@ -127,15 +129,19 @@ class NetworkBuild:
         """Reduce lines to the links that survive the removal of exact and near duplicates."""
         radius = self.settings.duplicate_radius
         raw = self.chop(lines)
-        distinct = self._stage("distinct_links", lambda: drop_copies(raw, self.by))
+        distinct = self._stage("distinct_links", lambda: drop_copies(raw.drop("line_id", "pos"), self.by))
         return self._stage("surviving_links", lambda: drop_near_duplicates(distinct, radius, self.by), radius)
 
+    def with_origin(self, rows: DataFrame) -> DataFrame:
+        """Add to links or segments the ``line_id`` and ``pos`` that their link was chopped from."""
+        return rows.join(self._stages["raw_links"].drop(*ENDS), [*self.by, "link_id"])
+
     def locate_nodes(self, links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Store and return the endpoints, the nodes, and the nodes that each link holds."""
+        """The numbered endpoints, the stored nodes, and the stored table of the nodes that each link holds."""
         self._depend_on(links)
         by, settings = self.by, self.settings
         id_limit = self.n_rows("raw_links") if links is self._stages.get("surviving_links") else None
-        endpoints = self._stage("endpoints", lambda: link_endpoints(links, by, id_limit))
+        endpoints = link_endpoints(links, by, id_limit)
         nodes = self._stage("nodes", lambda: collapse_identical(endpoints, by))
         held = self._stage("endpoint_links", lambda: nodes_on_links(nodes, links, settings.snap, by), settings.snap)
         if settings.collapse == "exact":
@@ -147,25 +153,29 @@ class NetworkBuild:
 
     def repair(self, links: DataFrame) -> Network:
         """Split links at the nodes near them, and keep one segment per pair of nodes."""
-        _, nodes, held = self.locate_nodes(links)
+        endpoints, nodes, held = self.locate_nodes(links)
         if self.settings.split == "chain":
             pieces = split_in_order(held, self.by)
         else:
             pieces = split_at_nearest(held, self.settings.tie, self.by)
         segments = drop_repeated_segments(pieces, self.by).withColumn("segment_id", segment_id())
-        return Network(nodes, held, pieces, segments)
+        return Network(endpoints, nodes, held, pieces, segments)
 
     def report_dropped(self, held: DataFrame) -> DataFrame:
         """Store the links that hold fewer than two nodes."""
         return self.store.write("dropped_links", count_nodes(held, self.by).filter("n_nodes < 2"))
 
     def number_segments(self, network: Network) -> DataFrame:
-        """The output rows ``(link_id, segment_id, new_id, x1, y1, x2, y2)``, with ``new_id`` counting from 0."""
+        """The output rows ``(link_id, segment_id, new_id, x1, y1, x2, y2)``, with ``new_id`` counting from 0.
+
+        The tables that only serve to explain the output, ``endpoints`` and ``dropped_links``, are stored meanwhile.
+        """
         rows = network.segments.drop("from_node", "to_node", "is_split")
-        numbered, _ = run_together(
+        numbered, *_ = run_together(
             self.store.spark,
             [
                 lambda: number_rows(rows, ["link_id", "pair_idx"], "new_id", self.by),
+                lambda: self.store.write("endpoints", network.endpoints, srid=self._srid),
                 lambda: self.report_dropped(network.held),
             ],
         )

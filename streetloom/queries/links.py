@@ -42,6 +42,7 @@ def endpoints_near_links(spark: SparkSession, data_dir: str, out_dir: str | None
     """Pair every link end with every link within the snap distance."""
     data = Dataset(spark, data_dir, out_dir)
     endpoints, _, held = data.build().locate_nodes(data.links)
+    endpoints = data.store.write("endpoints", endpoints, srid=SRID)
     return data.store.write("endpoints_near_links", inspection.links_near_endpoints(endpoints, held), srid=SRID)
 
 

@@ -66,7 +66,8 @@ def simplify_links(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def simplify_merged_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Simplify after joining lines end to end, so that the links of a street all run one way."""
     data = Dataset(spark, data_dir, out_dir)
-    return data.build(replace(LAYER_SETTINGS, merge=True)).simplify(data.lines).select("link_id", "line_id", *ENDS)
+    build = data.build(replace(LAYER_SETTINGS, merge=True))
+    return build.with_origin(build.simplify(data.lines)).select("link_id", "line_id", *ENDS)
 
 
 def repair_topology(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

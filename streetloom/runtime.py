@@ -55,7 +55,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 def counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, Callable[[], int]]:
     """Attach a counter to ``rows``. After they are written, it tells how many there were that meet ``where``."""
     observation = Observation()
-    count = F.count(F.lit(1)) if where is None else F.count_if(where)
+    count = F.count("*") if where is None else F.count_if(where)
     return rows.observe(observation, count.alias("n")), lambda: observation.get["n"]
 
 

@@ -13,6 +13,11 @@ _DEFAULTS = {
     # Lookups on a hot key are left to adaptive execution, even where splitting them costs another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Geometry costs more per byte than most work, so small shuffles are still worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Feeds are many small files, and one listing task for each costs more than it saves.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.files.openCostInBytes": "1m",
     # A build is many short jobs that repeat the same generated code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",

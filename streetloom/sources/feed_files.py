@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from streetloom.functions.fields import breaks_type, convert, split_fields
 from streetloom.operators.ordering import scan
-from streetloom.operators.skew import shuffle_partitions
+from streetloom.operators.skew import Groups, shuffle_partitions
 from streetloom.runtime import materialize, new_folder
 from streetloom.sources.filesystem import SharedPath
 from streetloom.sources.schemas import DEFAULT_SCHEMAS, SKIPPED_TABLES, Schema, Schemas
@@ -124,10 +124,11 @@ def assemble_records(lines: DataFrame, spark: SparkSession | None = None) -> Dat
     order = ["split", "line_no"]
     n_quotes = F.octet_length("line") - F.octet_length(F.replace(F.col("line"), F.lit('"')))
     lines = materialize(lines.withColumn("line_no", F.monotonically_increasing_id()), spark)
-    quoted = scan(lines, FILE_KEY, order, totals={"quotes_before": n_quotes})
+    files = Groups(lines, FILE_KEY)
+    quoted = scan(lines, files, order, totals={"quotes_before": n_quotes})
     starts = F.expr("int(quotes_before % 2 = 0)")
     filled = quoted.filter((starts == 0) | ~F.col("line").isin("", "\r"))
-    numbered = scan(filled, FILE_KEY, order, totals={"starts_before": starts}, sized_by=lines)
+    numbered = scan(filled, files, order, totals={"starts_before": starts})
     ends_record = (F.col("quotes_before") + n_quotes) % 2 == 0
     line = F.when(ends_record & F.col("line").endswith("\r"), F.expr("left(line, length(line) - 1)"))
     pieces = F.sort_array(F.collect_list(F.struct(*order, line.otherwise(F.col("line")).alias("line"))))

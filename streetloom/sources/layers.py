@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from streetloom.functions.features import from_geojson, from_wkt, parse_line_feature, to_geojson, to_wkt
 from streetloom.functions.geometry import is_closed, is_finite
 from streetloom.operators.ordering import number_rows
+from streetloom.operators.skew import lookup
 from streetloom.runtime import materialize, new_folder
 from streetloom.sources.store import TableStore
 
@@ -91,7 +92,7 @@ def judge_features(features: DataFrame) -> DataFrame:
     acceptable = parsed.filter("status IS NULL")
     firsts = acceptable.groupBy("link_id").agg(F.min("feature_no").alias("first_no"))
     judged = (
-        acceptable.join(firsts, "link_id")
+        lookup(acceptable, firsts, ["link_id"])
         .withColumn("status", F.expr("if(feature_no = first_no, 'loaded', 'repeated_id')"))
         .select(*parsed.columns)
         .unionByName(parsed.filter("status IS NOT NULL"))
