@@ -23,7 +23,7 @@ from streetloom.operators.shapes import (
 )
 from streetloom.operators.spatial import distinct_segments, flag_near_segments, own_cell
 from streetloom.runtime import materialize
-from streetloom.sources.feed_files import declared_columns, table_name
+from streetloom.sources.records import declared_columns, table_name
 from streetloom.sources.schemas import DEFAULT_SCHEMAS, SKIPPED_TABLES, Schemas
 
 PRIMARY_KEYS = {

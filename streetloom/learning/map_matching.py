@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetloom.functions.geometry import ENDS, distance_to_segment, length, midpoint, undirected
+from streetloom.functions.geometry import ENDS, length, midpoint, undirected
 from streetloom.operators.kernels import Arcs, index_nodes
 from streetloom.operators.lines import line_links
 from streetloom.operators.ordering import running_totals, scan

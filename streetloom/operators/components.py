@@ -2,7 +2,7 @@
 
 Street graphs have huge diameters, so passing labels from neighbour to neighbour would take thousands of
 shuffles. Instead the edges are sorted so that nearby ones are together, and every bounded block of them is
-contracted to its own components. Only nodes that several blocks share leave edges for the next pass, which
+reduced to its own components. Only nodes that several blocks share leave edges for the next pass, which
 shrinks the graph by a large factor each time.
 """
 
@@ -29,28 +29,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     id_type = edges.schema["a"].dataType.simpleString()
     max_edges = limit(edges.sparkSession, "graphBlockEdges")
 
-    def contract(block: pa.Table) -> pa.RecordBatch:
+    def label_block(block: pa.Table) -> pa.RecordBatch:
         nodes, a, b = index_nodes(block["a"].to_numpy(), block["b"].to_numpy())
         place = np.empty(len(nodes), np.int64)
         place[a] = place[b] = block["place"].to_numpy()
         ids = pa.array(nodes, block["a"].type)
         return pa.record_batch({"node": ids, "label": ids.take(lowest_connected(a, b, len(nodes))), "place": place})
 
-    def contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             waiting.append(batch)
             if sum(map(len, waiting)) >= max_edges:
-                yield contract(pa.Table.from_batches(waiting))
+                yield label_block(pa.Table.from_batches(waiting))
                 waiting = []
         if waiting:
-            yield contract(pa.Table.from_batches(waiting))
+            yield label_block(pa.Table.from_batches(waiting))
 
     edges = edges.select("a", "b", z_order("x", "y").alias("place"))
     levels = []
     while True:
         ordered = edges.repartitionByRange("place", "a", "b").sortWithinPartitions("place", "a", "b")
-        local = materialize(ordered.mapInArrow(contract_blocks, f"node {id_type}, label {id_type}, place long"))
+        local = materialize(ordered.mapInArrow(label_blocks, f"node {id_type}, label {id_type}, place long"))
         merged = local.groupBy("node").agg(F.min("label").alias("component"), F.max("label").alias("highest"))
         parents, n_shared = materialize_and_count(merged, F.col("component") != F.col("highest"))
         levels.append(parents.select("node", "component"))

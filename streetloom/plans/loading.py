@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetloom.runtime import materialize, run_together
-from streetloom.sources.feed_files import FeedFolders, bad_records, good_rows
+from streetloom.sources.feed_files import FeedFolders
+from streetloom.sources.records import bad_records, good_rows
 from streetloom.sources.store import TableStore
 
 FEED = ["feed_name"]
@@ -27,7 +28,7 @@ def load_whole_feeds(store: TableStore, folders: FeedFolders) -> DataFrame:
     """
     entries = materialize(folders.entries())
     files = folders.files(entries)
-    checked = materialize(folders.checked_records(entries))
+    checked = folders.checked_records(folders.lines(entries))
     report = materialize(_account(entries, files, checked, list(folders.schemas)))
 
     accepted = checked.join(report.filter("NOT loaded").select(*FEED), FEED, "left_anti")
@@ -42,11 +43,13 @@ def load_good_records(store: TableStore, folders: FeedFolders, per_feed: bool =
 
     With ``per_feed`` each table has one folder for each feed, which can be read as a table of its own.
     """
-    checked = materialize(folders.checked_records())
+    checked = folders.checked_records()
 
     def save(table: str) -> DataFrame:
         rows = good_rows(checked, table, folders.schemas[table])
-        return store.write(table, rows.hint("rebalance", *FEED), partition_by=FEED) if per_feed else store.write(table, rows)
+        if per_feed:
+            return store.write(table, rows.hint("rebalance", *FEED), partition_by=FEED)
+        return store.write(table, rows)
 
     jobs = {table: partial(save, table) for table in folders.tables}
     jobs["quarantine"] = partial(store.write, "quarantine", bad_records(checked))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from streetloom.functions.geometry import ENDS, midpoint
 from streetloom.operators.duplicates import drop_copies, drop_near_duplicates

@@ -14,17 +14,14 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetloom.functions.fields import breaks_type, convert, split_fields
-from streetloom.operators.ordering import scan
-from streetloom.operators.skew import Groups, shuffle_partitions
+from streetloom.operators.skew import shuffle_partitions
 from streetloom.runtime import materialize, new_folder
 from streetloom.sources.filesystem import SharedPath
-from streetloom.sources.schemas import DEFAULT_SCHEMAS, SKIPPED_TABLES, Schema, Schemas
-
-FILE_KEY = ("feed_name", "file_path")
+from streetloom.sources.records import FILE_KEY, assemble_records, check_records, located_lines, table_name
+from streetloom.sources.schemas import DEFAULT_SCHEMAS, SKIPPED_TABLES, Schemas
 
 
 class FeedFolders:
@@ -74,122 +71,30 @@ class FeedFolders:
             .select("file_path", "feed_name", "table_name", status.otherwise("undeclared").alias("status"), "n_bytes")
         )
 
-    def checked_records(self, entries: DataFrame | None = None) -> DataFrame:
-        """Every record of the files to be loaded, as :func:`check_records` describes it."""
+    def lines(self, entries: DataFrame | None = None) -> DataFrame:
+        """The lines of the files to be loaded."""
         entries = self.entries() if entries is None else entries
         # Spark does not descend into folders whose name starts with a dot or an underscore unless it is sent there.
         folder = F.concat_ws("/", "feed_name", F.nullif("file_path", F.lit("")))
         hidden = entries.filter("n_bytes IS NULL").select(folder.alias("path")).filter("path RLIKE '(^|/)[._][^/]*$'")
         folders = [self.root, *(f"{self.root}/{row.path}" for row in hidden.collect())]
-        text = self.spark.read.options(**self._text_options()).text([_escape_glob(path) for path in folders])
-        return check_records(assemble_records(self._located(text)), self.schemas)
+        return located_lines(self.spark.read.options(**self._text_options()).text(list(map(_escape_glob, folders))))
 
     def stream_lines(self) -> DataFrame:
-        """The lines of the files to be loaded, as they land. Pass each batch to :func:`assemble_records`."""
-        # Without the age limit, a file counts however old its modification time is when it arrives.
+        """The same as a stream. Hidden files and folders are taken to be uploads in progress and left alone."""
+        # A file must count however old its modification time is when it arrives.
         reader = self.spark.readStream.options(**self._text_options(), maxFileAge="36500d")
-        return self._located(reader.text(_escape_glob(self.root)))
+        return located_lines(reader.text(_escape_glob(self.root)))
+
+    def checked_records(self, lines: DataFrame | None = None) -> DataFrame:
+        """A scratch table of the records in ``lines``, or in all files; see :func:`~.records.check_records`."""
+        records = assemble_records(self.spark, self.lines() if lines is None else lines, self.root)
+        # Sorting lets the job for each table skip the other tables' row groups and pages.
+        return materialize(check_records(records.sortWithinPartitions("table_name"), self.schemas))
 
     def _text_options(self) -> dict[str, str]:
         return {"lineSep": "\n", "recursiveFileLookup": "true", "pathGlobFilter": f"{{{','.join(self.tables)}}}.*txt"}
 
-    def _located(self, text: DataFrame) -> DataFrame:
-        """Lines of text with the file and the split that they came from."""
-        depth = len(re.findall("[^/]+", self.root))
-        below_root = F.regexp_replace("_metadata.file_path", rf"^(?:[^/]+/+){{{depth}}}", "")
-        path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
-        return (
-            text.select(path.alias("path"), F.col("_metadata.file_block_start").alias("split"), "value")
-            .filter(F.col("path").contains("/") & F.col("path").endswith(".txt"))
-            .selectExpr(
-                "substring_index(path, '/', 1) AS feed_name",
-                "substring(path, instr(path, '/') + 1) AS file_path",
-                "split",
-                "value AS line",
-            )
-        )
-
-
-def table_name(file_path: Column) -> Column:
-    """The table that a file belongs to, or null if its name does not end in ``.txt``."""
-    return F.when(file_path.endswith(".txt"), F.substring_index(F.substring_index(file_path, "/", -1), ".", 1))
-
-
-def assemble_records(lines: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """From lines, straight off the files, to ``(feed_name, file_path, record_no, record)``. The header is record 0.
-
-    A quoted field may hold line breaks, which normally forces one task to read the whole file. Here files are
-    split like any text, and a running count of quotes tells which lines continue the record before them.
-    """
-    order = ["split", "line_no"]
-    n_quotes = F.octet_length("line") - F.octet_length(F.replace(F.col("line"), F.lit('"')))
-    lines = materialize(lines.withColumn("line_no", F.monotonically_increasing_id()), spark)
-    files = Groups(lines, FILE_KEY)
-    quoted = scan(lines, files, order, totals={"quotes_before": n_quotes})
-    starts = F.expr("int(quotes_before % 2 = 0)")
-    filled = quoted.filter((starts == 0) | ~F.col("line").isin("", "\r"))
-    numbered = scan(filled, files, order, totals={"starts_before": starts})
-    ends_record = (F.col("quotes_before") + n_quotes) % 2 == 0
-    line = F.when(ends_record & F.col("line").endswith("\r"), F.expr("left(line, length(line) - 1)"))
-    pieces = F.sort_array(F.collect_list(F.struct(*order, line.otherwise(F.col("line")).alias("line"))))
-    record_no = (F.col("starts_before") + starts - 1).alias("record_no")
-    return numbered.groupBy(*FILE_KEY, record_no).agg(F.array_join(pieces["line"], "\n").alias("record"))
-
-
-def declared_columns(schemas: Schemas) -> Column:
-    """The schema of the row's ``table_name``, as an array of ``(name, kind, max_length)``."""
-
-    def literal(schema: Schema) -> str:
-        fields = (
-            f"struct('{name}' AS name, '{kind}' AS kind, int({'NULL' if size is None else size}) AS max_length)"
-            for name, kind, size in schema
-        )
-        return f"array({', '.join(fields)})"
-
-    tables = (column for table, schema in schemas.items() for column in (F.lit(table), F.expr(literal(schema))))
-    return F.create_map(*tables)[F.col("table_name")]
-
-
-def check_records(records: DataFrame, schemas: Schemas) -> DataFrame:
-    """The records after the header, with their ``table_name`` and ``fields``.
-
-    A bad record has a ``reason``: ``field_count``, or for its leftmost bad field ``length`` or the kind that
-    the field should have had, with that field's ``column_name``. Only bad records keep their ``record`` text.
-    """
-
-    def fault(field: Column, column: Column) -> Column:
-        return F.when(breaks_type(field, column["kind"], column["max_length"]), column)
-
-    fits = F.size("fields") == F.size("declared")
-    kind = F.col("fault.kind")
-    return (
-        records.filter("record_no > 0")
-        .withColumns({"table_name": table_name(F.col("file_path")), "fields": split_fields(F.col("record"))})
-        .withColumn("declared", declared_columns(schemas))
-        .withColumn("fault", F.when(fits, F.get(F.array_compact(F.zip_with("fields", "declared", fault)), 0)))
-        .withColumn("reason", F.when(~fits, "field_count").when(kind == "text", "length").otherwise(kind))
-        .selectExpr(
-            *FILE_KEY,
-            "table_name",
-            "record_no",
-            "reason",
-            "fault.name AS column_name",
-            "if(reason IS NULL, fields, NULL) AS fields",
-            "if(reason IS NULL, NULL, record) AS record",
-        )
-    )
-
-
-def good_rows(checked: DataFrame, table: str, schema: Schema) -> DataFrame:
-    """One table's good records as typed columns, after ``feed_name`` and ``file_path``."""
-    columns = (convert(F.col("fields")[i], field.kind).alias(field.name) for i, field in enumerate(schema))
-    return checked.filter((F.col("table_name") == table) & F.col("reason").isNull()).select(*FILE_KEY, *columns)
-
-
-def bad_records(checked: DataFrame) -> DataFrame:
-    """The bad records with their place, reason and text."""
-    return checked.filter("reason IS NOT NULL").drop("fields")
-
 
 def unpack_files(files: DataFrame, root: str | None = None) -> str:
     """Write an archive table ``(feed_name, file_path, file_text)`` out as feed folders, and return their root.

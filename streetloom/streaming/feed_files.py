@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetloom.runtime import materialize, run_together
-from streetloom.sources.feed_files import FILE_KEY, FeedFolders, assemble_records, bad_records, check_records, good_rows
+from streetloom.runtime import run_together
+from streetloom.sources.feed_files import FeedFolders
+from streetloom.sources.records import FILE_KEY, bad_records, good_rows
 from streetloom.sources.store import TableStore
 from streetloom.streaming.runner import catch_up
 
@@ -20,7 +21,7 @@ def ingest_new_files(store: TableStore, folders: FeedFolders) -> None:
     """
 
     def ingest(lines: DataFrame, batch_id: int) -> None:
-        checked = materialize(check_records(assemble_records(lines, store.spark), folders.schemas))
+        checked = folders.checked_records(lines)
         outputs = {table: good_rows(checked, table, folders.schemas[table]) for table in folders.tables}
         outputs["quarantine"] = bad_records(checked)
         outputs["ingested_files"] = checked.groupBy(*FILE_KEY).agg(
