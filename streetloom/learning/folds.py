@@ -11,8 +11,3 @@ N_FOLDS = 5
 def fold_of(key: str) -> Column:
     """The fold of a key, the same in every run."""
     return F.pmod(F.xxhash64(key), F.lit(N_FOLDS)).cast("int")
-
-
-def other_folds(fold: str = "fold") -> Column:
-    """One row for each fold whose model may learn from this row."""
-    return F.explode(F.array_remove(F.lit(list(range(N_FOLDS))), F.col(fold)))

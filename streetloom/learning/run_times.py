@@ -2,48 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetloom.learning.folds import fold_of, other_folds
+from streetloom.learning.folds import N_FOLDS, fold_of
+from streetloom.operators.skew import Groups, lookup
 from streetloom.runtime import materialize
 
 # From the most to the least specific: what hops must have in common, and how many such hops it takes.
-_LEVELS = (
-    (("from_stop", "to_stop", "hour"), 2),
-    (("from_stop", "to_stop"), 1),
-    (("distance_band",), 1),
-    ((), 1),
-)
+_LEVELS = {
+    "by_hour": (("from_stop", "to_stop", "hour"), 2),
+    "by_stops": (("from_stop", "to_stop"), 1),
+    "by_distance": (("distance_band",), 3),
+}
 _BANDS_PER_DOUBLING = 4
-_SECS_WITHOUT_DATA = 60.0
+_SECS_WITHOUT_DATA = 60
 
 
 def predict_run_times(hops: DataFrame) -> DataFrame:
     """Predict each hop from other trips alone: ``(trip_id, stop_sequence, actual_secs, predicted_secs)``.
 
     The prediction is the median of the most specific group that has enough hops: the same stops in the same
-    hour, the same stops, a similar distance, or all hops. Medians minimise absolute error and shrug off
-    mistyped times. Hops are counted per distinct duration first, so a busy pair of stops stays a few rows.
+    hour, the same stops, a similar distance, or all hops. Medians minimise absolute error, and taking the lower
+    of two middle values keeps a mistyped hour from spoiling a small group.
     """
     features = {
         "fold": fold_of("trip_id"),
         "hour": F.expr("departure_secs div 3600 % 24"),
         "distance_band": F.floor(F.log2(F.col("distance_m") + 1) * _BANDS_PER_DOUBLING),
     }
-    scored = hops = materialize(hops.withColumns(features))
-    for level, (keys, min_hops) in enumerate(_LEVELS):
-        medians = (
-            hops.groupBy("fold", *keys, "secs")
-            .count()
-            .withColumn("fold", other_folds())
-            .groupBy("fold", *keys)
-            .agg(F.percentile("secs", 0.5, F.col("count")).alias(f"median_{level}"), F.sum("count").alias("n"))
-            .filter(F.col("n") >= min_hops)
-        )
-        scored = scored.join(medians.drop("n"), ["fold", *keys], "left")
-    prediction = F.coalesce(*(f"median_{level}" for level in range(len(_LEVELS))), F.lit(_SECS_WITHOUT_DATA))
-    return scored.select("trip_id", "stop_sequence", F.col("secs").alias("actual_secs"), prediction.alias("predicted_secs"))
+    hops = materialize(hops.withColumns(features))
+    overall = (f"percentile_disc(0.5) WITHIN GROUP (ORDER BY secs) FILTER (WHERE fold != {f})" for f in range(N_FOLDS))
+    scored = hops.withColumn("overall", F.lit([secs or _SECS_WITHOUT_DATA for secs in hops.selectExpr(*overall).first()]))
+    for level, (keys, min_hops) in _LEVELS.items():
+        scored = lookup(scored, _medians_by_fold(hops, keys, min_hops).toDF(*keys, level), Groups(hops, keys), "left")
+    prediction = F.coalesce(*(F.col(level)[F.col("fold")] for level in (*_LEVELS, "overall")))
+    return scored.select(
+        "trip_id", "stop_sequence", F.col("secs").alias("actual_secs"), prediction.cast("double").alias("predicted_secs")
+    )
+
+
+def _medians_by_fold(hops: DataFrame, keys: Sequence[str], min_hops: int) -> DataFrame:
+    """For each group, an array with the lower median of the hops outside each fold.
+
+    Hops are counted per distinct duration first, so the window of even the busiest group is short.
+    """
+    outside = [f"outside_{fold}" for fold in range(N_FOLDS)]
+    counts = hops.groupBy(*keys, "secs").agg(*(F.count_if(F.col("fold") != i).alias(n) for i, n in enumerate(outside)))
+    group = Window.partitionBy(*keys)
+    upper_half = {
+        n: (2 * F.sum(n).over(group.orderBy("secs")) >= F.sum(n).over(group)) & (F.sum(n).over(group) >= min_hops)
+        for n in outside
+    }
+    medians = F.array(*(F.min(F.when(F.col(n), F.col("secs"))) for n in outside))
+    return counts.withColumns(upper_half).groupBy(*keys).agg(medians)
 
 
 def held_out_error(predictions: DataFrame) -> DataFrame:

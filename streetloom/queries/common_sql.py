@@ -141,7 +141,7 @@ distinct_links AS (
 links AS (
     SELECT * EXCLUDE (x, y) FROM distinct_links WHERE link_id NOT IN (
         SELECT a.link_id FROM distinct_links a JOIN distinct_links b ON {within("a", "b", 0.5)}
-        WHERE a.link_id - b.link_id > 0))"""
+        WHERE b.link_id < a.link_id))"""
 
 # Needs links. Gives endpoints(endpoint_id, own_link_id, x, y).
 ENDPOINTS = """

@@ -53,7 +53,7 @@ UNNODED_CROSSINGS = sql.query(
         FROM vectors a JOIN vectors b
           ON least(a.x1, a.x2) <= greatest(b.x1, b.x2) AND greatest(a.x1, a.x2) >= least(b.x1, b.x2))""",
     """SELECT link_a, link_b, x, y FROM pairs
-    WHERE link_b - link_a > 0 AND least(t, 1 - t) * span_a > 0.4 AND least(u, 1 - u) * span_b > 0.4""",
+    WHERE link_a < link_b AND least(t, 1 - t) * span_a > 0.4 AND least(u, 1 - u) * span_b > 0.4""",
 )
 
 DANGLING_ENDS = sql.query(
