@@ -1,5 +1,9 @@
 """Street networks from transit feeds and line layers, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from streetloom.functions.projection import Projection
 from streetloom.plans.feed import feed_to_network, folders_to_networks
 from streetloom.plans.layers import convert_layer, lines_to_network
@@ -9,6 +13,9 @@ from streetloom.settings import FEED_SETTINGS, LAYER_SETTINGS, Settings
 from streetloom.sources.feed_files import FeedFolders
 from streetloom.sources.store import TableStore
 
+# The few Python functions that tasks run travel with them, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "FEED_SETTINGS",
     "LAYER_SETTINGS",

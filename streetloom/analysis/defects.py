@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from streetloom.functions.geometry import ENDS, distance, undirected
 from streetloom.operators.duplicates import drop_copies
 from streetloom.operators.skew import balanced_join, lookup
-from streetloom.operators.spatial import CELL, as_others, cells_near_segments, closest, points_near_segments
+from streetloom.operators.spatial import (
+    CELL,
+    SEGMENT_CELL_SIZE,
+    as_others,
+    cells_near_segments,
+    closest,
+    points_near_segments,
+)
 from streetloom.runtime import materialize
 from streetloom.settings import MILLIMETRE
 
-_CELL_SIZE = 64.0
-
 
 def dangling_ends(links: DataFrame, snap: float, reach: float) -> DataFrame:
     """The link ends with no other link within ``snap``, and the gap to the nearest link if that is within ``reach``.
@@ -55,16 +60,16 @@ def unnoded_crossings(links: DataFrame, clearance: float) -> DataFrame:
     """
     drawn = _either_way(links)
     fans = materialize(_with_fans(drop_copies(drawn)).withColumnRenamed("link_id", "id"))
-    in_cells = cells_near_segments(fans, 0.0, _CELL_SIZE)
+    in_cells = cells_near_segments(fans, 0.0, SEGMENT_CELL_SIZE)
     others = as_others(in_cells, CELL)
     visits = balanced_join(in_cells, others.select(*CELL, "other_fan").distinct(), CELL).filter("fan < other_fan")
-    crossings = materialize(_crossings(visits.join(others.hint("merge"), [*CELL, "other_fan"]), clearance))
+    pairs = balanced_join(materialize(visits), others, [*CELL, "other_fan"])
+    crossings = materialize(_crossings(pairs, clearance))
 
-    copies = drawn.join(fans, list(ENDS)).select("id", "link_id")
-    return (
-        crossings.join(copies, "id")
-        .join(as_others(copies), "other_id")
-        .selectExpr("least(link_id, other_link_id) AS link_a", "greatest(link_id, other_link_id) AS link_b", "x", "y")
+    copies = materialize(lookup(drawn, fans, ENDS).select("id", "link_id"))
+    firsts = materialize(balanced_join(crossings, copies, ["id"]))
+    return balanced_join(firsts, as_others(copies), ["other_id"]).selectExpr(
+        "least(link_id, other_link_id) AS link_a", "greatest(link_id, other_link_id) AS link_b", "x", "y"
     )
 
 
@@ -73,11 +78,12 @@ def _either_way(links: DataFrame) -> DataFrame:
 
 
 def _with_fans(links: DataFrame) -> DataFrame:
+    """Add ``fan``. Fans sort by the number of links at their hub, so that smaller ones visit larger ones."""
     ends = links.selectExpr("*", "explode(array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y))) AS end")
     return (
         lookup(ends, ends.groupBy("end").count(), ["end"])
         .groupBy(*links.columns)
-        .agg(F.max(F.struct("count", "end"))["end"].alias("fan"))
+        .agg(F.max(F.struct("count", "end.x", "end.y")).alias("fan"))
     )
 
 
@@ -93,7 +99,7 @@ def _crossings(pairs: DataFrame, clearance: float) -> DataFrame:
         pairs.withColumns({name: F.expr(value) for name, value in fractions.items()})
         .filter("t BETWEEN 0 AND 1 AND u BETWEEN 0 AND 1")
         .withColumns({axis: F.expr(f"{axis}1 + t * ({axis}2 - {axis}1)") for axis in "xy"})
-        .filter(f"floor(x / {_CELL_SIZE}D) = cell_x AND floor(y / {_CELL_SIZE}D) = cell_y")
+        .filter(f"floor(x / {SEGMENT_CELL_SIZE}D) = cell_x AND floor(y / {SEGMENT_CELL_SIZE}D) = cell_y")
         .filter(F.least(*to_ends) > clearance)
         .select("id", "other_id", "x", "y")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from streetloom.analysis.timetable import SKETCH_BITS
 from streetloom.functions.fields import first_record, split_fields
 from streetloom.functions.geometry import midpoint
-from streetloom.functions.projection import Projection
+from streetloom.functions.projection import Projection, project_to_own_zone
 from streetloom.operators.shapes import (
     DEGREE_ENDS,
     NO_SEQUENCE,
@@ -54,7 +54,8 @@ def count_nulls(feed: Mapping[str, DataFrame]) -> DataFrame:
     def of_table(table: str, rows: DataFrame) -> DataFrame:
         nulls = (part for name in rows.columns for part in (F.lit(name), F.count("*") - F.count(name)))
         counts = rows.agg(F.count("*").alias("n_rows"), F.create_map(*nulls).alias("nulls"))
-        return counts.select(F.lit(table).alias("table_name"), "n_rows", F.explode("nulls").alias("column_name", "n_null"))
+        each_column = F.explode("nulls").alias("column_name", "n_null")
+        return counts.select(F.lit(table).alias("table_name"), "n_rows", each_column)
 
     report = reduce(DataFrame.unionByName, (of_table(table, rows) for table, rows in feed.items()))
     return report.select("table_name", "column_name", "n_rows", "n_null")
@@ -77,13 +78,15 @@ def audit_keys(feed: Mapping[str, DataFrame]) -> DataFrame:
     def unknown(table: str, problem: str, column: str, target: str, target_column: str) -> DataFrame:
         used = feed[table].groupBy(F.col(column).alias("id")).count().filter("id IS NOT NULL")
         missing = used.join(feed[target].select(F.col(target_column).alias("id")).distinct(), "id", "left_anti")
-        return missing.agg(F.lit(table).alias("table_name"), F.lit(problem).alias("problem"), F.sum("count").alias("n_rows"))
+        return missing.agg(F.lit(table), F.lit(problem), F.sum("count")).toDF("table_name", "problem", "n_rows")
 
     reports = [key_problems(*entry) for entry in PRIMARY_KEYS.items()] + [unknown(*entry) for entry in FOREIGN_KEYS]
     return reduce(DataFrame.unionByName, reports).fillna(0, ["n_rows"])
 
 
-def header_drift(files: DataFrame, schemas: Schemas = DEFAULT_SCHEMAS, skip: Sequence[str] = SKIPPED_TABLES) -> DataFrame:
+def header_drift(
+    files: DataFrame, schemas: Schemas = DEFAULT_SCHEMAS, skip: Sequence[str] = SKIPPED_TABLES
+) -> DataFrame:
     """Where the headers of the files ``(file_path, file_text)`` differ from the schemas, ignoring case and padding.
 
     Fields bind by position, so such a file would load without complaint and with its columns misplaced.
@@ -104,6 +107,17 @@ def header_drift(files: DataFrame, schemas: Schemas = DEFAULT_SCHEMAS, skip: Seq
     )
 
 
+def suggest_srids(shapes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each feed, the UTM zone that most of its points lie in, and how many points that zone would leave out."""
+    zones = project_to_own_zone(shapes, "shape_pt_lat", "shape_pt_lon").groupBy(*by, "srid").count()
+    votes = F.expr("if(srid IS NULL, 0, count)")
+    return zones.groupBy(*by).agg(
+        F.min_by("srid", F.struct(-votes, "srid")).alias("srid"),
+        F.sum("count").alias("n_points"),
+        (F.sum("count") - F.max(votes)).alias("n_outside"),
+    )
+
+
 def shape_faults(shapes: DataFrame, projection: Projection) -> DataFrame:
     """For each shape: its rows and usable points, points of unclear order, repeats, longest jump, and closure."""
     points = points_with_previous(shapes, projection)
@@ -153,5 +167,6 @@ def link_length_quantiles(shapes: DataFrame, projection: Projection, percents: S
     """Percentiles of raw link length, each within 0.01 percentage points of its rank. No links give no rows."""
     steps = project_ends(shape_steps(shapes, projection), projection)
     lengths = F.percentile_approx("length_m", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    summary = steps.agg(F.count("*").alias("n_links"), F.map_from_arrays(F.lit(list(percents)), lengths).alias("by_pct"))
+    by_percent = F.map_from_arrays(F.lit(list(percents)), lengths)
+    summary = steps.agg(F.count("*").alias("n_links"), by_percent.alias("by_pct"))
     return summary.select("n_links", F.explode("by_pct").alias("pct", "length_m")).select("pct", "n_links", "length_m")

@@ -49,7 +49,7 @@ def split_gaps(links: DataFrame, held: DataFrame, pieces: DataFrame) -> DataFram
     Joining each node to its nearest neighbour never closes a cycle, so a link falls into as many pieces as it
     has nodes beyond its segments.
     """
-    cuts = pieces.filter("is_split").groupBy("link_id").agg(F.count("*").alias("n"), F.sum(length()).alias("segments_m"))
+    cuts = pieces.groupBy("link_id").agg(F.count("*").alias("n"), F.sum(length()).alias("segments_m"))
     gaps = count_nodes(held).join(cuts, "link_id").withColumn("n_pieces", F.expr("n_nodes - n")).filter("n_pieces > 1")
     return gaps.join(links, "link_id").select("link_id", "n_nodes", "n_pieces", length().alias("link_m"), "segments_m")
 

@@ -56,17 +56,8 @@ def summarise_route_lines(multi_lines: DataFrame) -> DataFrame:
 
 
 def link_usage(links: DataFrame, trips: DataFrame) -> DataFrame:
-    """For each link, the shapes, routes and trips that run over it. Trips are counted per shape before any join."""
-    links = materialize(links)
-    trip_counts = trips.groupBy("shape_id").agg(F.count_distinct("trip_id").alias("n_trips"))
-    by_shapes = (
-        lookup(links, trip_counts, ["shape_id"], "left")
-        .groupBy(*_LINK)
-        .agg(F.count("*").alias("n_shapes"), F.sum("n_trips").alias("n_trips"))
-    )
-    by_routes = _route_links(links, trips).groupBy(*_LINK).agg(F.count("*").alias("route_count"))
-    usage = by_shapes.join(by_routes, _LINK, "left").fillna(0, ["route_count", "n_trips"])
-    return usage.select(*_LINK, "n_shapes", "route_count", "n_trips")
+    """The shapes, routes and trips that run over each link."""
+    return _usage(links, _LINK, trips)
 
 
 def route_overlap(links: DataFrame, trips: DataFrame, projection: Projection) -> DataFrame:
@@ -86,8 +77,9 @@ def route_overlap(links: DataFrame, trips: DataFrame, projection: Projection) ->
     )
     users = materialize(corridors.join(used.select(*_LINK, "route_id"), _LINK))
     totals = used.groupBy("route_id").agg(F.sum("length_m"))
+    partners = users.selectExpr(*_LINK, "route_id AS route_b")
     return (
-        balanced_join(users.withColumnRenamed("route_id", "route_a"), users.selectExpr(*_LINK, "route_id route_b"), _LINK)
+        balanced_join(users.withColumnRenamed("route_id", "route_a"), partners, _LINK)
         .filter("route_a < route_b")
         .groupBy("route_a", "route_b")
         .agg(F.sum("n_links").alias("n_links"), F.sum("shared_m").alias("shared_m"))
@@ -114,7 +106,9 @@ def exclusive_length(links: DataFrame, trips: DataFrame, projection: Projection)
     )
 
 
-def hourly_overlap(links: DataFrame, running_trips: DataFrame, stop_times: DataFrame, projection: Projection) -> DataFrame:
+def hourly_overlap(
+    links: DataFrame, running_trips: DataFrame, stop_times: DataFrame, projection: Projection
+) -> DataFrame:
     """For each ``service_hour``, how many links and metres carry ``n_routes`` active routes.
 
     A trip is active from the hour of its first arrival to that of its last. Hours travel as bit masks, so the
@@ -173,5 +167,25 @@ def segments_under_lines(lines: DataFrame, segments: DataFrame, reach: float) ->
     )
 
 
+def segment_service(matches: DataFrame, trips: DataFrame) -> DataFrame:
+    """The shapes, routes and trips on each network segment, from the ``matches`` of :func:`segments_under_lines`."""
+    return _usage(matches, ["segment_id", "length_m"], trips)
+
+
+def _usage(uses: DataFrame, key: list[str], trips: DataFrame) -> DataFrame:
+    """Count what runs over each key of the distinct ``(key, shape_id)`` pairs. Trips are summed per shape first."""
+    uses = materialize(uses)
+    trip_counts = trips.groupBy("shape_id").agg(F.count_distinct("trip_id").alias("n_trips"))
+    by_shapes = (
+        lookup(uses, trip_counts, ["shape_id"], "left")
+        .groupBy(*key)
+        .agg(F.count("*").alias("n_shapes"), F.sum("n_trips").alias("n_trips"))
+    )
+    on_routes = balanced_join(uses, route_shapes(trips), ["shape_id"])
+    by_routes = on_routes.groupBy(*key).agg(F.count_distinct("route_id").alias("route_count"))
+    usage = by_shapes.join(by_routes, key, "left").fillna(0, ["route_count", "n_trips"])
+    return usage.select(*key, "n_shapes", "route_count", "n_trips")
+
+
 def _route_links(links: DataFrame, trips: DataFrame) -> DataFrame:
     return balanced_join(links, route_shapes(trips), ["shape_id"]).select("route_id", *_LINK).distinct()

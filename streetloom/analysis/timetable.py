@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetloom.functions.geometry import distance
+from streetloom.functions.geometry import length
 from streetloom.functions.times import seconds, service_day
 from streetloom.operators.ordering import scan
 from streetloom.operators.skew import Groups, lookup
@@ -98,7 +98,8 @@ def stop_headways(running_trips: DataFrame, stop_times: DataFrame) -> DataFrame:
         .groupBy("stop_id", "secs")
         .agg(F.count_distinct("trip_id").alias("n"))
     )
-    gaps = departures.withColumn("gap", F.col("secs") - F.lag("secs").over(Window.partitionBy("stop_id").orderBy("secs")))
+    in_order = Window.partitionBy("stop_id").orderBy("secs")
+    gaps = departures.withColumn("gap", F.col("secs") - F.lag("secs").over(in_order))
     return gaps.groupBy("stop_id").agg(
         F.sum("n").alias("n_departures"),
         F.min("secs").alias("first_secs"),
@@ -174,12 +175,10 @@ def trip_hops(stop_times: DataFrame, positions: DataFrame) -> DataFrame:
         "next.stop_id AS to_stop",
         "next.arrival_secs - departure_secs AS secs",
     )
-    return (
-        hops.filter("secs > 0")
-        .join(positions.toDF("from_stop", "x1", "y1"), "from_stop")
-        .join(positions.toDF("to_stop", "x2", "y2"), "to_stop")
-        .select(*hops.columns, distance("x1", "y1", "x2", "y2").alias("distance_m"))
-    )
+    stops = Groups(stop_times, ["stop_id"])
+    placed = lookup(hops.filter("secs > 0"), positions.toDF("from_stop", "x1", "y1"), stops.renamed("from_stop"))
+    placed = lookup(placed, positions.toDF("to_stop", "x2", "y2"), stops.renamed("to_stop"))
+    return placed.select(*hops.columns, length().alias("distance_m"))
 
 
 def hop_speeds(hops: DataFrame) -> DataFrame:
@@ -187,11 +186,10 @@ def hop_speeds(hops: DataFrame) -> DataFrame:
 
     The exact median keeps one counter per distinct number of seconds, so its state is bounded for any pair.
     """
-    return (
-        hops.groupBy("from_stop", "to_stop")
-        .agg(F.count("*").alias("n_hops"), F.max("distance_m").alias("distance_m"), F.median("secs").alias("median_secs"))
-        .withColumn("speed_kmh", 3.6 * F.col("distance_m") / F.col("median_secs"))
+    pairs = hops.groupBy("from_stop", "to_stop").agg(
+        F.count("*").alias("n_hops"), F.max("distance_m").alias("distance_m"), F.median("secs").alias("median_secs")
     )
+    return pairs.withColumn("speed_kmh", 3.6 * F.col("distance_m") / F.col("median_secs"))
 
 
 def estimate_stop_service(stop_times: DataFrame) -> DataFrame:

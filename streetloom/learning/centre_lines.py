@@ -75,7 +75,8 @@ def _pulled_vertices(traces: DataFrame, spread: float) -> DataFrame:
         .withColumns({**normal, "w": F.col("weight") * F.exp(-((F.col("distance") / spread) ** 2))})
         .withColumn("gap", F.expr("nx * (x1 - x) + ny * (y1 - y)"))
     )
-    terms = {"xx": f"nx * nx + {_INERTIA}", "xy": "nx * ny", "yy": f"ny * ny + {_INERTIA}", "gx": "nx * gap", "gy": "ny * gap"}
+    matrix = {"xx": f"nx * nx + {_INERTIA}", "xy": "nx * ny", "yy": f"ny * ny + {_INERTIA}"}
+    terms = matrix | {"gx": "nx * gap", "gy": "ny * gap"}
     sums = pulls.groupBy("x", "y").agg(*(F.expr(f"sum(w * ({term})) AS {name}") for name, term in terms.items()))
     return sums.selectExpr(
         "x",

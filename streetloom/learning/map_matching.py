@@ -51,7 +51,9 @@ def match_lines(lines: DataFrame, segments: DataFrame, reach: float) -> DataFram
     stretch = F.expr(f"leg div {_LEGS_PER_STRETCH}")
     corridors = materialize(_corridors(steps, streets, reach).withColumn("stretch", stretch))
     legs = steps.groupBy(*_LEG, stretch.alias("stretch")).agg(
-        F.sum(length()).alias("length_m"), *((F.min_by if "1" in end else F.max_by)(end, "pos").alias(end) for end in ENDS)
+        F.sum(length()).alias("length_m"),
+        *(F.min_by(name, "pos").alias(name) for name in ("x1", "y1")),
+        *(F.max_by(name, "pos").alias(name) for name in ("x2", "y2")),
     )
 
     task_rows = max(1, limit(lines.sparkSession, "graphBlockEdges") // _ARCS_PER_ROW)
@@ -62,7 +64,7 @@ def match_lines(lines: DataFrame, segments: DataFrame, reach: float) -> DataFram
         corridors.join(tasks, _STRETCH).drop(*_STRETCH),
         legs.join(tasks, _STRETCH).drop(*_STRETCH),
         ["task"],
-        _cheapest_ways(),
+        _cheapest_ways,
         "search long, turn long, segment_id string, from_node long, to_node long, length_m double, offset_m double",
     )
     return _number_paths(materialize(matched.join(tasks.select("search", "line_id"), "search")))
@@ -86,56 +88,56 @@ def _corridors(steps: DataFrame, streets: DataFrame, reach: float) -> DataFrame:
     return on_legs.agg(F.min("offset_m").alias("offset_m")).join(streets, "segment_id").withColumn("length_m", length())
 
 
-def _cheapest_ways():
-    """The task function: one shortest-path search for all stretches of a task, whose graphs do not touch."""
-
-    def solve(rows: pd.DataFrame, legs: pd.DataFrame) -> pd.DataFrame:
-        legs = legs.sort_values(["search", "leg"], ignore_index=True)
-        rows = rows.sort_values(["search", "leg", "from_node", "to_node"], ignore_index=True)
-        leg = pd.MultiIndex.from_frame(legs[["search", "leg"]]).get_indexer(pd.MultiIndex.from_frame(rows[["search", "leg"]]))
-        is_last, leg_length = ~legs["search"].duplicated(keep="last").to_numpy(), legs["length_m"].to_numpy()
-
-        # A state is a network node during one leg, or being off the network before or after a leg.
-        nodes, a, b = index_nodes(rows["from_node"].to_numpy(), rows["to_node"].to_numpy())
-        states, a, b = index_nodes(leg * len(nodes) + a, leg * len(nodes) + b)
-        on, of_leg = np.arange(len(states)), states // len(nodes)
-        before = len(states) + np.arange(len(legs)) + np.cumsum(is_last) - is_last
-        place = np.empty((len(states), 2))
-        place[a], place[b] = rows[["x1", "y1"]], rows[["x2", "y2"]]
-        to_start, to_end = (np.hypot(*(place - legs[[f"x{i}", f"y{i}"]].to_numpy()[of_leg]).T) for i in "12")
-        later = np.searchsorted(states, states + len(nodes)).clip(max=len(states) - 1)
-        stays = (states[later] == states + len(nodes)) & ~is_last[of_leg]
-
-        drive = (rows["length_m"] * (1 + (rows["offset_m"] / _NOISE_METRES) ** 2)).to_numpy()
-        tail, head, weight = map(
-            np.concatenate,
-            zip(
-                (a, b, drive),
-                (b, a, drive),
-                (on[stays], later[stays], _LAG_COST_PER_METRE * np.minimum(to_end, leg_length[of_leg])[stays]),
-                (before[of_leg], on, _BREAK_COST + _OFF_STREET_COST_PER_METRE * to_start),
-                (on, before[of_leg] + 1, _BREAK_COST + _OFF_STREET_COST_PER_METRE * to_end),
-                (before, before + 1, _OFF_STREET_COST_PER_METRE * leg_length),
-            ),
-        )
-        cost = np.full(before[-1] + 2, np.inf)
-        cost[before[np.roll(is_last, 1)]] = 0
-        via = Arcs(tail, head, len(cost)).relax(weight, cost)
-
-        taken = [via[before[is_last] + 1]]
-        while len(taken[-1]):
-            earlier = via[tail[taken[-1]]]
-            taken.append(earlier[earlier >= 0])
-        arcs = np.concatenate(taken[::-1])
-        backwards, row = np.divmod(arcs[arcs < 2 * len(rows)], len(rows))
-        way = rows.iloc[row]
-        return way[["search", "segment_id", "length_m", "offset_m"]].assign(
-            turn=np.arange(len(way)),
-            from_node=np.where(backwards, way["to_node"], way["from_node"]),
-            to_node=np.where(backwards, way["from_node"], way["to_node"]),
-        )
-
-    return solve
+def _cheapest_ways(corridors: pd.DataFrame, legs: pd.DataFrame) -> pd.DataFrame:
+    """Match all stretches of one task in a single shortest-path search, since their graphs do not touch."""
+    legs = legs.sort_values(["search", "leg"], ignore_index=True)
+    rows = corridors.merge(legs[["search", "leg"]].reset_index(names="leg_index"))
+    rows = rows.sort_values(["leg_index", "from_node", "to_node"])
+    graph, weight, starts, goals = _layered_graph(rows, legs)
+    cost = np.full(graph.n_nodes, np.inf)
+    cost[starts] = 0
+    arcs = graph.ways_to(goals, graph.relax(weight, cost))
+
+    is_backwards, row = np.divmod(arcs[arcs < 2 * len(rows)], len(rows))
+    way = rows.iloc[row]
+    return way[["search", "segment_id", "length_m", "offset_m"]].assign(
+        turn=np.arange(len(way)),
+        from_node=np.where(is_backwards, way["to_node"], way["from_node"]),
+        to_node=np.where(is_backwards, way["from_node"], way["to_node"]),
+    )
+
+
+def _layered_graph(rows: pd.DataFrame, legs: pd.DataFrame) -> tuple[Arcs, np.ndarray, np.ndarray, np.ndarray]:
+    """The moves open to a way, their costs, and each stretch's first and last state.
+
+    A state is being at a network node during one leg, or being off the network before or after a leg. The
+    first arcs drive the corridor ``rows`` forwards, and the next as many drive them backwards.
+    """
+    nodes, a, b = index_nodes(rows["from_node"].to_numpy(), rows["to_node"].to_numpy())
+    layer = rows["leg_index"].to_numpy() * len(nodes)
+    states, a, b = index_nodes(layer + a, layer + b)
+    on, leg = np.arange(len(states)), states // len(nodes)
+    is_last, leg_length = ~legs["search"].duplicated(keep="last").to_numpy(), legs["length_m"].to_numpy()
+    off_before = len(states) + np.arange(len(legs)) + np.cumsum(is_last) - is_last
+    off_after = off_before + 1
+
+    place = np.empty((len(states), 2))
+    place[a], place[b] = rows[["x1", "y1"]], rows[["x2", "y2"]]
+    to_start, to_end = (np.hypot(*(place - legs[[f"x{i}", f"y{i}"]].to_numpy()[leg]).T) for i in "12")
+    in_next_leg = np.searchsorted(states, states + len(nodes)).clip(max=len(states) - 1)
+    stays = (states[in_next_leg] == states + len(nodes)) & ~is_last[leg]
+    drive = (rows["length_m"] * (1 + (rows["offset_m"] / _NOISE_METRES) ** 2)).to_numpy()
+
+    moves = {
+        "drive forwards": (a, b, drive),
+        "drive backwards": (b, a, drive),
+        "next leg": (on[stays], in_next_leg[stays], _LAG_COST_PER_METRE * np.minimum(to_end, leg_length[leg])[stays]),
+        "join the network": (off_before[leg], on, _BREAK_COST + _OFF_STREET_COST_PER_METRE * to_start),
+        "leave the network": (on, off_after[leg], _BREAK_COST + _OFF_STREET_COST_PER_METRE * to_end),
+        "stay off it": (off_before, off_after, _OFF_STREET_COST_PER_METRE * leg_length),
+    }
+    tail, head, weight = map(np.concatenate, zip(*moves.values()))
+    return Arcs(tail, head, off_after[-1] + 1), weight, off_before[np.roll(is_last, 1)], off_after[is_last]
 
 
 def _number_paths(matched: DataFrame) -> DataFrame:

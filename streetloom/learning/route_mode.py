@@ -60,10 +60,11 @@ def score_bus_routes(routes: DataFrame, features: DataFrame) -> DataFrame:
     names = [name for name in features.columns if name != "route_id"]
     labels = routes.dropna(subset="route_id").groupBy("route_id").agg(F.max(F.col("route_type") == BUS).alias("is_bus"))
     table = materialize(labels.join(features, "route_id", "left"))
-    moments = table.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in names)).first()
+    moments = table.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in names)).first()
     terms = {}
-    for name, (mean, spread) in zip(names, moments):
-        terms[name] = F.coalesce((F.col(name) - round(mean or 0, _DIGITS)) / (round(spread or 0, _DIGITS) or 1), F.lit(0))
+    for name, values in zip(names, moments):
+        mean, spread = (round(value or 0, _DIGITS) for value in values)
+        terms[name] = F.coalesce((F.col(name) - mean) / (spread or 1), F.lit(0))
         terms[f"{name}_squared"] = terms[name] * terms[name]
     table = table.withColumns({**terms, "fold": fold_of("route_id"), "label": F.col("is_bus").cast("double")})
     labelled = VectorAssembler(inputCols=list(terms), outputCol="features").transform(table.dropna(subset="label"))

@@ -35,13 +35,13 @@ def predict_run_times(hops: DataFrame) -> DataFrame:
     }
     hops = materialize(hops.withColumns(features))
     overall = (f"percentile_disc(0.5) WITHIN GROUP (ORDER BY secs) FILTER (WHERE fold != {f})" for f in range(N_FOLDS))
-    scored = hops.withColumn("overall", F.lit([secs or _SECS_WITHOUT_DATA for secs in hops.selectExpr(*overall).first()]))
+    fallback = [secs or _SECS_WITHOUT_DATA for secs in hops.selectExpr(*overall).first()]
+    scored = hops.withColumn("overall", F.lit(fallback))
     for level, (keys, min_hops) in _LEVELS.items():
         scored = lookup(scored, _medians_by_fold(hops, keys, min_hops).toDF(*keys, level), Groups(hops, keys), "left")
     prediction = F.coalesce(*(F.col(level)[F.col("fold")] for level in (*_LEVELS, "overall")))
-    return scored.select(
-        "trip_id", "stop_sequence", F.col("secs").alias("actual_secs"), prediction.cast("double").alias("predicted_secs")
-    )
+    predicted = scored.withColumn("predicted_secs", prediction.cast("double"))
+    return predicted.selectExpr("trip_id", "stop_sequence", "secs AS actual_secs", "predicted_secs")
 
 
 def _medians_by_fold(hops: DataFrame, keys: Sequence[str], min_hops: int) -> DataFrame:

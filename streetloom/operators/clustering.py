@@ -49,8 +49,7 @@ def chained_groups(points: DataFrame, reach: float, by: Sequence[str] = ()) -> D
 
 
 def cluster_positions(points: DataFrame, radius: float, min_points: int, by: Sequence[str] = ()) -> DataFrame:
-    """Cluster the points ``(id, x, y)``, giving one row per position: its lowest ``id``, ``weight``, ``kind`` and
-    ``cluster_id``.
+    """Cluster the points ``(id, x, y)``, giving ``(x, y, id, weight, kind, cluster_id)`` per position.
 
     A point is ``core`` if at least ``min_points`` points, itself included, are within ``radius``. Core points
     within the radius of each other share a cluster, which is named after its lowest core id. A ``border``
@@ -60,7 +59,8 @@ def cluster_positions(points: DataFrame, radius: float, min_points: int, by: Seq
     if min_points <= 2:
         # Any neighbour makes a point core, so there is nothing to count and there are no border points.
         is_core = ~F.col("is_alone") | (F.col("weight") >= min_points)
-        labels = {"kind": F.when(is_core, "core").otherwise("noise"), "cluster_id": F.when(is_core, F.col("cluster_id"))}
+        kind = F.when(is_core, "core").otherwise("noise")
+        labels = {"kind": kind, "cluster_id": F.when(is_core, F.col("cluster_id"))}
         return chained_groups(positions, radius, by).withColumns(labels).select(*positions.columns, *labels)
 
     # Only points of a light clique can fail to be core, and few of those are within reach of any one point.

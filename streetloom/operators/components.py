@@ -27,30 +27,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are numbers or strings. ``x, y`` is any point near the edge and affects speed only.
     """
     id_type = edges.schema["a"].dataType.simpleString()
+    schema = f"node {id_type}, label {id_type}, place long"
     max_edges = limit(edges.sparkSession, "graphBlockEdges")
-
-    def label_block(block: pa.Table) -> pa.RecordBatch:
-        nodes, a, b = index_nodes(block["a"].to_numpy(), block["b"].to_numpy())
-        place = np.empty(len(nodes), np.int64)
-        place[a] = place[b] = block["place"].to_numpy()
-        ids = pa.array(nodes, block["a"].type)
-        return pa.record_batch({"node": ids, "label": ids.take(lowest_connected(a, b, len(nodes))), "place": place})
-
-    def label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= max_edges:
-                yield label_block(pa.Table.from_batches(waiting))
-                waiting = []
-        if waiting:
-            yield label_block(pa.Table.from_batches(waiting))
-
     edges = edges.select("a", "b", z_order("x", "y").alias("place"))
     levels = []
     while True:
         ordered = edges.repartitionByRange("place", "a", "b").sortWithinPartitions("place", "a", "b")
-        local = materialize(ordered.mapInArrow(label_blocks, f"node {id_type}, label {id_type}, place long"))
+        local = materialize(ordered.mapInArrow(lambda batches: _label_blocks(batches, max_edges), schema))
         merged = local.groupBy("node").agg(F.min("label").alias("component"), F.max("label").alias("highest"))
         parents, n_shared = materialize_and_count(merged, F.col("component") != F.col("highest"))
         levels.append(parents.select("node", "component"))
@@ -67,3 +50,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", "coalesce(coarser, component) AS component"
         )
     return labels
+
+
+def _label_blocks(batches: Iterator[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= max_edges:
+            yield _label_block(pa.Table.from_batches(waiting))
+            waiting = []
+    if waiting:
+        yield _label_block(pa.Table.from_batches(waiting))
+
+
+def _label_block(edges: pa.Table) -> pa.RecordBatch:
+    """Each node of the block, labelled with the lowest node that the block's own edges connect it to."""
+    nodes, a, b = index_nodes(edges["a"].to_numpy(), edges["b"].to_numpy())
+    place = np.empty(len(nodes), np.int64)
+    place[a] = place[b] = edges["place"].to_numpy()
+    ids = pa.array(nodes, edges["a"].type)
+    return pa.record_batch({"node": ids, "label": ids.take(lowest_connected(a, b, len(nodes))), "place": place})

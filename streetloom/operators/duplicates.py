@@ -94,7 +94,6 @@ def explain_near_duplicates(links: DataFrame, radius: float) -> DataFrame:
         members_in_reach(with_clique(midpoints, reach), contenders, reach)
         .groupBy("link_id", "x", "y")
         .agg(F.min("other_id").alias("lowest"))
-        .selectExpr(
-            "link_id", "x AS mid_x", "y AS mid_y", "lowest = link_id AS kept", "nullif(lowest, link_id) AS suppressed_by"
-        )
+        .withColumns({"kept": F.expr("lowest = link_id"), "suppressed_by": F.nullif("lowest", "link_id")})
+        .selectExpr("link_id", "x AS mid_x", "y AS mid_y", "kept", "suppressed_by")
     )

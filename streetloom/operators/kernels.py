@@ -1,16 +1,8 @@
-"""The array routines that graph jobs run inside a task, on one bounded block of edges.
-
-They travel with the tasks, so executors need NumPy and Arrow but not this package.
-"""
+"""The array routines that graph jobs run inside a task, on one bounded block of edges."""
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def index_nodes(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,6 +75,14 @@ class Arcs:
             queue = np.concatenate([queue[~is_due], joining])
         return via
 
+    def ways_to(self, goals: np.ndarray, via: np.ndarray) -> np.ndarray:
+        """The arcs by which :meth:`relax` reached ``goals``. The ways are interleaved, but each is in order."""
+        steps = [via[goals]]
+        while len(arcs := steps[-1][steps[-1] >= 0]):
+            steps.append(via[self.tail[arcs]])
+        arcs = np.concatenate(steps[::-1])
+        return arcs[arcs >= 0]
+
     def inflow(self, own: np.ndarray) -> np.ndarray:
         """On an acyclic graph where each node passes on its ``own`` value and all it receives: what each receives."""
         received = np.zeros(self.n_nodes)

@@ -13,6 +13,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from streetloom.operators.skew import Groups
 from streetloom.runtime import materialize
@@ -27,8 +28,13 @@ def first_by(rows: DataFrame, keys: Sequence[str], order: str, *extra: Column) -
 
     Unlike a ranking window this combines on the map side, so copies of a hot key are gone before the shuffle.
     """
-    others = [F.min_by(name, order).alias(name) for name in rows.columns if name not in (*keys, order)]
-    return rows.groupBy(*keys).agg(F.min(order).alias(order), *others, *extra)
+    values = [field for field in rows.schema if field.name not in keys]
+    groups = rows.groupBy(*keys)
+    # Spark aggregates in a hash table only while all state has a fixed width. Otherwise one struct is cheapest.
+    if all(isinstance(field.dataType, NumericType | BooleanType) for field in values):
+        return groups.agg(*(F.min_by(field.name, order).alias(field.name) for field in values), *extra)
+    first = F.min_by(F.struct(*(field.name for field in values)), order)
+    return groups.agg(first.alias("_first"), *extra).select("*", "_first.*").drop("_first")
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:

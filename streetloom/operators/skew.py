@@ -9,9 +9,10 @@ how work is divided, never a result, and without hot keys the plan is the plain
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Sizes above which work is divided further. Each can be set on the session as spark.streetloom.<name>.
@@ -47,12 +48,18 @@ class Groups:
 
     def __init__(self, rows: DataFrame, by: Sequence[str]) -> None:
         self.by = list(by)
-        self.hot = _hot_keys([rows, rows.limit(0)], by, limit(rows.sparkSession, "groupRows"))
+        self.hot = _hot_keys([rows], by, limit(rows.sparkSession, "groupRows"))
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str] | Groups) -> Groups:
         return by if isinstance(by, Groups) else cls(rows, by)
 
+    def renamed(self, *by: str) -> Groups:
+        """The same groups, for a table in which the key columns have other names."""
+        groups = copy(self)
+        groups.by = list(by)
+        return groups
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups, and those of hot ones."""
         is_listed = F.struct(*self.by) == F.col("_key")
@@ -78,16 +85,31 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], few_righ
     says that the right side has few rows per key by construction, which saves counting it. Neither side is
     broadcast, because the optimizer's size estimates do not see how far an ``explode`` has multiplied it.
     """
+    left, right, keys = _balanced(left, right, on, few_right)
+    return left.join(right.hint("merge"), keys).drop("_salt")
+
+
+def balanced_semi_join(left: DataFrame, right: DataFrame, on: Sequence[str], condition: Column) -> DataFrame:
+    """The rows of ``left``, which must be distinct, that have a partner in :func:`balanced_join` meeting ``condition``.
+
+    The search for a row ends at its first partner, so crowds on both sides do not multiply.
+    """
+    salted, right, keys = _balanced(left, right, on, few_right=False)
+    same_key = F.expr(" AND ".join(f"l.{key} = r.{key}" for key in keys))
+    found = salted.alias("l").join(right.hint("merge").alias("r"), same_key & condition, "left_semi")
+    return found if salted is left else found.drop("_salt").distinct()
+
+
+def _balanced(
+    left: DataFrame, right: DataFrame, on: Sequence[str], few_right: bool
+) -> tuple[DataFrame, DataFrame, list[str]]:
     spark = left.sparkSession
-    hot = _hot_keys([left, right.limit(0) if few_right else right], on, limit(spark, "joinKeyRows"))
+    hot = _hot_keys([left] if few_right else [left, right], on, limit(spark, "joinKeyRows"))
     if hot is None:
-        return left.join(right.hint("merge"), list(on))
-    keys = [*on, "_salt"]
-    left, right = (
-        _salted(side, hot, on, number).repartition(shuffle_partitions(spark), *keys)
-        for number, side in enumerate((left, right))
-    )
-    return left.join(right.hint("merge"), keys).drop("_salt")
+        return left, right, list(on)
+    keys, width = [*on, "_salt"], shuffle_partitions(spark)
+    left, right = (_salted(side, hot, on, i).repartition(width, *keys) for i, side in enumerate((left, right)))
+    return left, right, keys
 
 
 def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str], max_rows: int) -> DataFrame | None:

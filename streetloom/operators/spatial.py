@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from streetloom.functions.geometry import ENDS, distance, distance_to_segment, undirected
 from streetloom.operators.ordering import first_by
-from streetloom.operators.skew import balanced_join, lookup
+from streetloom.operators.skew import balanced_join, balanced_semi_join, lookup
 from streetloom.runtime import materialize, materialize_and_count
 
 CELL = ("cell_x", "cell_y")
 
 # A little more than a typical street link, so that most links lie in one or two cells.
-_SEGMENT_CELL_SIZE = 64.0
+SEGMENT_CELL_SIZE = 64.0
 # Cells this many times the search distance copy each point about twice.
 _CELLS_PER_REACH = 4
 # Added to every reach, so that floating-point error at a cell's edge cannot lose a pair.
@@ -69,13 +69,12 @@ def cells_near_segments(segments: DataFrame, reach: float, size: float) -> DataF
 
 def points_near_segments(points: DataFrame, segments: DataFrame, reach: float, by: Sequence[str] = ()) -> DataFrame:
     """Every pair of a point and a segment of the same ``by`` group at most ``reach`` apart, with its ``distance``."""
-    size = max(_SEGMENT_CELL_SIZE, 2.0 * reach)
-    pairs = balanced_join(points.withColumns(own_cell(size)), cells_near_segments(segments, reach, size), [*by, *CELL])
+    pairs = balanced_join(*_on_grid(points, segments, reach), [*by, *CELL])
     return pairs.drop(*CELL).withColumn("distance", distance_to_segment()).filter(F.col("distance") <= reach)
 
 
 def points_near_points(points: DataFrame, others: DataFrame, reach: float, by: Sequence[str] = ()) -> DataFrame:
-    """Every pair of a point ``x, y`` and a point ``other_x, other_y`` at most ``reach`` apart, with its ``distance``."""
+    """Every pair of points ``x, y`` and ``other_x, other_y`` at most ``reach`` apart, with its ``distance``."""
     size = cell_size(reach)
     spread = cells_near_boxes(others, ("other_x", "other_y") * 2, reach, size)
     pairs = balanced_join(points.withColumns(own_cell(size)), spread, [*by, *CELL]).drop(*CELL)
@@ -95,8 +94,9 @@ def distinct_segments(segments: DataFrame) -> DataFrame:
 def flag_near_segments(points: DataFrame, segments: DataFrame, reach: float, name: str) -> DataFrame:
     """Add the boolean ``name``: is any segment within ``reach`` of the point? Each position is searched once."""
     positions = materialize(points.select("x", "y").distinct())
-    near = points_near_segments(positions, segments.select(*ENDS), reach).select("x", "y").distinct()
-    return lookup(points, near.withColumn(name, F.lit(True)), ["x", "y"], "left").fillna(False, [name])
+    sides = _on_grid(positions, segments.select(*ENDS), reach)
+    near = balanced_semi_join(*sides, CELL, distance_to_segment() <= reach).select("x", "y", F.lit(True).alias(name))
+    return lookup(points, near, ["x", "y"], "left").fillna(False, [name])
 
 
 def closest(pairs: DataFrame, keys: Sequence[str], prefer: str, tie: float) -> DataFrame:
@@ -141,3 +141,8 @@ def z_order(x: str, y: str) -> Column:
         for lane, axis in enumerate((x, y))
     )
     return F.expr(" | ".join(bits))
+
+
+def _on_grid(points: DataFrame, segments: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]:
+    size = max(SEGMENT_CELL_SIZE, 2.0 * reach)
+    return points.withColumns(own_cell(size)), cells_near_segments(segments, reach, size)

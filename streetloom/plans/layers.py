@@ -60,7 +60,9 @@ def export_segments(
 ) -> DataFrame:
     """Replace the line features ``segments_<format>`` and return them as read back, with their ``file_format``."""
     rows = segments.select(*properties, *ENDS)
-    return _export(store, "segments", materialize(rows) if len(formats) > 1 else rows, SEGMENT, properties, srid, formats)
+    if len(formats) > 1:
+        rows = materialize(rows)
+    return _export(store, "segments", rows, SEGMENT, properties, srid, formats)
 
 
 def convert_layer(

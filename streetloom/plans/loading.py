@@ -64,6 +64,7 @@ def _account(entries: DataFrame, files: DataFrame, checked: DataFrame, tables: l
         .unionByName(files.filter("status = 'load'").select(*key, F.lit("file").alias("fact")))
         .unionByName(checked.select(*key, F.expr("if(reason IS NULL, 'good', 'bad') AS fact")))
     )
-    counts = facts.groupBy(*key).agg(*(F.count_if(F.col("fact") == fact).alias(fact) for fact in ("file", "good", "bad")))
+    tallies = (F.count_if(F.col("fact") == fact).alias(fact) for fact in ("file", "good", "bad"))
+    counts = facts.groupBy(*key).agg(*tallies)
     judged = counts.withColumn("loaded", F.expr("sum(bad) OVER (PARTITION BY feed_name) = 0"))
     return judged.selectExpr(*key, "loaded", "file AS n_files", "if(loaded, good, 0L) AS n_rows")

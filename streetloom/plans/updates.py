@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streetloom.functions.geometry import ENDS, midpoint
 from streetloom.operators.duplicates import drop_copies, drop_near_duplicates
@@ -23,8 +24,8 @@ class ShapeTable:
     """A stored ``shapes`` table that takes updates.
 
     A merge rewrites only the winning updates, which are laid over the base table when it is read, so its cost
-    does not depend on the size of the feed. Withdrawals are kept there too, so that an older version that
-    arrives late cannot bring a shape back.
+    does not depend on the size of the feed. Each shape's winning version is remembered for good, so that an
+    older one that arrives late cannot undo it, even if it was a withdrawal.
     """
 
     def __init__(self, store: TableStore, name: str = "shapes") -> None:
@@ -38,13 +39,23 @@ class ShapeTable:
 
     def merge(self, updates: DataFrame) -> None:
         """Take in a batch of updates. Batches may come in any order, and more than once."""
+        updates = updates.withColumn("is_pending", F.lit(True))
         if self._store.info(self._winners):
             updates = updates.unionByName(self._store.read(self._winners))
         self._store.write(self._winners, winning_updates(updates))
 
+    def compact(self) -> None:
+        """Fold the pending updates into the base table, which makes later reads and merges cheap again."""
+        if self._store.info(self._winners):
+            self._store.write(self._base, self.read())
+            folded = {"is_pending": F.lit(False), "shape_points": F.slice("shape_points", 1, 0)}
+            self._store.write(self._winners, self._store.read(self._winners).withColumns(folded))
+
     def read(self) -> DataFrame:
         shapes = self._store.read(self._base)
-        return apply_updates(shapes, self._store.read(self._winners)) if self._store.info(self._winners) else shapes
+        if not self._store.info(self._winners):
+            return shapes
+        return apply_updates(shapes, self._store.read(self._winners).filter("is_pending"))
 
 
 class RefreshableNetwork:

@@ -48,6 +48,13 @@ def append_stop_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return loading.load_good_records(data.store, data.feed_folders(only=["stops"]), per_feed=True)["stops"]
 
 
+def feed_srids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Work out which SRID each feed's network should be built in, from where its shape points lie."""
+    data = Dataset(spark, data_dir, out_dir)
+    shapes = loading.load_good_records(data.store, data.feed_folders(only=["shapes"]))["shapes"]
+    return feed_quality.suggest_srids(shapes, loading.FEED)
+
+
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find headers that differ from the schema, where loading by position would misplace columns."""
     return feed_quality.header_drift(Dataset(spark, data_dir).table("feed_files"))

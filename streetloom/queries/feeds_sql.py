@@ -30,8 +30,10 @@ records AS (
                 FROM files WHERE status = 'load'))),
 faults AS (
     SELECT DISTINCT ON (file_path, record_no) file_path, record_no,
-           if(fits, replace(kind, 'text', 'length'), 'field_count') AS reason, if(fits, column_name, NULL) AS column_name
-    FROM (SELECT *, fields[column_no] AS f, len(fields) = n_columns AS fits FROM records JOIN declared USING (table_name))
+           if(fits, replace(kind, 'text', 'length'), 'field_count') AS reason,
+           if(fits, column_name, NULL) AS column_name
+    FROM (SELECT *, fields[column_no] AS f, len(fields) = n_columns AS fits
+          FROM records JOIN declared USING (table_name))
     WHERE NOT fits OR f IS NOT NULL AND NOT CASE kind
         WHEN 'int' THEN regexp_full_match(f, ' *[+-]?\d+ *') AND try_cast(f AS INTEGER) IS NOT NULL
         WHEN 'float' THEN regexp_full_match(f, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
@@ -82,6 +84,20 @@ APPEND_STOP_FILES = sql.query(
     FROM checked WHERE table_name = 'stops' AND reason IS NULL""",
 )
 
+FEED_SRIDS = sql.query(
+    checked_records(),
+    """zones AS (
+        SELECT feed_name, count(*) AS n,
+               CASE WHEN lat BETWEEN -80 AND 84 AND lon >= -180 AND lon < 180
+                    THEN if(lat >= 0, 32631, 32731) + floor(lon::DOUBLE / 6)::INTEGER END AS zone
+        FROM (SELECT feed_name, fields[2]::FLOAT AS lat, fields[3]::FLOAT AS lon
+              FROM checked WHERE table_name = 'shapes' AND reason IS NULL)
+        GROUP BY feed_name, zone)""",
+    """SELECT feed_name, any_value(zone ORDER BY n DESC, zone) AS srid, sum(n)::BIGINT AS n_points,
+           n_points - coalesce(max(n) FILTER (zone IS NOT NULL), 0) AS n_outside
+    FROM zones GROUP BY feed_name""",
+)
+
 HEADER_DRIFT = sql.query(
     checked_records(),
     """found AS (

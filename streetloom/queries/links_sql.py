@@ -48,7 +48,8 @@ COLLAPSE_NODES = sql.query(
     sql.LAYER_LINKS,
     sql.held(),
     """FROM (SELECT node_id, x, y, count(*) AS n_endpoints,
-                coalesce(string_agg(nullif(endpoint_id, node_id)::VARCHAR, ',' ORDER BY endpoint_id), '') AS other_endpoints
+                coalesce(string_agg(nullif(endpoint_id, node_id)::VARCHAR, ',' ORDER BY endpoint_id), '')
+                    AS other_endpoints
           FROM nodes JOIN endpoints USING (x, y) GROUP BY node_id, x, y)
     JOIN (SELECT node_id, count(*) AS n_links, string_agg(link_id::VARCHAR, ',' ORDER BY link_id) AS link_ids
           FROM held GROUP BY node_id) USING (node_id)""",

@@ -14,7 +14,9 @@ LINES_TO_NETWORK = sql.query(sql.LAYER_VERTICES, sql.LINES_NETWORK, _OUTPUT)
 
 CHOP_LINES = sql.query(sql.LAYER_VERTICES, sql.chopped(), "FROM raw_links")
 
-SIMPLIFY_LINKS = sql.query(sql.LAYER_VERTICES, sql.chopped(), sql.SIMPLIFIED, "SELECT link_id, x1, y1, x2, y2 FROM links")
+SIMPLIFY_LINKS = sql.query(
+    sql.LAYER_VERTICES, sql.chopped(), sql.SIMPLIFIED, "SELECT link_id, x1, y1, x2, y2 FROM links"
+)
 
 SIMPLIFY_MERGED_LINES = sql.query(
     sql.LAYER_VERTICES, sql.MERGED, sql.chopped("merged"), sql.SIMPLIFIED, "SELECT * EXCLUDE (pos) FROM links"

@@ -28,6 +28,11 @@ def shape_segments(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return routes.segments_under_lines(data.store.read("route_lines"), segments, reach=1.0)
 
 
+def segment_service(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count the shapes, routes and trips on each network segment, however differently their shapes were drawn."""
+    return routes.segment_service(shape_segments(spark, data_dir, out_dir), Dataset(spark, data_dir).table("trips"))
+
+
 def route_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the street length that each pair of routes shares."""
     data = Dataset(spark, data_dir)

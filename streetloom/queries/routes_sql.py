@@ -5,6 +5,8 @@ from streetloom.queries import common_sql as sql
 _ROUTE_SHAPES = "route_shapes AS (SELECT DISTINCT route_id, shape_id FROM trips WHERE route_id IS NOT NULL)"
 _ROUTE_LINKS = f"""{sql.SHAPE_LINKS}, {_ROUTE_SHAPES},
 route_links AS (SELECT DISTINCT * EXCLUDE (shape_id) FROM route_shapes JOIN shape_links USING (shape_id))"""
+_USAGE = """count(DISTINCT shape_id) AS n_shapes, count(DISTINCT route_id) AS route_count,
+    count(DISTINCT [trip_id, shape_id]) FILTER (trip_id IS NOT NULL) AS n_trips"""
 
 COLLECT_ROUTE_LINES = sql.query(
     sql.SHAPES,
@@ -16,8 +18,7 @@ COLLECT_ROUTE_LINES = sql.query(
 
 LINK_ROUTE_COUNTS = sql.query(
     sql.SHAPE_LINKS,
-    """SELECT lat1, lon1, lat2, lon2, count(DISTINCT shape_id) AS n_shapes, count(DISTINCT route_id) AS route_count,
-           count(DISTINCT [trip_id, shape_id]) FILTER (trip_id IS NOT NULL) AS n_trips
+    f"""SELECT lat1, lon1, lat2, lon2, {_USAGE}
     FROM shape_links LEFT JOIN trips USING (shape_id) GROUP BY lat1, lon1, lat2, lon2""",
 )
 
@@ -32,6 +33,9 @@ SHAPE_SEGMENTS = sql.query(
     GROUP BY ALL HAVING count(DISTINCT probe) = 3""",
 )
 
+SEGMENT_SERVICE = f"""SELECT segment_id, length_m, {_USAGE}
+FROM ({SHAPE_SEGMENTS}) LEFT JOIN trips USING (shape_id) GROUP BY segment_id, length_m"""
+
 ROUTE_OVERLAP = sql.query(
     _ROUTE_LINKS,
     "totalled AS (SELECT *, sum(length_m) OVER (PARTITION BY route_id) AS total FROM route_links)",

@@ -2,13 +2,15 @@
 
 from streetloom.queries import common_sql as sql
 
-PROJECT_STOPS = f"SELECT stop_id, stop_name, stop_lat, stop_lon, x, y FROM {sql.projected('stops', 'stop_lat', 'stop_lon')}"
+PROJECT_STOPS = f"""SELECT stop_id, stop_name, stop_lat, stop_lon, x, y
+FROM {sql.projected("stops", "stop_lat", "stop_lon")}"""
 
 SNAP_STOPS = sql.query(
     sql.STOP_POSITIONS,
     sql.LAYER_LINKS,
     f"""nearest AS (
-        SELECT DISTINCT ON (stop_id) stop_id, link_id, distance AS distance_m, greatest(0, least(along, span)) AS along_m
+        SELECT DISTINCT ON (stop_id) stop_id, link_id, distance AS distance_m,
+               greatest(0, least(along, span)) AS along_m
         FROM {sql.near("positions", "links", 50)}
         QUALIFY distance <= min(distance) OVER (PARTITION BY stop_id) + 0.001 ORDER BY link_id)""",
     "SELECT stop_id, link_id, distance_m, along_m FROM positions LEFT JOIN nearest USING (stop_id)",

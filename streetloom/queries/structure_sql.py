@@ -21,7 +21,8 @@ def _border_fractions(c: str) -> str:
 NETWORK_TILES = sql.query(
     sql.LAYER_NETWORK,
     f"""marks AS (
-        SELECT DISTINCT *, unnest([0e0, 1e0] || {_border_fractions("x")} || {_border_fractions("y")}) AS t FROM segments),
+        SELECT DISTINCT *, unnest([0e0, 1e0] || {_border_fractions("x")} || {_border_fractions("y")}) AS t
+        FROM segments),
     spans AS (SELECT *, lead(t) OVER (PARTITION BY segment_id ORDER BY t) AS u FROM marks QUALIFY u > t)""",
     """SELECT floor((x1 + (x2 - x1) * (t + u) / 2) / 1000)::BIGINT AS tile_x,
            floor((y1 + (y2 - y1) * (t + u) / 2) / 1000)::BIGINT AS tile_y,

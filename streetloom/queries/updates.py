@@ -31,6 +31,7 @@ def upsert_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = None
     table.create(data.table("shapes"))
     for batch in in_batches(data.table("shape_updates"), "received_at", N_DELIVERIES):
         table.merge(batch)
+    table.compact()
     return table.read()
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -35,30 +36,16 @@ class FeedFolders:
         self.tables = [table for table in schemas if table not in self.skip]
 
     def entries(self) -> DataFrame:
-        """Everything in the feeds' folders as ``(feed_name, file_path, n_bytes)``; folders have no size.
+        """Everything in the feeds' folders as ``(feed_name, file_path, n_bytes)``.
 
+        Folders have no size, and the feed's own folder has an empty path.
         Tasks do the listing, one feed at a time. Spark's file sources would leave out empty and hidden files.
         """
-        connect = _connector(self.root)
-
-        def list_feeds(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, root = connect()
-            found = filesystem.get_file_info(fs.FileSelector(root))
-            names = [entry.base_name for entry in found if entry.type == fs.FileType.Directory]
-            yield pa.record_batch({"feed_name": pa.array(names, pa.string())})
-
-        def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, root = connect()
-            for feed in (name for batch in batches for name in batch["feed_name"].to_pylist()):
-                folder = f"{root}/{feed}"
-                found = filesystem.get_file_info(fs.FileSelector(folder, recursive=True))
-                paths = ["", *(entry.path[len(folder) + 1 :] for entry in found)]
-                sizes = pa.array([None, *(entry.size for entry in found)], pa.int64())
-                yield pa.record_batch({"feed_name": [feed] * len(paths), "file_path": paths, "n_bytes": sizes})
-
-        feeds = self.spark.range(0, 1, 1, 1).mapInArrow(list_feeds, "feed_name string")
-        spread = feeds.repartition(shuffle_partitions(self.spark), "feed_name")
-        return spread.mapInArrow(list_entries, "feed_name string, file_path string, n_bytes long")
+        root = self.root
+        feeds = self.spark.range(0, 1, 1, 1).mapInArrow(lambda _: _list_feeds(root), "feed_name string")
+        return feeds.repartition(shuffle_partitions(self.spark), "feed_name").mapInArrow(
+            lambda names: _list_entries(root, names), "feed_name string, file_path string, n_bytes long"
+        )
 
     def files(self, entries: DataFrame | None = None) -> DataFrame:
         """The ``.txt`` files with their ``table_name`` and ``status``: ``load``, ``skipped`` or ``undeclared``."""
@@ -99,42 +86,56 @@ class FeedFolders:
 def unpack_files(files: DataFrame, root: str | None = None) -> str:
     """Write an archive table ``(feed_name, file_path, file_text)`` out as feed folders, and return their root.
 
-    Tasks write the files, each in full, so a retried task does no harm. A path that would leave its feed's
-    folder fails the job.
+    Tasks write the files, and each gets its name only when it is complete, so a lost or repeated task does no
+    harm. A path that would leave its feed's folder fails the job.
     """
     spark = files.sparkSession
     folder = SharedPath.of(spark, root or new_folder(spark, "feeds"))
     folder.make_folder()
-    connect = _connector(folder.uri)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = connect()
-        for batch in batches:
-            for feed, path, text in zip(*batch.to_pydict().values()):
-                if "/" in feed or {"", ".", ".."} & {feed, *path.split("/")}:
-                    raise ValueError(f"unsafe path {path!r} in feed {feed!r}")
-                target = f"{base}/{feed}/{path}"
-                filesystem.create_dir(posixpath.dirname(target))
-                with filesystem.open_output_stream(target, compression=None) as stream:
-                    stream.write(text.encode())
-        yield from ()
-
+    uri = folder.uri
     spread = files.select(*FILE_KEY, "file_text").repartition(shuffle_partitions(spark), *FILE_KEY)
-    spread.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
-    return folder.uri
+    written = spread.mapInArrow(lambda batches: _write_files(uri, batches), "file_path string")
+    written.write.format("noop").mode("append").save()
+    return uri
 
 
-def _connector(uri: str) -> Callable[[], tuple[fs.FileSystem, str]]:
-    """A function with which a task opens the file system of a Hadoop URI and learns the path on it."""
+def _connect(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a Hadoop URI as a task sees it, and the path on it."""
     parts = urlsplit(uri)
-    path = re.sub(r"^[^:]*:(//[^/]*)?", "", uri)
-    server = f"{'s3' if parts.scheme == 's3a' else parts.scheme}://{parts.netloc}/"
-
-    def connect() -> tuple[fs.FileSystem, str]:
-        filesystem, top = fs.FileSystem.from_uri(server)
-        return filesystem, top.rstrip("/") + path
-
-    return connect
+    filesystem, top = fs.FileSystem.from_uri(f"{'s3' if parts.scheme == 's3a' else parts.scheme}://{parts.netloc}/")
+    return filesystem, top.rstrip("/") + re.sub(r"^[^:]*:(//[^/]*)?", "", uri)
+
+
+def _list_feeds(root: str) -> Iterator[pa.RecordBatch]:
+    filesystem, base = _connect(root)
+    found = filesystem.get_file_info(fs.FileSelector(base))
+    names = [entry.base_name for entry in found if entry.type == fs.FileType.Directory]
+    yield pa.record_batch({"feed_name": pa.array(names, pa.string())})
+
+
+def _list_entries(root: str, feeds: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, base = _connect(root)
+    for feed in (name for batch in feeds for name in batch["feed_name"].to_pylist()):
+        found = filesystem.get_file_info(fs.FileSelector(f"{base}/{feed}", recursive=True))
+        paths = ["", *(entry.path.removeprefix(f"{base}/{feed}/") for entry in found)]
+        sizes = pa.array([None, *(entry.size for entry in found)], pa.int64())
+        yield pa.record_batch({"feed_name": [feed] * len(paths), "file_path": paths, "n_bytes": sizes})
+
+
+def _write_files(root: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, base = _connect(root)
+    for batch in files:
+        for feed, path, text in zip(*batch.to_pydict().values()):
+            if "/" in feed or {"", ".", ".."} & {feed, *path.split("/")}:
+                raise ValueError(f"unsafe path {path!r} in feed {feed!r}")
+            target = f"{base}/{feed}/{path}"
+            parent = posixpath.dirname(target)
+            draft = f"{parent}/.{uuid.uuid4().hex}"
+            filesystem.create_dir(parent)
+            with filesystem.open_output_stream(draft) as stream:
+                stream.write(text.encode())
+            filesystem.move(draft, target)
+        yield batch.select(["file_path"])
 
 
 def _escape_glob(path: str) -> str:

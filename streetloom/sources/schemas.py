@@ -47,7 +47,9 @@ def retype(schemas: Schemas, column: str, kind: str) -> dict[str, Schema]:
 
 # The GTFS tables and columns that are expected unless the caller declares others.
 DEFAULT_SCHEMAS: Schemas = {
-    "agency": declare("agency_id, agency_name, agency_url, agency_timezone, agency_lang, agency_phone, agency_fare_url"),
+    "agency": declare(
+        "agency_id, agency_name, agency_url, agency_timezone, agency_lang, agency_phone, agency_fare_url"
+    ),
     "calendar_dates": declare("service_id text(50), date int, exception_type int"),
     "fare_attributes": declare("fare_id, price float, currency_type, payment_method, transfers, transfer_duration int"),
     "fare_rules": declare("fare_id, route_id int, origin_id, destination_id, contains_id"),

@@ -76,7 +76,8 @@ def repair(links, snap: float = 0.4, split: str = "nearest", cluster_radius: flo
             choice = {node: nearest(node, held) for node in held}
             pairs = [(a, b) for a, b in choice.items() if a < b or choice[b] != a]
         for k, (a, b) in enumerate(pairs, 1):
-            final.setdefault(frozenset((a, b)), (f"{link_id}-{k}" if len(held) > 2 else str(link_id), *place[a], *place[b]))
+            name = f"{link_id}-{k}" if len(held) > 2 else str(link_id)
+            final.setdefault(frozenset((a, b)), (name, *place[a], *place[b]))
     return sorted(final.values())
 
 

@@ -19,8 +19,8 @@ TRIPS = "route_id long, service_id string, trip_id string, shape_id string"
 
 def shapes_of(spark, paths: dict):
     """Shapes along the x axis, or through ``(x, y)`` points."""
-    points = [(name, i, p if isinstance(p, tuple) else (p, 0)) for name, path in paths.items() for i, p in enumerate(path)]
-    return frame(spark, [(name, y, x, i) for name, i, (x, y) in points], SHAPES)
+    points = {name: [p if isinstance(p, tuple) else (p, 0) for p in path] for name, path in paths.items()}
+    return frame(spark, [(name, y, x, i) for name in points for i, (x, y) in enumerate(points[name])], SHAPES)
 
 
 def test_blank_arrivals_are_spaced_evenly_and_rounded_down(either):
@@ -34,14 +34,14 @@ def test_blank_arrivals_are_spaced_evenly_and_rounded_down(either):
 
 def test_no_hop_skips_a_call(spark):
     trip = [("a", 0), ("b", 10), ("nowhere", 20), ("a", 30), ("b", 50), ("a", 50)]
-    calls = frame(spark, [("t", f"1:00:{s:02}", f"1:00:{s:02}", stop, i) for i, (stop, s) in enumerate(trip)], STOP_TIMES)
+    calls = frame(spark, [("t", *[f"1:00:{s:02}"] * 2, stop, i) for i, (stop, s) in enumerate(trip)], STOP_TIMES)
     positions = frame(spark, [("a", 0, 0), ("b", 90, 120)], "stop_id string, x double, y double")
     assert rows_of(timetable.hop_speeds(timetable.trip_hops(calls, positions))) == [("a", "b", 2, 150, 15, 36)]
 
 
 def test_headways_count_simultaneous_departures_as_gaps_of_zero(spark):
     departures = {"busy": [0, 0, 10, 40], "tied": [5, 5], "once": [7]}
-    calls = [(f"t{i}", None, f"0:00:{s:02}", stop, 1) for stop, times in departures.items() for i, s in enumerate(times)]
+    calls = [(f"t{i}", None, f"0:00:{s:02}", stop, 1) for stop in departures for i, s in enumerate(departures[stop])]
     running = frame(spark, [(f"t{i}",) for i in range(4)], "trip_id string")
     assert rows_of(timetable.stop_headways(running, frame(spark, calls * 2, STOP_TIMES))) == [
         ("busy", 4, 0, 40, 30, 12.5),
@@ -51,7 +51,8 @@ def test_headways_count_simultaneous_departures_as_gaps_of_zero(spark):
 
 
 def test_a_trip_under_two_services_counts_once_a_day(spark):
-    trips = [(1, "a", "t", "long"), (1, "b", "t", "long"), (1, "b", "t", "short"), (1, "a", "u", None), (None, "a", "v", None)]
+    trips = [(1, "a", "t", "long"), (1, "b", "t", "long"), (1, "b", "t", "short")]
+    trips += [(1, "a", "u", None), (None, "a", "v", None)]
     dates = [("a", 20240101, 1), ("b", 20240101, 1), ("a", 20240102, 1), ("b", 20240102, 1), ("b", 20240102, 2)]
     service = timetable.daily_route_service(
         frame(spark, trips * 2, TRIPS),
@@ -99,7 +100,8 @@ def test_similar_shapes_misses_no_pair(cramped):
     links = {name: set(map(frozenset, pairwise(path))) for name, path in paths.items()}
     scores = [(a, b, len(links[a] & links[b]) / len(links[a] | links[b])) for a, b in combinations(sorted(paths), 2)]
     assert {0.7, 1.0} <= {score for *_, score in scores}
-    assert rows_of(variants.similar_shapes(shapes_of(cramped, paths), PLANAR, 0.7)) == [s for s in scores if s[2] >= 0.7]
+    found = variants.similar_shapes(shapes_of(cramped, paths), PLANAR, 0.7)
+    assert rows_of(found) == [(a, b, score) for a, b, score in scores if score >= 0.7]
 
 
 def test_routes_share_links_in_either_direction(cramped):

@@ -60,7 +60,8 @@ def test_quoted_text_survives_being_split_anywhere(cramped, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", 500)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.streetloom.groupRows", 20)
-    assert rows_of(FeedFolders(session, root, SCHEMAS).checked_records(), "record_no", "fields") == list(enumerate(records, 1))
+    checked = FeedFolders(session, root, SCHEMAS).checked_records()
+    assert rows_of(checked, "record_no", "fields") == list(enumerate(records, 1))
 
 
 def test_each_bad_record_gets_the_reason_of_its_leftmost_fault(spark, store, tmp_path):
@@ -94,8 +95,8 @@ def test_feeds_load_wholly_or_not_at_all_and_replace_only_themselves(spark, stor
         return load_whole_feeds(store, FeedFolders(spark, lay_out(tmp_path / folder, files), SCHEMAS))
 
     load("first", {f"{feed}/notes.txt": "h\nold,1" for feed in "abc"})
-    second = {"a/notes.txt": "h\nnew,1", "a/extra.txt": "", "b/notes.txt": "h\nnew,1", "b/things.txt": "h\nx", "d/x.md": ""}
-    report = load("second", second)
+    second = {f"{feed}/notes.txt": "h\nnew,1" for feed in "ab"}
+    report = load("second", second | {"a/extra.txt": "", "b/things.txt": "h\nx", "d/x.md": ""})
     assert rows_of(store.read("notes"), "feed_name", "title") == [("a", "new"), ("c", "old")]
     assert rows_of(report.filter("table_name = 'notes'").drop("table_name")) == [
         ("a", True, 1, 1),
@@ -109,7 +110,7 @@ def test_feeds_load_wholly_or_not_at_all_and_replace_only_themselves(spark, stor
 
 def test_each_feed_gets_its_own_network(spark, store, tmp_path):
     street, side = "h\na,0,0,1\na,0,10,2\n", "h\nb,0,4,1\nb,6,4,2\n"
-    files = {"one/shapes.txt": street, "two/shapes.txt": street, "two/more/shapes.2.txt": side, "bad/shapes.txt": "h\nx"}
+    files = {"one/shapes.txt": street, "two/shapes.txt": street, "two/x/shapes.2.txt": side, "bad/shapes.txt": "h\nx"}
     folders = FeedFolders(spark, lay_out(tmp_path / "feeds", files))
     networks = folders_to_networks(store, folders, "streets", LAYER_SETTINGS.in_srid(32618))
     assert rows_of(networks, "feed_name", "new_id", "segment_id", *ENDS) == [
@@ -158,7 +159,7 @@ def test_a_stored_feed_is_typed_sorted_and_has_its_view(spark, store):
     calls = [("t2", "9:00:00", "soon", "s", 1), ("t1", "10:00:00", None, "s", 2), ("t1", "9:00:00", None, "s", 1)]
     trips = frame(spark, [(7, "weekday", "t1")], "route_id long, service_id string, trip_id string")
     stored = store_feed(store, {"stop_times": frame(spark, calls, STOP_TIMES), "trips": trips})
-    assert [(row.trip_id, row.stop_sequence) for row in stored["stop_times"].collect()] == [("t1", 1), ("t1", 2), ("t2", 1)]
+    assert stored["stop_times"].select("trip_id", "stop_sequence").collect() == [("t1", 1), ("t1", 2), ("t2", 1)]
     assert rows_of(spark.table("trip_arrivals")) == [("t1", 7, "weekday", 32400), ("t1", 7, "weekday", 36000)]
     assert rows_of(store.read("unreadable_times"), "table_name", "column_names") == [("stop_times", ["departure_time"])]
 

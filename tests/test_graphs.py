@@ -52,7 +52,8 @@ def test_nearest_sources(cramped):
     starts = [(0, 5.0, "west"), (0, 7.0, "farther"), (48, 12.5, "east"), (777, 1.0, "off the streets")]
     table = frame(cramped, starts, "node long, cost double, source string")
     costs = {source: brute_force.costs_from({node: cost}, edges) for node, cost, source in starts}
-    best = {n: min((own[n], source) for source, own in costs.items() if n in own) for each in costs.values() for n in each}
+    reached = set().union(*costs.values())
+    best = {n: min((own[n], source) for source, own in costs.items() if n in own) for n in reached}
     expected = sorted((node, *found) for node, found in best.items() if found[0] <= 175)
     assert rows_of(nearest_sources(structure.as_edges(segments), table, 175.0)) == expected
 

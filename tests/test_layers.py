@@ -41,7 +41,8 @@ FEATURES = [
 
 def test_every_feature_gets_the_first_status_that_applies(spark, store):
     rows = [(number, *record[:2]) for number, record in enumerate(FEATURES)]
-    judged = import_layer(store, frame(spark, rows, "feature_no long, feature_format string, feature_text string"), 2154)
+    features = frame(spark, rows, "feature_no long, feature_format string, feature_text string")
+    judged = import_layer(store, features, 2154)
     assert rows_of(judged, "feature_no", "status") == [(number, record[2]) for number, record in enumerate(FEATURES)]
     assert rows_of(store.read("links")) == [(link_id, [(0, 0), (3, 4)]) for link_id in (1, 2**63 - 1)]
     assert store.info("rejected_features").n_rows == len(FEATURES) - 2
@@ -68,5 +69,5 @@ def test_a_layer_is_cleaned_from_files_to_files(spark, tmp_path):
         ("0-2", 20, 10, 0, 4, 0),
         ("1", 30, 4, 0, 4, 6),
     ]
-    lines = [line for path in Path(tmp_path, "out/nodes_geojson").rglob("part-*") for line in path.read_text().splitlines()]
+    lines = "".join(path.read_text() for path in Path(tmp_path, "out/nodes_geojson").rglob("part-*")).splitlines()
     assert sorted(json.loads(line)["geometry"]["coordinates"] for line in lines) == [[0, 0], [4, 0], [4, 6], [10, 0]]

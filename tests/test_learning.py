@@ -16,7 +16,10 @@ from streetloom.learning.map_matching import match_lines
 from streetloom.sources.tables import as_lines
 from tests.helpers import LINES, LINKS, frame, rows_of
 
-HOPS = "trip_id string, stop_sequence int, departure_secs long, from_stop string, to_stop string, secs long, distance_m double"
+HOPS = (
+    "trip_id string, stop_sequence int, departure_secs long, from_stop string, to_stop string,"
+    " secs long, distance_m double"
+)
 
 
 def test_a_trip_never_predicts_itself(spark):
@@ -33,7 +36,8 @@ def test_buses_are_recognised_between_slower_and_faster_modes(spark):
     types = {i: rng.choice([0, 3, 3, 2]) for i in range(80)}
     speeds = [(i, {0: 1, 3: 2, 2: 3}[kind] + rng.gauss(0, 0.2)) for i, kind in types.items()]
     features = frame(spark, speeds, "route_id long, speed double")
-    routes = frame(spark, [*types.items(), (100, None), (101, 700), (101, 3), (None, 3)], "route_id long, route_type int")
+    odd = [(100, None), (101, 700), (101, 3), (None, 3)]
+    routes = frame(spark, [*types.items(), *odd], "route_id long, route_type int")
     scores = route_mode.score_bus_routes(routes, features)
     rows = rows_of(scores)
     assert [row[:2] for row in rows[-2:]] == [(100, None), (101, True)]
@@ -75,7 +79,8 @@ def test_few_positions_are_zones_of_their_own(spark):
 
 def test_the_snap_threshold_has_the_least_cost(either):
     rng = random.Random(14)
-    gaps = sorted([round(rng.lognormvariate(-2, 0.8), 2) + 0.01 for _ in range(60)] + [rng.uniform(1, 9) for _ in range(25)])
+    slips = [round(rng.lognormvariate(-2, 0.8), 2) + 0.01 for _ in range(60)]
+    gaps = sorted(slips + [rng.uniform(1, 9) for _ in range(25)])
     logs = np.log(gaps)
     n = min(range(1, len(gaps)), key=lambda i: logs[:i].var() * i + logs[i:].var() * (len(gaps) - i))
     row = snap_tolerance.suggest_snap(frame(either, [(gap,) for gap in gaps], "gap double")).first()
@@ -101,7 +106,8 @@ def test_noisy_lines_are_matched_to_the_streets_they_were_drawn_on(either):
     journeys = {1: [0, 1, 2, 12, 22, 21, 11, 1, 2, 3], 2: [7, 6, 5, 15, 25, 15, 5, 4], 3: list(range(30, 38))}
 
     def trace(nodes):
-        points = [p for a, b in pairwise(nodes) for p in np.linspace(places[a], places[b], 5)[:-1]] + [places[nodes[-1]]]
+        points = [p for a, b in pairwise(nodes) for p in np.linspace(places[a], places[b], 5)[:-1]]
+        points.append(places[nodes[-1]])
         return [(x + rng.gauss(0, 2), y + rng.gauss(0, 2)) for x, y in points]
 
     lines = [(line_id, trace(nodes)) for line_id, nodes in journeys.items()] + [(4, [(9e3, 0), (9e3, 500)]), (5, None)]

@@ -19,7 +19,8 @@ PLANAR = Projection(32618, 32618)
 
 
 def test_points_go_by_sequence_then_position_with_missing_sequences_last(either):
-    ordered = [("a", 0, 5, -3), ("a", 1, 9, 4), ("a", 2, 1, 4), ("a", 2, 1, 4), ("a", 3, 3, 2**31 - 1), ("a", 0, 0, None)]
+    ordered = [("a", *point) for point in [(0, 5, -3), (1, 9, 4), (2, 1, 4), (2, 1, 4), (3, 3, 2**31 - 1)]]
+    ordered.append(("a", 0, 0, None))
     skipped = [("a", None, 1, 5), ("a", math.nan, 1, 6), (None, 1, 1, 1), ("no points", None, None, 1)]
     lines = route_lines(frame(either, skipped + ordered[::-1] + [("A", 7, 7, 1)], SHAPES), PLANAR)
     expected = [("A", 0, 7, 7)] + [("a", pos, lon, lat) for pos, (_, lat, lon, _) in enumerate(ordered)]
@@ -32,7 +33,7 @@ def test_a_long_line_is_stored_in_parts_and_loses_nothing(cramped):
     lines = route_lines(frame(cramped, shapes, SHAPES), PLANAR)
     assert rows_of(lines.groupBy("line_id").count()) == [("a", 3), ("b", 1), ("c", 2), ("d", 1)]
     assert rows_of(measure_lines(lines, ["line_id"])) == [("a", 13, 7), ("b", 5, 4), ("c", 7, 1), ("d", 1, 0)]
-    steps = [(name, pos, *step) for name, path in paths.items() for pos, step in enumerate(pairwise(dict.fromkeys(path)))]
+    steps = [(name, pos, *step) for name in paths for pos, step in enumerate(pairwise(dict.fromkeys(paths[name])))]
     assert rows_of(chop_lines(lines), "link_id", "line_id", "pos", "x1", "x2") == [(i, *s) for i, s in enumerate(steps)]
 
 
@@ -68,7 +69,8 @@ def test_shuffled_chains_and_rings_come_back_whole(cramped):
     rng = random.Random(6)
     ids = iter(rng.sample(range(10_000), 1000))
     lines, expected = [], {}
-    for y, (n, is_ring) in enumerate([(150, False), (2, False), (17, False), (2, True), (3, True), (16, True), (70, True)]):
+    chains = [(n, False) for n in (150, 2, 17)] + [(n, True) for n in (2, 3, 16, 70)]
+    for y, (n, is_ring) in enumerate(chains):
         path = [(x, y) for x in range(2 * n)] + [(0 if is_ring else 2 * n, y)]
         pieces = [(next(ids), i, rng.choice([1, -1])) for i in range(n)]
         lines += [(line_id, path[2 * i : 2 * i + 3][::way]) for line_id, i, way in pieces]

@@ -21,7 +21,8 @@ def _queries_with_sql() -> dict:
     found = {}
     for name in sorted(name for name in names if f"{name}_sql" in names):
         module, statements = (vars(import_module(f"{queries.__name__}.{name}{suffix}")) for suffix in ("", "_sql"))
-        found |= {key: (module[key], statements[key.upper()]) for key in module if key.islower() and key.upper() in statements}
+        checked = [key for key in module if key.islower() and key.upper() in statements]
+        found |= {key: (module[key], statements[key.upper()]) for key in checked}
     return found
 
 
@@ -31,7 +32,8 @@ CASES = _queries_with_sql()
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected queries, running a few at a time, since each alone leaves most cores idle on data this small."""
-    selected = [item.callspec.params["name"] for item in request.session.items if item.originalname == "test_equals_sql"]
+    tests = [item for item in request.session.items if item.originalname == "test_equals_sql"]
+    selected = [test.callspec.params["name"] for test in tests]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), CASES[name][0]) for name in selected}
     pool.shutdown(cancel_futures=True)
@@ -50,7 +52,8 @@ def test_walking_distances_equal_sql(spark, data_dir, duck):
 def test_distinct_links_per_tile_are_close(spark, data_dir, duck):
     counts = """SELECT floor((x1 + x2) / 2000)::BIGINT AS tile_x, floor((y1 + y2) / 2000)::BIGINT AS tile_y,
                        count(*) AS n, count(DISTINCT [lat1, lon1, lat2, lon2]) AS exact FROM steps GROUP BY ALL"""
-    tiles = shapes.approx_links_per_tile(spark, data_dir).toPandas().merge(duck.sql(sql.query(sql.SHAPES, counts)).df(), "outer")
+    exact = duck.sql(sql.query(sql.SHAPES, counts)).df()
+    tiles = shapes.approx_links_per_tile(spark, data_dir).toPandas().merge(exact, "outer")
     assert (tiles.n_raw == tiles.n).all()
     assert (abs(tiles.approx_distinct - tiles.exact) <= np.maximum(3, 0.05 * tiles.exact)).all()
 
@@ -80,7 +83,8 @@ def test_stop_service_estimates_are_close(spark, data_dir, duck):
 def test_inspection_sample_fills_every_stratum(spark, data_dir, duck):
     stratum = ["tile_x", "tile_y", "outcome"]
     links = duck.sql(
-        f"""SELECT link_id, outcome, floor((x1 + x2) / 4000)::BIGINT AS tile_x, floor((y1 + y2) / 4000)::BIGINT AS tile_y
+        f"""SELECT link_id, outcome,
+               floor((x1 + x2) / 4000)::BIGINT AS tile_x, floor((y1 + y2) / 4000)::BIGINT AS tile_y
         FROM ({links_sql.CLASSIFY_LINKS}) JOIN link_layer USING (link_id)"""
     ).df()
     drawn, sizes = diagnostics.inspection_sample(spark, data_dir).toPandas(), links.groupby(stratum).size()

@@ -52,7 +52,7 @@ def test_scan_carries_values_across_slices(either):
         expected.append((key, i, value, sum(before), before[-1] if before else None, after[0] if after else None))
 
     table, value = frame(either, rng.sample(rows, len(rows)), "key string, i int, value long"), F.col("value")
-    scanned = scan(table, ["key"], ["i"], totals={"total": value}, previous={"before": value}, following={"after": value})
+    scanned = scan(table, ["key"], ["i"], totals={"sum": value}, previous={"before": value}, following={"after": value})
     assert rows_of(scanned) == sorted(expected)
 
 

@@ -51,7 +51,8 @@ def test_near_duplicates(either, radius):
     table = frame(either, links, LINKS)
     assert rows_of(duplicates.drop_near_duplicates(table, radius)) == sorted(k for k in links if lowest[k[0]] == k[0])
     explained = duplicates.explain_near_duplicates(table, radius)
-    assert rows_of(explained, "link_id", "suppressed_by") == sorted((a, b if b < a else None) for a, b in lowest.items())
+    expected = sorted((a, b if b < a else None) for a, b in lowest.items())
+    assert rows_of(explained, "link_id", "suppressed_by") == expected
 
 
 def test_near_duplicate_groups_follow_chains(cramped):

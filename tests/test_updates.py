@@ -23,7 +23,8 @@ START = dt.datetime(2024, 2, 5)
 def update(update_id: int, shape_id: str, minute: int, points, delay: int = 0):
     published = START + dt.timedelta(minutes=minute)
     withdrawn = points == "withdrawn"
-    return update_id, shape_id, published, published + dt.timedelta(minutes=delay), withdrawn, None if withdrawn else points
+    received = published + dt.timedelta(minutes=delay)
+    return update_id, shape_id, published, received, withdrawn, None if withdrawn else points
 
 
 FIRST = [update(5, "a", 70, "withdrawn"), update(2, "b", 10, [(0, 0), (0, 3)]), update(7, "c", 59, None)]
@@ -34,7 +35,7 @@ SECOND = [
 ]
 
 
-def test_merged_shapes_do_not_depend_on_order_or_repeats(spark, store):
+def test_merged_shapes_do_not_depend_on_order_repeats_or_compaction(spark, store):
     table = ShapeTable(store)
     untouched = [("d", 1, 1, 1), ("d", 1, 1, 1), (None, 2, 2, None)]
     for batches in ([FIRST, SECOND], [SECOND, FIRST, SECOND]):
@@ -42,6 +43,8 @@ def test_merged_shapes_do_not_depend_on_order_or_repeats(spark, store):
         assert table.read().count() == 5
         for batch in batches:
             table.merge(frame(spark, batch, UPDATES))
+            if batch is FIRST:
+                table.compact()
         assert rows_of(table.read()) == [("b", 0, 3, 1), ("b", 4, 0, 3), ("b", None, 1, 2), *untouched]
 
 
@@ -117,5 +120,6 @@ def test_late_updates_count_in_the_hour_of_their_publication(deliver):
 def test_an_update_off_the_streets_is_put_up_for_review_once(spark, store, deliver):
     options = {"streets": frame(spark, [(1, 0, 0, 10, 0)], LINKS), "reach": 4.0, "max_share": 0.1}
     checks = deliver(shape_updates.check_against_streets, "street_checks", projection=PLANAR.projection, **options)
-    assert rows_of(checks) == [(2, "b", 2, 0, False), (3, "b", 2, 0, False), (7, "c", 0, 0, False), (9, "a", 4, 1, True)]
+    on_street = [(2, "b", 2, 0, False), (3, "b", 2, 0, False), (7, "c", 0, 0, False)]
+    assert rows_of(checks) == [*on_street, (9, "a", 4, 1, True)]
     assert rows_of(store.read("updates_to_review"), "update_id") == [(9,)]
