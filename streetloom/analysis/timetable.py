@@ -129,14 +129,15 @@ def expand_frequencies(frequencies: DataFrame) -> DataFrame:
 
 def trip_calls(stop_times: DataFrame, trips: Groups) -> DataFrame:
     """``(trip_id, stop_sequence, stop_id, arrival_secs, departure_secs)`` for every call that has only one version."""
-    sequence = F.col("stop_sequence")
-    versions = stop_times.select("trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time").distinct()
-    versions = versions.filter("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
+    version = F.struct("stop_id", "arrival_time", "departure_time")
     return (
-        scan(versions, trips, ["stop_sequence"], previous={"before": sequence}, following={"after": sequence})
-        .filter("before IS DISTINCT FROM stop_sequence AND after IS DISTINCT FROM stop_sequence")
+        trips.gather(stop_times.filter("trip_id IS NOT NULL AND stop_sequence IS NOT NULL"))
+        .groupBy("trip_id", "stop_sequence")
+        .agg(F.min(version).alias("call"), F.max(version).alias("rival"))
+        .filter("call = rival")
+        .select("trip_id", "stop_sequence", "call.*")
         .withColumns({f"{event}_secs": time_seconds(stop_times, f"{event}_time") for event in ("arrival", "departure")})
-        .drop("arrival_time", "departure_time", "before", "after")
+        .drop("arrival_time", "departure_time")
     )
 
 

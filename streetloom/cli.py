@@ -7,11 +7,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from streetloom.functions.projection import WGS84, Projection
-from streetloom.plans.feed import folders_to_networks
+from streetloom.plans.feed import feed_to_network, folders_to_networks
 from streetloom.plans.layers import convert_layer, export_segments
+from streetloom.plans.loading import read_feed
 from streetloom.plans.network import NetworkBuild
 from streetloom.session import build_session
 from streetloom.settings import FEED_SETTINGS, LAYER_SETTINGS, MILLIMETRE, Settings
@@ -22,6 +23,7 @@ from streetloom.sources.store import TableStore
 from streetloom.sources.tables import as_lines, as_links
 
 _COMMANDS = {
+    "feed": "store the GTFS feed in the folder INPUT and build its network",
     "feeds": "build one network for each folder of GTFS files under INPUT",
     "shapes": "build a network from a Parquet table of GTFS shape points",
     "lines": "build a network from a Parquet table of lines (line_id, geom)",
@@ -55,12 +57,12 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[common], help=summary, description=summary)
         if name != "layer":
             command.add_argument("--name", default="network", help="the name of the output table")
-        if name in ("feeds", "shapes"):
+        if name in ("feed", "feeds", "shapes"):
             command.add_argument("--source-srid", type=int, default=WGS84)
             command.add_argument("--margin", type=float, default=0.0, help="degrees to accept beyond the UTM zone")
         if name in ("shapes", "lines", "links"):
             command.add_argument("--resume", action="store_true", help="reuse the stages of an earlier --resume run")
-        if name == "feeds":
+        if name in ("feed", "feeds"):
             command.add_argument("--schema", nargs=2, action="append", default=[], metavar=("TABLE", "COLUMNS"))
     return parser
 
@@ -80,17 +82,23 @@ def _run(spark: SparkSession, options: argparse.Namespace, settings: Settings) -
         convert_layer(spark, options.input, options.output, options.srid, settings, options.export or FORMATS[0])
         return
     store = TableStore(spark, options.output)
-    if options.command == "feeds":
-        schemas = {**DEFAULT_SCHEMAS, **{table: declare(columns) for table, columns in options.schema}}
-        network = folders_to_networks(store, FeedFolders(spark, options.input, schemas), options.name, settings)
-    else:
-        build, table = NetworkBuild(store, settings, resume=options.resume), spark.read.parquet(options.input)
-        if options.command == "shapes":
-            network = build.from_shapes(table, options.name)
-        elif options.command == "lines":
-            network = build.from_lines(as_lines(table), options.name)
-        else:
-            network = build.from_links(as_links(table), options.name)
+    network = _build(store, options, settings)
     if options.export:
         properties = [name for name in ("feed_name", "link_id", "segment_id") if name in network.columns]
         export_segments(store, network, options.srid, [options.export], properties)
+
+
+def _build(store: TableStore, options: argparse.Namespace, settings: Settings) -> DataFrame:
+    spark = store.spark
+    if "schema" in options:
+        schemas = {**DEFAULT_SCHEMAS, **{table: declare(columns) for table, columns in options.schema}}
+        if options.command == "feeds":
+            return folders_to_networks(store, FeedFolders(spark, options.input, schemas), options.name, settings)
+        feed = read_feed(spark, options.input, schemas)
+        return feed_to_network(store, feed, options.source_srid, options.srid, options.name, settings)
+    build, table = NetworkBuild(store, settings, resume=options.resume), spark.read.parquet(options.input)
+    if options.command == "shapes":
+        return build.from_shapes(table, options.name)
+    if options.command == "lines":
+        return build.from_lines(as_lines(table), options.name)
+    return build.from_links(as_links(table), options.name)

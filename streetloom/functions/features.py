@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
-_WKT_RECORD = r'\A("[^"]*+"|[^,"]*+),\s*+"([^"]*+)"\s*+\z'
+_ID_FIELD = r'\A"?\s*([+-]?[0-9]+)\s*"?,'
+_WKT_FIELD = r'\A(?:"[^"]*+"|[^,"]*+),\s*+"([^"]*+)"\s*+\z'
 
 
 def to_wkt(keyword: str, *points: tuple[str, str]) -> Column:
@@ -16,9 +17,9 @@ def to_wkt(keyword: str, *points: tuple[str, str]) -> Column:
 
 
 def from_wkt(text: Column, keyword: str) -> Column:
-    """The ordinates of each point in WKT of the given type, with nulls for unreadable ones; null for other text."""
+    """The ordinates of each point in WKT of the given type, with nulls for unreadable ones. Other text has none."""
     body = F.regexp_extract(text, rf"(?i)\A\s*+{keyword}\s*+(?:ZM?|M)?\s*+\(([-+0-9.e,\s]++)\)\s*+\z", 1)
-    points = F.split(F.nullif(body, F.lit("")), ",")
+    points = F.split(body, ",")
     return F.transform(points, lambda point: F.regexp_extract_all(point, F.lit(r"\S+"), 0).try_cast("array<double>"))
 
 
@@ -32,22 +33,24 @@ def to_geojson(geometry_type: str, coordinates: Column, *properties: str) -> Col
 def from_geojson(text: Column, members: str) -> Column:
     """The ``members`` of a JSON object, given as a schema; null unless the text is exactly one object."""
     objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{members}>>", _STRICT_JSON)
-    return F.when(F.size(objects) == 1, F.get(objects, 0))
+    # As a lambda's argument the array is named only once, so the text is parsed only once.
+    return F.transform(F.array(objects), lambda found: F.when(F.size(found) == 1, found[0]))[0]
 
 
-def parse_line_feature(feature_format: Column, text: Column) -> dict[str, Column]:
-    """The ``link_id`` and the ``points`` of a line feature, each null if it cannot be read.
+def parse_line_features(features: DataFrame) -> DataFrame:
+    """Add the ``link_id`` and the ``points`` in each ``feature_text``, or null for what cannot be read.
 
-    ``geojson`` text is a Feature with the property ``link_id``. ``wkt`` text is a CSV record of the id and a
-    quoted LINESTRING.
+    With the ``feature_format`` ``geojson`` the text is a Feature with the property ``link_id``. With ``wkt`` it
+    is a CSV record of the id and a quoted LINESTRING.
     """
-    feature = from_geojson(text, "type string, geometry struct<type string, coordinates array<array<double>>>")
-    is_line = (feature["type"] == "Feature") & (feature["geometry"]["type"] == "LineString")
-    json_id = from_geojson(text, "properties struct<link_id bigint>")["properties"]["link_id"]
-    wkt_id = F.regexp_extract(F.regexp_extract(text, _WKT_RECORD, 1), r'\A"?\s*([+-]?[0-9]+)\s*"?\z', 1)
-    wkt_points = from_wkt(F.regexp_extract(text, _WKT_RECORD, 2), "LINESTRING")
-    is_json, is_wkt = feature_format == "geojson", feature_format == "wkt"
-    return {
-        "link_id": F.when(is_json, json_id).when(is_wkt, wkt_id.try_cast("long")),
-        "points": F.when(is_json & is_line, feature["geometry"]["coordinates"]).when(is_wkt, wkt_points),
+    json, csv = (F.when(F.col("feature_format") == name, F.col("feature_text")) for name in ("geojson", "wkt"))
+    # The id is parsed apart from the geometry, so that an id of the wrong type does not make the geometry unreadable.
+    feature = from_geojson(json, "type string, geometry struct<type string, coordinates array<array<double>>>")
+    json_id = from_geojson(json, "properties struct<link_id bigint>")["properties"]["link_id"]
+    is_line = F.expr("feature.type = 'Feature' AND feature.geometry.type = 'LineString'")
+    wkt_points = from_wkt(F.regexp_extract(csv, _WKT_FIELD, 1), "LINESTRING")
+    parsed = {
+        "link_id": F.coalesce(json_id, F.regexp_extract(csv, _ID_FIELD, 1).try_cast("long")),
+        "points": F.coalesce(F.when(is_line, F.col("feature.geometry.coordinates")), wkt_points),
     }
+    return features.withColumn("feature", feature).withColumns(parsed).drop("feature")

@@ -79,8 +79,7 @@ def without_repeats(vertices: Column) -> Column:
 def vertex_pairs(vertices: Column) -> Column:
     """The consecutive pairs of an array, as structs ``(a, b)``."""
     n_pairs = F.greatest(F.size(vertices) - 1, F.lit(0))
-    firsts, seconds = F.slice(vertices, 1, n_pairs), F.slice(vertices, 2, n_pairs)
-    return F.zip_with(firsts, seconds, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    return F.arrays_zip(F.slice(vertices, 1, n_pairs).alias("a"), F.slice(vertices, 2, n_pairs).alias("b"))
 
 
 def line_length(vertices: Column) -> Column:

@@ -11,9 +11,10 @@ TIME_PATTERN = r"\A *[0-9]{1,2}:[0-5][0-9]:[0-5][0-9] *\z"
 
 def seconds(text: Column) -> Column:
     """Seconds after midnight, or null if the text is not a time."""
-    digits = F.replace(F.trim(text), F.lit(":")).try_cast("long")
-    hours, minutes = F.floor(digits / 10_000), F.floor(digits / 100) % 100
-    return F.when(text.rlike(TIME_PATTERN), hours * 3600 + minutes * 60 + digits % 100)
+    clock = F.trim(text)
+    parts = (F.substring_index(clock, ":", 1), F.substring(clock, -5, 2), F.substring(clock, -2, 2))
+    hours, minutes, secs = (part.try_cast("long") for part in parts)
+    return F.when(text.rlike(TIME_PATTERN), hours * 3600 + minutes * 60 + secs)
 
 
 def duration(text: Column) -> Column:

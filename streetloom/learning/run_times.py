@@ -8,17 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetloom.learning.folds import N_FOLDS, fold_of
-from streetloom.operators.skew import Groups, lookup
+from streetloom.operators.skew import lookup
 from streetloom.runtime import materialize
 
-# From the most to the least specific: what hops must have in common, and how many such hops it takes.
-_LEVELS = {
-    "by_hour": (("from_stop", "to_stop", "hour"), 2),
-    "by_stops": (("from_stop", "to_stop"), 1),
-    "by_distance": (("distance_band",), 3),
-}
+_STOPS = ("from_stop", "to_stop")
+_TRAINING_COUNTS = tuple(f"outside_fold_{fold}" for fold in range(N_FOLDS))
 _BANDS_PER_DOUBLING = 4
-_SECS_WITHOUT_DATA = 60
+_SECS_WITHOUT_DATA = 60.0
 
 
 def predict_run_times(hops: DataFrame) -> DataFrame:
@@ -33,31 +29,40 @@ def predict_run_times(hops: DataFrame) -> DataFrame:
         "hour": F.expr("departure_secs div 3600 % 24"),
         "distance_band": F.floor(F.log2(F.col("distance_m") + 1) * _BANDS_PER_DOUBLING),
     }
-    hops = materialize(hops.withColumns(features))
-    overall = (f"percentile_disc(0.5) WITHIN GROUP (ORDER BY secs) FILTER (WHERE fold != {f})" for f in range(N_FOLDS))
-    fallback = [secs or _SECS_WITHOUT_DATA for secs in hops.selectExpr(*overall).first()]
-    scored = hops.withColumn("overall", F.lit(fallback))
-    for level, (keys, min_hops) in _LEVELS.items():
-        scored = lookup(scored, _medians_by_fold(hops, keys, min_hops).toDF(*keys, level), Groups(hops, keys), "left")
-    prediction = F.coalesce(*(F.col(level)[F.col("fold")] for level in (*_LEVELS, "overall")))
-    predicted = scored.withColumn("predicted_secs", prediction.cast("double"))
-    return predicted.selectExpr("trip_id", "stop_sequence", "secs AS actual_secs", "predicted_secs")
+    hops = materialize(hops.withColumns(features).drop("departure_secs", "distance_m"))
+    outside = (F.count_if(F.col("fold") != fold).alias(name) for fold, name in enumerate(_TRAINING_COUNTS))
+    counts = materialize(hops.groupBy(*_STOPS, "distance_band", "hour", "secs").agg(*outside))
+
+    overall = counts.agg(*(F.percentile("secs", 0.5, F.col(name)) for name in _TRAINING_COUNTS)).first()
+    by_distance = _medians(counts, ["distance_band"], 3, "by_distance")
+    by_stops = materialize(_medians(counts, [*_STOPS, "distance_band"], 1, "by_stops"))
+    model = (
+        _medians(counts, [*_STOPS, "hour"], 2, "by_hour")
+        .join(lookup(by_stops, by_distance, ["distance_band"]), list(_STOPS))
+        .withColumn("overall", F.lit([secs or _SECS_WITHOUT_DATA for secs in overall]))
+    )
+    prediction = "coalesce(by_hour[fold], by_stops[fold], by_distance[fold], overall[fold]) AS predicted_secs"
+    scored = lookup(hops, model, [*_STOPS, "hour"])
+    return scored.selectExpr("trip_id", "stop_sequence", "secs AS actual_secs", prediction)
 
 
-def _medians_by_fold(hops: DataFrame, keys: Sequence[str], min_hops: int) -> DataFrame:
-    """For each group, an array with the lower median of the hops outside each fold.
+def _medians(counts: DataFrame, keys: Sequence[str], min_hops: int, name: str) -> DataFrame:
+    """For each group, an array with each fold's lower median, null where fewer than ``min_hops`` train it.
 
-    Hops are counted per distinct duration first, so the window of even the busiest group is short.
+    A group has one row per distinct duration, so even the busiest one's window is short.
     """
-    outside = [f"outside_{fold}" for fold in range(N_FOLDS)]
-    counts = hops.groupBy(*keys, "secs").agg(*(F.count_if(F.col("fold") != i).alias(n) for i, n in enumerate(outside)))
     group = Window.partitionBy(*keys)
-    upper_half = {
+    in_upper_half = {
         n: (2 * F.sum(n).over(group.orderBy("secs")) >= F.sum(n).over(group)) & (F.sum(n).over(group) >= min_hops)
-        for n in outside
+        for n in _TRAINING_COUNTS
     }
-    medians = F.array(*(F.min(F.when(F.col(n), F.col("secs"))) for n in outside))
-    return counts.withColumns(upper_half).groupBy(*keys).agg(medians)
+    return (
+        counts.groupBy(*keys, "secs")
+        .agg(*(F.sum(n).alias(n) for n in _TRAINING_COUNTS))
+        .withColumns(in_upper_half)
+        .groupBy(*keys)
+        .agg(F.array(*(F.min(F.when(F.col(n), F.col("secs"))) for n in _TRAINING_COUNTS)).alias(name))
+    )
 
 
 def held_out_error(predictions: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ LIMITS = {
     "linePartVertices": 32_768,  # vertices in one row of a line table
     "linkNodes": 48,  # nodes on a link that is split inside one row
     "shortLineLinks": 512,  # links of a line that a stop is compared with one by one
-    "graphBlockEdges": 100_000,  # edges that a task holds in memory
+    "graphBlockEdges": 100_000,  # edges that a task settles at once
+    "wholeComponentEdges": 1_000_000,  # edges of a component that is searched end to end without being cut
 }
 
 _SAMPLED_ROWS_AT_LIMIT = 40
@@ -60,6 +61,10 @@ class Groups:
         groups.by = list(by)
         return groups
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Partition by group if none is hot, so that one shuffle serves finer aggregations and windows alike."""
+        return rows.repartition(*self.by) if self.hot is None else rows
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups, and those of hot ones."""
         is_listed = F.struct(*self.by) == F.col("_key")

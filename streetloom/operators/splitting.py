@@ -96,18 +96,20 @@ def _with_node_pair(segments: DataFrame) -> DataFrame:
 
 
 def _nearest_in_row(held: DataFrame, tie: float, by: Sequence[str]) -> DataFrame:
-    gap = "if(i = j, NULL, sqrt((q.x - p.x) * (q.x - p.x) + (q.y - p.y) * (q.y - p.y)))"
-    least = f"transform(nodes, (p, i) -> array_min(transform(nodes, (q, j) -> {gap})))"
-    is_tied = f"transform(nodes, (q, j) -> {gap} <= least[i] + {float(tie)!r}D)"
-    choice = f"transform(nodes, (p, i) -> int(array_position({is_tied}, true)) - 1)"
+    """Each node's ``choice`` is the index of its nearest node. It gives a segment unless that node already did."""
+    gap = "sqrt(pow(q.x - p.x, 2) + pow(q.y - p.y, 2))"
+    gaps = f"transform(nodes, (p, i) -> transform(nodes, (q, j) -> if(i = j, NULL, {gap})))"
+    bounds = f"transform(gaps, own -> array_min(own) + {float(tie)!r}D)"
+    choice = f"zip_with(gaps, {bounds}, (own, bound) -> int(array_position(transform(own, d -> d <= bound), true)) - 1)"
     givers = "filter(sequence(0, size(nodes) - 1), i -> choice[i] > i OR choice[choice[i]] != i)"
     return (
-        held.groupBy(*by, "link_id")
+        held.repartition(*by, "link_id")
+        .groupBy(*by, "link_id")
         .agg(F.sort_array(F.collect_list(F.struct("node_id", "x", "y"))).alias("nodes"))
         .filter("size(nodes) > 1")
-        .withColumn("least", F.expr(f"if(size(nodes) = 2, NULL, {least})"))
-        .withColumn("choice", F.expr(f"if(least IS NULL, array(1, 0), {choice})"))
-        .selectExpr("*", f"posexplode(if(size(nodes) = 2, array(0), {givers})) AS (index, giver)")
+        .withColumn("gaps", F.expr(f"if(size(nodes) = 2, NULL, {gaps})"))
+        .withColumn("choice", F.expr(f"coalesce({choice}, array(1, 0))"))
+        .selectExpr("*", f"posexplode({givers}) AS (index, giver)")
         .selectExpr(
             *by,
             "link_id",

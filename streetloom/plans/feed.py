@@ -41,25 +41,21 @@ DEGREE_COLUMNS = {"shapes": ("shape_pt_lat", "shape_pt_lon"), "stops": ("stop_la
 def feed_to_network(
     store: TableStore, feed: Feed, source_srid: int, target_srid: int, output: str, settings: Settings = FEED_SETTINGS
 ) -> DataFrame:
-    """Store a feed with its geometry, and build the network ``output`` from its shapes."""
-    settings = replace(settings, projection=Projection(source_srid, target_srid, settings.projection.margin))
+    """Store a feed with its geometry, and build the network ``output`` from its shapes.
+
+    Each step starts only when the one before it has succeeded.
+    """
     if output in feed:
         raise ValueError(f"the output cannot take the name of the feed's table {output!r}")
-    network, *_ = run_together(
-        store.spark,
-        [
-            partial(NetworkBuild(store, settings).from_shapes, feed["shapes"], output),
-            partial(store_feed, store, feed),
-            *(partial(store_points, store, table, feed[table], settings.projection) for table in DEGREE_COLUMNS),
-        ],
-    )
-    return network
+    projection = Projection(source_srid, target_srid, settings.projection.margin)
+    build = NetworkBuild(store, replace(settings, projection=projection))
+    lines, _ = run_together(store.spark, [partial(add_geometry, build, feed), partial(store_feed, store, feed)])
+    return build.from_lines(lines, output)
 
 
-def add_geometry(store: TableStore, feed: Feed, source_srid: int, target_srid: int) -> DataFrame:
-    """Store ``projected_shapes``, ``projected_stops`` and ``route_lines``, and return the last."""
-    projection = Projection(source_srid, target_srid)
-    build = NetworkBuild(store, replace(FEED_SETTINGS, projection=projection))
+def add_geometry(build: NetworkBuild, feed: Feed) -> DataFrame:
+    """Store ``projected_shapes``, ``projected_stops`` and ``route_lines`` in the build's SRID, and return the last."""
+    store, projection = build.store, build.settings.projection
     points = (partial(store_points, store, table, feed[table], projection) for table in DEGREE_COLUMNS)
     return run_together(store.spark, [partial(build.route_lines, feed["shapes"]), *points])[0]
 
@@ -91,16 +87,15 @@ def folders_to_networks(
     build = NetworkBuild(TableStore(store.spark, (store.root / "stages").uri), settings, by=FEED)
     lines = build.route_lines(shapes)
     replace_feeds = partial(store.merge, on=FEED, replaced=report, srid=settings.projection.target_srid)
-    network, *_ = run_together(
+    run_together(
         store.spark,
         [
-            lambda: replace_feeds(output, build.number_segments(build.repair(build.simplify(lines)))),
             partial(replace_feeds, "route_lines", lines),
             partial(replace_feeds, "projected_stops", settings.projection.apply(stops, *DEGREE_COLUMNS["stops"])),
             partial(store.merge, "rejected_feeds", report.filter("NOT loaded").select(*FEED).distinct(), FEED, report),
         ],
     )
-    return network
+    return replace_feeds(output, build.number_segments(build.repair(build.simplify(lines))))
 
 
 def store_points(store: TableStore, table: str, rows: DataFrame, projection: Projection) -> DataFrame:

@@ -1,24 +1,36 @@
 """Loading folders of feed files into typed tables.
 
-All feeds share one table per declared schema, with ``feed_name`` and ``file_path`` before the declared columns.
-One job therefore loads thousands of feeds, and later jobs treat them side by side.
+When many feeds are loaded, they share one table per declared schema, with ``feed_name`` and ``file_path`` before
+the declared columns. One job therefore loads thousands of feeds, and later jobs treat them side by side.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetloom.runtime import materialize, run_together
 from streetloom.sources.feed_files import FeedFolders
-from streetloom.sources.records import bad_records, good_rows
+from streetloom.sources.filesystem import SharedPath
+from streetloom.sources.records import FILE_KEY, bad_records, good_rows
+from streetloom.sources.schemas import DEFAULT_SCHEMAS, Schemas
 from streetloom.sources.store import TableStore
 
 FEED = ["feed_name"]
 
 
+def read_feed(spark: SparkSession, folder: str, schemas: Schemas = DEFAULT_SCHEMAS) -> dict[str, DataFrame]:
+    """Every declared table of the one feed in ``folder``, empty where it has no file. A bad record is an error."""
+    parent, _, name = SharedPath.of(spark, folder).uri.rpartition("/")
+    checked = FeedFolders(spark, f"{parent}/", schemas, feeds=[name]).checked_records()
+    if bad := bad_records(checked).orderBy("file_path", "record_no").first():
+        place = f" in {bad.column_name}" if bad.column_name else ""
+        raise ValueError(f"record {bad.record_no} of {bad.file_path} is bad: {bad.reason}{place}")
+    return {table: good_rows(checked, table, schema).drop(*FILE_KEY) for table, schema in schemas.items()}
+
+
 def load_whole_feeds(store: TableStore, folders: FeedFolders) -> DataFrame:
     """Load each feed wholly or not at all, in place of whatever the store held under its name.
 
@@ -35,6 +47,8 @@ def load_whole_feeds(store: TableStore, folders: FeedFolders) -> DataFrame:
     outputs = {table: good_rows(accepted, table, schema) for table, schema in folders.schemas.items()}
     outputs |= {"quarantine": bad_records(checked), "undeclared_files": files.filter("status = 'undeclared'")}
     run_together(store.spark, [partial(store.merge, name, rows, FEED, report) for name, rows in outputs.items()])
+    store.warn_if_any("quarantine", "bad records caused their feeds to be rejected")
+    store.warn_if_any("undeclared_files", "files have no schema and were not read")
     return report
 
 
@@ -53,7 +67,9 @@ def load_good_records(store: TableStore, folders: FeedFolders, per_feed: bool =
 
     jobs = {table: partial(save, table) for table in folders.tables}
     jobs["quarantine"] = partial(store.write, "quarantine", bad_records(checked))
-    return dict(zip(jobs, run_together(store.spark, jobs.values())))
+    stored = dict(zip(jobs, run_together(store.spark, jobs.values())))
+    store.warn_if_any("quarantine", "bad records were set aside")
+    return stored
 
 
 def _account(entries: DataFrame, files: DataFrame, checked: DataFrame, tables: list[str]) -> DataFrame:

@@ -123,7 +123,10 @@ class NetworkBuild:
         """Store the numbered two-point links of ``lines``, merging the lines first if the settings say so."""
         self._depend_on(lines)
         source = self._stage("merged_lines", lambda: merge_lines(lines, self.by)) if self.settings.merge else lines
-        return self._stage("raw_links", lambda: chop_lines(source, self.by))
+        links = self._stage("raw_links", lambda: chop_lines(source, self.by), tallies={"n_lines": F.col("pos") == 0})
+        stored = self.store.info("raw_links")
+        log.info("chopped %d lines into %d links", stored.properties["n_lines"], stored.n_rows)
+        return links
 
     def simplify(self, lines: DataFrame) -> DataFrame:
         """Reduce lines to the links that survive the removal of exact and near duplicates."""
@@ -163,7 +166,9 @@ class NetworkBuild:
 
     def report_dropped(self, held: DataFrame) -> DataFrame:
         """Store the links that hold fewer than two nodes."""
-        return self.store.write("dropped_links", count_nodes(held, self.by).filter("n_nodes < 2"))
+        dropped = self.store.write("dropped_links", count_nodes(held, self.by).filter("n_nodes < 2"))
+        self.store.warn_if_any("dropped_links", "links hold fewer than two nodes and give no segment")
+        return dropped
 
     def number_segments(self, network: Network) -> DataFrame:
         """The output rows ``(link_id, segment_id, new_id, x1, y1, x2, y2)``, with ``new_id`` counting from 0.
@@ -189,7 +194,8 @@ class NetworkBuild:
         """The size of a finished stage, as counted while it was written."""
         return self.store.info(stage).n_rows
 
-    def _stage(self, name: str, compute: Callable[[], DataFrame], *parameters: Any) -> DataFrame:
+    def _stage(self, name: str, compute: Callable[[], DataFrame], *parameters: Any, **options: Any) -> DataFrame:
+        """Store the result of ``compute``, unless the store has it from the same input and ``parameters``."""
         if name in self._stages:
             raise ValueError(f"this build has already stored a table named {name!r}")
         self._extend_fingerprint(name, self.by, self._srid, *parameters)
@@ -202,7 +208,8 @@ class NetworkBuild:
             log.info("reusing %s", name)
             table = self.store.read(name)
         else:
-            table = self.store.write(name, compute(), version=version, srid=self._srid, fingerprint=self._fingerprint)
+            options |= {"srid": self._srid, "fingerprint": self._fingerprint}
+            table = self.store.write(name, compute(), version=version, **options)
         self._stages[name] = table
         return table
 

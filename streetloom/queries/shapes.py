@@ -8,14 +8,14 @@ from streetloom.analysis import feed_quality, variants
 from streetloom.functions.projection import project_to_own_zone
 from streetloom.operators.lines import line_vertices, measure_lines
 from streetloom.plans import feed
-from streetloom.queries.dataset import PROJECTION, SRID, TILE_METRES, Dataset
+from streetloom.queries.dataset import PROJECTION, TILE_METRES, Dataset
 from streetloom.settings import FEED_SETTINGS
 
 
 def build_route_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store projected shapes, stops and route lines, and list the vertices of the lines."""
     data = Dataset(spark, data_dir, out_dir)
-    lines = feed.add_geometry(data.store, data.feed("shapes", "stops"), PROJECTION.source_srid, SRID)
+    lines = feed.add_geometry(data.build(FEED_SETTINGS), data.feed("shapes", "stops"))
     return line_vertices(lines, ["line_id"]).withColumnRenamed("line_id", "shape_id")
 
 

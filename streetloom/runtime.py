@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -20,6 +20,7 @@ from streetloom.sources.filesystem import SharedPath
 
 _SCRATCH_NAME = f"streetloom-scratch-{uuid.uuid4().hex}"
 _CONCURRENT_JOBS = 8
+_DICTIONARY_BYTES = 32 * 1024
 
 
 def shared_root(spark: SparkSession) -> SharedPath:
@@ -48,21 +49,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     scratch = shared_root(spark) / _SCRATCH_NAME
     scratch.make_temporary()
     folder = (scratch / uuid.uuid4().hex).uri
-    rows.write.parquet(folder)
+    # Coordinates and ids rarely repeat, so a small dictionary lets the writer give up on them early.
+    rows.write.option("parquet.dictionary.page.size", _DICTIONARY_BYTES).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, Callable[[], int]]:
-    """Attach a counter to ``rows``. After they are written, it tells how many there were that meet ``where``."""
+def counted(rows: DataFrame, conditions: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """Attach counters to ``rows``. Once they are written, the observation has how many met each condition."""
     observation = Observation()
-    count = F.count("*") if where is None else F.count_if(where)
-    return rows.observe(observation, count.alias("n")), lambda: observation.get["n"]
+    return rows.observe(observation, *(F.count_if(test).alias(name) for name, test in conditions.items())), observation
 
 
 def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """:func:`materialize`, and the number of rows that meet ``where``, without a second pass."""
-    observed, count = counted(rows, where)
-    return materialize(observed), count()
+    observed, counts = counted(rows, {"n": F.lit(True) if where is None else where})
+    return materialize(observed), counts.get["n"]
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -26,12 +26,17 @@ from streetloom.sources.schemas import DEFAULT_SCHEMAS, SKIPPED_TABLES, Schemas
 
 
 class FeedFolders:
-    """The feeds under ``root``, to be read with ``schemas``. Files of the tables in ``skip`` are left unread."""
+    """The feeds under ``root``, or only the named ``feeds``. Files of the tables in ``skip`` are left unread."""
 
     def __init__(
-        self, spark: SparkSession, root: str, schemas: Schemas = DEFAULT_SCHEMAS, skip: Sequence[str] = SKIPPED_TABLES
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: Schemas = DEFAULT_SCHEMAS,
+        skip: Sequence[str] = SKIPPED_TABLES,
+        feeds: Sequence[str] = (),
     ) -> None:
-        self.spark, self.schemas, self.skip = spark, schemas, tuple(skip)
+        self.spark, self.schemas, self.skip, self.feeds = spark, schemas, tuple(skip), tuple(feeds)
         self.root = SharedPath.of(spark, root).uri
         self.tables = [table for table in schemas if table not in self.skip]
 
@@ -41,8 +46,8 @@ class FeedFolders:
         Folders have no size, and the feed's own folder has an empty path.
         Tasks do the listing, one feed at a time. Spark's file sources would leave out empty and hidden files.
         """
-        root = self.root
-        feeds = self.spark.range(0, 1, 1, 1).mapInArrow(lambda _: _list_feeds(root), "feed_name string")
+        root, wanted = self.root, self.feeds
+        feeds = self.spark.range(0, 1, 1, 1).mapInArrow(lambda _: _list_feeds(root, wanted), "feed_name string")
         return feeds.repartition(shuffle_partitions(self.spark), "feed_name").mapInArrow(
             lambda names: _list_entries(root, names), "feed_name string, file_path string, n_bytes long"
         )
@@ -64,11 +69,12 @@ class FeedFolders:
         # Spark does not descend into folders whose name starts with a dot or an underscore unless it is sent there.
         folder = F.concat_ws("/", "feed_name", F.nullif("file_path", F.lit("")))
         hidden = entries.filter("n_bytes IS NULL").select(folder.alias("path")).filter("path RLIKE '(^|/)[._][^/]*$'")
-        folders = [self.root, *(f"{self.root}/{row.path}" for row in hidden.collect())]
+        below = {*self.feeds, *(row.path for row in hidden.collect())}
+        folders = [f"{self.root}/{path}" for path in sorted(below)] + ([] if self.feeds else [self.root])
         return located_lines(self.spark.read.options(**self._text_options()).text(list(map(_escape_glob, folders))))
 
     def stream_lines(self) -> DataFrame:
-        """The same as a stream. Hidden files and folders are taken to be uploads in progress and left alone."""
+        """The lines of all feeds as a stream. Hidden files and folders are taken to be uploads in progress."""
         # A file must count however old its modification time is when it arrives.
         reader = self.spark.readStream.options(**self._text_options(), maxFileAge="36500d")
         return located_lines(reader.text(_escape_glob(self.root)))
@@ -106,10 +112,10 @@ def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     return filesystem, top.rstrip("/") + re.sub(r"^[^:]*:(//[^/]*)?", "", uri)
 
 
-def _list_feeds(root: str) -> Iterator[pa.RecordBatch]:
+def _list_feeds(root: str, wanted: Sequence[str]) -> Iterator[pa.RecordBatch]:
     filesystem, base = _connect(root)
-    found = filesystem.get_file_info(fs.FileSelector(base))
-    names = [entry.base_name for entry in found if entry.type == fs.FileType.Directory]
+    found = [] if wanted else filesystem.get_file_info(fs.FileSelector(base))
+    names = wanted or [entry.base_name for entry in found if entry.type == fs.FileType.Directory]
     yield pa.record_batch({"feed_name": pa.array(names, pa.string())})
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetloom.functions.features import from_geojson, from_wkt, parse_line_feature, to_geojson, to_wkt
+from streetloom.functions.features import from_geojson, from_wkt, parse_line_features, to_geojson, to_wkt
 from streetloom.functions.geometry import is_closed, is_finite
 from streetloom.operators.ordering import number_rows
 from streetloom.operators.skew import lookup
@@ -84,7 +84,7 @@ def judge_features(features: DataFrame) -> DataFrame:
     )
     fault = F.when(geom.isNull(), "bad_geometry").when(is_closed(geom), "closed").when(F.isnull("link_id"), "bad_id")
     parsed = materialize(
-        features.withColumns(parse_line_feature(F.col("feature_format"), F.col("feature_text")))
+        parse_line_features(features)
         .withColumn("geom", F.when(is_line, F.expr("transform(points, p -> struct(p[0] AS x, p[1] AS y))")))
         .withColumn("status", fault)
         .drop("points")

@@ -11,11 +11,12 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streetloom.runtime import counted, new_folder
@@ -76,12 +77,17 @@ class TableStore:
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         version: str | None = None,
+        tallies: Mapping[str, Column] | None = None,
         **properties: Any,
     ) -> DataFrame:
-        """Replace the table with ``rows``, record ``properties`` with it, and return the stored rows."""
+        """Replace the table with ``rows``, record ``properties`` with it, and return the stored rows.
+
+        Each of ``tallies`` is recorded as a further property: the number of rows that meet its condition.
+        """
         version = version or self.begin(name)
-        n_rows = self._save(name, version, rows, file_format, partition_by)
-        info = TableInfo(rows.schema.jsonValue(), file_format, [version], n_rows, properties)
+        counts = self._save(name, version, rows, file_format, partition_by, tallies or {})
+        n_rows = counts.pop("n_rows")
+        info = TableInfo(rows.schema.jsonValue(), file_format, [version], n_rows, properties | counts)
         self._finish(name, version, info)
         return self._load(name, info)
 
@@ -101,11 +107,16 @@ class TableStore:
         if batch_id <= before.properties.get("batch_id", -1):
             return
         version = self.begin(name)
-        n_rows = before.n_rows + self._save(name, version, rows, before.file_format, ())
+        n_rows = before.n_rows + self._save(name, version, rows, before.file_format, (), {})["n_rows"]
         properties = {**before.properties, "batch_id": batch_id}
         info = TableInfo(before.schema, before.file_format, [*before.versions, version], n_rows, properties)
         self._finish(name, version, info)
 
+    def warn_if_any(self, name: str, problem: str) -> None:
+        """Point out in the log that a table of problem rows is not empty."""
+        if n_rows := self._finished(name).n_rows:
+            log.warning("%d %s; see the table %s", n_rows, problem, name)
+
     def _table(self, name: str) -> SharedPath:
         if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"not a valid table name: {name!r}")
@@ -123,11 +134,19 @@ class TableStore:
     def _folders(self, name: str, info: TableInfo) -> list[str]:
         return [(self._table(name) / version).uri for version in info.versions]
 
-    def _save(self, name: str, version: str, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> int:
-        observed, count = counted(rows)
+    def _save(
+        self,
+        name: str,
+        version: str,
+        rows: DataFrame,
+        file_format: str,
+        partition_by: Sequence[str],
+        tallies: Mapping[str, Column],
+    ) -> dict[str, int]:
+        observed, counts = counted(rows, {"n_rows": F.lit(True), **tallies})
         writer = observed.write.format(file_format).mode("append").option("header", True)
         writer.save((self._table(name) / version).uri, partitionBy=list(partition_by) or None)
-        return count()
+        return counts.get
 
     def _finish(self, name: str, version: str, info: TableInfo) -> None:
         (self._table(name) / version / _MARKER).publish_text(json.dumps(asdict(info)))

@@ -19,6 +19,7 @@ TINY_LIMITS = {
     "linkNodes": 4,
     "shortLineLinks": 3,
     "graphBlockEdges": 25,
+    "wholeComponentEdges": 25,
 }
 
 

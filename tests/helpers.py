@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
@@ -27,6 +28,14 @@ def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(table, struct)
 
 
+def lay_out(root: Path, files: dict[str, str]) -> str:
+    """Write text files by relative path, byte for byte, and return their root."""
+    for path, text in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(text.encode())
+    return str(root)
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in sorted order, with nulls last."""
     rows = (table.select(*columns) if columns else table).collect()

@@ -6,7 +6,7 @@ import pytest
 
 from streetloom.cli import main
 from streetloom.sources.layers import read_export
-from tests.helpers import LINKS, frame, rows_of
+from tests.helpers import LINKS, frame, lay_out, rows_of
 
 
 def test_links_are_repaired_with_the_given_options_and_exported(spark, store, tmp_path):
@@ -17,6 +17,18 @@ def test_links_are_repaired_with_the_given_options_and_exported(spark, store, tm
     assert rows_of(read_export(store, "segments_wkt"), "segment_id") == [("1-1",), ("1-2",), ("1-3",), ("2",), ("3",)]
 
 
+def test_one_feed_folder_becomes_a_network_once_its_schema_fits(store, tmp_path):
+    # A made-up feed with text route ids, beside another one that must be left alone.
+    files = {"town/shapes.txt": "h\na,45,-75,1\na,45.5,-75,2", "town/routes.txt": "h\nX1,3", "other/shapes.txt": "h\nx"}
+    lay_out(tmp_path, files)
+    command = ["feed", str(tmp_path / "town"), store.root.uri, "--srid", "32618"]
+    with pytest.raises(ValueError, match="record 1 of routes.txt is bad: field_count"):
+        main(command)
+    main([*command, "--schema", "routes", "route_id, route_type int"])
+    assert rows_of(store.read("routes")) == [("X1", 3)]
+    assert rows_of(store.read("network"), "x1", "y1") == [pytest.approx((500_000, 4_982_950.4), abs=0.001)]
+
+
 def test_an_unsupported_projection_is_refused_before_any_work(tmp_path):
     with pytest.raises(ValueError, match="cannot project"):
         main(["feeds", str(tmp_path / "in"), str(tmp_path / "out"), "--srid", "3857"])

@@ -17,7 +17,7 @@ from streetloom.settings import LAYER_SETTINGS
 from streetloom.sources.feed_files import FeedFolders, unpack_files
 from streetloom.sources.schemas import DEFAULT_SCHEMAS, declare
 from streetloom.streaming.feed_files import ingest_new_files, ingestion_report
-from tests.helpers import STOP_TIMES, frame, rows_of
+from tests.helpers import STOP_TIMES, frame, lay_out, rows_of
 
 FILES = "feed_name string, file_path string, file_text string"
 SCHEMAS = {
@@ -27,13 +27,6 @@ SCHEMAS = {
 }
 
 
-def lay_out(root, files: dict[str, str]) -> str:
-    for path, text in files.items():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(text.encode())
-    return str(root)
-
-
 def test_files_are_found_and_read_under_any_folder_name(spark, tmp_path):
     loaded = ["a/notes.txt", "a/v1.2/notes.old.txt", "a/_old/notes.txt", "_b/notes.txt", "é +%20[1]/x=1/notes.txt"]
     others = ["a/agency.txt", "a/Notes.txt", "a/notes.TXT", "a/notes.txt.bak", "a/notes.xtxt", "notes.txt"]
@@ -54,7 +47,7 @@ def test_quoted_text_survives_being_split_anywhere(cramped, tmp_path):
     records = [["".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(2)] for _ in range(200)]
     text = io.StringIO()
     csv.writer(text, quoting=csv.QUOTE_ALL).writerows([["two\nlines", "header"], *records])
-    root = lay_out(tmp_path, {"a/notes.txt": "﻿" + text.getvalue()})
+    root = lay_out(tmp_path, {"a/notes.txt": "\ufeff" + text.getvalue()})
 
     session = cramped.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 500)
@@ -140,7 +133,7 @@ def test_an_archive_cannot_write_outside_its_folders(spark, tmp_path, place):
 
 def test_header_drift(spark):
     headers = {
-        "same/notes.txt": '﻿" Title",BODY\r\n1,2',
+        "same/notes.txt": '\ufeff" Title",BODY\r\n1,2',
         "empty/notes.txt": "",
         "unread/agency.txt": "x",
         "short/notes.txt": "body",
