@@ -15,6 +15,7 @@ from streetloom.operators.spatial import (
     cells_near_segments,
     closest,
     points_near_segments,
+    points_with_segment,
 )
 from streetloom.runtime import materialize
 from streetloom.settings import MILLIMETRE
@@ -24,7 +25,7 @@ def dangling_ends(links: DataFrame, snap: float, reach: float) -> DataFrame:
     """The link ends with no other link within ``snap``, and the gap to the nearest link if that is within ``reach``.
 
     Zero-length links and copies in either direction are ignored. Ends that share a position cannot be loose,
-    so the busiest points drop out before the spatial join.
+    so the busiest points drop out first, and only ends that have proved loose look for their nearest link.
     """
     firsts = drop_copies(_either_way(links)).select("link_id")
     kept = materialize(links.join(firsts, "link_id", "left_semi"))
@@ -34,21 +35,12 @@ def dangling_ends(links: DataFrame, snap: float, reach: float) -> DataFrame:
         .agg(F.count("*").alias("n"), F.min("link_id").alias("own_link_id"), F.min("is_end").alias("is_end"))
         .filter("n = 1")
     )
-    key = ["own_link_id", "is_end"]
-    pairs = points_near_segments(lone, kept, max(snap, reach) + MILLIMETRE).filter("link_id != own_link_id")
-    nearest = closest(pairs.select(*key, "link_id", "distance"), key, "link_id", MILLIMETRE)
-    gap = F.col("least")
-    return (
-        lone.join(nearest, key, "left")
-        .filter(gap.isNull() | (gap > snap))
-        .select(
-            F.col("own_link_id").alias("link_id"),
-            "is_end",
-            "x",
-            "y",
-            F.when(gap <= reach, gap).alias("gap_m"),
-            F.when(gap <= reach, F.col("link_id")).alias("near_link_id"),
-        )
+    key, is_other = ["own_link_id", "is_end"], F.col("link_id") != F.col("own_link_id")
+    loose = materialize(lone.join(points_with_segment(lone, kept, snap, is_other), key, "left_anti"))
+    pairs = points_near_segments(loose, kept, reach + MILLIMETRE).filter(is_other).select(*key, "link_id", "distance")
+    nearest = closest(pairs, key, "link_id", MILLIMETRE).filter(F.col("least") <= reach)
+    return loose.join(nearest, key, "left").selectExpr(
+        "own_link_id AS link_id", "is_end", "x", "y", "least AS gap_m", "link_id AS near_link_id"
     )
 
 

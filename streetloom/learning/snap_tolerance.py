@@ -6,20 +6,24 @@ is the threshold that leaves the least variance within the groups (Otsu's method
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streetloom.functions.geometry import distance_to_segment
 from streetloom.operators.ordering import running_totals
-from streetloom.operators.spatial import distinct_segments, points_near_segments
+from streetloom.operators.spatial import distinct_segments, points_near_segments, points_with_segment
 from streetloom.runtime import materialize
 
 
 def end_gaps(links: DataFrame, least: float, greatest: float) -> DataFrame:
     """For each end position, the ``gap`` to the nearest link that does not end there, if it lies in the range."""
     segments = materialize(distinct_segments(links))
-    ends = segments.selectExpr("stack(2, x1, y1, x2, y2) AS (x, y)").distinct()
-    pairs = points_near_segments(ends, segments, greatest).filter("(x != x1 OR y != y1) AND (x != x2 OR y != y2)")
-    return pairs.groupBy("x", "y").agg(F.min("distance").alias("gap")).filter(F.col("gap") >= least)
+    ends = materialize(segments.selectExpr("stack(2, x1, y1, x2, y2) AS (x, y)").distinct())
+    ends_elsewhere = F.expr("(x != x1 OR y != y1) AND (x != x2 OR y != y2)")
+    # Where links crowd, nearly every end touches one. Ruling those out first spares listing all their neighbours.
+    touching = points_with_segment(ends, segments, least, ends_elsewhere & (distance_to_segment() < least))
+    pairs = points_near_segments(materialize(ends.join(touching, ["x", "y"], "left_anti")), segments, greatest)
+    return pairs.filter(ends_elsewhere).groupBy("x", "y").agg(F.min("distance").alias("gap"))
 
 
 def suggest_snap(gaps: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def suggest_snap(gaps: DataFrame) -> DataFrame:
     first_far = F.lit(best).cast("double")
     is_close = F.col("gap") < first_far
 
-    def total(name: str, where):
+    def total(name: str, where: Column) -> Column:
         return F.sum(F.when(where, F.col(name)))
 
     return values.agg(

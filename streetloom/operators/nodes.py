@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetloom.functions.geometry import ENDS, position_along
+from streetloom.functions.geometry import ENDS, distance_to_segment, position_along
 from streetloom.operators.clustering import cluster_positions
 from streetloom.operators.ordering import number_rows
-from streetloom.operators.skew import lookup
-from streetloom.operators.spatial import points_near_segments
+from streetloom.operators.skew import balanced_semi_join, lookup
+from streetloom.operators.spatial import own_cell, points_near_segments
 from streetloom.runtime import materialize
 
+_PATCH_METRES = 0.5
+
 
 def link_endpoints(links: DataFrame, by: Sequence[str] = (), id_limit: int | None = None) -> DataFrame:
     """Both ends of every link as ``(endpoint_id, link_id, x, y)``, numbered from 1: all starts, then all ends.
@@ -49,31 +51,37 @@ def nodes_on_links(nodes: DataFrame, links: DataFrame, snap: float, by: Sequence
     return pairs.select(*by, "link_id", "node_id", "x", "y", position_along().alias("along"), "distance")
 
 
-def collapse_clusters(
-    endpoints: DataFrame, held: DataFrame, links: DataFrame, radius: float, min_points: int, by: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Merge each density cluster of endpoints into one node at their mean position.
+def cluster_endpoints(endpoints: DataFrame, radius: float, min_points: int, by: Sequence[str] = ()) -> DataFrame:
+    """Each endpoint position with its ``n_endpoints`` and a ``node_id``: its density cluster, or itself if noise."""
+    clustered = cluster_positions(endpoints.withColumnRenamed("endpoint_id", "id"), radius, min_points, by)
+    return clustered.selectExpr(*by, "coalesce(cluster_id, id) AS node_id", "x", "y", "weight AS n_endpoints")
+
+
+def collapse_clusters(members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One node for each cluster of :func:`cluster_endpoints`, at the mean of all its endpoints."""
+    means = (f"if(min({c}) = max({c}), min({c}), sum({c} * n_endpoints) / sum(n_endpoints)) AS {c}" for c in "xy")
+    return members.groupBy(*by, "node_id").agg(*map(F.expr, means), F.sum("n_endpoints").alias("n_endpoints"))
+
 
-    ``held`` is :func:`nodes_on_links` at the original positions. A link holds a merged node if it held any of
-    its endpoints. Returns the new nodes and the new ``held``.
+def clusters_on_links(
+    members: DataFrame, nodes: DataFrame, links: DataFrame, snap: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`nodes_on_links` for clusters: a link holds a node if any of its ``members`` is within ``snap``.
+
+    Links first meet one member from each small patch of a cluster. The others are consulted only where that
+    one narrowly misses, and only until one of them is near enough.
     """
-    place = [*by, "x", "y"]
-    clustered = cluster_positions(endpoints.withColumnRenamed("endpoint_id", "id"), radius, min_points, by)
-    positions = materialize(clustered.selectExpr(*place, "coalesce(cluster_id, id) AS node_id", "weight AS n"))
-    nodes = materialize(
-        positions.groupBy(*by, "node_id").agg(
-            *(F.expr(f"if(min({c}) = max({c}), min({c}), sum({c} * n) / sum(n)) AS {c}") for c in "xy"),
-            F.sum("n").alias("n_endpoints"),
-        )
-    )
-    merged = (
-        lookup(held.drop("node_id"), positions, place)
-        .groupBy(*by, "link_id", "node_id")
-        .agg(F.min("distance").alias("distance"))
-        .join(nodes, [*by, "node_id"])
-        .join(links.select(*by, "link_id", *ENDS), [*by, "link_id"])
-    )
-    return nodes, merged.withColumn("along", position_along()).select(*held.columns)
+    patch = [*by, "node_id", "patch_x", "patch_y"]
+    members = members.drop("n_endpoints").withColumns(own_cell(_PATCH_METRES, patch[-2:]))
+    delegates = members.groupBy(*patch).agg(F.min(F.struct("x", "y")).alias("place"), F.count("*").alias("n_members"))
+    delegates = delegates.select(*patch, "place.*", "n_members")
+    pairs = points_near_segments(delegates, links.select(*by, "link_id", *ENDS), snap + 2 * _PATCH_METRES, by)
+    is_near = F.col("distance") <= snap
+    pairs = materialize(pairs.filter(is_near | (F.col("n_members") > 1)).drop("x", "y"))
+    proven = balanced_semi_join(pairs.filter(~is_near), members, patch, distance_to_segment() <= snap)
+    held = materialize(pairs.filter(is_near).unionByName(proven).select(*by, "link_id", "node_id", *ENDS).distinct())
+    placed = lookup(held, nodes, [*by, "node_id"])
+    return placed.select(*by, "link_id", "node_id", "x", "y", position_along().alias("along"))
 
 
 def count_nodes(held: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -91,12 +91,17 @@ def distinct_segments(segments: DataFrame) -> DataFrame:
     return segments.select(*ENDS).withColumns(undirected()).distinct()
 
 
+def points_with_segment(points: DataFrame, segments: DataFrame, reach: float, where: Column | None = None) -> DataFrame:
+    """Those of the distinct ``points`` that have a segment within ``reach`` for which ``where`` holds."""
+    is_near = distance_to_segment() <= reach
+    found = balanced_semi_join(*_on_grid(points, segments, reach), CELL, is_near if where is None else is_near & where)
+    return found.drop(*CELL)
+
+
 def flag_near_segments(points: DataFrame, segments: DataFrame, reach: float, name: str) -> DataFrame:
     """Add the boolean ``name``: is any segment within ``reach`` of the point? Each position is searched once."""
-    positions = materialize(points.select("x", "y").distinct())
-    sides = _on_grid(positions, segments.select(*ENDS), reach)
-    near = balanced_semi_join(*sides, CELL, distance_to_segment() <= reach).select("x", "y", F.lit(True).alias(name))
-    return lookup(points, near, ["x", "y"], "left").fillna(False, [name])
+    near = points_with_segment(materialize(points.select("x", "y").distinct()), segments.select(*ENDS), reach)
+    return lookup(points, near.withColumn(name, F.lit(True)), ["x", "y"], "left").fillna(False, [name])
 
 
 def closest(pairs: DataFrame, keys: Sequence[str], prefer: str, tie: float) -> DataFrame:

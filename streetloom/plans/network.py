@@ -2,19 +2,16 @@
 
 Every stage is a named table in a :class:`~streetloom.sources.store.TableStore`:
 
-====================  =========================================================================
-``route_lines``       one projected line per shape
-``merged_lines``      lines joined end to end, if the settings ask for it
-``raw_links``         every pair of consecutive vertices, numbered
-``distinct_links``    without exact copies
-``surviving_links``   without near duplicates
-``endpoints``         both ends of every link, numbered
-``nodes``             one row per endpoint position
-``endpoint_links``    the links near each endpoint position
-``clustered_nodes``   nodes after close ends are merged, if the settings ask for it
-``clustered_links``   the links near each of those
-``dropped_links``     links that hold fewer than two nodes and so give no segment
-====================  =========================================================================
+- ``route_lines``: one projected line per shape
+- ``merged_lines``: lines joined end to end, if the settings ask for it
+- ``raw_links``: every pair of consecutive vertices, numbered
+- ``distinct_links``: without exact copies
+- ``surviving_links``: without near duplicates
+- ``endpoints``: both ends of every link, numbered
+- ``endpoint_clusters``: the node of each endpoint position, if the settings merge close ends
+- ``nodes``: endpoints collapsed by position or by cluster
+- ``endpoint_links``: the links near the endpoints of each node
+- ``dropped_links``: links that hold fewer than two nodes and so give no segment
 
 A stage that fails raises at once, and later stages do not run.
 """
@@ -25,7 +22,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -36,6 +33,8 @@ from streetloom.operators.duplicates import drop_copies, drop_near_duplicates
 from streetloom.operators.lines import chop_lines
 from streetloom.operators.merging import merge_lines
 from streetloom.operators.nodes import (
+    cluster_endpoints,
+    clusters_on_links,
     collapse_clusters,
     collapse_identical,
     count_nodes,
@@ -145,14 +144,15 @@ class NetworkBuild:
         by, settings = self.by, self.settings
         id_limit = self.n_rows("raw_links") if links is self._stages.get("surviving_links") else None
         endpoints = link_endpoints(links, by, id_limit)
-        nodes = self._stage("nodes", lambda: collapse_identical(endpoints, by))
-        held = self._stage("endpoint_links", lambda: nodes_on_links(nodes, links, settings.snap, by), settings.snap)
         if settings.collapse == "exact":
-            return endpoints, nodes, held
-        density = (settings.cluster_radius, settings.cluster_min_points)
-        merged = cache(lambda: collapse_clusters(endpoints, held, links, *density, by))
-        merged_nodes = self._stage("clustered_nodes", lambda: merged()[0], density)
-        return endpoints, merged_nodes, self._stage("clustered_links", lambda: merged()[1])
+            nodes = self._stage("nodes", lambda: collapse_identical(endpoints, by))
+            find_held = partial(nodes_on_links, nodes, links, settings.snap, by)
+        else:
+            density = (settings.cluster_radius, settings.cluster_min_points)
+            members = self._stage("endpoint_clusters", lambda: cluster_endpoints(endpoints, *density, by), density)
+            nodes = self._stage("nodes", lambda: collapse_clusters(members, by))
+            find_held = partial(clusters_on_links, members, nodes, links, settings.snap, by)
+        return endpoints, nodes, self._stage("endpoint_links", find_held, settings.snap)
 
     def repair(self, links: DataFrame) -> Network:
         """Split links at the nodes near them, and keep one segment per pair of nodes."""
