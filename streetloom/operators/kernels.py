@@ -1,9 +1,12 @@
-"""The array routines that graph jobs run inside a task, on one bounded block of edges."""
+"""The array routines that run inside a task, on a block of edges or points whose size is bounded."""
 
 from __future__ import annotations
 
 import numpy as np
 
+# Keeps floating-point error from ending a search early.
+_SLACK = 1e-6
+
 
 def index_nodes(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct nodes of the edges ``a``-``b``, and both ends as indexes into them."""
@@ -28,6 +31,32 @@ def lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
     return label
 
 
+def nearest_others(group: np.ndarray, x: np.ndarray, y: np.ndarray, along: np.ndarray, tie: float) -> np.ndarray:
+    """For each point, the first other point of its ``group`` that is within ``tie`` of being the nearest.
+
+    ``along`` is the position in any one direction per group. Each point looks at its neighbours in that order,
+    and stops where they are farther away in that direction alone than its best so far.
+    """
+    order, least, seen = np.lexsort([along, group]), np.full(len(x), np.inf), []
+    for direction in (-1, 1):
+        i, rank = order, np.arange(len(x))
+        while len(i):
+            rank = rank + direction
+            j = order.take(rank, mode="clip")
+            exists = (rank >= 0) & (rank < len(x)) & (group[j] == group[i])
+            i, j, rank = i[exists], j[exists], rank[exists]
+            gap = np.sqrt((x[j] - x[i]) ** 2 + (y[j] - y[i]) ** 2)
+            least[i] = np.minimum(least[i], gap)
+            seen.append([values[gap <= least[i] + tie] for values in (i, j, gap)])
+            goes_on = np.abs(along[j] - along[i]) <= least[i] + tie + _SLACK
+            i, rank = i[goes_on], rank[goes_on]
+
+    i, j, gap = map(np.concatenate, zip(*seen))
+    choice, is_tied = np.full(len(x), len(x)), gap <= least[i] + tie
+    np.minimum.at(choice, i[is_tied], j[is_tied])
+    return choice
+
+
 class Arcs:
     """A directed graph, indexed by the node that each arc leaves."""
 

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streetloom.operators.kernels import nearest_others
 from streetloom.operators.nodes import count_nodes
-from streetloom.operators.ordering import first_by, scan
+from streetloom.operators.ordering import first_by, running_totals, scan
 from streetloom.operators.skew import Groups, limit, lookup
 from streetloom.operators.spatial import as_others, closest_at_any_distance, points_near_points
-from streetloom.runtime import materialize
+from streetloom.runtime import materialize, materialize_and_count
 
 _FIRST_REACH = 1 / 32
 _SEGMENT_COLUMNS = (
@@ -39,16 +41,23 @@ def split_at_nearest(held: DataFrame, tie: float = 0.0, by: Sequence[str] = ())
     The lowest id wins among nodes within ``tie`` of the least distance, and two nodes that choose each other
     give one segment. Nodes that bunch up at both ends of a link leave a gap between them.
 
-    A link with a few nodes is handled inside one row. Crowded links, if there are any, take a grid search.
+    A link with a few nodes is handled inside one row, which covers ordinary streets. A crowded link, as in a
+    terminal yard, is swept by one task, and one with too many nodes even for that takes a grid search.
     """
-    keys = [*by, "link_id"]
-    crowded = count_nodes(held, by).filter(F.col("n_nodes") > max(2, limit(held.sparkSession, "linkNodes")))
+    spark, keys = held.sparkSession, [*by, "link_id"]
+    crowded = count_nodes(held, by).filter(F.col("n_nodes") > max(2, limit(spark, "linkNodes")))
     if crowded.isEmpty():
-        return _nearest_in_row(held, tie, by)
-    crowded = materialize(crowded)
-    return _nearest_in_row(held.join(crowded, keys, "left_anti"), tie, by).unionByName(
-        _nearest_by_search(materialize(held.join(crowded, keys, "left_semi")), tie, by)
-    )
+        return _split_in_row(held, tie, by)
+
+    is_huge = F.col("n_nodes") > limit(spark, "groupRows")
+    crowded, n_huge = materialize_and_count(crowded, is_huge)
+    links = Groups(held, keys)
+    choices = _choose_by_sweep(held, crowded.filter(~is_huge), links, tie)
+    if n_huge:
+        huge = materialize(lookup(held, crowded.filter(is_huge), links, "left_semi"))
+        choices = choices.unionByName(_choose_by_search(huge, tie, keys))
+    ordinary = _split_in_row(lookup(held, crowded, links, "left_anti"), tie, by)
+    return ordinary.unionByName(_segments_from_choices(materialize(choices), links).selectExpr(*by, *_SEGMENT_COLUMNS))
 
 
 def split_in_order(held: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -95,7 +104,7 @@ def _with_node_pair(segments: DataFrame) -> DataFrame:
     return segments.withColumns({"low_node": F.least(*ends), "high_node": F.greatest(*ends)})
 
 
-def _nearest_in_row(held: DataFrame, tie: float, by: Sequence[str]) -> DataFrame:
+def _split_in_row(held: DataFrame, tie: float, by: Sequence[str]) -> DataFrame:
     """Each node's ``choice`` is the index of its nearest node. It gives a segment unless that node already did."""
     gap = "sqrt(pow(q.x - p.x, 2) + pow(q.y - p.y, 2))"
     gaps = f"transform(nodes, (p, i) -> transform(nodes, (q, j) -> if(i = j, NULL, {gap})))"
@@ -122,22 +131,39 @@ def _nearest_in_row(held: DataFrame, tie: float, by: Sequence[str]) -> DataFrame
     )
 
 
-def _nearest_by_search(held: DataFrame, tie: float, by: Sequence[str]) -> DataFrame:
-    keys = [*by, "link_id"]
+def _choose_by_sweep(held: DataFrame, sizes: DataFrame, links: Groups, tie: float) -> DataFrame:
+    """Each node ``a`` on the links in ``sizes`` with its nearest node ``b`` there. Links go to tasks in bundles."""
+    spark, keys = held.sparkSession, links.by
+    starts = running_totals(sizes, keys, {"start": F.col("n_nodes")})
+    nodes = lookup(held, starts, links).selectExpr(
+        *keys, "struct(node_id, x, y) AS a", "along", "start", f"start div {limit(spark, 'groupRows')} AS bundle"
+    )
+    by_id = Window.partitionBy("bundle").orderBy("a.node_id")
+
+    def choose(bundle: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by("rank")
+        nearest = nearest_others(*(bundle.flatten()[name].to_numpy() for name in ("start", "a.x", "a.y", "along")), tie)
+        return bundle.select([*keys, "a"]).append_column("b", bundle["a"].take(nearest))
+
+    bundles = nodes.withColumn("rank", F.row_number().over(by_id)).groupBy("bundle")
+    return bundles.applyInArrow(choose, nodes.selectExpr(*keys, "a", "a AS b").schema)
+
+
+def _choose_by_search(held: DataFrame, tie: float, keys: Sequence[str]) -> DataFrame:
+    """The same as :func:`_choose_by_sweep`, with no link in one task."""
     nodes = held.select(*keys, "node_id", "x", "y")
 
     def search(seekers: DataFrame, reach: float) -> DataFrame:
         return points_near_points(seekers, as_others(nodes, keys), reach, keys).filter("node_id != other_node_id")
 
     choices = closest_at_any_distance(nodes, search, [*keys, "node_id"], "other_node_id", tie, _FIRST_REACH)
-    pairs = choices.selectExpr(
-        *keys,
-        "node_id AS from_node",
-        "other_node_id AS to_node",
-        "struct(node_id, x, y) AS a",
-        "struct(other_node_id AS node_id, other_x AS x, other_y AS y) AS b",
-        "true AS is_split",
+    return choices.selectExpr(
+        *keys, "struct(node_id, x, y) AS a", "struct(other_node_id AS node_id, other_x AS x, other_y AS y) AS b"
     )
-    once = first_by(_with_node_pair(pairs), [*keys, "low_node", "high_node"], "from_node")
-    ranked = scan(once, Groups(held, keys), ["from_node"], totals={"index": F.lit(1)})
-    return ranked.withColumn("pair_idx", F.col("index") + 1).selectExpr(*by, *_SEGMENT_COLUMNS)
+
+
+def _segments_from_choices(choices: DataFrame, links: Groups) -> DataFrame:
+    pairs = _with_node_pair(choices.withColumns({"from_node": F.col("a.node_id"), "to_node": F.col("b.node_id")}))
+    once = first_by(links.gather(pairs), [*links.by, "low_node", "high_node"], "from_node")
+    ranked = scan(once, links, ["from_node"], totals={"index": F.lit(1)})
+    return ranked.withColumns({"pair_idx": F.col("index") + 1, "is_split": F.lit(True)})

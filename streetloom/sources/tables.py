@@ -39,5 +39,5 @@ def as_lines(table: DataFrame, id_column: str = "line_id") -> DataFrame:
 
 
 def as_links(table: DataFrame) -> DataFrame:
-    """The rows of a link table that have four finite coordinates, as ``(link_id, x1, y1, x2, y2)``."""
+    """The rows ``(link_id, x1, y1, x2, y2)`` that have four finite coordinates. The ids must be unique."""
     return table.select("link_id", *ENDS).filter(is_finite(*ENDS))

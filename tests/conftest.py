@@ -16,7 +16,7 @@ TINY_LIMITS = {
     "groupRows": 6,
     "joinKeyRows": 8,
     "linePartVertices": 4,
-    "linkNodes": 4,
+    "linkNodes": 3,
     "shortLineLinks": 3,
     "graphBlockEdges": 25,
     "wholeComponentEdges": 25,
