@@ -15,21 +15,24 @@ from streetloom.operators.spatial import own_cell, points_near_segments
 from streetloom.runtime import materialize
 
 _PATCH_METRES = 0.5
+# Two endpoint numbers for every possible link id must fit in 64 bits.
+_MAX_ID_SPAN = 2**61
 
 
-def link_endpoints(links: DataFrame, by: Sequence[str] = (), id_limit: int | None = None) -> DataFrame:
+def link_endpoints(links: DataFrame, by: Sequence[str] = (), dense: bool = True) -> DataFrame:
     """Both ends of every link as ``(endpoint_id, link_id, x, y)``, numbered from 1: all starts, then all ends.
 
-    If the link ids are known to lie in ``range(id_limit)``, the numbers follow from them directly. They are
-    then in the same order but have gaps, and the links need no sorting.
+    ``dense`` numbers have no gaps and run through all ``by`` groups. Otherwise they follow directly from the
+    link ids, which gives the same order within each group without sorting the links.
     """
     links = links.select(*by, "link_id", *ENDS)
-    if id_limit is None or by:
+    lowest, highest = (None, None) if dense else links.agg(F.min("link_id"), F.max("link_id")).first()
+    if lowest is None or highest - lowest >= _MAX_ID_SPAN:
         ranked = number_rows(links, [*by, "link_id"], "rank")
-        id_limit = ranked.count()
+        n_ranks = ranked.count()
     else:
-        ranked = links.withColumn("rank", F.col("link_id"))
-    ends = f"stack(2, rank + 1, x1, y1, rank + {id_limit + 1}L, x2, y2) AS (endpoint_id, x, y)"
+        ranked, n_ranks = links.withColumn("rank", F.col("link_id").cast("long") - lowest), highest - lowest + 1
+    ends = f"stack(2, rank + 1, x1, y1, rank + {n_ranks + 1}L, x2, y2) AS (endpoint_id, x, y)"
     return ranked.selectExpr(*by, "link_id", ends).select(*by, "endpoint_id", "link_id", "x", "y")
 
 

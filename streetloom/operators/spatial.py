@@ -22,6 +22,7 @@ CELL = ("cell_x", "cell_y")
 
 # A little more than a typical street link, so that most links lie in one or two cells.
 SEGMENT_CELL_SIZE = 64.0
+_AREA_CELL_SIZE = 2048.0
 # Cells this many times the search distance copy each point about twice.
 _CELLS_PER_REACH = 4
 # Added to every reach, so that floating-point error at a cell's edge cannot lose a pair.
@@ -91,6 +92,16 @@ def distinct_segments(segments: DataFrame) -> DataFrame:
     return segments.select(*ENDS).withColumns(undirected()).distinct()
 
 
+def segments_around(points: DataFrame, segments: DataFrame, reach: float) -> DataFrame:
+    """A stored superset of the segments within ``reach`` of ``points``: those in the same few square kilometres.
+
+    While the points cover little ground Spark broadcasts that area, so a huge layer is scanned but not shuffled.
+    """
+    area = materialize(points.withColumns(own_cell(_AREA_CELL_SIZE)).select(*CELL).distinct())
+    inside = cells_near_segments(segments, reach, _AREA_CELL_SIZE).join(area, list(CELL), "left_semi")
+    return materialize(distinct_segments(inside))
+
+
 def points_with_segment(points: DataFrame, segments: DataFrame, reach: float, where: Column | None = None) -> DataFrame:
     """Those of the distinct ``points`` that have a segment within ``reach`` for which ``where`` holds."""
     is_near = distance_to_segment() <= reach

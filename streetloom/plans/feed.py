@@ -95,7 +95,7 @@ def folders_to_networks(
             partial(store.merge, "rejected_feeds", report.filter("NOT loaded").select(*FEED).distinct(), FEED, report),
         ],
     )
-    return replace_feeds(output, build.number_segments(build.repair(build.simplify(lines))))
+    return replace_feeds(output, build.number_segments(build.network_of(lines)))
 
 
 def store_points(store: TableStore, table: str, rows: DataFrame, projection: Projection) -> DataFrame:

@@ -80,7 +80,7 @@ def convert_layer(
     store = TableStore(spark, output_folder)
     import_layer(store, read_feature_files(spark, input_folder), srid)
     build = NetworkBuild(store, settings.in_srid(srid))
-    network = build.repair(build.simplify(as_lines(store.read("links"), "link_id")))
+    network = build.network_of(as_lines(store.read("links"), "link_id"))
     segments = build.with_origin(network.segments).withColumnRenamed("line_id", "source_link_id")
     exported, _, _ = run_together(
         spark,

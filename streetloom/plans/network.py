@@ -106,7 +106,7 @@ class NetworkBuild:
 
     def from_lines(self, lines: DataFrame, output: str) -> DataFrame:
         """Simplify and repair a line table and return the stored network."""
-        return self.from_links(self.simplify(lines), output)
+        return self.publish(self.network_of(lines), output)
 
     def from_links(self, links: DataFrame, output: str) -> DataFrame:
         """Repair a link table and return the stored network."""
@@ -138,12 +138,12 @@ class NetworkBuild:
         """Add to links or segments the ``line_id`` and ``pos`` that their link was chopped from."""
         return rows.join(self._stages["raw_links"].drop(*ENDS), [*self.by, "link_id"])
 
-    def locate_nodes(self, links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def locate_nodes(self, links: DataFrame, dense_ids: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The numbered endpoints, the stored nodes, and the stored table of the nodes that each link holds."""
         self._depend_on(links)
         by, settings = self.by, self.settings
-        id_limit = self.n_rows("raw_links") if links is self._stages.get("surviving_links") else None
-        endpoints = link_endpoints(links, by, id_limit)
+        # Clustering needs endpoint numbers that are unique over all networks.
+        endpoints = link_endpoints(links, by, dense_ids or (bool(by) and settings.collapse == "cluster"))
         if settings.collapse == "exact":
             nodes = self._stage("nodes", lambda: collapse_identical(endpoints, by))
             find_held = partial(nodes_on_links, nodes, links, settings.snap, by)
@@ -154,9 +154,16 @@ class NetworkBuild:
             find_held = partial(clusters_on_links, members, nodes, links, settings.snap, by)
         return endpoints, nodes, self._stage("endpoint_links", find_held, settings.snap)
 
-    def repair(self, links: DataFrame) -> Network:
-        """Split links at the nodes near them, and keep one segment per pair of nodes."""
-        endpoints, nodes, held = self.locate_nodes(links)
+    def network_of(self, lines: DataFrame) -> Network:
+        """:meth:`simplify`, then :meth:`repair`."""
+        return self.repair(self.simplify(lines), dense_ids=False)
+
+    def repair(self, links: DataFrame, dense_ids: bool = True) -> Network:
+        """Split links at the nodes near them, and keep one segment per pair of nodes.
+
+        Without ``dense_ids`` the node ids have other values in the same order, which saves sorting the links.
+        """
+        endpoints, nodes, held = self.locate_nodes(links, dense_ids)
         if self.settings.split == "chain":
             pieces = split_in_order(held, self.by)
         else:
@@ -190,10 +197,6 @@ class NetworkBuild:
         """Replace the table ``output`` with the network's numbered segments."""
         return self._stage(output, lambda: self.number_segments(network), self.settings.split, self.settings.tie)
 
-    def n_rows(self, stage: str) -> int:
-        """The size of a finished stage, as counted while it was written."""
-        return self.store.info(stage).n_rows
-
     def _stage(self, name: str, compute: Callable[[], DataFrame], *parameters: Any, **options: Any) -> DataFrame:
         """Store the result of ``compute``, unless the store has it from the same input and ``parameters``."""
         if name in self._stages:

@@ -67,17 +67,17 @@ class Dataset:
     def build(self, settings: Settings = LAYER_SETTINGS) -> NetworkBuild:
         return NetworkBuild(self.store, settings)
 
-    def layer_nodes(self) -> DataFrame:
-        return materialize(collapse_identical(link_endpoints(self.links)))
+    def layer_nodes(self, dense_ids: bool = True) -> DataFrame:
+        return materialize(collapse_identical(link_endpoints(self.links, dense=dense_ids)))
 
-    def layer_network(self, settings: Settings = LAYER_SETTINGS) -> Network:
-        """The repaired ``link_layer``."""
-        return self.build(settings).repair(self.links)
+    def layer_network(self, dense_ids: bool = True) -> Network:
+        """The repaired ``link_layer``. A query that shows no node ids does not need ``dense_ids``."""
+        return self.build().repair(self.links, dense_ids)
 
     def feed_network(self) -> Network:
         """The network of ``shapes``. Its lines are then in the store as ``route_lines``."""
         build = self.build(FEED_SETTINGS)
-        return build.repair(build.simplify(build.route_lines(self.table("shapes"))))
+        return build.network_of(build.route_lines(self.table("shapes")))
 
     def route_lines(self) -> DataFrame:
         return self.build(FEED_SETTINGS).route_lines(self.table("shapes"))

@@ -14,7 +14,8 @@ from streetloom.sources.layers import SEGMENT, export_layer, read_export
 def snap_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the repaired network at snap distances from 10 cm to 2 m."""
     data = Dataset(spark, data_dir)
-    return inspection.sweep_snap(data.links, data.layer_nodes(), snaps_cm=(10, 20, 30, 40, 60, 100, 200))
+    nodes = data.layer_nodes(dense_ids=False)
+    return inspection.sweep_snap(data.links, nodes, snaps_cm=(10, 20, 30, 40, 60, 100, 200))
 
 
 def duplicate_radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def duplicate_radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the links that nearest-node splitting leaves in disconnected pieces."""
     data = Dataset(spark, data_dir, out_dir)
-    network = data.layer_network()
+    network = data.layer_network(dense_ids=False)
     return inspection.split_gaps(data.links, network.held, network.pieces)
 
 
@@ -42,14 +43,13 @@ def dangling_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure how much of each input line ends up more than a metre from the finished network."""
     data = Dataset(spark, data_dir, out_dir)
-    build = data.build()
-    return inspection.line_coverage(data.lines, build.repair(build.simplify(data.lines)).segments, reach=1.0)
+    return inspection.line_coverage(data.lines, data.build().network_of(data.lines).segments, reach=1.0)
 
 
 def inspection_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Draw five kept, split and dropped links from every 2 km tile, and export them for a look on a map."""
     data = Dataset(spark, data_dir, out_dir)
-    _, _, held = data.build().locate_nodes(data.links)
+    _, _, held = data.build().locate_nodes(data.links, dense_ids=False)
     drawn = inspection.sample_links(data.links, held, tile_size=2000.0, per_stratum=5)
     export_layer(data.store, "inspection_sample", drawn, SEGMENT, drawn.drop(*ENDS).columns, "geojson", SRID)
     return read_export(data.store, "inspection_sample").drop(*ENDS)

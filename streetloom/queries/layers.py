@@ -36,7 +36,7 @@ def export_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def export_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the repaired link layer as GeoJSON and WKT lines, and read both back."""
     data = Dataset(spark, data_dir, out_dir)
-    return layers.export_segments(data.store, data.layer_network().segments, SRID)
+    return layers.export_segments(data.store, data.layer_network(dense_ids=False).segments, SRID)
 
 
 def convert_layer_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

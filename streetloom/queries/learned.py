@@ -47,7 +47,7 @@ def map_match_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Match each shape to connected paths in the link layer, repaired so that it has as few gaps as possible."""
     data = Dataset(spark, data_dir, out_dir)
     build = data.build(replace(LAYER_SETTINGS, collapse="cluster", split="chain"))
-    lines, network = run_together(spark, [data.route_lines, lambda: build.repair(data.links)])
+    lines, network = run_together(spark, [data.route_lines, lambda: build.repair(data.links, dense_ids=False)])
     return map_matching.match_lines(lines, network.segments, reach=20.0).withColumnRenamed("line_id", "shape_id")
 
 

@@ -92,7 +92,7 @@ def stage_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Count what each stage of a build holds, to show where lines and links are merged away."""
     data = Dataset(spark, data_dir, out_dir)
     build, lines = data.build(), data.lines
-    network, places = run_together(spark, [lambda: build.repair(build.simplify(lines)), lambda: chain_places(lines)])
+    network, places = run_together(spark, [lambda: build.network_of(lines), lambda: chain_places(lines)])
     stages = {
         "lines": places,
         "merged_lines": places.filter("line_id = merged_id"),

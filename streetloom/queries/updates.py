@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetloom.operators import updates
 from streetloom.operators.shapes import DEGREE_ENDS
-from streetloom.operators.spatial import distinct_segments
 from streetloom.plans.updates import RefreshableNetwork, ShapeTable
 from streetloom.queries.dataset import PROJECTION, Dataset
 from streetloom.runtime import materialize, new_folder
@@ -82,9 +81,8 @@ def stream_update_windows(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_off_street_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flag incoming shapes that have over a tenth of their points more than 10 m from any known street."""
     data = Dataset(spark, data_dir, out_dir)
-    streets = materialize(distinct_segments(data.links))
     job = shape_updates.check_against_streets
-    return _replayed(data, job, streets=streets, projection=PROJECTION, reach=10.0, max_share=0.1)
+    return _replayed(data, job, streets=data.links, projection=PROJECTION, reach=10.0, max_share=0.1)
 
 
 def _replayed(data: Dataset, job: Callable[..., DataFrame], **options: object) -> DataFrame:

@@ -10,9 +10,13 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Lookups on a hot key are left to adaptive execution, even where splitting them costs another shuffle.
+    # Joins that are not salted rely on adaptive execution, even where splitting them costs another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams remember every update id, so their state belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Geometry costs more per byte than most work, so small shuffles are still worth spreading.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Feeds are many small files, and one listing task for each costs more than it saves.

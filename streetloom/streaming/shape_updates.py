@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from streetloom.functions.geometry import line_length
 from streetloom.functions.projection import Projection
 from streetloom.operators.shapes import DEGREE_ENDS
-from streetloom.operators.spatial import flag_near_segments
+from streetloom.operators.spatial import flag_near_segments, segments_around
 from streetloom.operators.updates import update_links, usable_points, winning_updates
 from streetloom.runtime import materialize
 from streetloom.sources.store import TableStore
@@ -79,8 +79,9 @@ def check_against_streets(
 
     def check(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch, store.spark)
+        points = _vertices(batch, projection)
         counts = (
-            flag_near_segments(_vertices(batch, projection), streets, reach, "on_street")
+            flag_near_segments(points, segments_around(points, streets, reach), reach, "on_street")
             .groupBy("update_id")
             .agg(F.count("*").alias("n_points"), F.expr("count_if(NOT on_street) AS n_off_street"))
         )

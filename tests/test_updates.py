@@ -64,7 +64,7 @@ def test_a_refreshed_network_equals_a_rebuilt_one(spark, store):
     network.refresh(updates.filter("update_id < 99"))
 
     build = NetworkBuild(TableStore(spark), PLANAR)
-    rebuilt = build.repair(build.simplify(build.route_lines(apply_updates(shapes, winning_updates(updates)))))
+    rebuilt = build.network_of(build.route_lines(apply_updates(shapes, winning_updates(updates))))
     expected = rows_of(build.with_origin(rebuilt.segments), "line_id", "pos", "pair_idx", *ENDS)
     assert rows_of(network.read()) == expected != before
 
