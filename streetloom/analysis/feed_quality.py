@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetloom.analysis.timetable import SKETCH_BITS
+from streetloom.functions.digests import estimate_distinct
 from streetloom.functions.fields import first_record, split_fields
 from streetloom.functions.geometry import midpoint
 from streetloom.functions.projection import Projection, project_to_own_zone
@@ -153,13 +153,12 @@ def street_agreement(shapes: DataFrame, streets: DataFrame, projection: Projecti
 
 
 def estimate_links_per_tile(shapes: DataFrame, projection: Projection, tile_size: float) -> DataFrame:
-    """Each tile's raw links, and an estimate of how many of them are distinct, without shuffling the links."""
+    """Each tile's raw links, and an estimate of how many of them are distinct from a mergeable sketch."""
     steps = project_ends(shape_steps(shapes, projection), projection).withColumns(midpoint())
-    sketch = F.hll_sketch_agg(F.xxhash64(*DEGREE_ENDS), SKETCH_BITS)
     return (
         steps.withColumns(own_cell(tile_size, ("tile_x", "tile_y")))
         .groupBy("tile_x", "tile_y")
-        .agg(F.count("*").alias("n_raw"), F.hll_sketch_estimate(sketch).alias("approx_distinct"))
+        .agg(F.count("*").alias("n_raw"), estimate_distinct(*DEGREE_ENDS).alias("approx_distinct"))
     )
 
 

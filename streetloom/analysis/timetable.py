@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streetloom.functions.digests import estimate_distinct
 from streetloom.functions.geometry import length
 from streetloom.functions.times import seconds, service_day
 from streetloom.operators.ordering import scan
@@ -14,8 +15,6 @@ from streetloom.runtime import materialize
 # GTFS exception types.
 SERVICE_ADDED, SERVICE_REMOVED = 1, 2
 
-# Distinct counts use 2**13 registers, for a standard error of about 1.2 percent.
-SKETCH_BITS = 13
 _MEDIAN_ACCURACY = 1000
 
 
@@ -195,14 +194,13 @@ def hop_speeds(hops: DataFrame) -> DataFrame:
 
 def estimate_stop_service(stop_times: DataFrame) -> DataFrame:
     """Each stop's calls, with its distinct trips and median arrival from mergeable sketches, in one shuffle."""
-    trip = F.when(F.col("trip_id").isNotNull(), F.xxhash64("trip_id"))
     return (
         stop_times.filter("stop_id IS NOT NULL")
-        .select("stop_id", trip.alias("trip"), time_seconds(stop_times, "arrival_time").alias("secs"))
+        .select("stop_id", "trip_id", time_seconds(stop_times, "arrival_time").alias("secs"))
         .groupBy("stop_id")
         .agg(
             F.count("*").alias("n_calls"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("trip", SKETCH_BITS)).alias("approx_trips"),
+            estimate_distinct("trip_id").alias("approx_trips"),
             F.percentile_approx("secs", 0.5, _MEDIAN_ACCURACY).alias("median_secs"),
         )
     )

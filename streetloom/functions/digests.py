@@ -1,10 +1,13 @@
-"""Comparing large groups of rows without collecting them."""
+"""Comparing and counting large groups of rows without collecting them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A distinct count keeps the 2**13 lowest hashes, for a standard error of about 1.1 percent beyond that many.
+_SKETCH_BITS = 13
+
 
 def set_digest(*values: Column | str) -> Column:
     """An aggregate that identifies a group's set of distinct ``values``: its size and 128 bits of hash.
@@ -17,3 +20,12 @@ def set_digest(*values: Column | str) -> Column:
         F.bit_xor(F.xxhash64(F.lit("low"), *values)).alias("low"),
         F.bit_xor(F.xxhash64(F.lit("high"), *reversed(values))).alias("high"),
     )
+
+
+def estimate_distinct(*values: str) -> Column:
+    """An aggregate that estimates the number of distinct ``values``, skipping rows where all are null.
+
+    A theta sketch depends only on the set of values, so the estimate is the same for any order or repeats.
+    """
+    hashed = F.when(F.coalesce(*values).isNotNull(), F.xxhash64(*values))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _SKETCH_BITS))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from streetloom.runtime import materialize_and_count
 
 _SEED = 7
+_MIN_PARTITIONS = 8
+_POSITIONS_PER_PARTITION = 500_000
 _MAX_ITERATIONS = 40
 _SETTLED_METRES = 5.0
 # Zones are final when moving every centre to its zone's mean would lower the cost by less than this share.
@@ -26,13 +28,14 @@ def assign_zones(points: DataFrame, n_zones: int) -> DataFrame:
     if n_positions <= n_zones:
         centres = [(row.x, row.y) for row in positions.collect()]
     else:
-        centres = _settle(positions, _first_centres(positions, n_zones), n_zones)
+        centres = _settle(positions, _first_centres(positions, n_positions, n_zones), n_zones)
     return _with_nearest(points, sorted(centres)).drop("cost")
 
 
-def _first_centres(positions: DataFrame, n_zones: int) -> list[tuple[float, float]]:
+def _first_centres(positions: DataFrame, n_positions: int, n_zones: int) -> list[tuple[float, float]]:
     # The seeded start depends on how rows are laid out, so the layout is made a function of the data.
-    laid_out = positions.repartition("x", "y").sortWithinPartitions("x", "y")
+    n_partitions = max(_MIN_PARTITIONS, n_positions // _POSITIONS_PER_PARTITION)
+    laid_out = positions.repartition(n_partitions, "x", "y").sortWithinPartitions("x", "y")
     learner = KMeans(k=max(n_zones, 2), weightCol="weight", seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_SETTLED_METRES)
     model = learner.fit(laid_out.select(array_to_vector(F.array("x", "y")).alias("features"), "weight"))
     return [(round(float(x), 3), round(float(y), 3)) for x, y in model.clusterCenters()[:n_zones]]

@@ -67,11 +67,12 @@ class FeedFolders:
         """The lines of the files to be loaded."""
         entries = self.entries() if entries is None else entries
         # Spark does not descend into folders whose name starts with a dot or an underscore unless it is sent there.
-        folder = F.concat_ws("/", "feed_name", F.nullif("file_path", F.lit("")))
-        hidden = entries.filter("n_bytes IS NULL").select(folder.alias("path")).filter("path RLIKE '(^|/)[._][^/]*$'")
+        full_path = F.concat_ws("/", "feed_name", F.nullif("file_path", F.lit(""))).alias("path")
+        hidden = entries.filter("n_bytes IS NULL").select(full_path).filter("path RLIKE '(^|/)[._][^/]*$'")
         below = {*self.feeds, *(row.path for row in hidden.collect())}
         folders = [f"{self.root}/{path}" for path in sorted(below)] + ([] if self.feeds else [self.root])
-        return located_lines(self.spark.read.options(**self._text_options()).text(list(map(_escape_glob, folders))))
+        reader = self.spark.read.options(**self._text_options())
+        return located_lines(reader.text([_escape_glob(folder) for folder in folders]))
 
     def stream_lines(self) -> DataFrame:
         """The lines of all feeds as a stream. Hidden files and folders are taken to be uploads in progress."""

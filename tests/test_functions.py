@@ -1,4 +1,4 @@
-"""Column expressions: projection, times and feature text."""
+"""Column expressions: projection, times and sketches."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from streetloom.functions.digests import estimate_distinct
 from streetloom.functions.projection import Projection, project_to_own_zone
 from streetloom.functions.times import duration, seconds, service_day
 from streetloom.settings import Settings
@@ -76,3 +77,10 @@ def test_times(spark):
 def test_only_real_eight_digit_dates_are_service_days(spark):
     numbers = frame(spark, [(n,) for n in (20240229, 20230229, 20241301, 240214, -20240214, None)], "n int")
     assert [row[0] for row in numbers.select(service_day(F.col("n"))).collect()] == [dt.date(2024, 2, 29)] + [None] * 5
+
+
+@pytest.mark.parametrize("n", [5_000, 12_000, 100_000])
+def test_distinct_estimates_ignore_order_partitioning_and_repeats(spark, n):
+    layouts = (spark.range(0, n, 1, 1), spark.range(0, 3 * n, 1, 7).select((F.col("id") * 7 % n).alias("id")))
+    first, second = (rows.agg(estimate_distinct("id")).first()[0] for rows in layouts)
+    assert first == second == pytest.approx(n, rel=0.04)

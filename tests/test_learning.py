@@ -57,11 +57,11 @@ def test_routes_are_scored_even_if_all_are_buses(spark):
     assert len(scores) == 2 and all(0.5 <= score < 1 for *_, score in scores)
 
 
-def test_zones_are_settled_filled_and_repeatable(spark):
+def test_zones_are_settled_filled_and_repeatable(spark, cramped):
     rng = random.Random(13)
     points = [(5e5 + rng.gauss(0, 3000), 5e6 + rng.gauss(0, 1000)) for _ in range(300)] + [(5e5, 5e6)] * 100
     zoned = rows_of(zones.assign_zones(frame(spark, points, "x double, y double"), 6))
-    assert rows_of(zones.assign_zones(frame(spark, points[::-1], "x double, y double"), 6)) == zoned
+    assert rows_of(zones.assign_zones(frame(cramped, points[::-1], "x double, y double"), 6)) == zoned
 
     place, zone, centre = np.hsplit(np.array(zoned), [2, 3])
     centres = np.unique(centre, axis=0)
