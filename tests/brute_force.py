@@ -83,14 +83,17 @@ def repair(links, snap: float = 0.4, split: str = "nearest", cluster_radius: flo
 
 def costs_from(starts: dict, edges) -> dict:
     """The cheapest cost of every reachable node over the edges ``(a, b, length)``."""
+    adjacent = defaultdict(list)
+    for a, b, length in edges:
+        adjacent[a].append((b, length))
+        adjacent[b].append((a, length))
     queue, settled = sorted((cost, node) for node, cost in starts.items()), {}
     while queue:
         cost, node = heapq.heappop(queue)
         if node not in settled:
             settled[node] = cost
-            for a, b, length in edges:
-                if node in (a, b):
-                    heapq.heappush(queue, (cost + length, a + b - node))
+            for other, length in adjacent[node]:
+                heapq.heappush(queue, (cost + length, other))
     return settled
 
 

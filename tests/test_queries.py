@@ -1,7 +1,8 @@
-"""The ready-made queries on the sample tables, against plain SQL or the accuracy that they promise."""
+"""Every ready-made query on the sample tables, against plain SQL or the accuracy that it promises."""
 
 from __future__ import annotations
 
+import inspect
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -11,91 +12,181 @@ import pytest
 
 from streetloom import queries
 from streetloom.queries import common_sql as sql
-from streetloom.queries import diagnostics, learned, links_sql, shapes, stops, stops_sql, timetable, timetable_sql
+from streetloom.queries import feeds_sql, links_sql, shapes_sql, stops_sql, timetable_sql
+from tests import brute_force
 from tests.helpers import assert_same_table
 
+MODULES = {name: import_module(f"{queries.__name__}.{name}") for _, name, _ in pkgutil.iter_modules(queries.__path__)}
 
-def _queries_with_sql() -> dict:
-    """Each query ``<module>.<name>`` that has a constant ``<module>_sql.<NAME>``."""
-    names = {module.name for module in pkgutil.iter_modules(queries.__path__)}
-    found = {}
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        module, statements = (vars(import_module(f"{queries.__name__}.{name}{suffix}")) for suffix in ("", "_sql"))
-        checked = [key for key in module if key.islower() and key.upper() in statements]
-        found |= {key: (module[key], statements[key.upper()]) for key in checked}
-    return found
+# Each query <module>.<name>, with the constant <module>_sql.<NAME> if there is one.
+QUERIES = {
+    name: (function, getattr(MODULES.get(f"{module_name}_sql"), name.upper(), None))
+    for module_name, module in MODULES.items()
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and "data_dir" in inspect.signature(function).parameters
+}
 
 
-CASES = _queries_with_sql()
+def running(*names: str):
+    """Run the test once with each of these queries' rows as ``result``."""
+    return pytest.mark.parametrize("result", names, indirect=True)
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def started(request, spark, data_dir):
     """The selected queries, running a few at a time, since each alone leaves most cores idle on data this small."""
-    tests = [item for item in request.session.items if item.originalname == "test_equals_sql"]
-    selected = [test.callspec.params["name"] for test in tests]
+    names = [item.callspec.params["result"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), CASES[name][0]) for name in selected}
+    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name][0]) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", CASES)
-def test_equals_sql(name, results, duck):
-    assert_same_table(results[name].result(), duck.sql(CASES[name][1]).to_arrow_table())
+@pytest.fixture
+def result(request, started):
+    return started[request.param].result()
 
 
-def test_walking_distances_equal_sql(spark, data_dir, duck):
-    walks = stops.stop_catchments(spark, data_dir).drop("stop_id")
-    assert_same_table(walks.toArrow(), duck.sql(stops_sql.WALKING_DISTANCES).to_arrow_table())
+@running(*(name for name, (_, statement) in QUERIES.items() if statement))
+def test_equals_sql(request, result, duck):
+    _, statement = QUERIES[request.node.callspec.params["result"]]
+    assert_same_table(result, duck.sql(statement).to_arrow_table())
 
 
-def test_distinct_links_per_tile_are_close(spark, data_dir, duck):
+@running("feed_folders_to_networks")
+def test_each_feeds_network_equals_that_of_the_feed_alone(result, duck):
+    loaded = duck.sql(f"SELECT DISTINCT feed_name FROM ({feeds_sql.LOAD_FEEDS}) WHERE loaded").fetchall()
+    networks = (
+        sql.query(
+            feeds_sql.checked_records(),
+            f"""shape_rows(shape_id, shape_pt_lat, shape_pt_lon, shape_pt_sequence) AS (
+                SELECT fields[1], fields[2]::FLOAT, fields[3]::FLOAT, fields[4]::INTEGER
+                FROM checked WHERE table_name = 'shapes' AND feed_name = '{feed}')""",
+            sql.FEED_NETWORK,
+            f"SELECT '{feed}' AS feed_name, link_id, segment_id, new_id, x1, y1, x2, y2 FROM segments",
+        )
+        for (feed,) in loaded
+    )
+    assert_same_table(result, duck.sql(" UNION ALL ".join(f"({one})" for one in networks)).to_arrow_table())
+
+
+@running("stop_catchments")
+def test_walking_distances_equal_sql(result, duck):
+    assert_same_table(result.drop_columns("stop_id"), duck.sql(stops_sql.WALKING_DISTANCES).to_arrow_table())
+
+
+@running("approx_links_per_tile")
+def test_distinct_links_per_tile_are_close(result, duck):
     counts = """SELECT floor((x1 + x2) / 2000)::BIGINT AS tile_x, floor((y1 + y2) / 2000)::BIGINT AS tile_y,
                        count(*) AS n, count(DISTINCT [lat1, lon1, lat2, lon2]) AS exact FROM steps GROUP BY ALL"""
-    exact = duck.sql(sql.query(sql.SHAPES, counts)).df()
-    tiles = shapes.approx_links_per_tile(spark, data_dir).toPandas().merge(exact, "outer")
+    tiles = result.to_pandas().merge(duck.sql(sql.query(sql.SHAPES, counts)).df(), "outer")
     assert (tiles.n_raw == tiles.n).all()
     assert (abs(tiles.approx_distinct - tiles.exact) <= np.maximum(3, 0.05 * tiles.exact)).all()
 
 
-def test_length_quantiles_are_close_in_rank(spark, data_dir, duck):
+@running("link_length_quantiles")
+def test_length_quantiles_are_close_in_rank(result, duck):
     lengths = duck.sql(sql.query(sql.SHAPES, "SELECT length_m FROM steps")).df().length_m
-    rows = shapes.link_length_quantiles(spark, data_dir).collect()
-    assert len(rows) == 7
-    for pct, n_links, length in rows:
+    assert len(result) == 7
+    for pct, n_links, length in result.to_pandas().itertuples(index=False):
         assert n_links == len(lengths)
         assert (lengths < length - 0.001).sum() <= (pct + 0.1) / 100 * n_links + 1
         assert (lengths > length + 0.001).sum() <= (100.1 - pct) / 100 * n_links + 1
 
 
-def test_stop_service_estimates_are_close(spark, data_dir, duck):
+@running("approx_stop_service")
+def test_stop_service_estimates_are_close(result, duck):
     calls = duck.sql(f"SELECT stop_id, trip_id, {sql.seconds('arrival_time')} AS secs FROM stop_times").df()
-    estimates = {row.stop_id: row for row in timetable.approx_stop_service(spark, data_dir).collect()}
-    assert set(estimates) == set(calls.stop_id.dropna())
+    estimates = result.to_pandas().set_index("stop_id")
+    assert sorted(estimates.index) == sorted(set(calls.stop_id.dropna()))
     for stop_id, own in calls.groupby("stop_id"):
-        row, secs = estimates[stop_id], own.secs.dropna()
-        assert row.n_calls == len(own)
-        assert row.approx_trips == pytest.approx(own.trip_id.nunique(), rel=0.05, abs=3)
-        assert (row.median_secs is None) == secs.empty
-        assert secs.empty or max((secs < row.median_secs).sum(), (secs > row.median_secs).sum()) <= 0.51 * len(secs) + 1
+        (n_calls, n_trips, median), secs = estimates.loc[stop_id], own.secs.dropna()
+        assert n_calls == len(own)
+        assert n_trips == pytest.approx(own.trip_id.nunique(), rel=0.05, abs=3)
+        assert np.isnan(median) == secs.empty
+        assert max((secs < median).sum(), (secs > median).sum()) <= 0.51 * len(secs) + 1
 
 
-def test_inspection_sample_fills_every_stratum(spark, data_dir, duck):
+@running("inspection_sample")
+def test_inspection_sample_fills_every_stratum(result, duck):
     stratum = ["tile_x", "tile_y", "outcome"]
     links = duck.sql(
         f"""SELECT link_id, outcome,
                floor((x1 + x2) / 4000)::BIGINT AS tile_x, floor((y1 + y2) / 4000)::BIGINT AS tile_y
         FROM ({links_sql.CLASSIFY_LINKS}) JOIN link_layer USING (link_id)"""
     ).df()
-    drawn, sizes = diagnostics.inspection_sample(spark, data_dir).toPandas(), links.groupby(stratum).size()
+    drawn, sizes = result.to_pandas(), links.groupby(stratum).size()
     assert drawn.link_id.is_unique and len(drawn.merge(links)) == len(drawn)
     assert drawn.groupby(stratum).size().to_dict() == sizes.clip(upper=5).to_dict()
     assert drawn.groupby(stratum).stratum_size.max().to_dict() == sizes.to_dict()
 
 
-def test_run_times_beat_a_constant_guess(spark, data_dir, duck):
+@running("segment_betweenness")
+def test_betweenness_times_length_adds_up_to_the_mean_distance(result, duck):
+    segments = duck.sql(sql.query(sql.LAYER_NETWORK, "FROM segments")).df().merge(result.to_pandas(), "outer")
+    assert len(segments) == len(result) and segments.betweenness.between(0, 1).all()
+    largest = segments[segments.component_nodes == segments.component_nodes.max()]
+    edges = list(largest[["from_node", "to_node", "length_m"]].itertuples(index=False))
+    nodes = brute_force.costs_from({edges[0][0]: 0.0}, edges)
+    total = sum(sum(brute_force.costs_from({node: 0.0}, edges).values()) for node in nodes)
+    assert len(nodes) == segments.component_nodes.max()
+    assert largest.betweenness @ largest.length_m == pytest.approx(total / len(nodes) / (len(nodes) - 1), rel=0.05)
+
+
+@running("learn_run_times")
+def test_run_times_beat_a_constant_guess(result, duck):
     hops = duck.sql(sql.query(timetable_sql.HOPS, "SELECT trip_id, stop_sequence, secs AS actual_secs FROM hops"))
-    predictions = learned.learn_run_times(spark, data_dir)
-    assert_same_table(predictions.drop("predicted_secs").toArrow(), hops.to_arrow_table())
-    actual, predicted = predictions.toPandas()[["actual_secs", "predicted_secs"]].to_numpy().T
+    assert_same_table(result.drop_columns("predicted_secs"), hops.to_arrow_table())
+    actual, predicted = (result[name].to_numpy() for name in ("actual_secs", "predicted_secs"))
     assert abs(predicted - actual).mean() <= abs(np.median(actual) - actual).mean() / 2
+
+
+@running("learn_route_mode")
+def test_every_route_is_labelled_and_scored(result, duck):
+    labels = "SELECT route_id, bool_or(route_type = 3) AS is_bus FROM routes WHERE route_id IS NOT NULL GROUP BY ALL"
+    assert_same_table(result.drop_columns("bus_score"), duck.sql(labels).to_arrow_table())
+    assert result["bus_score"].to_pandas().between(0, 1).all()
+
+
+@running("learn_stop_zones")
+def test_zones_are_about_as_compact_as_an_even_split(result, duck):
+    quartiles = """SELECT *, ntile(4) OVER (PARTITION BY strip ORDER BY y) AS part
+                   FROM (SELECT *, ntile(4) OVER (ORDER BY x) AS strip FROM positions)"""
+    stops = duck.sql(sql.query(sql.STOP_POSITIONS, quartiles)).df().merge(result.to_pandas(), "outer")
+    places = stops[["x", "y"]].to_numpy()
+    even = stops.groupby(["strip", "part"])[["x", "y"]].transform("mean").to_numpy()
+    assert set(stops.zone_no) == set(range(16))
+    assert ((places - stops[["centre_x", "centre_y"]].to_numpy()) ** 2).sum() <= 1.2 * ((places - even) ** 2).sum()
+
+
+@running("learn_snap_tolerance")
+def test_the_suggested_snap_splits_the_gaps_best(result, duck):
+    nearest = f"""SELECT min(distance) AS gap FROM {sql.near("nodes", "links", 10)}
+                  WHERE [x, y] NOT IN ([x1, y1], [x2, y2]) GROUP BY node_id HAVING gap >= 0.01 ORDER BY gap"""
+    logs = np.log(duck.sql(sql.query(sql.LAYER_LINKS, sql.held(), nearest)).df().gap.to_numpy())
+    n_close = min(range(1, len(logs)), key=lambda n: logs[:n].var() * n + logs[n:].var() * (len(logs) - n))
+    (row,) = result.to_pylist()
+    assert (row["n_gaps"], row["n_close"]) == (len(logs), n_close)
+
+
+@running("map_match_shapes")
+def test_matched_paths_are_connected_and_as_long_as_the_shapes_run_on_streets(result, duck):
+    matched = result.to_pandas().sort_values(["shape_id", "path_pos"])
+    came_from = matched.groupby(["shape_id", "path_no"]).to_node.shift()
+    assert (came_from.isna() | (came_from == matched.from_node)).all()
+    on_street = duck.sql(shapes_sql.STREET_LAYER_AGREEMENT).df().on_street_m.sum()
+    assert matched.length_m.sum() == pytest.approx(on_street, rel=0.15)
+
+
+@running("fit_centre_lines")
+def test_centre_lines_cover_the_shapes_with_less_length_than_the_network(result, duck):
+    duck.register("fitted", result)
+    covered, fitted_m, network_m = duck.sql(
+        sql.query(
+            "shape_rows AS (FROM shapes)",
+            sql.FEED_NETWORK,
+            sql.chopped("fitted", "centres"),
+            f"""SELECT (SELECT count(DISTINCT node_id) FROM {sql.near("nodes", "centres", 6)}) / count(*),
+                   (SELECT sum({sql.LENGTH}) FROM centres), (SELECT sum(length_m) FROM segments) FROM nodes""",
+        )
+    ).fetchall()[0]
+    assert covered > 0.97 and fitted_m < network_m
