@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from streetloom.functions.geometry import ENDS, line_length, vertex_pairs, without_repeats
 from streetloom.operators.ordering import running_totals
 from streetloom.operators.skew import limit
+from streetloom.runtime import materialize
 
 
 def assemble_lines(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,10 +34,10 @@ def new_vertices() -> Column:
 def line_vertices(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per vertex: ``(keys, pos, x, y)``."""
     return (
-        lines.withColumn("_first", _sum_over_earlier_parts(F.size("geom") - 1, keys))
-        .select(*keys, "part", "_first", F.posexplode("geom").alias("_index", "_vertex"))
+        _with_first_pos(lines, keys)
+        .select(*keys, "part", "_first_pos", F.posexplode("geom").alias("_index", "_vertex"))
         .filter("part = 0 OR _index > 0")
-        .select(*keys, F.expr("_first + _index AS pos"), "_vertex.x", "_vertex.y")
+        .select(*keys, F.expr("_first_pos + _index AS pos"), "_vertex.x", "_vertex.y")
     )
 
 
@@ -49,8 +50,7 @@ def measure_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def line_links(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per pair of consecutive, unequal vertices, with ``pos, x1, y1, x2, y2`` in place of ``part, geom``."""
-    first_pos = _sum_over_earlier_parts(F.size("geom") - 1, [*by, "line_id"])
-    links = _links_of_parts(drawn_parts(lines).withColumn("_first_pos", first_pos))
+    links = _links_of_parts(_with_first_pos(drawn_parts(lines), [*by, "line_id"]))
     return links.select(*lines.drop("part", "geom").columns, "pos", *ENDS)
 
 
@@ -81,6 +81,10 @@ def _links_of_parts(parts: DataFrame) -> DataFrame:
     return pairs.withColumns({"pos": F.col("_first_pos") + F.col("_index"), **ends})
 
 
-def _sum_over_earlier_parts(value: Column, keys: Sequence[str]) -> Column:
+def _with_first_pos(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add where each part starts in its line. Only sizes go through the window, so a line's vertices stay apart."""
+    if parts.filter("part > 0").isEmpty():
+        return parts.withColumn("_first_pos", F.lit(0).cast("long"))
     earlier = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    starts = parts.select(*keys, "part", F.sum(F.size("geom") - 1).over(earlier).alias("_first_pos"))
+    return parts.join(materialize(starts.filter("part > 0")), [*keys, "part"], "left").fillna(0, ["_first_pos"])

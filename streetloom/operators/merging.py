@@ -32,8 +32,7 @@ def merged_vertices(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     places = materialize(chain_places(lines, by))
     sizes = places.groupBy(*by, "merged_id").agg(F.count("*").alias("n_lines"))
-    placed = lines.join(lookup(places, sizes, [*by, "merged_id"]), [*by, "line_id"])
-    links = line_links(placed, by)
+    links = line_links(lines.join(lookup(places, sizes, [*by, "merged_id"]), [*by, "line_id"]), by)
     turned = links.selectExpr(
         *by,
         "merged_id AS line_id",

@@ -9,7 +9,7 @@ from itertools import pairwise
 import pytest
 
 from streetloom.functions.projection import Projection
-from streetloom.operators.lines import chop_lines, line_vertices, measure_lines
+from streetloom.operators.lines import chop_lines, line_links, line_vertices, measure_lines
 from streetloom.operators.merging import merged_vertices
 from streetloom.operators.shapes import route_lines
 from streetloom.sources.tables import as_lines
@@ -35,6 +35,7 @@ def test_a_long_line_is_stored_in_parts_and_loses_nothing(cramped):
     assert rows_of(measure_lines(lines, ["line_id"])) == [("a", 13, 7), ("b", 5, 4), ("c", 7, 1), ("d", 1, 0)]
     steps = [(name, pos, *step) for name in paths for pos, step in enumerate(pairwise(dict.fromkeys(paths[name])))]
     assert rows_of(chop_lines(lines), "link_id", "line_id", "pos", "x1", "x2") == [(i, *s) for i, s in enumerate(steps)]
+    assert rows_of(line_links(lines), "line_id", "pos", "x1", "x2") == steps
 
 
 def test_unusable_vertices_and_lines_give_no_links(spark):
@@ -65,6 +66,12 @@ def test_lines_join_only_where_exactly_two_ends_meet(spark):
     assert merged(spark, pair + fork + lasso + closed) == {(1, 2): [(0, 0), (1, 0), (2, 0)], **unchanged}
 
 
+def test_lines_in_several_parts_are_merged_as_wholes(cramped):
+    paths = {"a": range(10), "b": range(19, 8, -1)}
+    shapes = frame(cramped, [(name, 0, x, i) for name in paths for i, x in enumerate(paths[name])], SHAPES)
+    assert rows_of(merged_vertices(route_lines(shapes, PLANAR))) == [("a", x, x, 0, 2) for x in range(20)]
+
+
 def test_shuffled_chains_and_rings_come_back_whole(cramped):
     rng = random.Random(6)
     ids = iter(rng.sample(range(10_000), 1000))
