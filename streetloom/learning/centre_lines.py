@@ -8,10 +8,10 @@ meet. The ordinary repair steps can then fuse the traces, and the result is join
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetloom.functions.geometry import ENDS, length, undirected
+from streetloom.functions.geometry import ENDS, distance, length, undirected
 from streetloom.operators.lines import line_links
 from streetloom.operators.merging import merged_vertices
 from streetloom.operators.nodes import nodes_on_links
@@ -27,6 +27,9 @@ _CUTS = 2
 # How strongly a vertex is held in place, relative to the pull of the traces. It only matters along the street.
 _INERTIA = 0.05
 _SMOOTHING = 0.5
+# A spike is this far from both its neighbours, and this many times farther than they are from each other.
+_SPIKE_METRES = 300.0
+_SPIKE_RATIO = 3
 
 
 def fit_centre_lines(lines: DataFrame, spread: float) -> DataFrame:
@@ -35,7 +38,7 @@ def fit_centre_lines(lines: DataFrame, spread: float) -> DataFrame:
     Traces count as one street if they lie within about ``spread`` of each other. A trace that many lines share
     pulls harder than a single one.
     """
-    traces = _fused(line_links(lines).withColumn("weight", F.lit(1)))
+    traces = _fused(line_links(_without_spikes(lines)).withColumn("weight", F.lit(1)))
     for _ in range(_PULLS):
         traces = _moved(traces, _pulled_vertices(traces, spread))
     for offset in (0.0, 0.5):
@@ -47,6 +50,20 @@ def fit_centre_lines(lines: DataFrame, spread: float) -> DataFrame:
     return _smoothed(materialize(merged_vertices(as_lines)), spread / 4)
 
 
+def _without_spikes(lines: DataFrame) -> DataFrame:
+    """Leave out single vertices that lie far off the line. They are misplaced points, not streets."""
+
+    def apart(p: Column, q: Column) -> Column:
+        return distance(p["x"], p["y"], q["x"], q["y"])
+
+    def is_sound(vertex: Column, index: Column) -> Column:
+        before, after = F.get("geom", index - 1), F.get("geom", index + 1)
+        detour = F.least(apart(before, vertex), apart(vertex, after))
+        return F.coalesce((detour < _SPIKE_METRES) | (detour < _SPIKE_RATIO * apart(before, after)), F.lit(True))
+
+    return lines.withColumn("geom", F.filter("geom", is_sound))
+
+
 def _fused(traces: DataFrame) -> DataFrame:
     drawn = traces.filter("x1 != x2 OR y1 != y2").withColumns(undirected())
     return materialize(drawn.groupBy(*ENDS).agg(F.sum("weight").alias("weight")))

@@ -120,7 +120,7 @@ def test_noisy_lines_are_matched_to_the_streets_they_were_drawn_on(either):
     assert rows_of(matched, "line_id", "path_pos", "path_no", "from_node", "to_node") == expected
 
 
-def test_noisy_traces_give_one_centre_line_per_street(spark):
+def test_noisy_traces_with_a_spike_give_one_centre_line_per_street(spark):
     rng = random.Random(16)
 
     def bend(x: float) -> float:
@@ -131,6 +131,7 @@ def test_noisy_traces_give_one_centre_line_per_street(spark):
         return [(x, street + bend(x) + shift + rng.gauss(0, 0.5)) for x in xs]
 
     traces = [trace(street, shift) for street in (0, 40) for shift in (-2.5, -1.5, -0.5, 0.5, 1.5, 2.5)]
+    traces[3].insert(10, (2000, 3000))
     fitted = fit_centre_lines(as_lines(frame(spark, [*enumerate(traces), (99, None)], LINES)), spread=6.0).toPandas()
     assert fitted.line_id.nunique() == 2
     for street, (_, line) in zip((0, 40), sorted(fitted.groupby("line_id"), key=lambda item: item[1].y.mean())):
