@@ -1,14 +1,15 @@
-"""Connected components of a graph whose edges have a place on the map.
+"""Connected components of a graph, best of one whose edges have a place on the map.
 
 Street graphs have huge diameters, so passing labels from neighbour to neighbour would take thousands of
 shuffles. Instead the edges are sorted so that nearby ones are together, and every bounded block of them is
 reduced to its own components. Only nodes that several blocks share leave edges for the next pass, which
-shrinks the graph by a large factor each time.
+shrinks the graph by a large factor each time, until one block holds what is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,33 +19,40 @@ from pyspark.sql import functions as F
 from streetloom.operators.kernels import index_nodes, lowest_connected
 from streetloom.operators.skew import limit
 from streetloom.operators.spatial import z_order
-from streetloom.runtime import materialize, materialize_and_count
+from streetloom.runtime import materialize, materialize_and_count, release
+
+# Passes after which the number of edges must have fallen.
+_PATIENCE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each node of the edges ``(a, b, x, y)`` with its component's lowest node: ``(node, component)``.
+    """Label each node of the edges ``(a, b)`` with its component's lowest node: ``(node, component)``.
 
-    Nodes are numbers or strings. ``x, y`` is any point near the edge and affects speed only.
+    Nodes are numbers or strings. Optional columns ``x, y`` give any point near the edge and affect speed only.
     """
     id_type = edges.schema["a"].dataType.simpleString()
     schema = f"node {id_type}, label {id_type}, place long"
     max_edges = limit(edges.sparkSession, "graphBlockEdges")
-    edges = edges.select("a", "b", z_order("x", "y").alias("place"))
-    levels = []
-    while True:
+    label_blocks = partial(_label_blocks, max_edges=max_edges)
+    place = z_order("x", "y") if "x" in edges.columns else F.lit(0).cast("long")
+    edges, n_edges = materialize_and_count(edges.select("a", "b", place.alias("place")))
+    levels, sizes = [], [n_edges]
+    while n_edges > max_edges:
         ordered = edges.repartitionByRange("place", "a", "b").sortWithinPartitions("place", "a", "b")
-        local = materialize(ordered.mapInArrow(lambda batches: _label_blocks(batches, max_edges), schema))
-        merged = local.groupBy("node").agg(F.min("label").alias("component"), F.max("label").alias("highest"))
-        parents, n_shared = materialize_and_count(merged, F.col("component") != F.col("highest"))
+        local = materialize(ordered.mapInArrow(label_blocks, schema))
+        parents = materialize(local.groupBy("node").agg(F.min("label").alias("component"), F.max("label").alias("top")))
         levels.append(parents.select("node", "component"))
-        if n_shared == 0:
-            break
-        shared = local.join(parents.filter("component != highest"), "node").filter("label != component")
-        edges = shared.groupBy(F.col("label").alias("a"), F.col("component").alias("b")).agg(
-            F.min("place").alias("place")
-        )
+        shared = local.join(parents.filter("component != top"), "node").filter("label != component")
+        left = shared.groupBy("component", "label").agg(F.min("place")).toDF("a", "b", "place")
+        release(edges)
+        edges, n_edges = materialize_and_count(left)
+        release(local)
+        sizes.append(n_edges)
+        if len(sizes) > _PATIENCE and n_edges >= sizes[-1 - _PATIENCE]:
+            raise RuntimeError(f"the graph has stopped shrinking at {n_edges} edges; raise graphBlockEdges")
 
-    labels = levels.pop()
+    labels = materialize(edges.coalesce(1).mapInArrow(label_blocks, schema).selectExpr("node", "label AS component"))
+    release(edges)
     for finer in reversed(levels):
         labels = finer.join(labels.toDF("component", "coarser"), "component", "left").selectExpr(
             "node", "coalesce(coarser, component) AS component"

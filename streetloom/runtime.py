@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +25,9 @@ _SCRATCH_NAME = f"streetloom-scratch-{uuid.uuid4().hex}"
 _CONCURRENT_JOBS = 8
 _DICTIONARY_BYTES = 32 * 1024
 
+_scratch_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
+_open_scope: ContextVar[list[DataFrame]] = ContextVar("open_scope")
+
 
 def shared_root(spark: SparkSession) -> SharedPath:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -43,15 +49,37 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a scratch table, read through ``spark`` or their own session.
 
-    The scratch folder belongs to this process alone and is removed when the process ends.
+    The table lasts until it is released, its :func:`scratch_scope` closes, or the process ends.
     """
     spark = spark or rows.sparkSession
     scratch = shared_root(spark) / _SCRATCH_NAME
     scratch.make_temporary()
-    folder = (scratch / uuid.uuid4().hex).uri
+    folder = scratch / uuid.uuid4().hex
     # Coordinates and ids rarely repeat, so a small dictionary lets the writer give up on them early.
-    rows.write.option("parquet.dictionary.page.size", _DICTIONARY_BYTES).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.option("parquet.dictionary.page.size", _DICTIONARY_BYTES).parquet(folder.uri)
+    table = spark.read.schema(rows.schema).parquet(folder.uri)
+    _scratch_folders[table] = folder
+    _open_scope.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete results of :func:`materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _scratch_folders.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch tables made inside, for a step whose results are all stored elsewhere by its end."""
+    made: list[DataFrame] = []
+    token = _open_scope.set(made)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+        release(*made)
 
 
 def counted(rows: DataFrame, conditions: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
@@ -70,7 +98,7 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list
     """Submit independent jobs at once and return their results in order. A failure cancels those still waiting."""
     pool = ThreadPoolExecutor(_CONCURRENT_JOBS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

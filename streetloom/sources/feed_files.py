@@ -11,7 +11,6 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from streetloom.operators.skew import shuffle_partitions
 from streetloom.runtime import materialize, new_folder
-from streetloom.sources.filesystem import SharedPath
+from streetloom.sources.filesystem import SharedPath, connect
 from streetloom.sources.records import FILE_KEY, assemble_records, check_records, located_lines, table_name
 from streetloom.sources.schemas import DEFAULT_SCHEMAS, SKIPPED_TABLES, Schemas
 
@@ -106,22 +105,15 @@ def unpack_files(files: DataFrame, root: str | None = None) -> str:
     return uri
 
 
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a Hadoop URI as a task sees it, and the path on it."""
-    parts = urlsplit(uri)
-    filesystem, top = fs.FileSystem.from_uri(f"{'s3' if parts.scheme == 's3a' else parts.scheme}://{parts.netloc}/")
-    return filesystem, top.rstrip("/") + re.sub(r"^[^:]*:(//[^/]*)?", "", uri)
-
-
 def _list_feeds(root: str, wanted: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = _connect(root)
+    filesystem, base = connect(root)
     found = [] if wanted else filesystem.get_file_info(fs.FileSelector(base))
     names = wanted or [entry.base_name for entry in found if entry.type == fs.FileType.Directory]
     yield pa.record_batch({"feed_name": pa.array(names, pa.string())})
 
 
 def _list_entries(root: str, feeds: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = _connect(root)
+    filesystem, base = connect(root)
     for feed in (name for batch in feeds for name in batch["feed_name"].to_pylist()):
         found = filesystem.get_file_info(fs.FileSelector(f"{base}/{feed}", recursive=True))
         paths = ["", *(entry.path.removeprefix(f"{base}/{feed}/") for entry in found)]
@@ -130,7 +122,7 @@ def _list_entries(root: str, feeds: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _write_files(root: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = _connect(root)
+    filesystem, base = connect(root)
     for batch in files:
         for feed, path, text in zip(*batch.to_pydict().values()):
             if "/" in feed or {"", ".", ".."} & {feed, *path.split("/")}:

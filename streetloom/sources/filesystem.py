@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass, replace
 from typing import Any
+from urllib.parse import urlsplit
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def connect(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a Hadoop URI as a task sees it, and the path on it."""
+    parts = urlsplit(uri)
+    filesystem, top = fs.FileSystem.from_uri(f"{'s3' if parts.scheme == 's3a' else parts.scheme}://{parts.netloc}/")
+    return filesystem, top.rstrip("/") + re.sub(r"^[^:]*:(//[^/]*)?", "", uri)
+
+
 @dataclass(frozen=True)
 class SharedPath:
     """A fully qualified path on a Hadoop file system: local, HDFS or an object store."""
@@ -48,6 +58,10 @@ class SharedPath:
             self.make_folder()
             self._filesystem.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Delete this folder. Only for one that this process has made itself."""
+        self._filesystem.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._filesystem.open(self._path)
         try:
