@@ -15,9 +15,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetloom.runtime import materialize_and_count
+
 # Sizes above which work is divided further. Each can be set on the session as spark.streetloom.<name>.
 LIMITS = {
     "groupRows": 50_000,  # rows of one key in a window or a lookup
+    "broadcastRows": 100_000,  # short rows of a table that is sent to every executor
     "joinKeyRows": 2_000,  # rows of one key on either side of a many-to-many join
     "linePartVertices": 32_768,  # vertices in one row of a line table
     "linkNodes": 48,  # nodes on a link that is split inside one row
@@ -83,6 +86,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Groups, how: s
     return left.join(right, [*groups.by, "_salt"], how).drop("_salt")
 
 
+def lookup_small(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", keys: DataFrame | None = None
+) -> DataFrame:
+    """:func:`lookup` in a table of short rows that is usually small. It is counted, and broadcast if it is.
+
+    ``keys`` may be a table with about the same keys as ``rows`` that is cheaper to read.
+    """
+    table, n_rows = materialize_and_count(table)
+    if n_rows <= limit(rows.sparkSession, "broadcastRows"):
+        return rows.join(F.broadcast(table), list(on), how)
+    return lookup(rows, table, Groups(rows if keys is None else keys, on), how)
+
+
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], few_right: bool = False) -> DataFrame:
     """A many-to-many inner join in which no task gets a hot key whole.
 

@@ -14,6 +14,7 @@ from streetloom.sources.store import TableStore
 # Limits so low that a handful of rows takes every path meant for hot keys and huge graphs.
 TINY_LIMITS = {
     "groupRows": 6,
+    "broadcastRows": 2,
     "joinKeyRows": 8,
     "linePartVertices": 4,
     "linkNodes": 3,
