@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from streetloom.llm.texts import cut_bytes, flat_bytes, join_runs, text_function
+from streetloom.llm.texts import cut_bytes, flat_bytes, join_runs, slices, text_function
 from streetloom.llm.tokenizing import BYTE_ALPHABET, ID_TYPE, SLICE_BYTES, Encoder, per_worker
 
 # Scanning costs the square of a word's length. Longer words take the same merges from a heap.
@@ -34,7 +34,7 @@ def encode(documents: DataFrame, tokenizer_path: str, text_column: str = "text")
     Every row is encoded on its own, without a shuffle. A null text is empty and has no ids. No tokens are added,
     but a special token's string in a text becomes that token.
     """
-    _require_plain_bpe(json.loads(Path(tokenizer_path).read_bytes()))
+    _require_plain_bpe(tokenizer_path)
     encoder = per_worker(documents.sparkSession, RankEncoder, tokenizer_path)
     to_ids = text_function(lambda texts: encoder().encode(texts), "binary", SLICE_BYTES)
     return documents.withColumn("token_ids", to_ids(text_column))
@@ -49,6 +49,24 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumn("decoded", text_function(lambda ids: decoder().decode(ids), "string")("token_ids"))
 
 
+def round_trip(documents: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, to see what a tokenizer keeps of each text.
+
+    Doing both in one call spares each task a second Python process, and the ids a journey to it.
+    """
+    _require_plain_bpe(tokenizer_path)
+    codec = per_worker(documents.sparkSession, lambda text: (RankEncoder(text), Decoder(text)), tokenizer_path)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        encoder, decoder = codec()
+        ids = encoder.encode(texts)
+        decoded = pa.concat_arrays([decoder.decode(some) for _, some in slices(ids)])
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    both = text_function(there_and_back, "token_ids binary, decoded string", SLICE_BYTES)(text_column).alias("both")
+    return documents.drop("token_ids", "decoded").select(F.struct("*").alias("row"), both).select("row.*", "both.*")
+
+
 class Merges:
     """The merge rules ``(left id, right id, merged id)``, in order of rank."""
 
@@ -203,7 +221,8 @@ def _symbol_table(vocabulary: dict[str, int], suffix: str) -> np.ndarray:
     return table
 
 
-def _require_plain_bpe(definition: dict) -> None:
+def _require_plain_bpe(tokenizer_path: str) -> None:
+    definition = json.loads(Path(tokenizer_path).read_bytes())
     model = definition["model"]
     options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     unsupported = [model["type"]] if model["type"] != "BPE" else [option for option in options if model.get(option)]

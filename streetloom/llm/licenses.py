@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetloom.runtime import materialize_and_count
+from streetloom.operators.skew import lookup_small
 
 # Parts of words that licences write in two ways, and the way that stands for both.
 _SPELLINGS = {
@@ -39,7 +39,6 @@ _COPYRIGHT_LINE = (
     rf"(?md)^{_MARGIN}(?:copyright[ \t:]*+(?:\(c\)|©|[\d<\[])|©|\(c\) *+\d{{4}}).*+"
     rf"(?:\n{_MARGIN}all rights reserved{_MARGIN}$)?"
 )
-_MAX_BROADCAST_DIGESTS = 200_000
 
 
 def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -51,22 +50,18 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     several names is reported under the first. Other columns are ignored.
     """
     entries = catalog.select("license", _bare_lines("text").alias("unit")).filter(F.col("unit").rlike(r"[^\n]"))
-    known, n_known = materialize_and_count(entries.groupBy(_digest("unit")).agg(F.min("license").alias("license")))
-    if n_known <= _MAX_BROADCAST_DIGESTS:
-        known = F.broadcast(known)
+    known = entries.groupBy(_digest("unit")).agg(F.min("license").alias("license"))
     # Unit 0 is the whole text. It stays even without a match, so that every document is reported.
     units = F.array_distinct(F.concat(F.array("bare"), F.split("bare", "\n\n"), F.split("bare", "\n")))
-    return (
+    digests = (
         documents.select("doc_id", _bare_lines("text").alias("bare"))
         .select("doc_id", F.posexplode_outer(units).alias("number", "unit"))
         .select("doc_id", "number", _digest("unit"))
-        .join(known, "digest", "left")
-        .filter("number = 0 OR license IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_set("license")).alias("licenses"),
-            F.min(F.when(F.col("number") == 0, F.col("license"))).alias("whole_license"),
-        )
+    )
+    found = lookup_small(digests, known, ["digest"], "left").filter("number = 0 OR license IS NOT NULL")
+    return found.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("license")).alias("licenses"),
+        F.min(F.when(F.col("number") == 0, F.col("license"))).alias("whole_license"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from streetloom.llm import mcd
 from streetloom.llm.texts import Words, continuation_bytes, count_between, is_one_of, text_function
-from streetloom.operators.skew import Groups, lookup, shuffle_partitions
+from streetloom.operators.skew import lookup, lookup_small, shuffle_partitions
 from streetloom.runtime import materialize
 
 _SYMBOLS = b"#*$%&|<>"
@@ -73,7 +73,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     equal to the limit is kept. Other columns are ignored.
     """
     measured = _measure(documents)
-    judged = _judge(measured, *_fit(measured, rules), rules)
+    judged = _judge(measured, measured, rules)
     return judged.select("doc_id", *_COUNTS[:5], "base_failed", "kept", "distance", *_COUNTS[5:])
 
 
@@ -83,7 +83,7 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     Texts are measured a second time as they pass, which is cheaper than joining them with their verdicts.
     """
     rows = documents.select(F.struct("*").alias("row"), _group(), _counts()).select("row", "group", "counts.*")
-    return _judge(rows, *_fit(_measure(documents), rules), rules).filter("kept").select("row.*")
+    return _judge(rows, _measure(documents), rules).filter("kept").select("row.*")
 
 
 def count_statistics(texts: pa.Array) -> pa.StructArray:
@@ -148,8 +148,8 @@ def _measure(documents: DataFrame) -> DataFrame:
     return materialize(documents.select("doc_id", _group(), _counts()).select("doc_id", "group", "counts.*"))
 
 
-def _fit(measured: DataFrame, rules: QualityRules) -> tuple[DataFrame, Groups]:
-    """The estimate ``(group, centre, whitening)`` that applies to each group, and which groups are hot."""
+def _fit(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """The estimate ``(group, centre, whitening)`` that applies to each group."""
     passed = measured.filter(~_base_failed(rules))
     points = materialize(passed.select(_scopes(), F.array(*_coordinates()).alias("point")).distinct())
     sizes = points.groupBy("scope").count().filter(F.col("count") >= rules.min_group)
@@ -165,8 +165,7 @@ def _fit(measured: DataFrame, rules: QualityRules) -> tuple[DataFrame, Groups]:
     estimates = sums.mapInArrow(_estimates, "scope array<string>, centre array<double>, whitening array<double>")
     choices = lookup(passed.select("group").distinct().select("group", _scopes()), estimates, ["scope"])
     narrowest = F.max_by(F.struct("centre", "whitening"), F.size("scope")).alias("estimate")
-    chosen = choices.groupBy("group").agg(narrowest).select("group", "estimate.*")
-    return materialize(chosen), Groups(measured, ["group"])
+    return choices.groupBy("group").agg(narrowest).select("group", "estimate.*")
 
 
 def _inlier_sums(block: pa.Table, support: float) -> pa.Table:
@@ -185,13 +184,14 @@ def _estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"scope": batch["scope"], "centre": list(means[:, 0, 1:]), "whitening": whitenings})
 
 
-def _judge(rows: DataFrame, estimates: DataFrame, groups: Groups, rules: QualityRules) -> DataFrame:
+def _judge(rows: DataFrame, measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add the verdicts to ``rows`` of groups and counts, by the estimates that the stored table of them gives."""
     offsets = [coordinate - F.col("centre")[i] for i, coordinate in enumerate(_coordinates())]
     whitened = (
         " + ".join(f"whitening[{i * _N_DIMS + j}] * offsets[{j}]" for j in range(i + 1)) for i in range(_N_DIMS)
     )
     return (
-        lookup(rows, estimates, groups, "left")
+        lookup_small(rows, _fit(measured, rules), ["group"], "left", keys=measured)
         .withColumn("base_failed", _base_failed(rules))
         .withColumn("offsets", F.when(~F.col("base_failed"), F.array(*offsets)))
         .withColumn("distance", F.sqrt(F.expr(" + ".join(f"pow({each}, 2)" for each in whitened))))

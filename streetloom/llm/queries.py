@@ -92,8 +92,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, and report the digests of both."""
-    tokenizer = tokenizer_file(WORD_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    decoded = bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
     return decoded.selectExpr(
         "doc_id",
         "length(token_ids) div 4 AS n_tokens",

@@ -27,10 +27,10 @@ ODD_TEXTS = [
     "word",
     "Two  words\n",
     "It's 3.14, isn't it?  We'll SEE... 'S'tis",
-    "naïve café ÀÉÎ İstanbul ΟΔΟΣ straße ǅ",
-    "日本語のテキスト。　全角    x \u0085y\x1c z",
-    "emoji 👩‍👩‍👧 \x00 nul ﻿ mark",
-    "before<|endoftext|>after <|startoftext|> <|ENDOFTEXT|> ≮",
+    "naïve cafe\u0301 ÀÉÎ İstanbul ΟΔΟΣ straße ǅ",
+    "日本語のテキスト。\u3000全角\u00a0 \u2003 x \u0085y\x1c z",
+    "emoji 👩\u200d👩\u200d👧 \x00 nul \ufeff mark",
+    "before<|endoftext|>after <|startoftext|> <|ENDOFTEXT|> <\u0338",
     "a\n\n\nb \n c  \n",
 ]
 

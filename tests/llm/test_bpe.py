@@ -16,7 +16,8 @@ from streetloom.llm.tokenizing import Encoder
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import BYTE_PATH, ODD_TEXTS, TEXTS, WORD_PATH, library, library_ids, prose, unpacked, with_clashes
 
-TRICKY = [*" \n\t\x0b\x1c\xa0\x85 　'.,!#|<>aAsStßÿÉΣİ19̸́日", "'ll", "the", "<|endoftext|>"]
+SPACES_AND_MARKS = " \n\t\x0b\x1c\xa0\x85\u2003\u3000\u0301\u0338"
+TRICKY = [*SPACES_AND_MARKS, *"'.,!#|<>aAsStßÿÉΣİ19日", "'ll", "the", "<|endoftext|>"]
 MIXED_TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=25).map("".join))
 both_files = pytest.mark.parametrize("path", [WORD_PATH, BYTE_PATH], ids=["word", "byte"])
 

@@ -32,7 +32,8 @@ def test_many_dimensions_equal_brute_force(spark):
 
 
 def test_distant_blocks_are_skipped_and_no_link_is_lost(cramped, monkeypatch):
-    vectors, n_pairs, close_blocks = np.random.default_rng(1).normal(size=(700, 3)).tolist(), [], embeddings._close_blocks
+    vectors = np.random.default_rng(1).normal(size=(700, 3)).tolist()
+    n_pairs, close_blocks = [], embeddings._close_blocks
 
     def counting(*arguments):
         pairs = close_blocks(*arguments)

@@ -11,7 +11,9 @@ from tests.llm.corpora import ODD_TEXTS, TEXTS, prose, texts_table, with_clashes
 
 
 def test_variants_of_known_texts_match_and_changed_terms_do_not(spark):
-    commented = textwrap.indent(textwrap.fill(MIT.replace("sublicense", "sub-licence").replace(" and ", " & "), 31), " * ")
+    respelled = MIT.replace("sublicense", "sub-licence").replace(" and ", " & ")
+    commented = textwrap.indent(textwrap.fill(respelled, 31), " * ")
+    reserved = "LicenseRef-All-Rights-Reserved"
     retyped = MIT.swapcase().replace('"', "”").replace("holders", "owners").replace("\n", "\r\n")
     cases = [
         (f"MIT License\n\nCopyright (c) 2021 Ada Example\n\n{MIT}\n", ["MIT"], "MIT"),
@@ -21,7 +23,7 @@ def test_variants_of_known_texts_match_and_changed_terms_do_not(spark):
         (textwrap.indent(APACHE_HEADER.replace("http", "https"), "# "), ["Apache-2.0"], "Apache-2.0"),
         (f"# Copyright 2020 Example\n#\n{APACHE_HEADER}\n\nimport os\n", ["Apache-2.0"], None),
         (f"{prose(0, 60_000)}\nRELEASED under the MIT licence!", ["MIT"], None),
-        ("Licensed under CC BY-NC 4.0.\nx\nAll rights reserved.", ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"], None),
+        ("Licensed under CC BY-NC 4.0.\nx\nAll rights reserved.", ["CC-BY-NC-4.0", reserved], None),
         ("x\nThis work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], None),
         ("// SPDX-License-Identifier: LGPL-2.1\nint x;", ["LGPL-2.1"], None),
         ("It is not released under the MIT License.", [], None),
@@ -33,7 +35,8 @@ def test_variants_of_known_texts_match_and_changed_terms_do_not(spark):
 
 
 def test_a_catalog_of_files_with_ties_and_repeated_or_missing_ids(spark, tmp_path):
-    files = {"House-1.0.txt": "Copyright <year> <owner>\nDo as you like.", "Same.txt": "do as you like", "Blank.txt": "-\n"}
+    files = {"House-1.0.txt": "Copyright <year> <owner>\nDo as you like.", "Same.txt": "do as you like"}
+    files["Blank.txt"] = "-\n"
     rows = [(1, "Do as\nyou like"), (1, "Do as\nyou like"), (2, "-"), (None, "x\nDO AS YOU LIKE"), (None, None)]
     assert rows_of(scan_licenses(frame(spark, rows, TEXTS), read_catalog(spark, lay_out(tmp_path, files)))) == [
         (1, ["House-1.0"], "House-1.0"),

@@ -48,7 +48,7 @@ def test_the_search_keeps_all_items_and_ends_where_no_exchange_helps(lengths):
     assert all(0 < sum(items) <= 30 for items in bins)
     for a, b in permutations([items for items in bins if sum(items) < 30], 2):
         for n_given, n_taken in ((0, 1), (1, 1), (2, 1), (1, 2)):
-            gains = {sum(taken) - sum(given) for given in combinations(a, n_given) for taken in combinations(b, n_taken)}
+            gains = {sum(y) - sum(x) for x in combinations(a, n_given) for y in combinations(b, n_taken)}
             assert sum(a) < sum(b) or not any(0 < gain <= 30 - sum(a) for gain in gains)
 
 

@@ -15,9 +15,11 @@ from streetloom.llm.token_files import TokenShard, read_token_files, write_token
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import BYTE_PATH, ODD_TEXTS, TEXTS, library_ids, prose, unpacked, with_clashes
 
+VALUES = st.integers(0, 50) | st.integers(0, 10**6) | st.integers(0, 2**64 - 1)
+
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 50) | st.integers(0, 10**6) | st.integers(0, 2**64 - 1), max_size=40), st.integers(1, 40))
+@given(st.lists(VALUES, max_size=40), st.integers(1, 40))
 def test_any_ascending_values_are_selected_back(values, copies):
     values = sorted(values * copies)
     code = EliasFano.from_bytes(EliasFano.of(np.array(values, np.uint64)).to_bytes())

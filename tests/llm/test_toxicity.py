@@ -26,7 +26,8 @@ def labelled_text(number: int) -> tuple[str, int]:
 def model(spark):
     """Trained with a few wrong, null and repeated labels, and one toxic text copied into a third of the rows."""
     examples = [*map(labelled_text, range(900)), *[labelled_text(0)] * 450, *((text, 0) for text in ODD_TEXTS)]
-    labels = [(i, 1 if i % 200 == 1 else toxic) for i, (_, toxic) in enumerate(examples)] + [(None, 1), (2, None), (3, 0)]
+    labels = [(i, 1 if i % 200 == 1 else toxic) for i, (_, toxic) in enumerate(examples)]
+    labels += [(None, 1), (2, None), (3, 0)]
     documents = with_clashes(texts_table(spark, [text for text, _ in examples]), "toxic", "n_bytes")
     return train_toxicity(documents, frame(spark, labels, LABELS))
 
