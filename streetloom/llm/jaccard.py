@@ -30,12 +30,13 @@ from streetloom.llm.links import TALLY, LinkTally, leaders_of, with_classes
 from streetloom.llm.shingles import Likeness, group_counts, overlaps
 from streetloom.llm.texts import slices
 from streetloom.operators.ordering import first_by
-from streetloom.operators.skew import Groups, lookup, shuffle_partitions
-from streetloom.runtime import materialize, release
+from streetloom.operators.skew import Groups, lookup_small, shuffle_partitions
+from streetloom.runtime import materialize, materialize_and_count, release
 
 # What a text weighs in a share besides its shingles. It bounds the texts of a share, and so the pairs of a tile.
 _TEXT_WEIGHT = 1_000
 _TEXT_KEY = ["id", "text_hash"]
+_MAX_SIEVE_WORDS = 1 << 22
 
 
 def jaccard_join(
@@ -80,10 +81,11 @@ def _classes(documents: DataFrame, likeness: Likeness, n_groups: int, share_weig
     sketches = materialize(texts.mapInArrow(lambda batches: _sketch(batches, likeness), schema))
     members = materialize(first_by(sketches.drop("signatures"), ["id"], "text_hash"))
     leaders = leaders_of(members, "text_hash", "n_shingles")
-    routes = materialize(leaders.join(_shards(sketches), F.xxhash64("content") == F.col("set")).drop("content", "set"))
+    sharded = leaders.join(_shards(sketches), F.xxhash64("content") == F.col("set")).drop("content", "set")
+    routes, n_routes = materialize_and_count(sharded)
     release(sketches)
 
-    routed_texts = texts.join(routes, _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY)
+    routed_texts = _sieved(texts, routes, n_routes).join(routes, _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY)
     tallies = (
         routed_texts.join(_tiles(routes, share_weight), _TEXT_KEY)
         .repartition(shuffle_partitions(documents.sparkSession), "shard", "tile")
@@ -121,13 +123,22 @@ def _shards(sketches: DataFrame) -> DataFrame:
     return ranged.filter("lowest != highest").groupBy("set").agg(F.sort_array(F.collect_set("lowest")).alias("shards"))
 
 
+def _sieved(texts: DataFrame, routes: DataFrame, n_routes: int) -> DataFrame:
+    """Spare the shuffle most texts that have no route, by a Bloom filter of bounded size. A full one passes all."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(min(n_routes // 2 + 1, _MAX_SIEVE_WORDS)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(id, {salt}) & 63)" for salt in range(3)))
+    words = routes.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("word"))
+    has_all_bits = (slot == F.col("slot")) & (bits.bitwiseAND(F.col("word")) == bits)
+    return texts.join(F.broadcast(words), has_all_bits, "left_semi")
+
+
 def _tiles(routes: DataFrame, share_weight: int) -> DataFrame:
     """A row for each leader in each tile. A tile is a pair of shares; ``is_right`` marks the texts of the second."""
     placed = routes.withColumn("shard", F.explode("shards"))
     n_shares = F.ceil(F.sum(F.col("n_shingles") + _TEXT_WEIGHT) / share_weight)
     large = placed.groupBy("shard").agg(F.least(n_shares, F.count("*")).alias("n_shares")).filter("n_shares > 1")
     return (
-        lookup(placed, large, ["shard"], "left")
+        lookup_small(placed, large, ["shard"], "left")
         .fillna(1, "n_shares")
         .selectExpr("*", "pmod(xxhash64(id), n_shares) AS own", "explode(sequence(0, n_shares - 1)) AS other")
         .selectExpr(
