@@ -22,6 +22,9 @@ LIMITS = {
     "groupRows": 50_000,  # rows of one key in a window or a lookup
     "broadcastRows": 100_000,  # short rows of a table that is sent to every executor
     "joinKeyRows": 2_000,  # rows of one key on either side of a many-to-many join
+    "fileSplitBytes": 4 << 20,  # bytes of a feed file that are read at once
+    "segmentCells": 8_192,  # grid cells along a segment that is copied to all of them
+    "stretchLegs": 512,  # legs of a line that one search matches
     "linePartVertices": 32_768,  # vertices in one row of a line table
     "linkNodes": 48,  # nodes on a link that is split inside one row
     "shortLineLinks": 512,  # links of a line that a stop is compared with one by one

@@ -1,9 +1,10 @@
 """Named output tables under one folder, each replaced in a single step.
 
 A write goes to a new folder, ``<root>/<name>/v000001`` and so on, and ends by publishing a marker with the
-schema, the row count and properties such as the SRID. Readers take the newest folder that has a marker. So
-they never see half a table, a job may replace a table that it is reading, and a failed write leaves the old
-table in place. Nothing is deleted here: how long old versions stay is up to the owner of the folder.
+schema, the row count, properties such as the SRID, and the folders that hold the rows. Readers take the newest
+marker. So they never see half a table, a job may replace a table that it is reading, and a failed write leaves
+the old table in place. A table that takes merges is partitioned into buckets, and a merge's marker goes on
+pointing at the old folders of the buckets that it did not touch.
 """
 
 from __future__ import annotations
@@ -11,22 +12,30 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+import uuid
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from streetloom.operators.skew import shuffle_partitions
 from streetloom.runtime import counted, new_folder
 from streetloom.sources.filesystem import SharedPath
 
 log = logging.getLogger(__name__)
 
 _MARKER = "_table.json"
+_COMMITS = "_commits"
+_BUCKET = "_bucket"
 _TABLE_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 _VERSION_NAME = re.compile(r"v\d+")
+# So many appended folders of one size are folded into one, which rewrites each row a logarithmic number of times.
+_FOLD = 8
 
 
 @dataclass(frozen=True)
@@ -34,10 +43,17 @@ class TableInfo:
     """What the marker of a finished table says. ``versions`` are the folders that hold its rows."""
 
     schema: dict[str, Any]
-    file_format: str
-    versions: list[str]
-    n_rows: int
-    properties: dict[str, Any]
+    file_format: str = "parquet"
+    versions: list[str] = field(default_factory=list)
+    n_rows: int = 0
+    properties: dict[str, Any] = field(default_factory=dict)
+    bucket_by: list[str] = field(default_factory=list)
+    n_buckets: int = 0
+    own_version: str | None = None
+    commit: str | None = None
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*map(F.expr, self.bucket_by)), F.lit(self.n_buckets))
 
 
 class TableStore:
@@ -46,18 +62,40 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = SharedPath.of(spark, root or new_folder(spark, "tables"))
+        self._open_commit: str | None = None
+        self._begun: dict[str, list[str]] = defaultdict(list)
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Show other readers all tables that are written inside at once, at the end, or none if anything fails."""
+        if self._open_commit:
+            yield
+            return
+        self._open_commit = uuid.uuid4().hex
+        try:
+            yield
+            (self.root / _COMMITS / self._open_commit).publish_text("")
+        finally:
+            self._open_commit = None
 
     def info(self, name: str) -> TableInfo | None:
         """The newest finished version of a table, or ``None`` if there is none."""
         for version in reversed(self._versions(name)):
             marker = self._table(name) / version / _MARKER
             if marker.exists():
-                return TableInfo(**json.loads(marker.read_text()))
+                info = TableInfo(**json.loads(marker.read_text()))
+                if info.commit in (None, self._open_commit) or (self.root / _COMMITS / info.commit).exists():
+                    return info
         return None
 
     def read(self, name: str) -> DataFrame:
         return self._load(name, self._finished(name))
 
+    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that match one of ``keys`` in all its columns. Only the buckets of those keys are opened."""
+        info = self._finished(name)
+        return self._load(name, _with_buckets_of(info, keys)).join(keys, keys.columns, "left_semi")
+
     def folders(self, name: str) -> list[str]:
         """Where the table's current files are, for other tools to pick up."""
         return self._folders(name, self._finished(name))
@@ -67,6 +105,7 @@ class TableStore:
         existing = self._versions(name)
         version = f"v{int(existing[-1][1:]) + 1 if existing else 1:06d}"
         (self._table(name) / version).make_folder()
+        self._begun[name].append(version)
         return version
 
     def write(
@@ -76,41 +115,71 @@ class TableStore:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        rows_per_file: int = 0,
         version: str | None = None,
         tallies: Mapping[str, Column] | None = None,
         **properties: Any,
     ) -> DataFrame:
         """Replace the table with ``rows``, record ``properties`` with it, and return the stored rows.
 
-        Each of ``tallies`` is recorded as a further property: the number of rows that meet its condition.
+        ``bucket_by`` are columns or SQL expressions, by whose hash the table is divided into as many buckets as the
+        session has shuffle partitions. Each of ``tallies`` is recorded as a further property: the number of rows
+        that meet its condition.
         """
-        version = version or self.begin(name)
-        counts = self._save(name, version, rows, file_format, partition_by, tallies or {})
-        n_rows = counts.pop("n_rows")
-        info = TableInfo(rows.schema.jsonValue(), file_format, [version], n_rows, properties | counts)
-        self._finish(name, version, info)
-        return self._load(name, info)
+        layout = {"bucket_by": list(bucket_by), "n_buckets": shuffle_partitions(self.spark)} if bucket_by else {}
+        empty = TableInfo(rows.schema.jsonValue(), file_format, properties=properties, **layout)
+        return self._add(name, empty, rows, version, tallies, partition_by, rows_per_file)
 
     def merge(
-        self, name: str, rows: DataFrame, on: Sequence[str], replaced: DataFrame | None = None, **options: Any
+        self,
+        name: str,
+        rows: DataFrame,
+        on: Sequence[str],
+        replaced: DataFrame | None = None,
+        bucket_by: Sequence[str] = (),
+        **properties: Any,
     ) -> DataFrame:
-        """Put ``rows`` in place of the stored rows whose key is in ``replaced``, by default in ``rows`` itself."""
-        info = self.info(name)
-        if info:
-            keys = (rows if replaced is None else replaced).select(*on).distinct()
-            rows = rows.unionByName(self._load(name, info).join(keys, list(on), "left_anti"))
-        return self.write(name, rows, **options)
+        """Put ``rows`` in place of the stored rows whose key is in ``replaced``, by default in ``rows`` itself.
+
+        Only the buckets of those keys are rewritten. They are by the whole key ``on``, unless ``bucket_by`` gives a
+        function of it under which keys that change together stay together.
+        """
+        before, bucket_by = self.info(name), list(bucket_by or on)
+        keys = (rows if replaced is None else replaced).select(*on).distinct()
+        if before is None or before.bucket_by != bucket_by:
+            rows = rows.unionByName(self._load(name, before).join(keys, list(on), "left_anti")) if before else rows
+            return self.write(name, rows, bucket_by=bucket_by, **properties)
+        touched = _with_buckets_of(before, keys)
+        rest = self._without(name, replace(before, properties=properties), touched.versions)
+        return self._add(name, rest, rows.unionByName(self._load(name, touched).join(keys, list(on), "left_anti")))
 
     def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add one batch of a stream. A batch that the table already holds is skipped, so replays are harmless."""
-        before = self.info(name) or TableInfo(rows.schema.jsonValue(), "parquet", [], 0, {})
+        before = self.info(name) or TableInfo(rows.schema.jsonValue())
         if batch_id <= before.properties.get("batch_id", -1):
             return
-        version = self.begin(name)
-        n_rows = before.n_rows + self._save(name, version, rows, before.file_format, (), {})["n_rows"]
-        properties = {**before.properties, "batch_id": batch_id}
-        info = TableInfo(before.schema, before.file_format, [*before.versions, version], n_rows, properties)
-        self._finish(name, version, info)
+        n_batches, n_levels = before.properties.get("n_batches", 0) + 1, 0
+        while n_batches % _FOLD ** (n_levels + 1) == 0:
+            n_levels += 1
+        rest = replace(before, properties={**before.properties, "batch_id": batch_id, "n_batches": n_batches})
+        if n_levels:
+            folded = replace(before, versions=before.versions[-(_FOLD - 1) * n_levels :])
+            rest, rows = self._without(name, rest, folded.versions), rows.unionByName(self._load(name, folded))
+        self._add(name, rest, rows)
+
+    def prune(self, name: str) -> None:
+        """Delete the versions that this object wrote and that the table no longer uses.
+
+        Call it when no reader holds an earlier state. What other runs wrote is left to the owner of the folder.
+        """
+        if self._open_commit:
+            raise RuntimeError("the old versions are needed until the transaction has ended")
+        info = self._finished(name)
+        in_use = {info.own_version, *(folder.partition("/")[0] for folder in info.versions)}
+        for version in set(self._begun[name]) - in_use:
+            (self._table(name) / version).remove()
+            self._begun[name].remove(version)
 
     def warn_if_any(self, name: str, problem: str) -> None:
         """Point out in the log that a table of problem rows is not empty."""
@@ -134,19 +203,36 @@ class TableStore:
     def _folders(self, name: str, info: TableInfo) -> list[str]:
         return [(self._table(name) / version).uri for version in info.versions]
 
-    def _save(
+    def _without(self, name: str, info: TableInfo, versions: list[str]) -> TableInfo:
+        rest = sorted(set(info.versions) - set(versions))
+        n_rows = info.n_rows - self._load(name, replace(info, versions=versions)).count() if rest else 0
+        return replace(info, versions=rest, n_rows=n_rows)
+
+    def _add(
         self,
         name: str,
-        version: str,
+        base: TableInfo,
         rows: DataFrame,
-        file_format: str,
-        partition_by: Sequence[str],
-        tallies: Mapping[str, Column],
-    ) -> dict[str, int]:
-        observed, counts = counted(rows, {"n_rows": F.lit(True), **tallies})
-        writer = observed.write.format(file_format).mode("append").option("header", True)
-        writer.save((self._table(name) / version).uri, partitionBy=list(partition_by) or None)
-        return counts.get
+        version: str | None = None,
+        tallies: Mapping[str, Column] | None = None,
+        partition_by: Sequence[str] = (),
+        rows_per_file: int = 0,
+    ) -> DataFrame:
+        """Write ``rows`` to a new version, and make the table consist of them and of ``base``."""
+        version = version or self.begin(name)
+        folder = self._table(name) / version
+        if base.bucket_by:
+            rows, partition_by = rows.withColumn(_BUCKET, base.bucket()).hint("rebalance", _BUCKET), [_BUCKET]
+        observed, observation = counted(rows, {"n_rows": F.lit(True), **(tallies or {})})
+        writer = observed.write.options(header=True, maxRecordsPerFile=rows_per_file)
+        writer.save(folder.uri, base.file_format, "append", list(partition_by) or None)
+
+        counts = dict(observation.get)
+        added = [f"{version}/{bucket}" for bucket in folder.folders()] if base.bucket_by else [version]
+        info = replace(base, versions=base.versions + added, n_rows=base.n_rows + counts.pop("n_rows"))
+        info = replace(info, properties=base.properties | counts, own_version=version, commit=self._open_commit)
+        self._finish(name, version, info)
+        return self._load(name, info)
 
     def _finish(self, name: str, version: str, info: TableInfo) -> None:
         (self._table(name) / version / _MARKER).publish_text(json.dumps(asdict(info)))
@@ -155,4 +241,14 @@ class TableStore:
     def _load(self, name: str, info: TableInfo) -> DataFrame:
         schema = StructType.fromJson(info.schema)
         reader = self.spark.read.format(info.file_format).schema(schema).option("header", True)
-        return reader.load(self._folders(name, info)).select(*schema.names)
+        return reader.load(self._folders(name, info)).select(*(f"`{column}`" for column in schema.names))
+
+
+def _with_buckets_of(info: TableInfo, keys: DataFrame) -> TableInfo:
+    """The part of a table in which ``keys`` can be. Collects at most one number per bucket."""
+    if not info.bucket_by:
+        return info
+    schema = StructType.fromJson(info.schema)
+    typed = keys.select(*(F.col(name).cast(schema[name].dataType.simpleString()) for name in keys.columns))
+    wanted = {f"{_BUCKET}={number}" for (number,) in typed.select(info.bucket()).distinct().collect()}
+    return replace(info, versions=[folder for folder in info.versions if folder.partition("/")[2] in wanted])

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetloom.runtime import new_folder
+from streetloom.runtime import new_folder, scratch_scope
 from streetloom.sources.store import TableStore
 
 
@@ -18,9 +18,10 @@ def catch_up(
     """Pass everything that is new in ``stream`` to ``sink``, then stop.
 
     Offsets and state are kept beside the store's tables, so the next call goes on where this one ended. After
-    a failure the last batch is delivered again, so ``sink`` must give the same result when it is repeated.
+    a failure the last batch is delivered again, so ``sink`` must give the same result when it is repeated. Its
+    scratch tables are freed after each batch.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(sink).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(scratch_scope()(sink)).trigger(availableNow=True)
     writer.option("checkpointLocation", (store.root / "checkpoints" / name).uri).start().awaitTermination()
 
 

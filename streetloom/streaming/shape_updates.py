@@ -29,7 +29,7 @@ def track_route_lines(store: TableStore, updates: DataFrame, projection: Project
             return
         versions = _as_lines(batch, projection).withColumn("n_updates", F.lit(1).cast("long"))
         if stored:
-            versions = versions.unionByName(store.read(table).join(batch, "shape_id", "left_semi"))
+            versions = versions.unionByName(store.read_keys(table, batch.select("shape_id")))
         counts = versions.groupBy("shape_id").agg(F.sum("n_updates").alias("n_updates"))
         current = winning_updates(versions).drop("n_updates").join(counts, "shape_id")
         store.merge(table, current, ["shape_id"], batch, batch_id=batch_id, srid=projection.target_srid)
@@ -47,7 +47,8 @@ def register_new_links(store: TableStore, updates: DataFrame, known: DataFrame,
         .groupBy(*link)
         .agg(F.count("*").alias("n_updates"), F.min("published_at").alias("first_published_at"))
     )
-    return _keep_current(store, "new_links", sightings, link)
+    # The links of one update lie close together, and so in few buckets if those go by tenths of a degree.
+    return _keep_current(store, "new_links", sightings, link, ["floor(lat1 * 10)", "floor(lon1 * 10)"])
 
 
 def monitor_updates(store: TableStore, updates: DataFrame, window: str, late_after: str) -> DataFrame:
@@ -60,7 +61,7 @@ def monitor_updates(store: TableStore, updates: DataFrame, window: str, late_aft
         .withColumn("window_start", F.col("window.start"))
         .drop("window")
     )
-    stored = _keep_current(store, "update_windows", per_shape, ["window_start", "shape_id"])
+    stored = _keep_current(store, "update_windows", per_shape, ["window_start", "shape_id"], ["window_start"])
     return stored.groupBy("window_start").agg(
         F.sum("n").alias("n_updates"),
         F.count("*").alias("n_shapes"),
@@ -99,9 +100,13 @@ def _once(updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["update_id"])
 
 
-def _keep_current(store: TableStore, table: str, aggregate: DataFrame, key: list[str]) -> DataFrame:
+def _keep_current(store: TableStore, table: str, totals: DataFrame, key: list[str], bucket_by: list[str]) -> DataFrame:
     """Mirror a streaming aggregate in a table. Its rows carry totals, so merging them twice changes nothing."""
-    catch_up(store, table, aggregate, lambda rows, _: store.merge(table, materialize(rows, store.spark), key), "update")
+
+    def merge(rows: DataFrame, _: int) -> None:
+        store.merge(table, materialize(rows, store.spark), key, bucket_by=bucket_by)
+
+    catch_up(store, table, totals, merge, "update")
     return store.read(table)
 
 

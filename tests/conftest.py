@@ -16,6 +16,9 @@ TINY_LIMITS = {
     "groupRows": 6,
     "broadcastRows": 2,
     "joinKeyRows": 8,
+    "fileSplitBytes": 16,
+    "segmentCells": 64,
+    "stretchLegs": 4,
     "linePartVertices": 4,
     "linkNodes": 3,
     "shortLineLinks": 3,

@@ -21,11 +21,15 @@ UPDATES = (
 )
 
 
+def arrow_table(rows, schema: str) -> pa.Table:
+    """A table of tuples, which may leave off trailing nulls."""
+    struct = StructType.fromDDL(schema)
+    return pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+
+
 def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
     """A DataFrame of tuples. Going through Arrow keeps Python workers out of every later read."""
-    struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
 def lay_out(root: Path, files: dict[str, str]) -> str:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from streetloom.runtime import materialize, shared_root
+from streetloom.runtime import materialize, run_together, scratch_scope, shared_root
+from streetloom.sources.store import TableStore
 from tests.helpers import frame, rows_of
 
 PAIRS = "key string, value int"
@@ -31,6 +34,44 @@ def test_merge_replaces_and_removes_only_the_given_keys(spark, store):
     assert rows_of(merged) == [("a", 9), ("c", 4)]
 
 
+def test_a_merge_leaves_the_files_of_other_buckets_alone(spark, store):
+    store.merge("t", frame(spark, [(f"k{i}", i) for i in range(100)], PAIRS), ["key"])
+    before = set(store.read("t").inputFiles())
+    merged = store.merge("t", frame(spark, [("k7", -1), ("k7", -2)], PAIRS), ["key"])
+    assert (len(before), len(before - set(merged.inputFiles()))) == (8, 1)
+    assert store.info("t").n_rows == merged.count() == 101
+    found = store.read_keys("t", frame(spark, [("k7",)], "key string"))
+    assert (rows_of(found), len(found.inputFiles())) == ([("k7", -2), ("k7", -1)], 1)
+
+
+def test_tables_of_one_transaction_appear_together(spark, store):
+    reader = TableStore(spark, store.root.uri)
+    with store.transaction():
+        store.write("a", spark.range(1))
+        store.write("b", store.read("a"))
+        assert reader.info("a") is None
+    assert (reader.info("a").n_rows, reader.info("b").n_rows) == (1, 1)
+
+
+def test_appended_folders_are_folded_and_only_own_spent_versions_are_pruned(spark, store, tmp_path):
+    TableStore(spark, store.root.uri).append("t", spark.range(1), 0)
+    for batch_id in range(1, 10):
+        store.append("t", spark.range(batch_id, batch_id + 1), batch_id)
+    store.prune("t")
+    assert sorted(path.name for path in (tmp_path / "tables/t").iterdir()) == [f"v{n:06d}" for n in (1, 8, 9, 10)]
+    assert (rows_of(store.read("t")), store.info("t").n_rows) == ([(i,) for i in range(10)], 10)
+
+
+def test_a_scope_frees_its_own_scratch_tables_only(spark):
+    earlier = materialize(spark.range(1))
+    with scratch_scope():
+        made = [materialize(earlier), *run_together(spark, [lambda: materialize(earlier)])]
+        files = [Path(name.removeprefix("file:")) for table in made for name in table.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert earlier.count() == 1
+
+
 def test_a_replayed_batch_is_appended_once(spark, store):
     for batch_id in (0, 1, 1, 0):
         store.append("t", frame(spark, [("a", batch_id)], PAIRS), batch_id)
