@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from streetloom.functions.geometry import is_finite
 from streetloom.functions.times import TIME_PATTERN, duration
 
-# The quantifiers are possessive, so matching needs no stack however long a field is.
-_FIELD = r',((?:"[^"]*+"?|[^",]++)*+)'
-_QUOTED = r'"((?:[^"]++|"")*+)"?'
-_FIRST_RECORD = r'\A\x{FEFF}?+(?:\r?\n)*+((?:"[^"]*+"?|[^"\r\n]++|\r(?!\n|\z))*+)'
+# A quote opens a field only at the field's start, and is ordinary text anywhere else. The quantifiers are
+# possessive, so matching needs no stack however long a field is.
+_INSIDE = r'(?:[^"]++|"")*+'
+_FIELD = rf',((?:"{_INSIDE}"?)?+[^,]*+)'
+_QUOTED = rf'(?s)\A"({_INSIDE})"?(.*)'
+_UNCLOSED = rf'\A(?:(?:"{_INSIDE}"|(?!"))[^,]*+,)*+"{_INSIDE}\z'
+_FIELD_IN_FILE = rf'(?:"{_INSIDE}"?)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_FIRST_RECORD = rf"\A\x{{FEFF}}?+(?:\r?\n)*+({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)? *\z"
 
@@ -25,12 +29,18 @@ def first_record(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, _FIRST_RECORD, 1), F.lit(""))
 
 
+def ends_in_quotes(text: Column) -> Column:
+    """True if a record that begins with this text is inside a quoted field at its end."""
+    return text.contains('"') & text.rlike(_UNCLOSED)
+
+
 def split_fields(record: Column) -> Column:
     """A record's fields, unquoted. An unquoted empty field is null, and a quoted one is empty text."""
 
     def unquote(field: Column) -> Column:
-        bare = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.contains('"'), bare).when(field != "", field)
+        inside, after = (F.regexp_extract(field, _QUOTED, group) for group in (1, 2))
+        bare = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), bare).when(field != "", field)
 
     quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
     return F.transform(F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ",")), unquote)

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetloom.runtime import materialize, run_together
+from streetloom.runtime import materialize, release, run_together
 from streetloom.sources.feed_files import FeedFolders
 from streetloom.sources.filesystem import SharedPath
 from streetloom.sources.records import FILE_KEY, bad_records, good_rows
@@ -36,17 +36,21 @@ def load_whole_feeds(store: TableStore, folders: FeedFolders) -> DataFrame:
 
     Every declared table is stored, empty if nothing was read. One bad record rejects its feed; such records go
     to ``quarantine``, and files without a schema are listed in ``undeclared_files``. Stored feeds that are not
-    among the folders stay as they are. Returns ``(feed_name, table_name, loaded, n_files, n_rows)``.
+    among the folders stay as they are, and all tables change at the same moment.
+
+    Returns ``(feed_name, table_name, loaded, n_files, n_rows)``.
     """
     entries = materialize(folders.entries())
     files = folders.files(entries)
-    checked = folders.checked_records(folders.lines(entries))
+    checked = folders.checked_records(files)
     report = materialize(_account(entries, files, checked, list(folders.schemas)))
 
     accepted = checked.join(report.filter("NOT loaded").select(*FEED), FEED, "left_anti")
     outputs = {table: good_rows(accepted, table, schema) for table, schema in folders.schemas.items()}
     outputs |= {"quarantine": bad_records(checked), "undeclared_files": files.filter("status = 'undeclared'")}
-    run_together(store.spark, [partial(store.merge, name, rows, FEED, report) for name, rows in outputs.items()])
+    with store.transaction():
+        run_together(store.spark, [partial(store.merge, name, rows, FEED, report) for name, rows in outputs.items()])
+    release(entries, checked)
     store.warn_if_any("quarantine", "bad records caused their feeds to be rejected")
     store.warn_if_any("undeclared_files", "files have no schema and were not read")
     return report
@@ -67,7 +71,9 @@ def load_good_records(store: TableStore, folders: FeedFolders, per_feed: bool =
 
     jobs = {table: partial(save, table) for table in folders.tables}
     jobs["quarantine"] = partial(store.write, "quarantine", bad_records(checked))
-    stored = dict(zip(jobs, run_together(store.spark, jobs.values())))
+    with store.transaction():
+        stored = dict(zip(jobs, run_together(store.spark, jobs.values())))
+    release(checked)
     store.warn_if_any("quarantine", "bad records were set aside")
     return stored
 

@@ -56,7 +56,7 @@ def stream_feed_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     for batch in in_batches(data.table("feed_files"), "arrived_at", N_DELIVERIES):
         unpack_files(batch, folders.root)
         feed_files.ingest_new_files(data.store, folders)
-    return feed_files.ingestion_report(data.store, folders)
+    return feed_files.ingestion_report(data.store)
 
 
 def stream_route_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ by the file name up to its first dot, so ``archive/stops.old.txt`` is more of ``
 
 from __future__ import annotations
 
+import codecs
+import io
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 
@@ -17,10 +18,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetloom.operators.skew import shuffle_partitions
-from streetloom.runtime import materialize, new_folder
+from streetloom.operators.skew import limit, shuffle_partitions
+from streetloom.runtime import materialize, new_folder, release
 from streetloom.sources.filesystem import SharedPath, connect
-from streetloom.sources.records import FILE_KEY, assemble_records, check_records, located_lines, table_name
+from streetloom.sources.records import FILE_KEY, assemble_records, check_records, table_name
 from streetloom.sources.schemas import DEFAULT_SCHEMAS, SKIPPED_TABLES, Schemas
 
 
@@ -62,31 +63,27 @@ class FeedFolders:
             .select("file_path", "feed_name", "table_name", status.otherwise("undeclared").alias("status"), "n_bytes")
         )
 
-    def lines(self, entries: DataFrame | None = None) -> DataFrame:
-        """The lines of the files to be loaded."""
-        entries = self.entries() if entries is None else entries
-        # Spark does not descend into folders whose name starts with a dot or an underscore unless it is sent there.
-        full_path = F.concat_ws("/", "feed_name", F.nullif("file_path", F.lit(""))).alias("path")
-        hidden = entries.filter("n_bytes IS NULL").select(full_path).filter("path RLIKE '(^|/)[._][^/]*$'")
-        below = {*self.feeds, *(row.path for row in hidden.collect())}
-        folders = [f"{self.root}/{path}" for path in sorted(below)] + ([] if self.feeds else [self.root])
-        reader = self.spark.read.options(**self._text_options())
-        return located_lines(reader.text([_escape_glob(folder) for folder in folders]))
-
-    def stream_lines(self) -> DataFrame:
-        """The lines of all feeds as a stream. Hidden files and folders are taken to be uploads in progress."""
-        # A file must count however old its modification time is when it arrives.
-        reader = self.spark.readStream.options(**self._text_options(), maxFileAge="36500d")
-        return located_lines(reader.text(_escape_glob(self.root)))
-
-    def checked_records(self, lines: DataFrame | None = None) -> DataFrame:
-        """A scratch table of the records in ``lines``, or in all files; see :func:`~.records.check_records`."""
-        records = assemble_records(self.spark, self.lines() if lines is None else lines, self.root)
-        # Sorting lets the job for each table skip the other tables' row groups and pages.
-        return materialize(check_records(records.sortWithinPartitions("table_name"), self.schemas))
+    def lines(self, files: DataFrame | None = None) -> DataFrame:
+        """The lines of the :meth:`files` to be loaded, each with the offset of its ``split`` and its number there.
+
+        Tasks read the listed files split by split. Spark's text source would list them all again on the driver, pass
+        over folders whose name starts with a dot or an underscore, and fail on a colon.
+        """
+        root, size = self.root, limit(self.spark, "fileSplitBytes")
+        files = (self.files() if files is None else files).filter("status = 'load' AND n_bytes > 0")
+        splits = files.selectExpr(*FILE_KEY, "table_name", f"explode(sequence(0L, n_bytes - 1, {size}L)) AS split")
+        texts = splits.repartition(shuffle_partitions(self.spark), *FILE_KEY, "split").mapInArrow(
+            lambda batches: _read_splits(root, size, batches), f"{splits.schema.toDDL()}, text binary"
+        )
+        return texts.select(*splits.columns, F.expr(r"posexplode(split(string(text), '\n'))").alias("line_no", "line"))
 
-    def _text_options(self) -> dict[str, str]:
-        return {"lineSep": "\n", "recursiveFileLookup": "true", "pathGlobFilter": f"{{{','.join(self.tables)}}}.*txt"}
+    def checked_records(self, files: DataFrame | None = None) -> DataFrame:
+        """A scratch table of the records in some or all :meth:`files`; see :func:`~.records.check_records`."""
+        lines = materialize(self.lines(files), self.spark)
+        # Sorting lets the job for each table skip the other tables' row groups and pages.
+        checked = materialize(check_records(assemble_records(lines).sortWithinPartitions("table_name"), self.schemas))
+        release(lines)
+        return checked
 
 
 def unpack_files(files: DataFrame, root: str | None = None) -> str:
@@ -121,6 +118,31 @@ def _list_entries(root: str, feeds: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch({"feed_name": [feed] * len(paths), "file_path": paths, "n_bytes": sizes})
 
 
+def _read_splits(root: str, size: int, splits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``text`` of the lines that begin in each split, without the last line end; null if none begins there."""
+    filesystem, base = connect(root)
+    for batch in splits:
+        texts, n_bytes = [], 0
+        for done, split in enumerate(batch.to_pylist(), 1):
+            with filesystem.open_input_file(f"{base}/{split['feed_name']}/{split['file_path']}") as file:
+                texts.append(_lines_between(io.BufferedReader(file), split["split"], split["split"] + size))
+            n_bytes += len(texts[-1] or b"")
+            if n_bytes >= size or done == len(batch):
+                yield batch[done - len(texts) : done].append_column("text", pa.array(texts, pa.binary()))
+                texts, n_bytes = [], 0
+
+
+def _lines_between(file: io.BufferedReader, start: int, end: int) -> bytes | None:
+    if start:
+        file.seek(start - 1)
+        file.readline(end - start + 1)
+    text = file.read(end - file.tell())
+    if not text:
+        return None
+    text += b"" if text.endswith(b"\n") else file.readline()
+    return text.removesuffix(b"\n").removeprefix(b"" if start else codecs.BOM_UTF8)
+
+
 def _write_files(root: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = connect(root)
     for batch in files:
@@ -135,7 +157,3 @@ def _write_files(root: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 stream.write(text.encode())
             filesystem.move(draft, target)
         yield batch.select(["file_path"])
-
-
-def _escape_glob(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

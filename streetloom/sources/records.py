@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetloom.functions.fields import breaks_type, convert, split_fields
+from streetloom.functions.fields import breaks_type, convert, ends_in_quotes, split_fields
 from streetloom.operators.ordering import scan
 from streetloom.operators.skew import Groups
-from streetloom.runtime import materialize, materialize_and_count
+from streetloom.runtime import materialize_and_count
 from streetloom.sources.schemas import Schema, Schemas
 
 FILE_KEY = ("feed_name", "file_path")
 
 _FILE = (*FILE_KEY, "table_name")
-_SPLIT = ["uri", "split"]
-_N_QUOTES = """(octet_length(line) - octet_length(replace(line, '"')))"""
+_SPLIT = [*_FILE, "split"]
 _WITHOUT_LINE_END = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
 
 
@@ -26,33 +23,22 @@ def table_name(file_path: Column) -> Column:
     return F.when(file_path.endswith(".txt"), F.substring_index(F.substring_index(file_path, "/", -1), ".", 1))
 
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """The rows of a text source as ``(uri, split, line)``, where ``split`` is the offset that the task began at."""
-    return text.selectExpr("_metadata.file_path AS uri", "_metadata.file_block_start AS split", "value AS line")
-
-
-def assemble_records(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """``(feed_name, file_path, table_name, record_no, record)`` from the :func:`located_lines` of files in ``root``.
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """``(feed_name, file_path, table_name, record_no, record)`` from the stored lines of feed files.
 
     The header is record 0. A quoted field may hold line breaks, which normally forces one task to read a whole
     file. Here files are split like any text. In most of them every line is a record, and one count per split
     numbers the records without sorting them. The others go through :func:`_join_continued_lines`.
     """
-    lines = materialize(lines.withColumn("line_no", F.monotonically_increasing_id()), spark)
-    whole_file = Window.partitionBy("uri")
+    whole_file, line = Window.partitionBy(*FILE_KEY), F.col("line")
     splits, n_irregular = materialize_and_count(
         lines.groupBy(*_SPLIT)
-        .agg(
-            F.count("*").alias("n"),
-            F.max("line_no").alias("last_line_no"),
-            F.expr(rf"bool_and({_N_QUOTES} % 2 = 0 AND line NOT IN ('', '\r')) AS is_regular"),
-        )
+        .agg(F.count("*").alias("n"), F.bool_and(~ends_in_quotes(line) & ~line.isin("", "\r")).alias("is_regular"))
         .select(
             *_SPLIT,
-            (F.sum("n").over(whole_file.orderBy("split")) - 1 - F.col("last_line_no")).alias("shift"),
+            (F.sum("n").over(whole_file.orderBy("split")) - F.col("n")).alias("shift"),
             F.bool_and("is_regular").over(whole_file).alias("is_regular"),
-        )
-        .transform(_with_file_names, root),
+        ),
         ~F.col("is_regular"),
     )
     numbered = lines.join(splits, _SPLIT).selectExpr(*_FILE, "line_no + shift AS line_no", "line", "is_regular")
@@ -113,26 +99,25 @@ def bad_records(checked: DataFrame) -> DataFrame:
     return checked.filter("reason IS NOT NULL").drop("fields")
 
 
-def _with_file_names(splits: DataFrame, root: str) -> DataFrame:
-    below_root = F.regexp_replace("uri", rf"^(?:[^/]+/+){{{len(re.findall('[^/]+', root))}}}", "")
-    return (
-        splits.withColumn("path", F.split(F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))), "/", 2))
-        .withColumns({"feed_name": F.get("path", 0), "file_path": F.get("path", 1)})
-        .withColumn("table_name", table_name(F.col("file_path")))
-        .filter("table_name IS NOT NULL")
-        .drop("path")
-    )
-
-
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """A line continues the record before it if an odd number of quotes precedes it. Other empty lines are skipped."""
+    """A line continues the record before it if it begins inside a quoted field. Other empty lines are skipped.
+
+    A line either ends in one state whichever it began in, or keeps the state, or turns it over. So the state before
+    a line follows from the last line of the first kind and the number of turns since.
+    """
     files = Groups(lines, FILE_KEY)
-    starts = F.expr("int(quotes_before % 2 = 0)")
-    quoted = scan(lines, files, ["line_no"], totals={"quotes_before": F.expr(_N_QUOTES)})
-    filled = quoted.filter((starts == 0) | ~F.col("line").isin("", "\r"))
-    text = F.expr(f"if((quotes_before + {_N_QUOTES}) % 2 = 0, {_WITHOUT_LINE_END}, line) AS text")
+    ends = {"if_outside": F.col("line"), "if_inside": F.concat(F.lit('"'), "line")}
+    judged = lines.withColumns({name: ends_in_quotes(text).cast("int") for name, text in ends.items()})
+    turned = scan(judged, files, ["line_no"], totals={"turns": F.expr("int(if_outside > if_inside)")})
+    settled = F.expr("if(if_outside = if_inside, if_outside + turns, NULL)")
+    filled = (
+        scan(turned, files, ["line_no"], previous={"settled": settled})
+        .withColumn("starts", F.expr("1 - (coalesce(settled, 0) + turns) % 2"))
+        .filter(r"starts = 0 OR line NOT IN ('', '\r')")
+    )
+    text = F.expr(f"if(if(starts = 1, if_outside, if_inside) = 0, {_WITHOUT_LINE_END}, line) AS text")
     return (
-        scan(filled, files, ["line_no"], totals={"starts_before": starts})
-        .groupBy(*_FILE, (F.col("starts_before") + starts - 1).alias("record_no"))
+        scan(filled, files, ["line_no"], totals={"starts_before": F.col("starts")})
+        .groupBy(*_FILE, F.expr("starts_before + starts - 1 AS record_no"))
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["text"], "\n").alias("record"))
     )

@@ -1,4 +1,8 @@
-"""Ingesting feed files as they land."""
+"""Ingesting feed files as they land.
+
+The stream runs over a manifest, to which each burst first adds the files that are new in the folders. So it takes
+exactly the files that a batch load takes, and Spark has to remember manifest parts only, not every feed file.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetloom.runtime import run_together
+from streetloom.runtime import materialize_and_count, release, run_together
 from streetloom.sources.feed_files import FeedFolders
 from streetloom.sources.records import FILE_KEY, bad_records, good_rows
 from streetloom.sources.store import TableStore
 from streetloom.streaming.runner import catch_up
 
+_FILES_PER_PART = 10_000
+_PARTS_PER_BATCH = 100
+_REPORT = "feed_name string, table_name string, n_files long, n_good long, n_bad long"
+
 
 def ingest_new_files(store: TableStore, folders: FeedFolders) -> None:
     """Append the good records of all files not seen before to their tables, and the bad ones to ``quarantine``.
@@ -20,25 +28,36 @@ def ingest_new_files(store: TableStore, folders: FeedFolders) -> None:
     Each file is taken exactly once, so it must be complete when it appears under its final name.
     """
 
-    def ingest(lines: DataFrame, batch_id: int) -> None:
-        checked = folders.checked_records(lines)
+    def ingest(files: DataFrame, batch_id: int) -> None:
+        checked = folders.checked_records(files)
         outputs = {table: good_rows(checked, table, folders.schemas[table]) for table in folders.tables}
         outputs["quarantine"] = bad_records(checked)
-        outputs["ingested_files"] = checked.groupBy(*FILE_KEY).agg(
+        counts = checked.groupBy(*FILE_KEY).agg(
             F.expr("count_if(reason IS NULL) AS n_good"), F.expr("count(reason) AS n_bad")
         )
-        run_together(store.spark, [partial(store.append, name, rows, batch_id) for name, rows in outputs.items()])
-
-    catch_up(store, "feed_files", folders.stream_lines(), ingest)
-
-
-def ingestion_report(store: TableStore, folders: FeedFolders) -> DataFrame:
-    """The files that have landed, and their stored and quarantined records, for each feed and table."""
-    files = folders.files().filter("status = 'load'")
-    if store.info("ingested_files"):
-        files = files.join(store.read("ingested_files"), list(FILE_KEY), "left").fillna(0)
-    else:
-        files = files.withColumns({"n_good": F.lit(0), "n_bad": F.lit(0)})
-    return files.groupBy("feed_name", "table_name").agg(
-        F.count("*").alias("n_files"), F.sum("n_good").alias("n_good"), F.sum("n_bad").alias("n_bad")
-    )
+        outputs["ingested_files"] = counts.join(files, list(FILE_KEY), "right").fillna(0)
+        with store.transaction():
+            run_together(store.spark, [partial(store.append, name, rows, batch_id) for name, rows in outputs.items()])
+
+    catch_up(store, "feed_files", _landed_files(store, folders), ingest)
+
+
+def ingestion_report(store: TableStore) -> DataFrame:
+    """The files that were ingested, and their stored and quarantined records, for each feed and table."""
+    if not store.info("ingested_files"):
+        return store.spark.createDataFrame([], _REPORT)
+    tables = store.read("ingested_files").groupBy("feed_name", "table_name")
+    return tables.agg(F.count("*").alias("n_files"), F.sum("n_good").alias("n_good"), F.sum("n_bad").alias("n_bad"))
+
+
+def _landed_files(store: TableStore, folders: FeedFolders) -> DataFrame:
+    """Bring the manifest up to date, and return it as a stream."""
+    manifest, files = store.root / "checkpoints" / "landed_files", folders.files().filter("status = 'load'")
+    manifest.make_folder()
+    listed = store.spark.read.schema(files.schema).parquet(manifest.uri)
+    new, n_new = materialize_and_count(files.join(listed, list(FILE_KEY), "left_anti"))
+    if n_new:
+        new.write.mode("append").option("maxRecordsPerFile", _FILES_PER_PART).parquet(manifest.uri)
+    release(new)
+    reader = store.spark.readStream.schema(files.schema).option("maxFilesPerTrigger", _PARTS_PER_BATCH)
+    return reader.parquet(manifest.uri)

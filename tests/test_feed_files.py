@@ -16,6 +16,7 @@ from streetloom.plans.loading import load_good_records, load_whole_feeds
 from streetloom.settings import LAYER_SETTINGS
 from streetloom.sources.feed_files import FeedFolders, unpack_files
 from streetloom.sources.schemas import DEFAULT_SCHEMAS, declare
+from streetloom.sources.store import TableStore
 from streetloom.streaming.feed_files import ingest_new_files, ingestion_report
 from tests.helpers import STOP_TIMES, frame, lay_out, rows_of
 
@@ -29,6 +30,7 @@ SCHEMAS = {
 
 def test_files_are_found_and_read_under_any_folder_name(spark, tmp_path):
     loaded = ["a/notes.txt", "a/v1.2/notes.old.txt", "a/_old/notes.txt", "_b/notes.txt", "é +%20[1]/x=1/notes.txt"]
+    loaded += ["a/notes.2024-02-05T10:30.txt"]
     others = ["a/agency.txt", "a/Notes.txt", "a/notes.TXT", "a/notes.txt.bak", "a/notes.xtxt", "notes.txt"]
     root = lay_out(tmp_path / "my feeds", dict.fromkeys(loaded + others, "h\nt,é\n") | {"a/things.txt": ""})
     folders = FeedFolders(spark, root, SCHEMAS)
@@ -38,7 +40,7 @@ def test_files_are_found_and_read_under_any_folder_name(spark, tmp_path):
         ("a", "Notes.txt", "Notes", "undeclared", 7),
     ]
     assert rows_of(folders.files(), "feed_name", "file_path", "table_name", "status", "n_bytes") == sorted(expected)
-    assert rows_of(folders.checked_records(), "feed_name", "file_path") == sorted(row[:2] for row in expected[:5])
+    assert rows_of(folders.checked_records(), "feed_name", "file_path") == sorted(row[:2] for row in expected[:6])
 
 
 def test_quoted_text_survives_being_split_anywhere(cramped, tmp_path):
@@ -50,13 +52,26 @@ def test_quoted_text_survives_being_split_anywhere(cramped, tmp_path):
     root = lay_out(tmp_path, {"a/notes.txt": "\ufeff" + text.getvalue()})
 
     session = cramped.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    session.conf.set("spark.streetloom.fileSplitBytes", 100)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.streetloom.groupRows", 20)
     checked = FeedFolders(session, root, SCHEMAS).checked_records()
     assert rows_of(checked, "record_no", "fields") == list(enumerate(records, 1))
 
 
+def test_a_quote_opens_a_field_only_at_its_start(either, tmp_path):
+    text = 'h\nThe "Old" Mill,a\n6" Pipe Rd,b\nx"y,"two\n""lines"""\n"a\n",b"\n"\n","\n"\nlast,c'
+    checked = FeedFolders(either, lay_out(tmp_path, {"a/notes.txt": text}), SCHEMAS).checked_records()
+    assert [fields for _, fields in rows_of(checked, "record_no", "fields")] == [
+        ['The "Old" Mill', "a"],
+        ['6" Pipe Rd', "b"],
+        ['x"y', 'two\n"lines"'],
+        ["a\n", 'b"'],
+        ["\n", "\n"],
+        ["last", "c"],
+    ]
+
+
 def test_each_bad_record_gets_the_reason_of_its_leftmost_fault(spark, store, tmp_path):
     good = ["abc, +7 ,-1.5e2, 25:10:00", ",,,", '"","-2147483648",.5,5:10:00']
     bad = {
@@ -101,6 +116,23 @@ def test_feeds_load_wholly_or_not_at_all_and_replace_only_themselves(spark, stor
     assert store.read("agency").columns == ["feed_name", "file_path", "name"]
 
 
+def test_a_reload_that_fails_on_one_table_shows_only_the_old_feed(spark, store, tmp_path, monkeypatch):
+    def load(title: str) -> None:
+        files = {"a/notes.txt": f"h\n{title},1", "a/things.txt": f"h\n{title},,,"}
+        load_whole_feeds(store, FeedFolders(spark, lay_out(tmp_path / title, files), SCHEMAS))
+
+    def finish_all_but_things(name, *arguments):
+        if name == "things":
+            raise OSError("disk full")
+        TableStore._finish(store, name, *arguments)
+
+    load("old")
+    monkeypatch.setattr(store, "_finish", finish_all_but_things)
+    with pytest.raises(OSError, match="disk full"):
+        load("new")
+    assert rows_of(store.read("notes"), "title") == rows_of(store.read("things"), "id") == [("old",)]
+
+
 def test_each_feed_gets_its_own_network(spark, store, tmp_path):
     street, side = "h\na,0,0,1\na,0,10,2\n", "h\nb,0,4,1\nb,6,4,2\n"
     files = {"one/shapes.txt": street, "two/shapes.txt": street, "two/x/shapes.2.txt": side, "bad/shapes.txt": "h\nx"}
@@ -117,11 +149,16 @@ def test_each_feed_gets_its_own_network(spark, store, tmp_path):
 
 def test_landed_files_are_ingested_exactly_once(spark, store, tmp_path):
     folders = FeedFolders(spark, str(tmp_path / "landing"), SCHEMAS)
-    for delivery in ({"a/notes.txt": "h\nt,1\nbad", "a/things.txt": ""}, {}, {"a/late/notes.txt": "h\nt,1\nbad"}):
+    late = {"a/_old/notes.txt": "h\nt,1\nbad", "_b/.x/notes.txt": "h\nt,2"}
+    for delivery in ({"a/notes.txt": "h\nt,1\nbad", "a/things.txt": ""}, {}, late):
         lay_out(tmp_path / "landing", delivery)
         ingest_new_files(store, folders)
-    assert rows_of(ingestion_report(store, folders)) == [("a", "notes", 2, 2, 2), ("a", "things", 1, 0, 0)]
-    assert (store.read("notes").count(), store.read("quarantine").count()) == (2, 2)
+    assert rows_of(ingestion_report(store)) == [
+        ("_b", "notes", 1, 1, 0),
+        ("a", "notes", 2, 2, 2),
+        ("a", "things", 1, 0, 0),
+    ]
+    assert (store.read("notes").count(), store.read("quarantine").count()) == (3, 2)
 
 
 @pytest.mark.parametrize("place", [("a", "../b/notes.txt"), ("..", "notes.txt"), ("a", "/notes.txt")])
