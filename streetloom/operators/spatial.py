@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetloom.functions.geometry import ENDS, distance, distance_to_segment, undirected
 from streetloom.operators.ordering import first_by
-from streetloom.operators.skew import balanced_join, balanced_semi_join, lookup
+from streetloom.operators.skew import balanced_join, balanced_semi_join, limit, lookup
 from streetloom.runtime import materialize, materialize_and_count
 
 CELL = ("cell_x", "cell_y")
+_INNER_CELL = ("inner_x", "inner_y")
 
 # A little more than a typical street link, so that most links lie in one or two cells.
 SEGMENT_CELL_SIZE = 64.0
@@ -27,6 +29,8 @@ _AREA_CELL_SIZE = 2048.0
 _CELLS_PER_REACH = 4
 # Added to every reach, so that floating-point error at a cell's edge cannot lose a pair.
 _SLACK = 1e-6
+_RELATIVE_SLACK = 1e-14
+_REFINEMENT = 64
 _SEARCH_GROWTH = 8
 
 
@@ -55,22 +59,43 @@ def cells_near_segments(segments: DataFrame, reach: float, size: float) -> DataF
     The segment is followed one column of cells at a time, so its copies grow with its length and not with
     the area of its bounding box.
     """
-    pad, side = f"{reach + _SLACK!r}D", f"{float(size)!r}D"
+    for name, (first, last) in zip(CELL, _cell_ranges(reach, size)):
+        segments = segments.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
+    return segments
 
-    def height_at(x: str, if_vertical: int) -> str:
-        return f"y1 + (y2 - y1) * greatest(0D, least(1D, coalesce(try_divide({x} - x1, x2 - x1), {if_vertical}D)))"
 
-    def cells_between(a: str, b: str) -> Column:
-        first, last = f"floor((least({a}, {b}) - {pad}) / {side})", f"floor((greatest({a}, {b}) + {pad}) / {side})"
-        return F.expr(f"explode(sequence({first}, {last}))")
+def cells_with_points(
+    segments: DataFrame, points: DataFrame, reach: float, size: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`cells_near_segments`, except that a very long segment is copied only to cells that hold ``points``.
 
-    west, east = height_at(f"cell_x * {side} - {pad}", 0), height_at(f"(cell_x + 1) * {side} + {pad}", 1)
-    return segments.withColumn("cell_x", cells_between("x1", "x2")).withColumn("cell_y", cells_between(west, east))
+    Such a segment starts on a grid coarse enough to have few cells along it, and is handed down from each cell to
+    the finer occupied ones inside. So its cost does not depend on how far a slipped coordinate has stretched it.
+    """
+    max_cells = limit(segments.sparkSession, "segmentCells")
+    half_extent = F.expr("greatest(abs(x2 / 2 - x1 / 2), abs(y2 / 2 - y1 / 2))")
+    is_long = half_extent > max_cells * size / 2
+    longest = segments.filter(is_long).select(half_extent.alias("half")).orderBy(F.desc("half")).first()
+    if longest is None:
+        return cells_near_segments(segments, reach, size)
+
+    sizes = [float(size)]
+    while longest.half / max_cells > sizes[-1] / 2:
+        sizes.append(sizes[-1] * _REFINEMENT)
+    # Positions along a segment are only as precise as its far end.
+    wide = reach + longest.half * _RELATIVE_SLACK
+    placed = cells_near_segments(segments.filter(is_long), wide, sizes[-1])
+    for coarse, fine in pairwise(reversed(sizes)):
+        inner = points.withColumns(own_cell(coarse) | own_cell(fine, _INNER_CELL)).select(*by, *CELL, *_INNER_CELL)
+        pairs = balanced_join(materialize(placed), inner.distinct(), [*by, *CELL], few_right=True)
+        is_near = (f"{name} BETWEEN {first} AND {last}" for name, (first, last) in zip(CELL, _cell_ranges(wide, fine)))
+        placed = pairs.drop(*CELL).withColumnsRenamed(dict(zip(_INNER_CELL, CELL))).filter(" AND ".join(is_near))
+    return cells_near_segments(segments.filter(~is_long), reach, size).unionByName(materialize(placed))
 
 
 def points_near_segments(points: DataFrame, segments: DataFrame, reach: float, by: Sequence[str] = ()) -> DataFrame:
     """Every pair of a point and a segment of the same ``by`` group at most ``reach`` apart, with its ``distance``."""
-    pairs = balanced_join(*_on_grid(points, segments, reach), [*by, *CELL])
+    pairs = balanced_join(*_on_grid(points, segments, reach, by), [*by, *CELL])
     return pairs.drop(*CELL).withColumn("distance", distance_to_segment()).filter(F.col("distance") <= reach)
 
 
@@ -98,7 +123,7 @@ def segments_around(points: DataFrame, segments: DataFrame, reach: float) -> Dat
     While the points cover little ground Spark broadcasts that area, so a huge layer is scanned but not shuffled.
     """
     area = materialize(points.withColumns(own_cell(_AREA_CELL_SIZE)).select(*CELL).distinct())
-    inside = cells_near_segments(segments, reach, _AREA_CELL_SIZE).join(area, list(CELL), "left_semi")
+    inside = cells_with_points(segments, points, reach, _AREA_CELL_SIZE).join(area, list(CELL), "left_semi")
     return materialize(distinct_segments(inside))
 
 
@@ -159,6 +184,20 @@ def z_order(x: str, y: str) -> Column:
     return F.expr(" | ".join(bits))
 
 
-def _on_grid(points: DataFrame, segments: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]:
+def _cell_ranges(reach: float, size: float) -> list[tuple[str, str]]:
+    """The first and last column of cells near the row's segment, and the first and last cell in column ``cell_x``."""
+    pad, side = f"{reach + _SLACK!r}D", f"{float(size)!r}D"
+
+    def height_at(x: str, if_vertical: int) -> str:
+        return f"y1 + (y2 - y1) * greatest(0D, least(1D, coalesce(try_divide({x} - x1, x2 - x1), {if_vertical}D)))"
+
+    def cells_between(a: str, b: str) -> tuple[str, str]:
+        return f"floor((least({a}, {b}) - {pad}) / {side})", f"floor((greatest({a}, {b}) + {pad}) / {side})"
+
+    west, east = height_at(f"cell_x * {side} - {pad}", 0), height_at(f"(cell_x + 1D) * {side} + {pad}", 1)
+    return [cells_between("x1", "x2"), cells_between(west, east)]
+
+
+def _on_grid(points: DataFrame, segments: DataFrame, reach: float, by: Sequence[str] = ()) -> list[DataFrame]:
     size = max(SEGMENT_CELL_SIZE, 2.0 * reach)
-    return points.withColumns(own_cell(size)), cells_near_segments(segments, reach, size)
+    return [points.withColumns(own_cell(size)), cells_with_points(segments, points, reach, size, by)]

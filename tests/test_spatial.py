@@ -15,6 +15,8 @@ from streetloom.analysis import defects, inspection
 from streetloom.operators import duplicates
 from streetloom.operators.clustering import cluster_points
 from streetloom.operators.spatial import points_near_segments
+from streetloom.plans.network import NetworkBuild
+from streetloom.settings import LAYER_SETTINGS
 from tests import brute_force
 from tests.helpers import LINKS, frame, rows_of, tangled_links
 
@@ -101,3 +103,15 @@ def test_dangling_ends_ignore_copies_and_points(spark):
         (3, True, None, None),
         (5, True, None, None),
     ]
+
+
+def test_links_that_end_absurdly_far_away_are_found_and_repaired(spark, store):
+    links = [(1, 0, 0, 1e12, 0), (2, 1e9, 1e9, 0, 0), (3, 7e11, 0.25, 7e11, 9), (4, 5e8, 5e8 + 0.25, 5e8, 5e8 + 9)]
+    links += [(5, 30, 0.375, 30, 9), (6, 60, 0.5, 60, 9), (7, -1e12, 20, 10, 20), (8, -5, 20.25, -5, 29)]
+    points = sorted({point for link in links for point in (link[1:3], link[3:])})
+    found = points_near_segments(frame(spark, points, "x double, y double"), frame(spark, links, LINKS), 0.4)
+    near = [(*p, link[0]) for p in points for link in links if brute_force.distance_to_segment(p, link[1:]) <= 0.4]
+    assert rows_of(found, "x", "y", "link_id") == near and len(near) == 2 * len(links) + 4
+
+    network = NetworkBuild(store, LAYER_SETTINGS).repair(frame(spark, links, LINKS))
+    assert set(rows_of(network.segments, "link_id")) == {link[:1] for link in links}
