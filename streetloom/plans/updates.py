@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +16,14 @@ from streetloom.operators.shapes import route_lines
 from streetloom.operators.spatial import CELL, cells_near_boxes, cells_near_segments, own_cell
 from streetloom.operators.splitting import drop_repeated_segments, split_at_nearest, split_in_order
 from streetloom.operators.updates import apply_updates, updated_shapes, winning_updates
-from streetloom.runtime import materialize, materialize_and_count
+from streetloom.runtime import materialize, materialize_and_count, run_together, scratch_scope
 from streetloom.settings import FEED_SETTINGS, Settings
 from streetloom.sources.store import TableStore
 
 _AREA_CELL_SIZE = 32.0
+_TILE_SIZE = 8192.0
+_TILE = ("tile_x", "tile_y")
+_TILED_LINK = (*_TILE, "link_id")
 
 
 class ShapeTable:
@@ -64,6 +70,9 @@ class RefreshableNetwork:
     Dense link numbers would all shift when one shape changes, so a link is identified here by its origin,
     ``(shape_id, pos)``, and a node by ``(is_end, link)``. Both sort like the numbers, so every choice between
     links or nodes comes out the same.
+
+    Links and segments are stored in buckets by map tile, and lines by shape. A refresh reads and rewrites only the
+    buckets of the tiles and shapes that it touches, and all tables change at the same moment.
     """
 
     def __init__(self, store: TableStore, settings: Settings = FEED_SETTINGS) -> None:
@@ -73,70 +82,89 @@ class RefreshableNetwork:
 
     def create(self, shapes: DataFrame) -> None:
         """Build the network of ``shapes`` from scratch."""
-        if self._store.info("applied_updates"):
-            self._store.write("applied_updates", self._store.read("applied_updates").limit(0))
-        lines = self._save("route_lines", route_lines(shapes, self._settings.projection))
-        links = self._save("surviving_links", self._survivors(_links(lines)))
-        pieces = self._save("link_pieces", self._pieces(links, _endpoints(links)))
-        self._save("network", _final_segments(pieces))
+        with self._store.transaction(), scratch_scope():
+            if self._store.info("applied_updates"):
+                self._store.write("applied_updates", self._store.read("applied_updates").limit(0))
+            lines = self._save("route_lines", route_lines(shapes, self._settings.projection), ["line_id"])
+            links = materialize(self._survivors(self._save("raw_links", _at_midpoint(_links(lines))).drop(*_TILE)))
+            self._save("surviving_links", self._in_passed_tiles(links))
+            pieces = self._save("link_pieces", _at_midpoint(self._pieces(links, _endpoints(links))))
+            self._save("network", _final_segments(pieces))
 
     def refresh(self, updates: DataFrame) -> None:
         """Apply the updates that are newer than what the network already reflects."""
-        versions = ["shape_id", "published_at", "update_id"]
-        has_history = self._store.info("applied_updates")
-        applied = self._store.read("applied_updates") if has_history else updates.select(*versions).limit(0)
-        latest = winning_updates(updates.select(*versions).unionByName(applied))
-        news = latest.join(applied, "update_id", "left_anti")
-        winners, n_winners = materialize_and_count(winning_updates(updates).join(news, "update_id", "left_semi"))
-        if n_winners == 0:
-            return
-
-        old_lines, changed_ids = self._store.read("route_lines"), winners.selectExpr("shape_id AS line_id")
-        new_lines = materialize(route_lines(updated_shapes(winners), self._settings.projection))
-        lines = old_lines.join(changed_ids, "line_id", "left_anti").unionByName(new_lines)
-        moved = _links(old_lines.join(changed_ids, "line_id", "left_semi").unionByName(new_lines))
-        links, changed_links = self._refresh_links(lines, moved)
-        pieces = self._save("link_pieces", self._refresh_pieces(links, changed_links))
-
-        # Each table is replaced only after those derived from it, so an interrupted refresh can simply be run again.
-        self._save("network", _final_segments(pieces))
-        self._save("surviving_links", links)
-        self._save("route_lines", lines)
-        self._store.write("applied_updates", latest)
+        versions = updates.select("shape_id", "published_at", "update_id")
+        applied = versions.limit(0)
+        if self._store.info("applied_updates"):
+            applied = self._store.read_keys("applied_updates", updates.select("shape_id"))
+        news = winning_updates(versions.unionByName(applied)).join(applied, "update_id", "left_anti")
+        with self._store.transaction(), scratch_scope():
+            winners, n_winners = materialize_and_count(winning_updates(updates).join(news, "update_id", "left_semi"))
+            if n_winners:
+                self._refresh_segments(self._refresh_links(self._refresh_lines(winners)))
+                self._store.merge("applied_updates", winners.select(*versions.columns), ["shape_id"])
 
     def read(self) -> DataFrame:
         """The segments, as ``(shape_id, pos, pair_idx, x1, y1, x2, y2)``."""
-        return self._store.read("network")
+        return self._store.read("network").drop(*_TILE)
 
-    def _refresh_links(self, lines: DataFrame, moved: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The surviving links after the change, and those of them that came or went."""
+    def _refresh_lines(self, winners: DataFrame) -> DataFrame:
+        """Replace the lines and raw links of the updated shapes, and return their links before and after."""
+        ids = winners.selectExpr("shape_id AS line_id")
+        old_lines = materialize(self._store.read_keys("route_lines", ids))
+        new_lines = materialize(route_lines(updated_shapes(winners), self._settings.projection))
+        old, new = (materialize(_at_midpoint(_links(lines))) for lines in (old_lines, new_lines))
+        merges = [
+            partial(self._merge, "route_lines", new_lines, ["line_id"], ids, ["line_id"]),
+            partial(self._merge, "raw_links", new, _TILED_LINK, old.unionByName(new)),
+        ]
+        run_together(self._store.spark, merges)
+        return old.unionByName(new).drop(*_TILE)
+
+    def _refresh_links(self, moved: DataFrame) -> DataFrame:
+        """Judge again the links whose midpoints are near those of ``moved``, and return those that came or went."""
         reach = 2 * self._settings.duplicate_radius
 
-        def around(links: DataFrame) -> DataFrame:
-            return cells_near_boxes(links.withColumns(midpoint()), ("x", "y") * 2, reach, _AREA_CELL_SIZE)
+        def around(links: DataFrame, distance: float = reach, size: float = _AREA_CELL_SIZE) -> DataFrame:
+            return cells_near_boxes(links.withColumns(midpoint()), ("x", "y") * 2, distance, size)
 
-        def in_area(links: DataFrame, how: str = "left_semi") -> DataFrame:
-            return _in_cells(links.withColumns(midpoint()), area, how).select(*links.columns)
+        def in_area(links: DataFrame) -> DataFrame:
+            return _in_cells(links.withColumns(midpoint()), area).select("link_id", *ENDS)
 
         area = materialize(around(moved).select(*CELL).distinct())
-        rivals = around(_links(lines)).join(area, list(CELL), "left_semi").select("link_id", *ENDS)
-        stored = self._store.read("surviving_links")
-        before, after = in_area(stored), materialize(in_area(self._survivors(rivals)))
-        changed = before.unionByName(after).groupBy(*after.columns).count().filter("count = 1").drop("count")
-        return in_area(stored, "left_anti").unionByName(after), materialize(changed)
-
-    def _refresh_pieces(self, links: DataFrame, changed: DataFrame) -> DataFrame:
+        tiles = _as_tiles(around(moved, 2 * reach + _AREA_CELL_SIZE, _TILE_SIZE))
+        rivals = around(self._store.read_keys("raw_links", tiles)).join(area, list(CELL), "left_semi")
+        before = in_area(self._store.read_keys("surviving_links", tiles)).withColumn("is_new", F.lit(False))
+        after = in_area(self._survivors(rivals.select("link_id", *ENDS))).withColumn("is_new", F.lit(True))
+        fates = F.min("is_new").alias("came"), F.max("is_new").alias("stays")
+        changed = materialize(before.unionByName(after).groupBy("link_id", *ENDS).agg(*fates).filter("came = stays"))
+        copies = self._in_passed_tiles(changed)
+        self._merge("surviving_links", copies.filter("came").drop("came", "stays"), _TILED_LINK, copies)
+        return changed.drop("came", "stays")
+
+    def _refresh_segments(self, changed: DataFrame) -> None:
         """Split again the links that pass an end of a changed link; only there can a node have changed."""
 
-        def along(some_links: DataFrame) -> DataFrame:
-            return cells_near_segments(some_links, self._settings.snap, _AREA_CELL_SIZE)
+        def along(links: DataFrame, size: float = _AREA_CELL_SIZE) -> DataFrame:
+            return cells_near_segments(links, self._settings.snap, size)
+
+        def links_in(tiles: DataFrame) -> DataFrame:
+            return self._store.read_keys("surviving_links", _as_tiles(tiles)).drop(*_TILE).distinct()
 
         at_changes = _endpoints(changed).withColumns(own_cell(_AREA_CELL_SIZE)).select(*CELL).distinct()
-        affected = materialize(along(links).join(at_changes, list(CELL), "left_semi").drop(*CELL).distinct())
-        nearby_ends = _in_cells(_endpoints(links), materialize(along(affected).select(*CELL).distinct()))
-        outdated = affected.unionByName(changed).select("link_id")
-        unaffected = self._store.read("link_pieces").join(outdated, "link_id", "left_anti")
-        return unaffected.unionByName(self._pieces(affected, nearby_ends))
+        passing = along(links_in(_endpoints(changed).withColumns(own_cell(_TILE_SIZE))))
+        affected = materialize(passing.join(at_changes, list(CELL), "left_semi").drop(*CELL).distinct())
+        beside = materialize(along(affected).select(*CELL).distinct())
+        pieces = self._pieces(affected, _in_cells(_endpoints(links_in(along(affected, _TILE_SIZE))), beside))
+
+        # A piece's midpoint is as near its link as its ends are, and pieces with the same ends share a tile.
+        outdated = materialize(self._in_passed_tiles(affected.unionByName(changed)))
+        self._merge("link_pieces", _at_midpoint(pieces), _TILED_LINK, outdated)
+        tiles = outdated.select(*_TILE).distinct()
+        self._merge("network", _final_segments(self._store.read_keys("link_pieces", tiles)), _TILE, tiles)
+
+    def _in_passed_tiles(self, links: DataFrame) -> DataFrame:
+        return cells_near_segments(links, self._settings.snap, _TILE_SIZE).withColumnsRenamed(dict(zip(CELL, _TILE)))
 
     def _survivors(self, links: DataFrame) -> DataFrame:
         return drop_near_duplicates(materialize(drop_copies(links)), self._settings.duplicate_radius)
@@ -145,8 +173,21 @@ class RefreshableNetwork:
         held = materialize(nodes_on_links(materialize(collapse_identical(endpoints)), links, self._settings.snap))
         return split_in_order(held) if self._settings.split == "chain" else split_at_nearest(held, self._settings.tie)
 
-    def _save(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._store.write(name, rows, srid=self._settings.projection.target_srid)
+    def _save(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = _TILE) -> DataFrame:
+        return self._store.write(name, rows, bucket_by=bucket_by, srid=self._settings.projection.target_srid)
+
+    def _merge(
+        self, name: str, rows: DataFrame, on: Sequence[str], replaced: DataFrame, bucket_by: Sequence[str] = _TILE
+    ) -> None:
+        self._store.merge(name, rows, on, replaced, bucket_by, srid=self._settings.projection.target_srid)
+
+
+def _at_midpoint(links: DataFrame) -> DataFrame:
+    return links.withColumns(midpoint()).withColumns(own_cell(_TILE_SIZE, _TILE)).drop("x", "y")
+
+
+def _as_tiles(rows_in_cells: DataFrame) -> DataFrame:
+    return materialize(rows_in_cells.select(*CELL).distinct().toDF(*_TILE))
 
 
 def _links(lines: DataFrame) -> DataFrame:
@@ -163,4 +204,4 @@ def _in_cells(points: DataFrame, cells: DataFrame, how: str = "left_semi") -> Da
 
 
 def _final_segments(pieces: DataFrame) -> DataFrame:
-    return drop_repeated_segments(pieces).select("link_id.shape_id", "link_id.pos", "pair_idx", *ENDS)
+    return drop_repeated_segments(pieces).select("link_id.shape_id", "link_id.pos", "pair_idx", *ENDS, *_TILE)

@@ -73,6 +73,28 @@ def test_a_refreshed_network_equals_a_rebuilt_one(spark, store):
     assert store.info("network").versions == version
 
 
+def test_a_refresh_reads_and_rewrites_only_the_tile_that_it_touches(spark, store, monkeypatch):
+    towns = [(f"s{n}", 500, 20_000 * n + 500 + 10 * i, i) for n in range(60) for i in range(2)]
+    network, opened, load = RefreshableNetwork(store, PLANAR), set(), store._load
+    network.create(frame(spark, towns, SHAPES))
+    tables = ("route_lines", "raw_links", "surviving_links", "link_pieces", "network")
+    before = {name: set(store.info(name).versions) for name in tables}
+
+    def watched(name, info):
+        if len(info.versions) < len(before.get(name, ())):
+            opened.update((name, folder.partition("/")[2]) for folder in info.versions)
+            return load(name, info)
+        return load(name, info).filter("raise_error('a whole table was read') IS NULL")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_load", watched)
+        network.refresh(frame(spark, [update(1, "s0", 0, [(500, 500), (520, 500)])], UPDATES))
+    assert sorted(name for name, _ in opened) == sorted(tables)
+    assert [len(before[name] - set(store.info(name).versions)) for name in tables] == [1] * 5
+    segments = rows_of(network.read())
+    assert (len(segments), segments[0]) == (60, ("s0", 0, 1, 500, 500, 500, 520))
+
+
 @pytest.fixture
 def deliver(spark, store, tmp_path):
     """Run a streaming job after each of two deliveries. The second run first fails just after storing its batch."""
