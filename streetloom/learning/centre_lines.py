@@ -8,7 +8,9 @@ meet. The ordinary repair steps can then fuse the traces, and the result is join
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetloom.functions.geometry import ENDS, distance, length, undirected
@@ -16,10 +18,10 @@ from streetloom.operators.lines import line_links
 from streetloom.operators.merging import merged_vertices
 from streetloom.operators.nodes import nodes_on_links
 from streetloom.operators.ordering import number_rows, scan
-from streetloom.operators.skew import lookup
-from streetloom.operators.spatial import points_near_segments
+from streetloom.operators.skew import Groups, lookup
+from streetloom.operators.spatial import own_cell, points_near_segments, points_with_segment
 from streetloom.operators.splitting import split_in_order
-from streetloom.runtime import materialize
+from streetloom.runtime import materialize, materialize_and_count, release
 
 _PULLS = 2
 # A trace that cuts a bend comes closer to it with every cut.
@@ -27,18 +29,29 @@ _CUTS = 2
 # How strongly a vertex is held in place, relative to the pull of the traces. It only matters along the street.
 _INERTIA = 0.05
 _SMOOTHING = 0.5
-# A spike is this far from both its neighbours, and this many times farther than they are from each other.
-_SPIKE_METRES = 300.0
+# How far a trace's pull reaches, and the side of the cells in which it is summed, as multiples of the spread.
+_REACH, _PROBE_SIZE = 1.5, 1 / 3
+# A vertex can be a spike only if it is this many times farther from both neighbours than they are from each other.
 _SPIKE_RATIO = 3
+_PROBE = ("probe_x", "probe_y")
+
+
+class CentreLines(NamedTuple):
+    """The fitted ``vertices (line_id, pos, x, y)``, and the input's ``spikes (line_id, x, y)`` that were left out."""
+
+    vertices: DataFrame
+    spikes: DataFrame
 
 
-def fit_centre_lines(lines: DataFrame, spread: float) -> DataFrame:
-    """The vertices ``(line_id, pos, x, y)`` of centre lines that run from junction to junction.
+def fit_centre_lines(lines: DataFrame, spread: float, least_spike: float = 300.0) -> CentreLines:
+    """Fit centre lines that run from junction to junction.
 
     Traces count as one street if they lie within about ``spread`` of each other. A trace that many lines share
-    pulls harder than a single one.
+    pulls harder than a single one. A vertex to which a line darts out by ``least_spike`` or more, and straight back,
+    is taken for a misplaced point unless another line goes there too.
     """
-    traces = _fused(line_links(_without_spikes(lines)).withColumn("weight", F.lit(1)))
+    links, spikes = _without_spikes(materialize(line_links(lines)), spread, least_spike)
+    traces = _fused(links.withColumn("weight", F.lit(1)))
     for _ in range(_PULLS):
         traces = _moved(traces, _pulled_vertices(traces, spread))
     for offset in (0.0, 0.5):
@@ -47,21 +60,26 @@ def fit_centre_lines(lines: DataFrame, spread: float) -> DataFrame:
         traces = _fused(_cut_at_vertices(traces, spread))
     streets = number_rows(traces, ENDS, "line_id")
     as_lines = streets.selectExpr("line_id", "0L AS part", "array(struct(x1 x, y1 y), struct(x2 x, y2 y)) AS geom")
-    return _smoothed(materialize(merged_vertices(as_lines)), spread / 4)
-
-
-def _without_spikes(lines: DataFrame) -> DataFrame:
-    """Leave out single vertices that lie far off the line. They are misplaced points, not streets."""
-
-    def apart(p: Column, q: Column) -> Column:
-        return distance(p["x"], p["y"], q["x"], q["y"])
-
-    def is_sound(vertex: Column, index: Column) -> Column:
-        before, after = F.get("geom", index - 1), F.get("geom", index + 1)
-        detour = F.least(apart(before, vertex), apart(vertex, after))
-        return F.coalesce((detour < _SPIKE_METRES) | (detour < _SPIKE_RATIO * apart(before, after)), F.lit(True))
-
-    return lines.withColumn("geom", F.filter("geom", is_sound))
+    return CentreLines(_smoothed(materialize(merged_vertices(as_lines)), spread / 4), spikes)
+
+
+def _without_spikes(links: DataFrame, spread: float, least_spike: float) -> tuple[DataFrame, DataFrame]:
+    """The links with every spike bridged, and the spikes."""
+    lines, end = Groups(links, ["line_id"]), F.expr("struct(x2 AS x, y2 AS y)")
+    detour = F.least(length(), distance("x2", "y2", "after.x", "after.y"))
+    darts_out = (detour >= least_spike) & (detour >= _SPIKE_RATIO * distance("x1", "y1", "after.x", "after.y"))
+    suspects = scan(links, lines, ["pos"], following={"after": end}).filter(darts_out)
+    suspects = materialize(suspects.selectExpr("line_id", "pos", "x2 AS x", "y2 AS y"))
+    others = links.selectExpr("line_id AS other_line", *ENDS)
+    supported = points_with_segment(suspects, others, _REACH * spread, F.col("line_id") != F.col("other_line"))
+    spikes, n_spikes = materialize_and_count(suspects.join(supported, ["line_id", "pos"], "left_anti"))
+    if n_spikes:
+        is_sound = F.col("x").isNull()
+        marked = links.join(spikes, ["line_id", "pos"], "left")
+        neighbours = {"previous": {"starts_sound": is_sound}, "following": {"onward": F.when(is_sound, end)}}
+        kept = scan(marked, lines, ["pos"], **neighbours).filter("starts_sound IS NOT FALSE")
+        links = kept.withColumns({f"{axis}2": F.expr(f"nvl2(x, onward.{axis}, {axis}2)") for axis in "xy"})
+    return links.select(*ENDS), spikes.drop("pos")
 
 
 def _fused(traces: DataFrame) -> DataFrame:
@@ -77,29 +95,46 @@ def _vertices(traces: DataFrame) -> DataFrame:
 def _moved(traces: DataFrame, moves: DataFrame) -> DataFrame:
     """The traces after every vertex ``(x, y)`` has gone to its ``(to_x, to_y)``, kept to a millimetre."""
     moves = materialize(moves.selectExpr("x", "y", "round(to_x, 3)", "round(to_y, 3)"))
+    hubs = Groups(traces.selectExpr("stack(2, x1, y1, x2, y2) AS (x, y)"), ["x", "y"])
+    moved = traces
     for end in "12":
         place = [f"x{end}", f"y{end}"]
-        traces = traces.join(moves.toDF(*place, "to_x", "to_y"), place).drop(*place)
-        traces = traces.withColumnsRenamed(dict(zip(("to_x", "to_y"), place)))
-    return _fused(traces)
+        moved = lookup(moved, moves.toDF(*place, "to_x", "to_y"), hubs.renamed(*place)).drop(*place)
+        moved = moved.withColumnsRenamed(dict(zip(("to_x", "to_y"), place)))
+    moved = _fused(moved)
+    release(traces, moves)
+    return moved
 
 
 def _pulled_vertices(traces: DataFrame, spread: float) -> DataFrame:
-    """For each vertex, the weighted least-squares point on the lines of the nearby traces: a 2 by 2 system."""
+    """For each vertex, the weighted least-squares point on the lines of the nearby traces: a 2 by 2 system.
+
+    The system's terms are summed once for each small cell, at its centre. A trace passes only so many cells,
+    so the work grows with the number of traces on a street and not with its square.
+    """
+    vertices = materialize(_vertices(traces)).withColumns(own_cell(_PROBE_SIZE * spread, _PROBE))
+    centre = {axis: (F.col(cell) + 0.5) * _PROBE_SIZE * spread for axis, cell in zip("xy", _PROBE)}
+    probes = vertices.select(*_PROBE).distinct().withColumns(centre)
     normal = {"nx": F.expr("y1 - y2") / length(), "ny": F.expr("x2 - x1") / length()}
     pulls = (
-        points_near_segments(_vertices(traces), traces, 1.5 * spread)
+        points_near_segments(probes, traces, _REACH * spread)
         .withColumns({**normal, "w": F.col("weight") * F.exp(-((F.col("distance") / spread) ** 2))})
         .withColumn("gap", F.expr("nx * (x1 - x) + ny * (y1 - y)"))
     )
-    matrix = {"xx": f"nx * nx + {_INERTIA}", "xy": "nx * ny", "yy": f"ny * ny + {_INERTIA}"}
-    terms = matrix | {"gx": "nx * gap", "gy": "ny * gap"}
-    sums = pulls.groupBy("x", "y").agg(*(F.expr(f"sum(w * ({term})) AS {name}") for name, term in terms.items()))
-    return sums.selectExpr(
+    terms = {"xx": "nx * nx", "xy": "nx * ny", "yy": "ny * ny", "gx": "nx * gap", "gy": "ny * gap", "hold": _INERTIA}
+    sums = pulls.groupBy(*_PROBE, F.col("x").alias("at_x"), F.col("y").alias("at_y")).agg(
+        *(F.expr(f"sum(w * {term}) AS {name}") for name, term in terms.items())
+    )
+    systems = lookup(vertices, sums, _PROBE).selectExpr(
+        *("x", "y", "xy", "xx + hold AS a", "yy + hold AS d"),
+        "gx - xx * (x - at_x) - xy * (y - at_y) AS px",
+        "gy - xy * (x - at_x) - yy * (y - at_y) AS py",
+    )
+    return systems.selectExpr(
         "x",
         "y",
-        "x + (yy * gx - xy * gy) / (xx * yy - xy * xy) AS to_x",
-        "y + (xx * gy - xy * gx) / (xx * yy - xy * xy) AS to_y",
+        "x + (d * px - xy * py) / (a * d - xy * xy) AS to_x",
+        "y + (a * py - xy * px) / (a * d - xy * xy) AS to_y",
     )
 
 

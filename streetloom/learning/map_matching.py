@@ -4,6 +4,9 @@ A line is cut into *legs* of about a hundred metres, and a spatial join finds th
 The match is the cheapest way through the corridors in order: a segment costs its length, and more the farther
 it lies from the line. Where the network has no street, the way may leave it, at a price, and come back later.
 Keeping the legs apart is what lets a line pass one street twice, or go out and back.
+
+A very long line is divided into *stretches*. Each is first searched from every state in which a way can enter it
+to every state in which it can leave, and those costs decide where the cheapest whole way crosses the cuts.
 """
 
 from __future__ import annotations
@@ -18,13 +21,11 @@ from streetloom.operators.kernels import Arcs, index_nodes
 from streetloom.operators.lines import line_links
 from streetloom.operators.ordering import running_totals, scan
 from streetloom.operators.paths import for_each_group
-from streetloom.operators.skew import Groups, limit
+from streetloom.operators.skew import Groups, balanced_join, limit, lookup
 from streetloom.operators.spatial import points_near_segments
-from streetloom.runtime import materialize
+from streetloom.runtime import materialize, materialize_and_count
 
 _LEG_METRES = 100.0
-# A line longer than this many legs is matched in stretches, each on its own.
-_LEGS_PER_STRETCH = 512
 # A segment this far from the line costs twice its length.
 _NOISE_METRES = 4.0
 # Being away from the end of a leg when the next one starts has a price, which makes the way follow dead ends.
@@ -33,9 +34,12 @@ _OFF_STREET_COST_PER_METRE = 12.0
 _BREAK_COST = 150.0
 # Every corridor row becomes several arcs, so a task takes fewer rows than a block of a plain graph.
 _ARCS_PER_ROW = 4
+_STATES_AT_ONCE = 2_000_000
 
 _LEG = ["line_id", "leg"]
 _STRETCH = ["line_id", "stretch"]
+# In place of a node, for a way that is off the network where it crosses a cut, or where the line starts or ends.
+_OFF = np.iinfo(np.int64).min
 
 
 def match_lines(lines: DataFrame, segments: DataFrame, reach: float) -> DataFrame:
@@ -46,9 +50,10 @@ def match_lines(lines: DataFrame, segments: DataFrame, reach: float) -> DataFram
     how far the segment is from the line. Segments farther than ``reach`` are never used.
     """
     steps = scan(line_links(lines), ["line_id"], ["pos"], totals={"along": length()})
-    steps = materialize(steps.withColumn("leg", F.floor(F.col("along") / _LEG_METRES)))
+    stretch = F.expr(f"leg div {limit(lines.sparkSession, 'stretchLegs')}")
+    steps = steps.withColumn("leg", F.floor(F.col("along") / _LEG_METRES))
+    steps, n_beyond_cuts = materialize_and_count(steps, stretch > 0)
     streets = materialize(segments.select("segment_id", "from_node", "to_node", *ENDS))
-    stretch = F.expr(f"leg div {_LEGS_PER_STRETCH}")
     corridors = materialize(_corridors(steps, streets, reach).withColumn("stretch", stretch))
     legs = steps.groupBy(*_LEG, stretch.alias("stretch")).agg(
         F.sum(length()).alias("length_m"),
@@ -60,9 +65,13 @@ def match_lines(lines: DataFrame, segments: DataFrame, reach: float) -> DataFram
     sizes = corridors.groupBy(*_STRETCH).count()
     tasks = running_totals(sizes, _STRETCH, {"task": F.col("count"), "search": F.lit(1)})
     tasks = materialize(tasks.selectExpr(*_STRETCH, f"task div {task_rows} AS task", "search"))
+    if n_beyond_cuts:
+        tasks = tasks.join(_crossings(corridors, legs, tasks), _STRETCH, "left")
+    off = F.lit(_OFF)
+    ends = {name: F.coalesce(name, off) if n_beyond_cuts else off for name in ("entry", "exit")}
     matched = for_each_group(
-        corridors.join(tasks, _STRETCH).drop(*_STRETCH),
-        legs.join(tasks, _STRETCH).drop(*_STRETCH),
+        corridors.join(tasks.drop(*ends), _STRETCH).drop(*_STRETCH),
+        legs.join(tasks.withColumns(ends), _STRETCH).drop("line_id"),
         ["task"],
         _cheapest_ways,
         "search long, turn long, segment_id string, from_node long, to_node long, length_m double, offset_m double",
@@ -84,19 +93,66 @@ def _corridors(steps: DataFrame, streets: DataFrame, reach: float) -> DataFrame:
         .groupBy("step", "segment_id")
         .agg(F.min("distance").alias("offset_m"))
     )
-    on_legs = steps.select(*_LEG, step).join(near, "step").groupBy(*_LEG, "segment_id")
-    return on_legs.agg(F.min("offset_m").alias("offset_m")).join(streets, "segment_id").withColumn("length_m", length())
+    near = materialize(lookup(materialize(near), streets, ["segment_id"]))
+    on_legs = balanced_join(steps.select(*_LEG, step), near, ["step"]).groupBy(*_LEG, *streets.columns)
+    return on_legs.agg(F.min("offset_m").alias("offset_m")).withColumn("length_m", length())
+
+
+def _crossings(corridors: DataFrame, legs: DataFrame, tasks: DataFrame) -> DataFrame:
+    """For each stretch of a line that has several: the ``entry`` and ``exit`` that its cheapest whole way takes."""
+    long_lines = legs.filter("stretch > 0").select("line_id").distinct()
+    legs = materialize(legs.join(long_lines, "line_id"))
+    stretches = legs.select(*_STRETCH).distinct()
+    tasks = materialize(tasks.join(stretches, _STRETCH))
+    rows, own_legs = corridors.join(tasks, _STRETCH).drop(*_STRETCH), legs.join(tasks, _STRETCH).drop("line_id")
+    costs = for_each_group(rows, own_legs, ["task"], _costs_across, "search long, entry long, exit long, cost double")
+    off_street = {"entry": F.lit(_OFF), "exit": F.lit(_OFF), "cost": F.lit(0.0)}
+    bare = stretches.join(tasks, _STRETCH, "left_anti").withColumns(off_street)
+    options = costs.join(tasks, "search").select(*bare.columns).unionByName(bare)
+    return materialize(options.groupBy("line_id").applyInPandas(_cheapest_crossings, options.schema).drop("cost"))
+
+
+def _costs_across(corridors: pd.DataFrame, legs: pd.DataFrame) -> pd.DataFrame:
+    """The cost from each entry to each exit of all stretches of one task. Search ``k`` takes every k-th entry."""
+    graph, weight, entries, exits = _layered_graph(*_in_order(corridors, legs))
+    turn, at_once, found = entries.groupby("search").cumcount(), max(1, _STATES_AT_ONCE // graph.n_nodes), []
+    for _, some in entries.assign(base=turn % at_once * graph.n_nodes).groupby(turn // at_once):
+        cost = np.full(some["base"].max() + graph.n_nodes, np.inf)
+        cost[some["base"] + some["start"]] = 0
+        graph.relax(weight, cost)
+        pairs = some.merge(exits)
+        found.append(pairs.assign(cost=cost[pairs["base"] + pairs["goal"]] + pairs["toll"]))
+    return pd.concat(found)[["search", "entry", "exit", "cost"]]
+
+
+def _cheapest_crossings(options: pd.DataFrame) -> pd.DataFrame:
+    """One option for each stretch of a line, each starting where the one before ends, at the least total cost."""
+    reached, choices = pd.Series({_OFF: 0.0}), []
+    for _, own in options.groupby("stretch"):
+        own = own.assign(cost=own["entry"].map(reached) + own["cost"]).dropna(subset="cost")
+        choices.append(own.sort_values(["cost", "entry"]).drop_duplicates("exit").set_index("exit", drop=False))
+        reached = choices[-1]["cost"]
+    taken, node = [], _OFF
+    for best in reversed(choices):
+        taken.append(best.loc[[node]])
+        node = best["entry"][node]
+    return pd.concat(taken, ignore_index=True)
+
+
+def _in_order(corridors: pd.DataFrame, legs: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    legs = legs.sort_values(["search", "leg"], ignore_index=True)
+    rows = corridors.merge(legs[["search", "leg"]].reset_index(names="leg_index"))
+    return rows.sort_values(["leg_index", "from_node", "to_node"]), legs
 
 
 def _cheapest_ways(corridors: pd.DataFrame, legs: pd.DataFrame) -> pd.DataFrame:
     """Match all stretches of one task in a single shortest-path search, since their graphs do not touch."""
-    legs = legs.sort_values(["search", "leg"], ignore_index=True)
-    rows = corridors.merge(legs[["search", "leg"]].reset_index(names="leg_index"))
-    rows = rows.sort_values(["leg_index", "from_node", "to_node"])
-    graph, weight, starts, goals = _layered_graph(rows, legs)
+    rows, legs = _in_order(corridors, legs)
+    graph, weight, entries, exits = _layered_graph(rows, legs)
+    ends = legs[["search", "entry", "exit"]].drop_duplicates().merge(entries).merge(exits)
     cost = np.full(graph.n_nodes, np.inf)
-    cost[starts] = 0
-    arcs = graph.ways_to(goals, graph.relax(weight, cost))
+    cost[ends["start"]] = 0
+    arcs = graph.ways_to(ends["goal"].to_numpy(), graph.relax(weight, cost))
 
     is_backwards, row = np.divmod(arcs[arcs < 2 * len(rows)], len(rows))
     way = rows.iloc[row]
@@ -107,8 +163,8 @@ def _cheapest_ways(corridors: pd.DataFrame, legs: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _layered_graph(rows: pd.DataFrame, legs: pd.DataFrame) -> tuple[Arcs, np.ndarray, np.ndarray, np.ndarray]:
-    """The moves open to a way, their costs, and each stretch's first and last state.
+def _layered_graph(rows: pd.DataFrame, legs: pd.DataFrame) -> tuple[Arcs, np.ndarray, pd.DataFrame, pd.DataFrame]:
+    """The moves open to a way, their costs, and the states in which it can enter and leave each stretch.
 
     A state is being at a network node during one leg, or being off the network before or after a leg. The
     first arcs drive the corridor ``rows`` forwards, and the next as many drive them backwards.
@@ -127,17 +183,26 @@ def _layered_graph(rows: pd.DataFrame, legs: pd.DataFrame) -> tuple[Arcs, np.nda
     in_next_leg = np.searchsorted(states, states + len(nodes)).clip(max=len(states) - 1)
     stays = (states[in_next_leg] == states + len(nodes)) & ~is_last[leg]
     drive = (rows["length_m"] * (1 + (rows["offset_m"] / _NOISE_METRES) ** 2)).to_numpy()
+    lag = _LAG_COST_PER_METRE * np.minimum(to_end, leg_length[leg])
 
     moves = {
         "drive forwards": (a, b, drive),
         "drive backwards": (b, a, drive),
-        "next leg": (on[stays], in_next_leg[stays], _LAG_COST_PER_METRE * np.minimum(to_end, leg_length[leg])[stays]),
+        "next leg": (on[stays], in_next_leg[stays], lag[stays]),
         "join the network": (off_before[leg], on, _BREAK_COST + _OFF_STREET_COST_PER_METRE * to_start),
         "leave the network": (on, off_after[leg], _BREAK_COST + _OFF_STREET_COST_PER_METRE * to_end),
         "stay off it": (off_before, off_after, _OFF_STREET_COST_PER_METRE * leg_length),
     }
     tail, head, weight = map(np.concatenate, zip(*moves.values()))
-    return Arcs(tail, head, off_after[-1] + 1), weight, off_before[np.roll(is_last, 1)], off_after[is_last]
+
+    # The ends of each leg: first those on the network, then the one off it. A line starts off the network.
+    of_leg, node = np.r_[leg, : len(legs)], np.r_[nodes[states % len(nodes)], np.full(len(legs), _OFF)]
+    search, is_later = legs["search"].to_numpy()[of_leg], legs["stretch"].to_numpy()[of_leg] > 0
+    entries = pd.DataFrame({"search": search, "entry": node, "start": np.r_[on, off_before]})
+    exits = pd.DataFrame({"search": search, "exit": node, "goal": np.r_[on, off_after]})
+    exits["toll"] = np.r_[lag, np.zeros(len(legs))]
+    can_enter = np.roll(is_last, 1)[of_leg] & (is_later | (node == _OFF))
+    return Arcs(tail, head, off_after[-1] + 1), weight, entries[can_enter], exits[is_last[of_leg]]
 
 
 def _number_paths(matched: DataFrame) -> DataFrame:

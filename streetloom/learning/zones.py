@@ -43,6 +43,7 @@ def _first_centres(positions: DataFrame, n_positions: int, n_zones: int) -> list
 
 def _settle(positions: DataFrame, centres: list[tuple[float, float]], n_zones: int) -> list[tuple[float, float]]:
     """Go on with Lloyd's steps until little is gained, restarting any empty zone at the worst-served position."""
+    least_cost = float("inf")
     while True:
         assigned = _with_nearest(positions, centres)
         zones = assigned.groupBy("centre_x", "centre_y").agg(
@@ -53,9 +54,12 @@ def _settle(positions: DataFrame, centres: list[tuple[float, float]], n_zones: i
         )
         rows = zones.collect()
         gain = sum(row.weight * ((row.x - row.centre_x) ** 2 + (row.y - row.centre_y) ** 2) for row in rows)
-        if len(rows) == n_zones and gain <= _SETTLED_GAIN * sum(row.cost for row in rows):
+        cost = sum(row.cost for row in rows)
+        if len(rows) == n_zones and gain <= _SETTLED_GAIN * cost:
             return centres
-        centres = sorted((row.x, row.y) for row in rows)
+        if not cost < least_cost:
+            raise RuntimeError("the zones have stopped improving before they settled")
+        least_cost, centres = cost, sorted((row.x, row.y) for row in rows)
         if len(rows) < n_zones:
             centres.append(max(row.worst for row in rows)[1:])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetloom.analysis.timetable import trip_hops
 from streetloom.learning import centre_lines, map_matching, route_mode, run_times, snap_tolerance, zones
-from streetloom.queries.dataset import Dataset
+from streetloom.queries.dataset import SRID, Dataset
 from streetloom.runtime import run_together
 from streetloom.settings import LAYER_SETTINGS
 
@@ -52,5 +52,12 @@ def map_match_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def fit_centre_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit one smooth line through the traces of each street that lie within about 6 m of each other."""
-    return centre_lines.fit_centre_lines(Dataset(spark, data_dir, out_dir).route_lines(), spread=6.0)
+    """Fit one smooth line through the traces of each street that lie within about 6 m of each other.
+
+    Misplaced points that no other trace supports are left out, and stored as ``spikes``.
+    """
+    data = Dataset(spark, data_dir, out_dir)
+    fitted = centre_lines.fit_centre_lines(data.route_lines(), spread=6.0)
+    data.store.write("spikes", fitted.spikes, srid=SRID)
+    data.store.warn_if_any("spikes", "points lie far off their line and were left out")
+    return fitted.vertices

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from streetloom.learning import route_mode, run_times, snap_tolerance, zones
+from streetloom.learning import centre_lines, route_mode, run_times, snap_tolerance, zones
 from streetloom.learning.centre_lines import fit_centre_lines
 from streetloom.learning.map_matching import match_lines
 from streetloom.sources.tables import as_lines
@@ -132,9 +132,48 @@ def test_noisy_traces_with_a_spike_give_one_centre_line_per_street(spark):
 
     traces = [trace(street, shift) for street in (0, 40) for shift in (-2.5, -1.5, -0.5, 0.5, 1.5, 2.5)]
     traces[3].insert(10, (2000, 3000))
-    fitted = fit_centre_lines(as_lines(frame(spark, [*enumerate(traces), (99, None)], LINES)), spread=6.0).toPandas()
+    vertices, spikes = fit_centre_lines(as_lines(frame(spark, [*enumerate(traces), (99, None)], LINES)), spread=6.0)
+    fitted = vertices.toPandas()
+    assert rows_of(spikes) == [(3, 2000, 3000)]
     assert fitted.line_id.nunique() == 2
     for street, (_, line) in zip((0, 40), sorted(fitted.groupby("line_id"), key=lambda item: item[1].y.mean())):
         errors = abs(line.y - line.x.map(bend) - street)
         assert errors.mean() < 0.4 and errors.max() < 1.2
         assert line.x.min() < 5 and line.x.max() > 595
+
+
+def test_a_dead_end_that_several_traces_share_stays_and_a_spike_between_two_parts_goes(spark):
+    dead_end = [(0, 0), (100, 0), (100, 400), (100, 0), (200, 0)]
+    parts = [(1, 0, dead_end), (2, 0, dead_end), (3, 0, [(0, 0), (90, -900)]), (3, 1, [(90, -900), (100, 0)])]
+    lines = as_lines(frame(spark, parts, LINES.replace("geom", "part long, geom")))
+    vertices, spikes = fit_centre_lines(lines, spread=6.0)
+    assert rows_of(spikes) == [(3, 90, -900)]
+    assert set(rows_of(vertices, "x", "y")) == set(dead_end)
+
+
+def test_twice_the_traces_on_a_street_give_about_twice_the_pairs(spark, monkeypatch):
+    rng, n_pairs, join = random.Random(17), [], centre_lines.points_near_segments
+
+    def counting(*arguments):
+        pairs = join(*arguments)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(centre_lines, "points_near_segments", counting)
+    for n_traces in (200, 400):
+        traces = [[(x + rng.uniform(-10, 10), rng.gauss(0, 1)) for x in range(0, 120, 20)] for _ in range(n_traces)]
+        links = [(*a, *b, 1) for trace in traces for a, b in pairwise(trace)]
+        centre_lines._pulled_vertices(frame(spark, links, "x1 double, y1 double, x2 double, y2 double, weight int"), 6)
+    assert n_pairs[1] < 2.4 * n_pairs[0]
+
+
+def test_route_features_describe_geometry_and_timetable(spark):
+    trips = frame(spark, [(1, "t", "bend")] * 2 + [(2, "u")], "route_id long, trip_id string, shape_id string")
+    lines = as_lines(frame(spark, [("bend", [(0, 0), (30, 0), (30, 40)])], LINES.replace("long", "string")))
+    hops = frame(spark, [("t", n, 0, "a", "b", 10, 50) for n in (1, 2)] + [("u", 1, 0, "a", "b", 3, 9)], HOPS)
+    bend, undrawn = route_mode.route_features(trips, lines, hops).orderBy("route_id").collect()
+    logs = {"length": 71, "step": math.sqrt(31 * 41), "step_spread": math.sqrt(41 / 31)}
+    logs |= {"hops": 2, "spacing": 51, "run_time": 11, "speed": 6}
+    expected = {"route_id": 1, "straightness": 50 / 70} | {name: math.log(value) for name, value in logs.items()}
+    assert bend.asDict() == pytest.approx(expected, abs=1e-6)
+    assert (undrawn.length, undrawn.hops, undrawn.speed) == (None, 0, pytest.approx(math.log(4), abs=1e-6))
