@@ -87,7 +87,7 @@ def _similar_sets(links: DataFrame, threshold: float) -> DataFrame:
     )
     shared = links.filter("n_users > 1").select(*_LINK, "variant", "size")
     return (
-        candidates.join(shared, "variant")
+        balanced_join(materialize(candidates), shared, ["variant"])
         .join(as_others(shared, _LINK), ["other_variant", *_LINK])
         .groupBy("variant", "other_variant")
         .agg(F.expr("count(*) / (max(size + other_size) - count(*)) AS similarity"))

@@ -1,6 +1,6 @@
 """Exact density clustering of points (DBSCAN: Ester, Kriegel, Sander and Xu, KDD 1996).
 
-Works on cliques of points, so a crowd of any density costs time in proportion to its size.
+Works on cliques of points, so a crowd of any density gives rows in proportion to its size.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetloom.operators.cliques import CLIQUE, approaches, members_in_reach, summarise_cliques, with_clique
+from streetloom.functions.geometry import distance
+from streetloom.operators.cliques import CLIQUE, approaches, summarise_cliques, with_clique
 from streetloom.operators.components import connected_components
-from streetloom.operators.skew import Groups, lookup
+from streetloom.operators.skew import Groups, balanced_semi_join, lookup
 from streetloom.operators.spatial import as_others, points_near_points
 from streetloom.runtime import materialize
 
@@ -22,8 +23,8 @@ def chained_groups(points: DataFrame, reach: float, by: Sequence[str] = ()) -> D
 
     ``is_alone`` marks the points tied to no other position. Ids must be unique over all ``by`` groups.
 
-    Two cliques are joined at once if a point of one reaches the leader of the other. Their members are compared
-    only where they come close without that.
+    Two cliques are joined at once if a point of one reaches the leader of the other. Where they come close without
+    that, the points of each that face the other are compared, each only until it has found one partner.
     """
     members = with_clique(points, reach)
     in_cliques = Groups(members, [*by, *CLIQUE])
@@ -34,12 +35,14 @@ def chained_groups(points: DataFrame, reach: float, by: Sequence[str] = ()) -> D
     visits = materialize(
         visits.withColumns({"a": F.least("leader", "other_leader"), "b": F.greatest("leader", "other_leader")})
     )
-    certain = visits.filter("reaches_leader")
-    doubtful = visits.filter("leader = a").join(certain.select("a", "b").distinct(), ["a", "b"], "left_anti")
-    proven = members_in_reach(members.select(*by, *CLIQUE, "x", "y"), doubtful, reach, by).select(*certain.columns)
+    certain = visits.filter("reaches_leader").select("a", "b", "other_x", "other_y")
+    doubtful = visits.join(certain.select("a", "b").distinct(), ["a", "b"], "left_anti")
+    outward = doubtful.filter("leader = a").select("a", "b", "other_x", "other_y")
+    inward = doubtful.filter("leader = b").selectExpr("a", "b", "other_x AS x", "other_y AS y")
+    proven = balanced_semi_join(outward, inward, ["a", "b"], distance("x", "y", "other_x", "other_y") <= reach)
     edges = certain.unionByName(proven).groupBy("a", "b").agg(F.min("other_x").alias("x"), F.min("other_y").alias("y"))
 
-    labels = cliques.join(connected_components(materialize(edges)).toDF("leader", "component"), "leader", "left")
+    labels = cliques.join(connected_components(edges).toDF("leader", "component"), "leader", "left")
     labels = labels.selectExpr(
         *in_cliques.by,
         "coalesce(component, leader) AS cluster_id",
