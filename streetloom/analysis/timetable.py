@@ -158,16 +158,12 @@ def interpolate_arrivals(stop_times: DataFrame) -> DataFrame:
     )
 
 
-def trip_hops(stop_times: DataFrame, positions: DataFrame) -> DataFrame:
-    """Every move between consecutive calls whose stops both have a position and that takes some time.
-
-    Columns: ``trip_id``, the first call's ``stop_sequence`` and ``departure_secs``, ``from_stop``, ``to_stop``,
-    ``secs`` and the straight ``distance_m``.
-    """
+def consecutive_calls(stop_times: DataFrame) -> DataFrame:
+    """Each call with the next one of its trip. ``secs`` is the time between them, and null if either has none."""
     trips = Groups(stop_times, ["trip_id"])
     following = {"next": F.struct("stop_id", "arrival_secs")}
     calls = scan(trip_calls(stop_times, trips), trips, ["stop_sequence"], following=following)
-    hops = calls.selectExpr(
+    return calls.filter("next IS NOT NULL").selectExpr(
         "trip_id",
         "stop_sequence",
         "departure_secs",
@@ -175,6 +171,15 @@ def trip_hops(stop_times: DataFrame, positions: DataFrame) -> DataFrame:
         "next.stop_id AS to_stop",
         "next.arrival_secs - departure_secs AS secs",
     )
+
+
+def trip_hops(stop_times: DataFrame, positions: DataFrame) -> DataFrame:
+    """Every move between consecutive calls whose stops both have a position and that takes some time.
+
+    Columns: ``trip_id``, the first call's ``stop_sequence`` and ``departure_secs``, ``from_stop``, ``to_stop``,
+    ``secs`` and the straight ``distance_m``.
+    """
+    hops = consecutive_calls(stop_times)
     stops = Groups(stop_times, ["stop_id"])
     placed = lookup(hops.filter("secs > 0"), positions.toDF("from_stop", "x1", "y1"), stops.renamed("from_stop"))
     placed = lookup(placed, positions.toDF("to_stop", "x2", "y2"), stops.renamed("to_stop"))

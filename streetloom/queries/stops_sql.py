@@ -64,3 +64,15 @@ WALKING_DISTANCES = sql.query(
         WHERE news.walk_m + length_m <= 800 AND news.walk_m + length_m < coalesce(known.walk_m, 'inf') GROUP BY b)""",
     "FROM walks",
 )
+
+# The hops that street_paths_between_stops routes, with the positions of both stops.
+PLACED_HOPS = sql.query(
+    sql.STOP_POSITIONS,
+    """calls AS (
+        FROM (SELECT DISTINCT * FROM stop_times WHERE trip_id IS NOT NULL AND stop_sequence IS NOT NULL)
+        QUALIFY count(*) OVER (PARTITION BY trip_id, stop_sequence) = 1),
+    hops AS (
+        SELECT DISTINCT stop_id AS a, lead(stop_id) OVER (PARTITION BY trip_id ORDER BY stop_sequence) AS b
+        FROM calls)""",
+    "SELECT a, b, p.x, p.y, q.x, q.y FROM hops JOIN positions p ON a = p.stop_id JOIN positions q ON b = q.stop_id",
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections import defaultdict
+from functools import cache
 from itertools import combinations, pairwise
 
 
@@ -118,3 +119,30 @@ def betweenness(edges) -> dict:
         return sum(uses) / len(pairs)
 
     return {(a, b): share(a, b, length) for a, b, length in edges}
+
+
+def street_routes(segments, hops, access: float = 50.0) -> list[tuple]:
+    """The status, network distance and straight distance of each pair of places. Earlier segments win ties."""
+    edges = [(ends[:2], ends[2:], distance(ends[:2], ends[2:])) for ends in segments]
+
+    @cache
+    def joint(place):
+        gaps = [distance_to_segment(place, ends) for ends in segments]
+        limit = min(access, min(gaps) + 0.001)
+        for gap, ends, (a, b, span) in zip(gaps, segments, edges):
+            if gap <= limit:
+                position = min(max(along(place, ends) / span, 0), span)
+                return ends, {a: position, b: span - position}
+        return None
+
+    costs_of = cache(lambda place: costs_from(joint(place)[1], edges))
+
+    def route(p, q):
+        if not (joint(p) and joint(q)):
+            return "off_network", None
+        (first, starts), (last, finishes) = joint(p), joint(q)
+        ways = [costs_of(p)[node] + rest for node, rest in finishes.items() if node in costs_of(p)]
+        ways += [abs(starts[first[:2]] - finishes[first[:2]])] if first == last else []
+        return ("routed", min(ways)) if ways else ("disconnected", None)
+
+    return [(*route(p, q), distance(p, q)) for p, q in hops]
