@@ -5,11 +5,12 @@ import sys
 from pyspark import cloudpickle
 
 from streetloom.functions.projection import Projection
+from streetloom.plans.catalog import publish_city
 from streetloom.plans.feed import feed_to_network, folders_to_networks
-from streetloom.plans.layers import convert_layer, lines_to_network
+from streetloom.plans.layers import convert_layer, lines_to_network, table_to_network
 from streetloom.plans.network import Network, NetworkBuild
 from streetloom.session import build_session
-from streetloom.settings import FEED_SETTINGS, LAYER_SETTINGS, Settings
+from streetloom.settings import FEED_SETTINGS, LAYER_SETTINGS, WORLD_SETTINGS, Settings
 from streetloom.sources.feed_files import FeedFolders
 from streetloom.sources.store import TableStore
 
@@ -19,6 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 __all__ = [
     "FEED_SETTINGS",
     "LAYER_SETTINGS",
+    "WORLD_SETTINGS",
     "FeedFolders",
     "Network",
     "NetworkBuild",
@@ -30,4 +32,6 @@ __all__ = [
     "feed_to_network",
     "folders_to_networks",
     "lines_to_network",
+    "publish_city",
+    "table_to_network",
 ]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from streetloom.functions.digests import estimate_distinct
 from streetloom.functions.fields import first_record, split_fields
 from streetloom.functions.geometry import midpoint
-from streetloom.functions.projection import Projection, project_to_own_zone
+from streetloom.functions.projection import OwnZones, Projection, is_real_place, zone_of
 from streetloom.operators.shapes import (
     DEGREE_ENDS,
     NO_SEQUENCE,
@@ -21,6 +21,7 @@ from streetloom.operators.shapes import (
     project_ends,
     shape_steps,
 )
+from streetloom.operators.skew import lookup_small
 from streetloom.operators.spatial import distinct_segments, flag_near_segments, own_cell
 from streetloom.runtime import materialize
 from streetloom.sources.records import declared_columns, table_name
@@ -107,15 +108,19 @@ def header_drift(
     )
 
 
-def suggest_srids(shapes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each feed, the UTM zone that most of its points lie in, and how many points that zone would leave out."""
-    zones = project_to_own_zone(shapes, "shape_pt_lat", "shape_pt_lon").groupBy(*by, "srid").count()
-    votes = F.expr("if(srid IS NULL, 0, count)")
-    return zones.groupBy(*by).agg(
-        F.min_by("srid", F.struct(-votes, "srid")).alias("srid"),
-        F.sum("count").alias("n_points"),
-        (F.sum("count") - F.max(votes)).alias("n_outside"),
-    )
+def choose_srids(shapes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The UTM zone that most points of each feed lie in, or the lowest of equals. Only real points of shapes vote."""
+    lat, lon = F.col("shape_pt_lat"), F.col("shape_pt_lon")
+    voters = shapes.filter(F.col("shape_id").isNotNull() & is_real_place(lat, lon))
+    votes = voters.groupBy(*by, zone_of(lat, lon).alias("srid")).count()
+    return votes.groupBy(*by).agg(F.min_by("srid", F.struct(-F.col("count"), "srid")).alias("srid"))
+
+
+def count_left_out(shapes: DataFrame, srids: DataFrame, by: Sequence[str], zones: OwnZones = OwnZones()) -> DataFrame:
+    """Each feed's ``srid``, null if it has none, its points, and how many a build in that zone leaves out."""
+    is_kept = F.col("shape_id").isNotNull() & zones.covers(F.col("shape_pt_lat"), F.col("shape_pt_lon"))
+    feeds = lookup_small(shapes, srids, by, "left").groupBy(*by, "srid")
+    return feeds.agg(F.count("*").alias("n_points"), (F.count("*") - F.count_if(is_kept)).alias("n_outside"))
 
 
 def shape_faults(shapes: DataFrame, projection: Projection) -> DataFrame:

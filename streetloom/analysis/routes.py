@@ -20,9 +20,10 @@ _LINK = list(DEGREE_ENDS)
 
 
 def collect_route_lines(lines: DataFrame, trips: DataFrame) -> DataFrame:
-    """One multi-line per route: ``parts`` in ``shape_id`` order, with their counts, length and bounding box.
+    """One multi-line per route: ``geom``, in ``shape_id`` order, with its counts, length and bounding box.
 
-    A route with too many vertices for one row goes on in rows with a higher ``sheet``.
+    ``parts`` says which shape each line is. A route with too many vertices for one row goes on in rows with a higher
+    ``sheet``.
     """
     measured = lines.select(
         F.col("line_id").alias("shape_id"),
@@ -32,14 +33,17 @@ def collect_route_lines(lines: DataFrame, trips: DataFrame) -> DataFrame:
         line_length(F.col("geom")).alias("length_m"),
     )
     used = route_shapes(trips).join(measured.select("shape_id", "part", "n_points"), "shape_id")
-    placed = scan(used, ["route_id"], ["shape_id", "part"], totals={"n_before": F.col("n_points")})
+    totals = {"n_before": F.col("n_points"), "shapes_before": F.expr("int(part = 0)")}
+    placed = scan(used, ["route_id"], ["shape_id", "part"], totals=totals)
+    in_order = F.sort_array(F.collect_list(F.struct(F.struct("shape_id", "part", "part_no").alias("label"), "geom")))
     sheet = f"n_before div {limit(lines.sparkSession, 'linePartVertices')} AS sheet"
     return (
-        placed.selectExpr("route_id", "shape_id", "part", sheet)
+        placed.selectExpr("route_id", "shape_id", "part", "shapes_before - int(part > 0) AS part_no", sheet)
         .join(measured, ["shape_id", "part"])
         .groupBy("route_id", "sheet")
         .agg(
-            F.sort_array(F.collect_list(F.struct("shape_id", "part", "geom"))).alias("parts"),
+            in_order["label"].alias("parts"),
+            in_order["geom"].alias("geom"),
             F.count_if(F.col("part") == 0).alias("n_parts"),
             *(F.sum(name).alias(name) for name in ("n_points", "length_m")),
             *(F.expr(f"{end}(array_{end}(geom.{axis})) AS {end}_{axis}") for end in ("min", "max") for axis in "xy"),

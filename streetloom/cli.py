@@ -15,7 +15,7 @@ from streetloom.plans.layers import convert_layer, export_segments
 from streetloom.plans.loading import read_feed
 from streetloom.plans.network import NetworkBuild
 from streetloom.session import build_session
-from streetloom.settings import FEED_SETTINGS, LAYER_SETTINGS, MILLIMETRE, Settings
+from streetloom.settings import FEED_SETTINGS, LAYER_SETTINGS, MILLIMETRE, WORLD_SETTINGS, Settings
 from streetloom.sources.feed_files import FeedFolders
 from streetloom.sources.layers import FORMATS
 from streetloom.sources.schemas import DEFAULT_SCHEMAS, declare
@@ -24,7 +24,7 @@ from streetloom.sources.tables import as_lines, as_links
 
 _COMMANDS = {
     "feed": "store the GTFS feed in the folder INPUT and build its network",
-    "feeds": "build one network for each folder of GTFS files under INPUT",
+    "feeds": "build one network for each folder of GTFS files under INPUT; without --srid, each in its own zone",
     "shapes": "build a network from a Parquet table of GTFS shape points",
     "lines": "build a network from a Parquet table of lines (line_id, geom)",
     "links": "repair a Parquet table of links (link_id, x1, y1, x2, y2)",
@@ -43,7 +43,6 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("input")
     common.add_argument("output", help="the folder for the network and its stages")
-    common.add_argument("--srid", type=int, required=True, help="EPSG code of the map units, such as 32618")
     common.add_argument("--snap", type=float, default=LAYER_SETTINGS.snap)
     common.add_argument("--duplicate-radius", type=float, default=LAYER_SETTINGS.duplicate_radius)
     common.add_argument("--split", choices=["nearest", "chain"], default=LAYER_SETTINGS.split)
@@ -55,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, summary in _COMMANDS.items():
         command = commands.add_parser(name, parents=[common], help=summary, description=summary)
+        command.add_argument("--srid", type=int, required=name != "feeds", help="EPSG code of the map units")
         if name != "layer":
             command.add_argument("--name", default="network", help="the name of the output table")
         if name in ("feed", "feeds", "shapes"):
@@ -68,7 +68,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    if "source_srid" in options:
+    if options.srid is None:
+        settings = WORLD_SETTINGS
+    elif "source_srid" in options:
         settings = replace(FEED_SETTINGS, projection=Projection(options.source_srid, options.srid, options.margin))
     else:
         settings = LAYER_SETTINGS.in_srid(options.srid)
@@ -84,7 +86,7 @@ def _run(spark: SparkSession, options: argparse.Namespace, settings: Settings) -
     store = TableStore(spark, options.output)
     network = _build(store, options, settings)
     if options.export:
-        properties = [name for name in ("feed_name", "link_id", "segment_id") if name in network.columns]
+        properties = [name for name in ("feed_name", "srid", "link_id", "segment_id") if name in network.columns]
         export_segments(store, network, options.srid, [options.export], properties)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _ID_FIELD = r'\A"?\s*([+-]?[0-9]+)\s*"?,'
+_ORDINATES = r"(?:[-+0-9.e,\s]++|nan|inf(?:inity)?+)++"
 _WKT_FIELD = r'\A(?:"[^"]*+"|[^,"]*+),\s*+"([^"]*+)"\s*+\z'
 
 
@@ -18,16 +19,16 @@ def to_wkt(keyword: str, *points: tuple[str, str]) -> Column:
 
 def from_wkt(text: Column, keyword: str) -> Column:
     """The ordinates of each point in WKT of the given type, with nulls for unreadable ones. Other text has none."""
-    body = F.regexp_extract(text, rf"(?i)\A\s*+{keyword}\s*+(?:ZM?|M)?\s*+\(([-+0-9.e,\s]++)\)\s*+\z", 1)
+    body = F.regexp_extract(text, rf"(?i)\A\s*+{keyword}\s*+(?:ZM?|M)?\s*+\(({_ORDINATES})\)\s*+\z", 1)
     points = F.split(body, ",")
     return F.transform(points, lambda point: F.regexp_extract_all(point, F.lit(r"\S+"), 0).try_cast("array<double>"))
 
 
-def to_geojson(geometry_type: str, coordinates: Column, *properties: str) -> Column:
+def geojson_feature(geometry_type: str, coordinates: Column, *properties: str) -> Column:
     """One GeoJSON Feature with the named columns as its properties."""
     geometry = F.struct(F.lit(geometry_type).alias("type"), coordinates.alias("coordinates"))
     members = (F.lit("Feature").alias("type"), F.struct(*properties).alias("properties"), geometry.alias("geometry"))
-    return F.to_json(F.struct(*members))
+    return F.struct(*members)
 
 
 def from_geojson(text: Column, members: str) -> Column:

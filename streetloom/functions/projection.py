@@ -1,4 +1,4 @@
-"""WGS84 degrees to UTM metres, in built-in expressions.
+"""WGS84 degrees to UTM metres and back, in built-in expressions.
 
 Uses Krüger's series to fourth order, which is good to well under a millimetre inside a zone (Karney,
 "Transverse Mercator with an accuracy of a few nanometers", Journal of Geodesy 85, 2011).
@@ -36,6 +36,21 @@ SERIES = {
     6: 61 * _N**3 / 240 - 103 * _N**4 / 140,
     8: 49561 * _N**4 / 161280,
 }
+# The series back to the conformal sphere, and from its latitude to the ellipsoid's.
+_INVERSE_SERIES = {
+    2: _N / 2 - 2 * _N**2 / 3 + 37 * _N**3 / 96 - _N**4 / 360,
+    4: _N**2 / 48 + _N**3 / 15 - 437 * _N**4 / 1440,
+    6: 17 * _N**3 / 480 - 37 * _N**4 / 840,
+    8: 4397 * _N**4 / 161280,
+}
+_LATITUDE_SERIES = {
+    2: 2 * _N - 2 * _N**2 / 3 - 2 * _N**3 + 116 * _N**4 / 45,
+    4: 7 * _N**2 / 3 - 8 * _N**3 / 5 - 227 * _N**4 / 45,
+    6: 56 * _N**3 / 15 - 136 * _N**4 / 35,
+    8: 4279 * _N**4 / 630,
+}
+# How far from the equator a point can be and still be turned back into degrees.
+_GRID_HEIGHT = 9_400_000.0
 
 
 @dataclass(frozen=True)
@@ -76,12 +91,63 @@ class Projection:
         return _to_utm(rows, lat, lon, F.when(covered, self.target_srid), x, y)
 
 
+@dataclass(frozen=True)
+class OwnZones:
+    """From WGS84 to the UTM zone in each row's column ``srid``, for feeds from many places in one table.
+
+    Points within ``reach`` degrees of the zone's central meridian are accepted, even across the zone's edge, the
+    equator or longitude 180. The placeholder (0, 0) is not.
+    """
+
+    reach: float = 6.0
+    target_srid = None
+
+    def covers(self, lat: Column, lon: Column) -> Column:
+        apart = F.abs(lon.cast("double") - (F.col("srid") % 100 * 6 - 183))
+        return is_real_place(lat, lon) & ((apart <= self.reach) | (apart >= 360 - self.reach))
+
+    def apply(self, rows: DataFrame, lat: str, lon: str, x: str = "x", y: str = "y") -> DataFrame:
+        return _to_utm(rows, lat, lon, F.when(self.covers(F.col(lat), F.col(lon)), F.col("srid")), x, y)
+
+
+def zone_of(lat: Column, lon: Column) -> Column:
+    """The SRID of the UTM zone that a point lies in. Null outside the UTM grid."""
+    on_grid = lat.between(SOUTH_LIMIT, NORTH_LIMIT) & (lon >= -180) & (lon < 180)
+    srid = F.when(lat >= 0, UTM_NORTH).otherwise(UTM_SOUTH) + 31 + F.floor(lon.cast("double") / 6)
+    return F.when(on_grid, srid.cast("int"))
+
+
+def is_real_place(lat: Column, lon: Column) -> Column:
+    """True on the UTM grid, except at (0, 0), which feeds write for an unknown position."""
+    return zone_of(lat, lon).isNotNull() & ((lat != 0) | (lon != 0))
+
+
 def project_to_own_zone(rows: DataFrame, lat: str, lon: str) -> DataFrame:
     """Add ``srid``, the UTM zone that each point lies in, and ``x, y`` in that zone. Null outside the UTM grid."""
-    latitude, longitude = F.col(lat), F.col(lon).cast("double")
-    on_grid = latitude.between(SOUTH_LIMIT, NORTH_LIMIT) & (longitude >= -180) & (longitude < 180)
-    srid = F.when(latitude >= 0, UTM_NORTH).otherwise(UTM_SOUTH) + 31 + F.floor(longitude / 6)
-    return _to_utm(rows.withColumn("srid", F.when(on_grid, srid.cast("int"))), lat, lon, F.col("srid"), "x", "y")
+    return _to_utm(rows.withColumn("srid", zone_of(F.col(lat), F.col(lon))), lat, lon, F.col("srid"), "x", "y")
+
+
+def is_on_grid(x: str, y: str, srid: int) -> Column:
+    """True for the points of the UTM zone ``srid`` that :func:`to_degrees` can take."""
+    from_equator = FALSE_NORTHING_SOUTH - F.col(y) if srid > UTM_SOUTH else F.col(y)
+    return F.col(x).between(0, 2 * FALSE_EASTING) & from_equator.between(0, _GRID_HEIGHT)
+
+
+def to_degrees(rows: DataFrame, x: str, y: str, srid: int) -> DataFrame:
+    """Replace the metres ``x`` and ``y`` in the UTM zone ``srid`` by longitude and latitude."""
+    meridian = Projection(WGS84, srid).target_srid % 100 * 6 - 183
+    north = " + ".join(f"{c!r}D * sin({k} * _xi) * cosh({k} * _eta)" for k, c in _INVERSE_SERIES.items())
+    east = " + ".join(f"{c!r}D * cos({k} * _xi) * sinh({k} * _eta)" for k, c in _INVERSE_SERIES.items())
+    bulge = " + ".join(f"{c!r}D * sin({k} * _chi)" for k, c in _LATITUDE_SERIES.items())
+    northing = F.col(y) - (FALSE_NORTHING_SOUTH if srid > UTM_SOUTH else 0.0)
+    longitude = F.expr(f"pmod({meridian + 180} + degrees(atan2(sinh(_v), cos(_u))), 360) - 180")
+    return (
+        rows.withColumns({"_xi": northing / SCALED_RADIUS, "_eta": (F.col(x) - FALSE_EASTING) / SCALED_RADIUS})
+        .withColumns({"_u": F.expr(f"_xi - ({north})"), "_v": F.expr(f"_eta - ({east})")})
+        .withColumn("_chi", F.expr("asin(sin(_u) / cosh(_v))"))
+        .withColumns({x: longitude, y: F.expr(f"degrees(_chi + {bulge})")})
+        .drop("_xi", "_eta", "_u", "_v", "_chi")
+    )
 
 
 def _to_utm(rows: DataFrame, lat: str, lon: str, srid: Column, x: str, y: str) -> DataFrame:

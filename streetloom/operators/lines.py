@@ -26,6 +26,12 @@ def assemble_lines(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lines.filter(new_vertices() > 0)
 
 
+def whole_lines(lines: DataFrame) -> DataFrame:
+    """``(line_id, geom)`` with one row for each line however long, for readers that know nothing of parts."""
+    own = F.expr("struct(part, slice(geom, if(part > 0, 2, 1), size(geom)) AS geom)")
+    return lines.groupBy("line_id").agg(F.flatten(F.sort_array(F.collect_list(own))["geom"]).alias("geom"))
+
+
 def new_vertices() -> Column:
     """How many vertices a part adds to its line."""
     return F.expr("bigint(size(geom) - if(part > 0, 1, 0))")

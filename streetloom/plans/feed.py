@@ -9,13 +9,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetloom.analysis.feed_quality import choose_srids, count_left_out
 from streetloom.analysis.timetable import trip_arrivals
-from streetloom.functions.projection import Projection
+from streetloom.functions.projection import WGS84, OwnZones, Projection
 from streetloom.functions.times import TIME_PATTERN, duration
 from streetloom.operators.shapes import BUS, shapes_of_route_type
+from streetloom.operators.skew import lookup_small
 from streetloom.plans.loading import FEED, load_whole_feeds
 from streetloom.plans.network import NetworkBuild
-from streetloom.runtime import run_together
+from streetloom.runtime import materialize, run_together, scratch_scope
 from streetloom.settings import FEED_SETTINGS, Settings
 from streetloom.sources.feed_files import FeedFolders
 from streetloom.sources.store import TableStore
@@ -43,13 +45,14 @@ def feed_to_network(
 ) -> DataFrame:
     """Store a feed with its geometry, and build the network ``output`` from its shapes.
 
-    Each step starts only when the one before it has succeeded.
+    The feed's tables change at the same moment, and the build starts only once they have.
     """
     if output in feed:
         raise ValueError(f"the output cannot take the name of the feed's table {output!r}")
     projection = Projection(source_srid, target_srid, settings.projection.margin)
     build = NetworkBuild(store, replace(settings, projection=projection))
-    lines, _ = run_together(store.spark, [partial(add_geometry, build, feed), partial(store_feed, store, feed)])
+    with store.transaction():
+        lines, _ = run_together(store.spark, [partial(add_geometry, build, feed), partial(store_feed, store, feed)])
     return build.from_lines(lines, output)
 
 
@@ -57,7 +60,8 @@ def add_geometry(build: NetworkBuild, feed: Feed) -> DataFrame:
     """Store ``projected_shapes``, ``projected_stops`` and ``route_lines`` in the build's SRID, and return the last."""
     store, projection = build.store, build.settings.projection
     points = (partial(store_points, store, table, feed[table], projection) for table in DEGREE_COLUMNS)
-    return run_together(store.spark, [partial(build.route_lines, feed["shapes"]), *points])[0]
+    with store.transaction():
+        return run_together(store.spark, [partial(build.route_lines, feed["shapes"]), *points])[0]
 
 
 def route_type_network(
@@ -75,27 +79,46 @@ def route_type_lines(build: NetworkBuild, feed: Feed, route_type: int = BUS) ->
 
 
 def folders_to_networks(
-    store: TableStore, folders: FeedFolders, output: str, settings: Settings = FEED_SETTINGS
+    store: TableStore,
+    folders: FeedFolders,
+    output: str,
+    settings: Settings = FEED_SETTINGS,
+    srids: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Load many feeds and build a separate network for each, all in one set of jobs.
 
     Rejected feeds are listed in ``rejected_feeds`` and give no segments. In every table, only the rows of the
-    feeds among the folders are replaced.
+    feeds among the folders are replaced, and all tables change at the same moment.
+
+    With ``WORLD_SETTINGS`` each feed is built in its own UTM zone, or in the one that ``srids`` gives for its name.
+    Every row with geometry then has its ``srid``, and ``feed_zones`` says how many points each feed lost and which
+    feeds have no zone.
     """
-    report = load_whole_feeds(store, folders)
-    shapes, stops = (store.read(table).join(report, FEED, "left_semi") for table in ("shapes", "stops"))
-    build = NetworkBuild(TableStore(store.spark, (store.root / "stages").uri), settings, by=FEED)
-    lines = build.route_lines(shapes)
-    replace_feeds = partial(store.merge, on=FEED, replaced=report, srid=settings.projection.target_srid)
-    run_together(
-        store.spark,
-        [
-            partial(replace_feeds, "route_lines", lines),
-            partial(replace_feeds, "projected_stops", settings.projection.apply(stops, *DEGREE_COLUMNS["stops"])),
-            partial(store.merge, "rejected_feeds", report.filter("NOT loaded").select(*FEED).distinct(), FEED, report),
-        ],
-    )
-    return replace_feeds(output, build.number_segments(build.network_of(lines)))
+    projection = settings.projection
+    has_own_zones = isinstance(projection, OwnZones)
+    if srids and not has_own_zones:
+        raise ValueError("SRIDs for single feeds need settings with own zones")
+    with store.transaction(), scratch_scope():
+        report = load_whole_feeds(store, folders)
+        replace_feeds = partial(store.merge, on=FEED, replaced=report)
+        shapes, stops = (store.read_keys(table, report.select(*FEED)) for table in DEGREE_COLUMNS)
+        jobs = [partial(replace_feeds, "rejected_feeds", report.filter("NOT loaded").select(*FEED).distinct())]
+        if has_own_zones:
+            zones = materialize(_feed_zones(report, shapes, srids or {}))
+            losses = zones.join(count_left_out(shapes, zones, FEED, projection).drop("srid"), FEED, "left")
+            jobs.append(partial(replace_feeds, "feed_zones", losses.fillna(0, ["n_points", "n_outside"])))
+            shapes, stops = (lookup_small(rows, zones, FEED) for rows in (shapes, stops))
+
+        stages = TableStore(store.spark, (store.root / "stages").uri)
+        build = NetworkBuild(stages, settings, by=[*FEED, "srid"] if has_own_zones else FEED)
+        lines = build.route_lines(shapes)
+        replace_geometry = partial(replace_feeds, srid=projection.target_srid)
+        jobs += [
+            partial(replace_geometry, "route_lines", lines),
+            partial(replace_geometry, "projected_stops", projection.apply(stops, *DEGREE_COLUMNS["stops"])),
+            lambda: replace_geometry(output, build.number_segments(build.network_of(lines))),
+        ]
+        return run_together(store.spark, jobs)[-1]
 
 
 def store_points(store: TableStore, table: str, rows: DataFrame, projection: Projection) -> DataFrame:
@@ -114,7 +137,8 @@ def store_feed(store: TableStore, feed: Feed) -> dict[str, DataFrame]:
     faults = [_unreadable_times(table, rows) for table, rows in feed.items() if _text_times(rows)]
     if faults:
         jobs["unreadable_times"] = partial(store.write, "unreadable_times", reduce(DataFrame.unionByName, faults))
-    stored = dict(zip(jobs, run_together(store.spark, jobs.values())))
+    with store.transaction():
+        stored = dict(zip(jobs, run_together(store.spark, jobs.values())))
     if {"trips", "stop_times"} <= stored.keys():
         publish_arrivals(stored["trips"], stored["stop_times"])
     return {table: stored[table] for table in feed}
@@ -126,6 +150,14 @@ def publish_arrivals(trips: DataFrame, stop_times: DataFrame, view: str = ARRIVA
     return trips.sparkSession.table(view)
 
 
+def _feed_zones(report: DataFrame, shapes: DataFrame, given: Mapping[str, int]) -> DataFrame:
+    """The ``srid`` of every loaded feed, null for one that has no real points and was given none."""
+    checked = (F.lit(value) for name, srid in given.items() for value in (name, Projection(WGS84, srid).target_srid))
+    fixed = F.try_element_at(F.create_map(*checked), F.col("feed_name")) if given else F.lit(None)
+    feeds = report.filter("loaded").select(*FEED).distinct().join(choose_srids(shapes, FEED), FEED, "left")
+    return feeds.withColumn("srid", F.coalesce(fixed, "srid"))
+
+
 def _text_times(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if name in TIME_COLUMNS and kind == "string"]
 

@@ -4,26 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetloom.functions.geometry import ENDS
-from streetloom.plans.network import NetworkBuild
-from streetloom.runtime import materialize, run_together
+from streetloom.functions.projection import WGS84, is_on_grid, to_degrees
+from streetloom.plans.network import Network, NetworkBuild
+from streetloom.runtime import materialize, run_together, scratch_scope
 from streetloom.settings import LAYER_SETTINGS, Settings
 from streetloom.sources.layers import (
     FORMATS,
     POINT,
     SEGMENT,
     Geometry,
+    export_collections,
     export_layer,
     judge_features,
     read_export,
     read_feature_files,
 )
 from streetloom.sources.store import TableStore
-from streetloom.sources.tables import as_lines, read_lines
+from streetloom.sources.tables import as_lines, as_parts, read_lines
+
+_NODE = Geometry(POINT.name, SEGMENT.points[:1])
 
 
 def lines_to_network(
@@ -33,6 +38,28 @@ def lines_to_network(
     return NetworkBuild(store, settings.in_srid(srid)).from_lines(read_lines(store.spark, table), output)
 
 
+def table_to_network(
+    store: TableStore,
+    table: str,
+    output: str,
+    srid: int,
+    id_column: str | None = None,
+    settings: Settings = LAYER_SETTINGS,
+) -> DataFrame:
+    """Turn any table of lines or multi-lines, named in the store or else in the catalog, into the network ``output``.
+
+    Each segment has the ``part_no`` that it came from, and the value of ``id_column`` if there is one.
+    """
+    source = store.read(table) if "`" not in table and store.info(table) else store.spark.table(table)
+    build = NetworkBuild(store, settings.in_srid(srid))
+    origin = [F.col("line_id.id").alias(id_column)] if id_column else []
+    with scratch_scope():
+        segments = build.with_origin(build.number_segments(build.network_of(materialize(as_parts(source, id_column)))))
+        part_no = F.col("line_id.part_no").cast("long").alias("part_no")
+        rows = segments.select("link_id", *origin, part_no, "segment_id", "new_id", *ENDS)
+        return store.write(output, rows, srid=srid)
+
+
 def import_layer(store: TableStore, features: DataFrame, srid: int) -> DataFrame:
     """Replace the tables ``links`` and ``rejected_features``, and return every feature with its status."""
     judged = judge_features(features)
@@ -65,6 +92,32 @@ def export_segments(
     return _export(store, "segments", rows, SEGMENT, properties, srid, formats)
 
 
+def export_map_layers(store: TableStore, network: Network, srid: int) -> DataFrame:
+    """Export nodes and segments as GeoJSON files that mapping software places correctly, in metres and in degrees.
+
+    The folders are ``nodes_<srid>``, ``segments_<srid>`` and the same with 4326. Features too far outside the zone
+    to have degrees are listed in ``<layer>_without_degrees``. Returns the features as read back from the files.
+    """
+    layers = {
+        "nodes": (network.nodes.selectExpr("node_id AS node_idx", "x AS x1", "y AS y1"), _NODE, ["node_idx"]),
+        "segments": (materialize(network.segments), SEGMENT, ["link_id", "segment_id"]),
+    }
+
+    def export(layer: str, system: int) -> DataFrame:
+        rows, geometry, properties = layers[layer]
+        if system != srid:
+            has_degrees = reduce(and_, (is_on_grid(*point, srid) for point in geometry.points))
+            store.write(f"{layer}_without_degrees", rows.filter(~has_degrees).select(*properties))
+            store.warn_if_any(f"{layer}_without_degrees", f"{layer} lie too far outside their zone to have degrees")
+            rows = reduce(lambda own, point: to_degrees(own, *point, srid), geometry.points, rows.filter(has_degrees))
+        features = export_collections(store, f"{layer}_{system}", rows, geometry, properties, system)
+        return features.withColumns({"layer_name": F.lit(layer), "feature_id": F.col(properties[-1]).cast("string")})
+
+    copies = run_together(store.spark, [partial(export, layer, system) for layer in layers for system in (srid, WGS84)])
+    features = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), copies)
+    return features.select("layer_name", "srid", "feature_id", *ENDS)
+
+
 def convert_layer(
     spark: SparkSession,
     input_folder: str,

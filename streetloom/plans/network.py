@@ -10,7 +10,7 @@ Every stage is a named table in a :class:`~streetloom.sources.store.TableStore`:
 - ``endpoints``: both ends of every link, numbered
 - ``endpoint_clusters``: the node of each endpoint position, if the settings merge close ends
 - ``nodes``: endpoints collapsed by position or by cluster
-- ``endpoint_links``: the links near the endpoints of each node
+- ``node_links``: the links near each node; the view ``endpoint_links`` spells them out for each of its endpoints
 - ``dropped_links``: links that hold fewer than two nodes and so give no segment
 
 A stage that fails raises at once, and later stages do not run.
@@ -44,7 +44,7 @@ from streetloom.operators.nodes import (
 from streetloom.operators.ordering import number_rows
 from streetloom.operators.shapes import route_lines
 from streetloom.operators.splitting import drop_repeated_segments, segment_id, split_at_nearest, split_in_order
-from streetloom.runtime import run_together
+from streetloom.runtime import run_together, scratch_scope
 from streetloom.settings import Settings
 from streetloom.sources.store import TableStore
 
@@ -152,7 +152,7 @@ class NetworkBuild:
             members = self._stage("endpoint_clusters", lambda: cluster_endpoints(endpoints, *density, by), density)
             nodes = self._stage("nodes", lambda: collapse_clusters(members, by))
             find_held = partial(clusters_on_links, members, nodes, links, settings.snap, by)
-        return endpoints, nodes, self._stage("endpoint_links", find_held, settings.snap)
+        return endpoints, nodes, self._stage("node_links", find_held, settings.snap)
 
     def network_of(self, lines: DataFrame) -> Network:
         """:meth:`simplify`, then :meth:`repair`."""
@@ -177,13 +177,24 @@ class NetworkBuild:
         self.store.warn_if_any("dropped_links", "links hold fewer than two nodes and give no segment")
         return dropped
 
+    def endpoint_links(self, endpoints: DataFrame, held: DataFrame) -> DataFrame:
+        """``(endpoint_id, link_id)`` for the links near each endpoint's node.
+
+        These rows grow with the square of the links that meet in a point, so they are a view and not a table.
+        """
+        place = [*self.by, "x", "y"]
+        if self.settings.collapse == "cluster":
+            members = self._stages["endpoint_clusters"].select(*place, "node_id")
+            held = members.join(held.drop("x", "y"), [*self.by, "node_id"])
+        return endpoints.drop("link_id").join(held, place).select(*self.by, "endpoint_id", "link_id")
+
     def number_segments(self, network: Network) -> DataFrame:
         """The output rows ``(link_id, segment_id, new_id, x1, y1, x2, y2)``, with ``new_id`` counting from 0.
 
         The tables that only serve to explain the output, ``endpoints`` and ``dropped_links``, are stored meanwhile.
         """
         rows = network.segments.drop("from_node", "to_node", "is_split")
-        numbered, *_ = run_together(
+        numbered, endpoints, _ = run_together(
             self.store.spark,
             [
                 lambda: number_rows(rows, ["link_id", "pair_idx"], "new_id", self.by),
@@ -191,6 +202,7 @@ class NetworkBuild:
                 lambda: self.report_dropped(network.held),
             ],
         )
+        self.endpoint_links(endpoints, network.held).createOrReplaceTempView("endpoint_links")
         return numbered.select(*self.by, "link_id", "segment_id", "new_id", *ENDS)
 
     def publish(self, network: Network, output: str) -> DataFrame:
@@ -212,7 +224,8 @@ class NetworkBuild:
             table = self.store.read(name)
         else:
             options |= {"srid": self._srid, "fingerprint": self._fingerprint}
-            table = self.store.write(name, compute(), version=version, **options)
+            with scratch_scope():
+                table = self.store.write(name, compute(), version=version, **options)
         self._stages[name] = table
         return table
 

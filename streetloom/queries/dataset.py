@@ -20,6 +20,8 @@ from streetloom.sources.tables import as_links, read_lines, read_table
 PROJECTION = FEED_SETTINGS.projection
 SRID = PROJECTION.target_srid
 OUTPUT = "network"
+ROUTE_LAYER = "route_multi_lines"
+WORLD_FILES = "world_feed_files"
 FEED_TABLES = ("shapes", "stops", "trips", "stop_times", "routes", "calendar_dates", "frequencies")
 
 # The weekday, as yyyyMMdd, that the one-day reports describe.
@@ -51,10 +53,12 @@ class Dataset:
         names = tables or FEED_TABLES
         return dict(zip(names, run_together(self._spark, [partial(self.table, name) for name in names])))
 
-    def feed_folders(self, schemas: Schemas = DEFAULT_SCHEMAS, only: Sequence[str] = ()) -> FeedFolders:
-        """The archive table ``feed_files`` unpacked into folders, of which ``only`` some tables may be wanted."""
+    def feed_folders(
+        self, schemas: Schemas = DEFAULT_SCHEMAS, only: Sequence[str] = (), archive: str = "feed_files"
+    ) -> FeedFolders:
+        """An ``archive`` table of files unpacked into folders, of which ``only`` some tables may be wanted."""
         skip = [table for table in schemas if table not in only] if only else SKIPPED_TABLES
-        return FeedFolders(self._spark, unpack_files(self.table("feed_files")), schemas, skip)
+        return FeedFolders(self._spark, unpack_files(self.table(archive)), schemas, skip)
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetloom.analysis import feed_quality
 from streetloom.plans import feed, loading
-from streetloom.queries.dataset import Dataset
+from streetloom.queries.dataset import WORLD_FILES, Dataset
 from streetloom.sources.schemas import WEEKLY_CALENDAR_SCHEMAS
 
 
@@ -51,8 +51,8 @@ def append_stop_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def feed_srids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Work out which SRID each feed's network should be built in, from where its shape points lie."""
     data = Dataset(spark, data_dir, out_dir)
-    shapes = loading.load_good_records(data.store, data.feed_folders(only=["shapes"]))["shapes"]
-    return feed_quality.suggest_srids(shapes, loading.FEED)
+    shapes = loading.load_good_records(data.store, data.feed_folders(only=["shapes"], archive=WORLD_FILES))["shapes"]
+    return feed_quality.count_left_out(shapes, feed_quality.choose_srids(shapes, loading.FEED), loading.FEED)
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,11 @@ from streetloom.queries import common_sql as sql
 from streetloom.queries.dataset import FEED_TABLES
 from streetloom.sources.schemas import DEFAULT_SCHEMAS, WEEKLY_CALENDAR_SCHEMAS, Schemas
 
+_QUOTED = '"((?:[^"]|"")*)"?'
+_FIELD = rf"(?:{_QUOTED})?[^,\r\n]*"
 
-def checked_records(schemas: Schemas = DEFAULT_SCHEMAS) -> str:
+
+def checked_records(schemas: Schemas = DEFAULT_SCHEMAS, archive: str = "feed_files") -> str:
     """Gives declared, files, records (with the header as number 0) and checked."""
     declared = ", ".join(
         f"('{table}', {number}, '{name}', '{kind}', {size or 'NULL'}, {len(schema)})"
@@ -19,14 +22,17 @@ files AS (
     SELECT *, split_part(split_part(file_path, '/', -1), '.', 1) AS table_name,
            CASE WHEN table_name = 'agency' THEN 'skipped' WHEN table_name IN {tuple(schemas)} THEN 'load'
                 ELSE 'undeclared' END AS status
-    FROM feed_files WHERE ends_with(file_path, '.txt')),
+    FROM {archive} WHERE ends_with(file_path, '.txt')),
 records AS (
     SELECT feed_name, file_path, table_name, record_no,
-           [if(f[1] = '"', replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"'), nullif(f, ''))
-            FOR f IN regexp_extract_all(',' || record, ',((?:"[^"]*"?|[^",])*)', 1)] AS fields
+           [if(f[1] = '"',
+               replace(regexp_extract(f, '^{_QUOTED}', 1), '""', '"') || regexp_replace(f, '^{_QUOTED}', ''),
+               nullif(f, ''))
+            FOR f IN regexp_extract_all(',' || record, ',({_FIELD})', 1)] AS fields
     FROM (SELECT *, unnest(texts) AS record, generate_subscripts(texts, 1) - 1 AS record_no
           FROM (SELECT feed_name, file_path, table_name,
-                       regexp_extract_all(ltrim(file_text, chr(65279)), '(?:"[^"]*"?|[^"\r\n])+') AS texts
+                       [text FOR text IN regexp_extract_all(ltrim(file_text, chr(65279)), '{_FIELD}(?:,{_FIELD})*')
+                        IF text <> ''] AS texts
                 FROM files WHERE status = 'load'))),
 faults AS (
     SELECT DISTINCT ON (file_path, record_no) file_path, record_no,
@@ -84,18 +90,25 @@ APPEND_STOP_FILES = sql.query(
     FROM checked WHERE table_name = 'stops' AND reason IS NULL""",
 )
 
+# Needs checked. Gives zoned: every shape point with its feed's srid, and whether that zone keeps the point.
+ZONED_POINTS = """
+voters AS (
+    SELECT feed_name, fields[1] AS shape_id, try_cast(fields[2] AS FLOAT) AS lat, try_cast(fields[3] AS FLOAT) AS lon,
+           try_cast(fields[4] AS INTEGER) AS seq,
+           CASE WHEN shape_id IS NOT NULL AND (lat <> 0 OR lon <> 0) AND lat BETWEEN -80 AND 84 AND lon >= -180
+                     AND lon < 180 THEN if(lat >= 0, 32631, 32731) + floor(lon::DOUBLE / 6)::INTEGER END AS vote
+    FROM checked WHERE table_name = 'shapes' AND reason IS NULL),
+winners AS (
+    SELECT DISTINCT ON (feed_name) feed_name, vote AS srid FROM voters WHERE vote IS NOT NULL
+    GROUP BY feed_name, vote ORDER BY count(*) DESC, vote),
+zoned AS (
+    SELECT *, vote IS NOT NULL AND abs(180 - abs(lon::DOUBLE - (srid % 100 * 6 - 183))) >= 174 AS is_kept
+    FROM voters LEFT JOIN winners USING (feed_name))"""
+
 FEED_SRIDS = sql.query(
-    checked_records(),
-    """zones AS (
-        SELECT feed_name, count(*) AS n,
-               CASE WHEN lat BETWEEN -80 AND 84 AND lon >= -180 AND lon < 180
-                    THEN if(lat >= 0, 32631, 32731) + floor(lon::DOUBLE / 6)::INTEGER END AS zone
-        FROM (SELECT feed_name, fields[2]::FLOAT AS lat, fields[3]::FLOAT AS lon
-              FROM checked WHERE table_name = 'shapes' AND reason IS NULL)
-        GROUP BY feed_name, zone)""",
-    """SELECT feed_name, any_value(zone ORDER BY n DESC, zone) AS srid, sum(n)::BIGINT AS n_points,
-           n_points - coalesce(max(n) FILTER (zone IS NOT NULL), 0) AS n_outside
-    FROM zones GROUP BY feed_name""",
+    checked_records(archive="world_feed_files"),
+    ZONED_POINTS,
+    "SELECT feed_name, srid, count(*) AS n_points, count(*) FILTER (NOT is_kept) AS n_outside FROM zoned GROUP BY ALL",
 )
 
 HEADER_DRIFT = sql.query(

@@ -39,6 +39,12 @@ def export_segments(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return layers.export_segments(data.store, data.layer_network(dense_ids=False).segments, SRID)
 
 
+def export_map_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the repaired link layer as map files that name their coordinate system, and read them back."""
+    data = Dataset(spark, data_dir, out_dir)
+    return layers.export_map_layers(data.store, data.layer_network(), SRID)
+
+
 def convert_layer_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean a line layer from files to files: import, simplify, repair and export."""
     folder = unpack_features(Dataset(spark, data_dir).table("layer_features"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import replace
 from functools import reduce
@@ -9,13 +10,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetloom.analysis import routes
 from streetloom.functions.geometry import ENDS
 from streetloom.operators.merging import chain_places
-from streetloom.plans import feed, layers
+from streetloom.plans import catalog, feed, layers
 from streetloom.plans.network import BuildStopped, NetworkBuild
-from streetloom.queries.dataset import OUTPUT, PROJECTION, SRID, Dataset
-from streetloom.runtime import run_together
-from streetloom.settings import FEED_SETTINGS, LAYER_SETTINGS, MILLIMETRE
+from streetloom.queries.dataset import OUTPUT, PROJECTION, ROUTE_LAYER, SRID, WORLD_FILES, Dataset
+from streetloom.runtime import materialize, run_together
+from streetloom.settings import FEED_SETTINGS, LAYER_SETTINGS, MILLIMETRE, WORLD_SETTINGS
 
 
 def feed_to_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,6 +32,23 @@ def feed_folders_to_networks(spark: SparkSession, data_dir: str, out_dir: str |
     return feed.folders_to_networks(data.store, data.feed_folders(), OUTPUT)
 
 
+def feed_networks_in_own_zones(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, srids: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Build the networks of towns all over the world in one run, each in its own UTM zone or the one in ``srids``."""
+    data = Dataset(spark, data_dir, out_dir)
+    return feed.folders_to_networks(data.store, data.feed_folders(archive=WORLD_FILES), OUTPUT, WORLD_SETTINGS, srids)
+
+
+def publish_city_database(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, city: str = "city"
+) -> DataFrame:
+    """Publish a feed and its network as the database ``city``, and list what a second session finds there."""
+    data = Dataset(spark, data_dir, out_dir)
+    catalog.publish_city(data.store, data.feed(), city, OUTPUT, SRID)
+    return materialize(catalog.describe_database(spark.newSession(), city), spark)
+
+
 def bus_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the network from bus routes only, since other modes do not follow streets."""
     data = Dataset(spark, data_dir, out_dir)
@@ -51,6 +70,13 @@ def lines_to_network(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return layers.lines_to_network(data.store, data.view("line_layer"), OUTPUT, SRID)
 
 
+def multilines_to_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the stored layer of one multi-line per route into a network whose segments know their route and part."""
+    data = Dataset(spark, data_dir, out_dir)
+    data.store.write(ROUTE_LAYER, routes.collect_route_lines(data.route_lines(), data.table("trips")), srid=SRID)
+    return layers.table_to_network(data.store, ROUTE_LAYER, OUTPUT, SRID, "route_id", FEED_SETTINGS)
+
+
 def chop_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut lines into numbered two-point links that remember their line and position."""
     data = Dataset(spark, data_dir, out_dir)

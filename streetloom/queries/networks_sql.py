@@ -1,6 +1,7 @@
 """The network builds in plain SQL."""
 
 from streetloom.queries import common_sql as sql
+from streetloom.queries.dataset import FEED_TABLES
 
 _OUTPUT = "SELECT link_id, segment_id, new_id, x1, y1, x2, y2 FROM segments"
 
@@ -12,6 +13,29 @@ BUS_NETWORK = sql.query(sql.BUS_SHAPE_ROWS, sql.FEED_NETWORK, _OUTPUT)
 
 LINES_TO_NETWORK = sql.query(sql.LAYER_VERTICES, sql.LINES_NETWORK, _OUTPUT)
 
+MULTILINES_TO_NETWORK = sql.query(
+    sql.SHAPES,
+    """parts AS (
+        SELECT shape_id, [route_id, row_number() OVER (PARTITION BY route_id ORDER BY shape_id) - 1] AS line_id
+        FROM (SELECT DISTINCT route_id, shape_id FROM trips SEMI JOIN points USING (shape_id) WHERE route_id NOT NULL)),
+    vertices AS (SELECT line_id, pos, x, y FROM parts JOIN points USING (shape_id))""",
+    *(sql.chopped(), sql.SIMPLIFIED, sql.held(), sql.nearest_cuts(0.001)),
+    """SELECT link_id, line_id[1] AS route_id, line_id[2] AS part_no, segment_id, new_id, s.x1, s.y1, s.x2, s.y2
+    FROM segments s JOIN links USING (link_id)""",
+)
+
+PUBLISH_CITY_DATABASE = sql.query(
+    "shape_rows AS (FROM shapes)",
+    sql.FEED_NETWORK,
+    """SELECT 'network' AS object_name, 'table' AS kind, count(*) AS n_rows, 32618 AS srid FROM segments
+    UNION ALL SELECT 'route_lines', 'table', count(DISTINCT shape_id), 32618 FROM points
+    UNION ALL SELECT 'trip_arrivals', 'view', count(*), NULL FROM trips JOIN stop_times USING (trip_id)"""
+    + "".join(
+        f" UNION ALL SELECT '{name}', 'table', count(*), if('{name}' IN ('shapes', 'stops'), 32618, NULL) FROM {name}"
+        for name in FEED_TABLES
+    ),
+)
+
 CHOP_LINES = sql.query(sql.LAYER_VERTICES, sql.chopped(), "FROM raw_links")
 
 SIMPLIFY_LINKS = sql.query(

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streetloom.analysis import routes, timetable
-from streetloom.queries.dataset import PROJECTION, REPORT_DATE, SRID, Dataset
+from streetloom.queries.dataset import PROJECTION, REPORT_DATE, ROUTE_LAYER, SRID, Dataset
 
 
 def collect_route_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one multi-line per route for mapping, and give its size and bounding box."""
     data = Dataset(spark, data_dir, out_dir)
     multi_lines = routes.collect_route_lines(data.route_lines(), data.table("trips"))
-    return routes.summarise_route_lines(data.store.write("route_multi_lines", multi_lines, srid=SRID))
+    return routes.summarise_route_lines(data.store.write(ROUTE_LAYER, multi_lines, srid=SRID))
 
 
 def link_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 from typing import Literal
 
-from streetloom.functions.projection import Projection
+from streetloom.functions.projection import OwnZones, Projection
 
 MILLIMETRE = 0.001
 
@@ -28,7 +28,7 @@ class Settings:
         merge: join lines end to end before chopping them, so that links run one way along each street.
     """
 
-    projection: Projection = field(default_factory=Projection)
+    projection: Projection | OwnZones = field(default_factory=Projection)
     duplicate_radius: float = 0.25
     snap: float = 0.4
     collapse: Literal["exact", "cluster"] = "exact"
@@ -57,3 +57,6 @@ LAYER_SETTINGS = Settings()
 
 FEED_SETTINGS = Settings(tie=MILLIMETRE)
 """Defaults for feeds, whose coordinates come out of the projection."""
+
+WORLD_SETTINGS = replace(FEED_SETTINGS, projection=OwnZones())
+"""Defaults for a folder of feeds from many places, each to be built in its own UTM zone."""

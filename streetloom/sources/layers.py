@@ -1,15 +1,17 @@
-"""Exchanging layers with mapping software, as GeoJSON with one feature per line or as CSV with a WKT column."""
+"""Exchanging layers with mapping software, as GeoJSON in lines or collections, or as CSV with a WKT column."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetloom.functions.features import from_geojson, from_wkt, parse_line_features, to_geojson, to_wkt
+from streetloom.functions.features import from_geojson, from_wkt, geojson_feature, parse_line_features, to_wkt
 from streetloom.functions.geometry import is_closed, is_finite
+from streetloom.functions.projection import WGS84
 from streetloom.operators.ordering import number_rows
 from streetloom.operators.skew import lookup
 from streetloom.runtime import materialize, new_folder
@@ -17,6 +19,8 @@ from streetloom.sources.store import TableStore
 
 FORMATS = ("geojson", "wkt")
 
+_FEATURES_PER_FILE = 10_000
+
 
 class Geometry(NamedTuple):
     """A geometry type, with the columns that hold each of its points."""
@@ -24,6 +28,14 @@ class Geometry(NamedTuple):
     name: str
     points: tuple[tuple[str, str], ...]
 
+    def feature(self, properties: Sequence[str]) -> Column:
+        points = [F.array(*point) for point in self.points]
+        return geojson_feature(self.name, F.array(*points) if len(points) > 1 else points[0], *properties)
+
+    def ordinates(self, points: Column) -> dict[str, Column]:
+        """This type's columns, from an array of points."""
+        return {name: points[i][axis] for i, point in enumerate(self.points) for axis, name in enumerate(point)}
+
 
 POINT = Geometry("Point", (("x", "y"),))
 SEGMENT = Geometry("LineString", (("x1", "y1"), ("x2", "y2")))
@@ -40,9 +52,7 @@ def export_layer(
 ) -> None:
     """Replace the folder of features ``name``, recording its SRID and what is needed to read it back."""
     if file_format == "geojson":
-        points = [F.array(*point) for point in geometry.points]
-        feature = to_geojson(geometry.name, points[0] if geometry == POINT else F.array(*points), *properties)
-        records, container = rows.select(feature.alias("value")), "text"
+        records, container = rows.select(F.to_json(geometry.feature(properties)).alias("value")), "text"
     elif file_format == "wkt":
         text = to_wkt(geometry.name.upper(), *geometry.points)
         records, container = rows.select(*properties, text.alias("wkt")), "csv"
@@ -65,10 +75,33 @@ def read_export(store: TableStore, name: str) -> DataFrame:
         parsed = records.select(from_geojson(F.col("value"), members).alias("feature")).select(
             "feature.properties.*", (F.array(coordinates) if geometry == POINT else coordinates).alias("points")
         )
-    ordinates = {
-        column: F.col("points")[i][axis] for i, point in enumerate(geometry.points) for axis, column in enumerate(point)
-    }
-    return parsed.withColumns(ordinates).drop("points")
+    return parsed.withColumns(geometry.ordinates(F.col("points"))).drop("points")
+
+
+def export_collections(
+    store: TableStore, name: str, rows: DataFrame, geometry: Geometry, properties: Sequence[str], srid: int
+) -> DataFrame:
+    """Replace the folder ``name`` by files that are each a whole FeatureCollection, and return what they hold.
+
+    Unless its coordinates are WGS84 degrees, a file names its system in a ``crs`` member. The returned ``srid`` is
+    taken from there.
+    """
+    n_files = max(1, ceil(rows.count() / _FEATURES_PER_FILE))
+    features = rows.select(F.pmod(F.hash(*properties), F.lit(n_files)).alias("file"), geometry.feature(properties))
+    # A row without a feature sees to it that even an empty layer has a valid file.
+    features = features.toDF("file", "feature").unionByName(store.spark.sql("SELECT 0 AS file"), True)
+    system = F.struct(F.lit(f"urn:ogc:def:crs:EPSG::{srid}").alias("name"))
+    crs = F.when(F.lit(srid != WGS84), F.struct(F.lit("name").alias("type"), system.alias("properties")))
+    collections = features.groupBy("file").agg(
+        F.lit("FeatureCollection").alias("type"), crs.alias("crs"), F.collect_list("feature").alias("features")
+    )
+    files = store.write(name, collections.drop("file"), file_format="json", rows_per_file=1, srid=srid)
+
+    named = F.coalesce(F.substring_index("crs.properties.name", ":", -1).cast("int"), F.lit(WGS84))
+    coordinates = F.col("geometry.coordinates")
+    ordinates = geometry.ordinates(coordinates if len(geometry.points) > 1 else F.array(coordinates))
+    read_back = files.select(named.alias("srid"), F.inline("features")).withColumns(ordinates)
+    return read_back.select("srid", "properties.*", *ordinates)
 
 
 def judge_features(features: DataFrame) -> DataFrame:
@@ -79,9 +112,7 @@ def judge_features(features: DataFrame) -> DataFrame:
     ``loaded``. Loaded features have their ``link_id`` and ``geom``; heights and other properties are ignored.
     """
     points, geom = F.col("points"), F.col("geom")
-    is_line = (F.size(points) >= 2) & F.forall(
-        points, lambda point: F.size(point).between(2, 4) & is_finite(F.get(point, 0), F.get(point, 1))
-    )
+    is_line = (F.size(points) >= 2) & F.forall(points, lambda point: is_finite(F.get(point, 0), F.get(point, 1)))
     fault = F.when(geom.isNull(), "bad_geometry").when(is_closed(geom), "closed").when(F.isnull("link_id"), "bad_id")
     parsed = materialize(
         parse_line_features(features)

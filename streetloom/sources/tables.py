@@ -24,9 +24,7 @@ def as_lines(table: DataFrame, id_column: str = "line_id") -> DataFrame:
 
     Vertices without finite coordinates are left out. A table without such columns is refused.
     """
-    geom = table.schema["geom"].dataType if "geom" in table.columns else None
-    vertex = geom.elementType if isinstance(geom, ArrayType) else None
-    if not (isinstance(vertex, StructType) and {"x", "y"} <= set(vertex.names)):
+    if _nesting(table) != 1:
         raise ValueError("a line table needs a column 'geom' of type array<struct<x, y>>")
     if id_column not in table.columns:
         raise ValueError(f"a line table needs an id column {id_column!r}")
@@ -38,6 +36,35 @@ def as_lines(table: DataFrame, id_column: str = "line_id") -> DataFrame:
     )
 
 
+def as_parts(table: DataFrame, id_column: str | None = None) -> DataFrame:
+    """Any table with lines or multi-lines in ``geom`` as :func:`as_lines`, with each part a line of its own.
+
+    ``line_id`` is a struct of the row's ``id``, the ``part_no`` and a ``digest`` of the vertices. So ids may be null,
+    repeated or absent, and lines still have an order that does not depend on that of the rows. A route layer that
+    goes on over several rows says in its columns ``sheet`` and ``parts`` how they belong together.
+    """
+    if _nesting(table) not in (1, 2):
+        raise ValueError("a line table needs a column 'geom' of lines, array<struct<x, y>>, or of arrays of them")
+    if id_column and id_column not in table.columns:
+        raise ValueError(f"the table has no id column {id_column!r}")
+    row_id = (F.col(id_column) if id_column else F.lit(0)).alias("id")
+    if {"sheet", "parts"} <= set(table.columns):
+        pieces = table.select(row_id, F.inline(F.arrays_zip("parts", "geom")))
+        return as_lines(pieces.select(F.struct("id", "parts.part_no").alias("line_id"), "parts.part", "geom"))
+    parts = F.posexplode(F.array("geom") if _nesting(table) == 1 else "geom").alias("part_no", "geom")
+    line_id = F.struct("id", "part_no", F.md5(F.to_json("geom")).alias("digest")).alias("line_id")
+    drawn = table.select(row_id, parts).filter("size(geom) > 1")
+    return as_lines(drawn.select(line_id, "geom").dropDuplicates(["line_id"]))
+
+
 def as_links(table: DataFrame) -> DataFrame:
     """The rows ``(link_id, x1, y1, x2, y2)`` that have four finite coordinates. The ids must be unique."""
     return table.select("link_id", *ENDS).filter(is_finite(*ENDS))
+
+
+def _nesting(table: DataFrame) -> int:
+    """In how many arrays the vertices of ``geom`` lie, or 0 if the table has no such column."""
+    kind, depth = table.schema["geom"].dataType if "geom" in table.columns else None, 0
+    while isinstance(kind, ArrayType):
+        kind, depth = kind.elementType, depth + 1
+    return depth if isinstance(kind, StructType) and {"x", "y"} <= set(kind.names) else 0

@@ -8,7 +8,11 @@ from pathlib import Path
 import pytest
 
 from streetloom.functions.geometry import ENDS
-from streetloom.plans.layers import convert_layer, export_segments, import_layer
+from streetloom.functions.projection import OwnZones, to_degrees
+from streetloom.plans.layers import convert_layer, export_map_layers, export_segments, import_layer, table_to_network
+from streetloom.plans.network import NetworkBuild
+from streetloom.settings import LAYER_SETTINGS
+from streetloom.sources.tables import as_parts
 from tests.helpers import LINKS, frame, rows_of
 
 
@@ -23,6 +27,9 @@ FEATURES = [
     ("wkt", '1,"linestring Z( 0 0 9 ,3E0  4.0 9)"', "loaded"),
     ("geojson", feature(1, LINE), "repeated_id"),
     ("geojson", feature(2**63 - 1, [[0, 0, 5], [3, 4, 5]]), "loaded"),
+    ("wkt", '20,"LINESTRING Z (0 0 NaN, 3 4 -Infinity)"', "loaded"),
+    ("geojson", feature(21, [[0, 0, 1, 2, 3], [3, 4, 1, 2, 3]]), "loaded"),
+    ("wkt", '22,"LINESTRING (0 0, NaN 4)"', "bad_geometry"),
     ("geojson", feature(None, [[0, 0, 1], [0, 0, 2]]), "closed"),
     *(("geojson", feature(link_id, LINE), "bad_id") for link_id in (None, "7", "L-7", 7.5, 2**63, True)),
     *(("wkt", f'{link_id},"LINESTRING(0 0,3 4)"', "bad_id") for link_id in ("", "L-7", "7.5", 2**63)),
@@ -44,8 +51,8 @@ def test_every_feature_gets_the_first_status_that_applies(spark, store):
     features = frame(spark, rows, "feature_no long, feature_format string, feature_text string")
     judged = import_layer(store, features, 2154)
     assert rows_of(judged, "feature_no", "status") == [(number, record[2]) for number, record in enumerate(FEATURES)]
-    assert rows_of(store.read("links")) == [(link_id, [(0, 0), (3, 4)]) for link_id in (1, 2**63 - 1)]
-    assert store.info("rejected_features").n_rows == len(FEATURES) - 2
+    assert rows_of(store.read("links")) == [(link_id, [(0, 0), (3, 4)]) for link_id in (1, 20, 21, 2**63 - 1)]
+    assert store.info("rejected_features").n_rows == len(FEATURES) - 4
     assert store.info("links").properties["srid"] == 2154
 
 
@@ -71,3 +78,46 @@ def test_a_layer_is_cleaned_from_files_to_files(spark, tmp_path):
     ]
     lines = "".join(path.read_text() for path in Path(tmp_path, "out/nodes_geojson").rglob("part-*")).splitlines()
     assert sorted(json.loads(line)["geometry"]["coordinates"] for line in lines) == [[0, 0], [4, 0], [4, 6], [10, 0]]
+
+
+def test_map_files_are_whole_collections_that_name_their_system(spark, store):
+    links = frame(spark, [(1, 500_000, 4_982_950.4, 1_000_000, 4_982_950.4), (2, 0, 0, -0.125, 9)], LINKS)
+    features = export_map_layers(store, NetworkBuild(store, LAYER_SETTINGS).repair(links), 32618)
+
+    def collection(name: str) -> dict:
+        (path,) = Path(store.folders(name)[0].removeprefix("file:")).glob("part-*.json")
+        return json.loads(path.read_text())
+
+    metres, degrees = collection("segments_32618"), collection("segments_4326")
+    assert metres["crs"] == {"type": "name", "properties": {"name": "urn:ogc:def:crs:EPSG::32618"}}
+    assert (metres["type"], len(metres["features"]), list(degrees)) == ("FeatureCollection", 2, ["type", "features"])
+    (segment,) = degrees["features"]
+    assert segment["properties"] == {"link_id": 1, "segment_id": "1"}
+    assert segment["geometry"]["coordinates"][0] == pytest.approx([-75, 45], abs=1e-8)
+    assert rows_of(store.read("nodes_without_degrees")) == [(4,)]
+    assert rows_of(features.groupBy("layer_name", "srid").count()) == [
+        ("nodes", 4326, 3),
+        ("nodes", 32618, 4),
+        ("segments", 4326, 1),
+        ("segments", 32618, 2),
+    ]
+
+
+@pytest.mark.parametrize("srid", [32601, 32618, 32760])
+def test_degrees_project_back_to_the_same_metres(spark, srid):
+    points = [(x, y, x, y, srid) for x in (0, 433_000, 1_000_000) for y in (1_300_000, 5_000_000, 9_300_000)]
+    table = to_degrees(frame(spark, points, "east double, north double, a double, b double, srid int"), "a", "b", srid)
+    for row in OwnZones(reach=90).apply(table, "b", "a").collect():
+        assert (row.x, row.y) == pytest.approx((row.east, row.north), abs=1e-4)
+
+
+def test_multi_lines_without_ids_give_one_network_in_any_row_order(spark, store):
+    line = "array<struct<x double, y double>>"
+    street, side = [(0, 0), (10, 0)], [(4, 0), (4, 6)]
+    rows = [([None, [], [(1, 1)], street, [(20, 0), (30, 0)]],), ([side],), (None,), ([side],)]
+    tables = [frame(spark, some, f"geom array<{line}>") for some in (rows, rows[::-1], rows[1:])]
+    assert rows_of(as_parts(tables[0])) == rows_of(as_parts(tables[1]))
+    assert rows_of(as_parts(tables[2])) == rows_of(as_parts(frame(spark, [(side,)], f"geom {line}")))
+    tables[0].createOrReplaceTempView("drawing")
+    segments = table_to_network(store, "drawing", "streets", 32618).selectExpr("part_no", "x1 + x2", "y1 + y2")
+    assert rows_of(segments) == [(0, 8, 6), (3, 4, 0), (3, 14, 0), (4, 50, 0)]

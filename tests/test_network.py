@@ -93,7 +93,7 @@ def test_a_resumed_build_redoes_only_what_is_missing_or_changed(spark, store):
         return rows_of(build.from_shapes(frame(spark, rows, SHAPES), "streets"), "segment_id")
 
     def versions():
-        return [store.info(name).versions[0][-1] for name in ("surviving_links", "nodes", "endpoint_links", "streets")]
+        return [store.info(name).versions[0][-1] for name in ("surviving_links", "nodes", "node_links", "streets")]
 
     with pytest.raises(BuildStopped):
         run(stop_after="surviving_links")

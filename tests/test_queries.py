@@ -8,11 +8,12 @@ from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from streetloom import queries
 from streetloom.queries import common_sql as sql
-from streetloom.queries import feeds_sql, links_sql, shapes_sql, stops_sql, timetable_sql
+from streetloom.queries import feeds_sql, links_sql, networks_sql, shapes_sql, stops_sql, timetable_sql
 from tests import brute_force
 from tests.helpers import assert_same_table
 
@@ -36,7 +37,7 @@ def running(*names: str):
 def started(request, spark, data_dir):
     """The selected queries, running a few at a time, since each alone leaves most cores idle on data this small."""
     names = [item.callspec.params["result"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name][0]) for name in names}
     pool.shutdown(cancel_futures=True)
 
@@ -69,6 +70,49 @@ def test_each_feeds_network_equals_that_of_the_feed_alone(result, duck):
     assert_same_table(result, duck.sql(" UNION ALL ".join(f"({one})" for one in networks)).to_arrow_table())
 
 
+@running("feed_networks_in_own_zones")
+def test_each_feeds_network_in_its_own_zone_equals_sql(result, duck):
+    zoned = sql.query(
+        feeds_sql.checked_records(archive="world_feed_files"),
+        feeds_sql.ZONED_POINTS,
+        f"""FROM {sql.projected("zoned", srid="if(is_kept, srid, NULL)")}
+        WHERE is_kept AND feed_name NOT IN (SELECT feed_name FROM checked WHERE reason IS NOT NULL)""",
+    )
+    duck.execute(f"CREATE OR REPLACE TEMP TABLE world_points AS {zoned}")
+    networks = (
+        sql.query(
+            f"""vertices AS (
+                SELECT shape_id AS line_id, row_number() OVER (ORDER BY seq NULLS LAST, lat, lon) AS pos, x, y
+                FROM world_points WHERE feed_name = '{feed}')""",
+            *(sql.chopped(), sql.SIMPLIFIED, sql.held(), sql.nearest_cuts(0.001)),
+            f"SELECT '{feed}' AS feed_name, {srid} AS srid, link_id, segment_id, new_id, x1, y1, x2, y2 FROM segments",
+        )
+        for feed, srid in duck.sql("SELECT DISTINCT feed_name, srid FROM world_points").fetchall()
+    )
+    assert_same_table(result, pa.concat_tables(duck.sql(one).to_arrow_table() for one in networks))
+
+
+@running("export_map_layers")
+def test_map_files_give_back_the_network_in_both_systems(result, duck):
+    features = """SELECT 'nodes' AS layer_name, node_id::VARCHAR AS feature_id, x AS x1, y AS y1, NULL AS x2, NULL AS y2
+        FROM nodes UNION ALL SELECT 'segments', segment_id, x1, y1, x2, y2 FROM segments"""
+    expected = duck.sql(sql.query(sql.LAYER_NETWORK, features)).to_arrow_table()
+    duck.register("exported", result)
+    assert_same_table(duck.sql("SELECT * EXCLUDE (srid) FROM exported WHERE srid = 32618").to_arrow_table(), expected)
+    degrees = "(SELECT layer_name, feature_id, x1 a, y1 b, x2 c, y2 d FROM exported WHERE srid = 4326)"
+    metres = sql.projected(sql.projected(degrees, "b", "a", "x1", "y1", "32618"), "d", "c", "x2", "y2", "32618")
+    assert_same_table(duck.sql(f"SELECT * EXCLUDE (a, b, c, d) FROM {metres}").to_arrow_table(), expected)
+
+
+@running("street_paths_between_stops")
+def test_street_distances_equal_brute_force(result, duck):
+    segments = duck.sql(f"SELECT x1, y1, x2, y2 FROM ({networks_sql.REPAIR_TOPOLOGY_CHAIN}) ORDER BY new_id").fetchall()
+    hops = duck.sql(stops_sql.PLACED_HOPS).fetchall()
+    routes = brute_force.street_routes(segments, [(hop[2:4], hop[4:]) for hop in hops])
+    expected = [dict(zip(result.column_names, (*hop[:2], *route))) for hop, route in zip(hops, routes)]
+    assert_same_table(result, pa.Table.from_pylist(expected))
+
+
 @running("stop_catchments")
 def test_walking_distances_equal_sql(result, duck):
     assert_same_table(result.drop_columns("stop_id"), duck.sql(stops_sql.WALKING_DISTANCES).to_arrow_table())
