@@ -12,10 +12,8 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from streetloom.llm.bins import best_fit, exchange
 from streetloom.llm.texts import cut_bytes, flat_bytes, slices
@@ -49,26 +47,27 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = 20_000)
 
     Only ``length`` is interpreted, and other columns are carried along. Repeated rows are separate pieces, a null
     length takes no room, and a length below 0 or above ``capacity`` is an error. A task holds about
-    ``pool_pieces`` rows at once, and each pool rounds its share up to a whole sequence.
+    ``pool_pieces`` lengths at once, and each pool rounds its share up to a whole sequence.
     """
     spark = pieces.sparkSession
     wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
-    stored, n_pieces = materialize_and_count(wrapped.withColumn("lot", F.xxhash64("row")))
-    lots = Groups(stored, ["lot"])
+    keys = {"key": F.monotonically_increasing_id(), "lot": F.xxhash64("row")}
+    stored, n_pieces = materialize_and_count(wrapped.withColumns(keys))
+    sizes = stored.select(*keys, F.coalesce("row.length", F.lit(0)).alias("length"))
+    lots = Groups(sizes, ["lot"])
     if lots.hot is not None:
-        ordinary, repeated = lots.split(stored)
-        stored = ordinary.unionByName(repeated.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
+        ordinary, repeated = lots.split(sizes)
+        sizes = ordinary.unionByName(repeated.withColumn("lot", F.xxhash64("key")))
     n_pools = max(1, ceil(n_pieces / pool_pieces))
 
     def place(pool: pa.Table) -> pa.Table:
-        lengths = pc.struct_field(pool["row"], "length").fill_null(0).to_numpy()
-        sequence, offset = _place(lengths, pool["lot"].to_numpy(), capacity)
+        sequence, offset = _place(pool["length"].to_numpy(), pool["lot"].to_numpy(), capacity)
         sequence_id = sequence * n_pools + pool["pool"][0].as_py()
-        return pa.table({"row": pool["row"], "sequence_id": sequence_id, "offset": offset})
+        return pa.table({"key": pool["key"], "sequence_id": sequence_id, "offset": offset})
 
-    schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    pools = stored.withColumn("pool", F.pmod("lot", F.lit(n_pools))).repartition(shuffle_partitions(spark), "pool")
-    return pools.groupBy("pool").applyInArrow(place, schema).select("row.*", "sequence_id", "offset")
+    pools = sizes.withColumn("pool", F.pmod("lot", F.lit(n_pools))).repartition(shuffle_partitions(spark), "pool")
+    places = pools.groupBy("pool").applyInArrow(place, "key long, sequence_id long, offset long")
+    return stored.join(places, "key").select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
