@@ -14,7 +14,17 @@ from tokenizers import Tokenizer
 from streetloom.llm import bpe
 from streetloom.llm.tokenizing import Encoder
 from tests.helpers import frame, rows_of
-from tests.llm.corpora import BYTE_PATH, ODD_TEXTS, TEXTS, WORD_PATH, library, library_ids, prose, unpacked, with_clashes
+from tests.llm.corpora import (
+    BYTE_PATH,
+    ODD_TEXTS,
+    TEXTS,
+    WORD_PATH,
+    library,
+    library_ids,
+    prose,
+    unpacked,
+    with_clashes,
+)
 
 SPACES_AND_MARKS = " \n\t\x0b\x1c\xa0\x85\u2003\u3000\u0301\u0338"
 TRICKY = [*SPACES_AND_MARKS, *"'.,!#|<>aAsStßÿÉΣİ19日", "'ll", "the", "<|endoftext|>"]
