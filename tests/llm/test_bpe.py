@@ -43,7 +43,7 @@ def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
 
 @both_files
 @pytest.mark.parametrize("kind", [Encoder, bpe.RankEncoder])
-@settings(deadline=None, max_examples=150)
+@settings(deadline=None, derandomize=True, max_examples=150)
 @given(texts=MIXED_TEXTS)
 def test_any_text_gets_the_ids_of_the_library(kind, path, texts):
     assert encoded(built(kind, path), texts) == [library_ids(path, text) for text in texts]
@@ -57,7 +57,7 @@ def test_words_around_and_far_beyond_the_scanned_length(path):
 
 
 @both_files
-@settings(deadline=None, max_examples=100)
+@settings(deadline=None, derandomize=True, max_examples=100)
 @given(ids=st.lists(st.lists(st.integers(0, 300) | st.integers(49_000, 50_400), max_size=9), max_size=5))
 def test_any_ids_decode_as_in_the_library(path, ids):
     packed = pa.array([np.array(each, "<u4").tobytes() for each in ids], pa.binary())

@@ -74,7 +74,7 @@ def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(jaccard_join(texts_table(spark, []))) == []
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.integers(1, 700), st.sampled_from([30, 50, 80, 90, 95, 100]), st.floats(0, 1), st.integers(0, 999))
 def test_sets_at_the_threshold_share_a_signature(n_shared, percent, split, seed):
     likeness, n_others = Likeness(3, Fraction(percent, 100)), n_shared * (100 - percent) // percent

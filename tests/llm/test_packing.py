@@ -40,7 +40,7 @@ def test_exchanges_recover_most_of_the_waste_of_awkward_lengths():
     assert len(exchange(start, 2048)) - least < 0.6 * (len(start) - least)
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.integers(1, 30), max_size=40))
 def test_the_search_keeps_all_items_and_ends_where_no_exchange_helps(lengths):
     bins = exchange(best_fit(lengths, 30), 30)

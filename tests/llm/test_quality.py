@@ -40,7 +40,7 @@ def corpus() -> tuple[list[tuple], set[int]]:
     return [(i, *row) for i, row in enumerate(junk + clean)], set(range(len(junk)))
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from([*"ab é|<\n\r\xa0😀", "a ", "b\n", "a b a "])).map("".join), max_size=5))
 def test_counts_equal_their_plain_definitions(texts):
     found = count_statistics(pa.array(["skipped", *texts], pa.string())[1:]).to_pylist()

@@ -18,7 +18,7 @@ from tests.llm.corpora import BYTE_PATH, ODD_TEXTS, TEXTS, library_ids, prose, u
 VALUES = st.integers(0, 50) | st.integers(0, 10**6) | st.integers(0, 2**64 - 1)
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(VALUES, max_size=40), st.integers(1, 40))
 def test_any_ascending_values_are_selected_back(values, copies):
     values = sorted(values * copies)
