@@ -19,7 +19,7 @@ from streetloom.operators.nodes import count_nodes
 from streetloom.operators.ordering import first_by, running_totals, scan
 from streetloom.operators.skew import Groups, limit, lookup
 from streetloom.operators.spatial import as_others, closest_at_any_distance, points_near_points
-from streetloom.runtime import materialize, materialize_and_count
+from streetloom.runtime import counted, materialize
 
 _FIRST_REACH = 1 / 32
 _SEGMENT_COLUMNS = (
@@ -46,14 +46,15 @@ def split_at_nearest(held: DataFrame, tie: float = 0.0, by: Sequence[str] = ())
     """
     spark, keys = held.sparkSession, [*by, "link_id"]
     crowded = count_nodes(held, by).filter(F.col("n_nodes") > max(2, limit(spark, "linkNodes")))
-    if crowded.isEmpty():
+    is_huge = F.col("n_nodes") > limit(spark, "groupRows")
+    observed, n_links = counted(crowded, {"crowded": F.lit(True), "huge": is_huge})
+    crowded = materialize(observed)
+    if n_links.get["crowded"] == 0:
         return _split_in_row(held, tie, by)
 
-    is_huge = F.col("n_nodes") > limit(spark, "groupRows")
-    crowded, n_huge = materialize_and_count(crowded, is_huge)
     links = Groups(held, keys)
     choices = _choose_by_sweep(held, crowded.filter(~is_huge), links, tie)
-    if n_huge:
+    if n_links.get["huge"]:
         huge = materialize(lookup(held, crowded.filter(is_huge), links, "left_semi"))
         choices = choices.unionByName(_choose_by_search(huge, tie, keys))
     ordinary = _split_in_row(lookup(held, crowded, links, "left_anti"), tie, by)

@@ -66,7 +66,7 @@ class FeedFolders:
     def lines(self, files: DataFrame | None = None) -> DataFrame:
         """The lines of the :meth:`files` to be loaded, each with the offset of its ``split`` and its number there.
 
-        Tasks read the listed files split by split. Spark's text source would list them all again on the driver, pass
+        Tasks read the listed files split by split. Spark's text source would list them all again in one place, pass
         over folders whose name starts with a dot or an underscore, and fail on a colon.
         """
         root, size = self.root, limit(self.spark, "fileSplitBytes")

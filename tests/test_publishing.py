@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from streetloom.functions.geometry import ENDS
@@ -9,6 +10,8 @@ from streetloom.functions.projection import WGS84, Projection
 from streetloom.plans.catalog import describe_database, publish_city
 from streetloom.plans.feed import feed_to_network, folders_to_networks
 from streetloom.plans.network import NetworkBuild
+from streetloom.queries.links import collapse_nodes
+from streetloom.queries.structure import network_tiles
 from streetloom.runtime import run_together
 from streetloom.settings import WORLD_SETTINGS, Settings
 from streetloom.sources.feed_files import FeedFolders
@@ -92,3 +95,15 @@ def test_a_build_stores_its_side_tables_with_their_srid(spark, store, feed):
     assert rows_of(store.read("projected_shapes"), "shape_pt_sequence", "x") == [(1, 5e5), (2, 5e5), (3, None)]
     assert rows_of(spark.table("endpoint_links"), "link_id") == [(0,), (0,)]
     assert rows_of(spark.table("endpoint_links"), "endpoint_id") == rows_of(store.read("endpoints"), "endpoint_id")
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "order"),
+    [(collapse_nodes, "node_details", ["node_id"]), (network_tiles, "tile_pieces", ["tile_x", "tile_y", "segment_id"])],
+)
+def test_side_tables_are_stored_in_order(spark, store, data_dir, query, table, order):
+    query(spark, data_dir, store.root.uri)
+    files = pq.read_table(store.folders(table)[0].removeprefix("file:"), columns=order)
+    keys = [tuple(row.values()) for row in files.to_pylist()]
+    assert keys == sorted(keys) != []
+    assert store.info(table).properties["srid"] == 32618
