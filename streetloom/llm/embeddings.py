@@ -4,7 +4,8 @@ Unit vectors with a cosine of at least ``t`` lie within ``epsilon = sqrt(2 - 2t)
 projections on the leading principal axes. Vectors are sorted by their cells in a grid of that width. The sorted
 sequence is then joined with itself recursively, interval against interval, and two intervals whose bounding
 boxes are farther apart than epsilon are skipped. Spark takes the recursion down to pairs of blocks, and tasks
-carry it on to short runs, which they compare in full. No link is missed.
+carry it on to short runs. There a bound from a few more axes rules out most vectors, and only the rest are
+compared in full. No link is missed.
 
 How much is skipped depends on the data. Vectors that spread evenly over many dimensions are close on all leading
 axes, and the work is then quadratic, though still divided evenly.
@@ -28,9 +29,11 @@ from streetloom.operators.skew import shuffle_partitions
 from streetloom.runtime import materialize
 
 _FAN_OUT = 32
-_RUN_ROWS = 256
+_RUN_ROWS = 512
+_SKETCH_AXES = 31
 # Rounding must never make two intervals look distant, or decide a cosine at the threshold.
 _SLACK = 1e-9
+_SINGLE_PRECISION_SLACK = 1e-4
 
 
 def cosine_join(
@@ -61,7 +64,7 @@ def cosine_join(
     )
     leaders = leaders_of(members)
     n_leaders = leaders.count()
-    grid = _Grid(_principal_axes(leaders, n_leaders, n_axes, sample_rows), threshold)
+    grid = _Grid(_principal_axes(leaders, n_leaders, max(n_axes, _SKETCH_AXES), sample_rows), n_axes, threshold)
 
     placed = leaders.withColumn("place", F.arrow_udf(grid.places, "array<double>")("content"))
     cells = placed.withColumn("cell", F.transform("place", lambda x: F.floor(x / grid.epsilon)))
@@ -82,21 +85,30 @@ def cosine_join(
 
 @dataclass(frozen=True)
 class _Grid:
-    """The columns of ``axes`` are orthonormal or zero, so projecting on them never lengthens a distance."""
+    """The columns of ``axes`` are orthonormal or zero, so projecting on them never lengthens a distance.
+
+    The cells span the first ``n_axes`` of them.
+    """
 
     axes: np.ndarray
+    n_axes: int
     threshold: float
 
     @property
     def epsilon(self) -> float:
         return sqrt(2 - 2 * self.threshold + _SLACK)
 
-    def project(self, units: np.ndarray) -> np.ndarray:
-        return units[:, : len(self.axes)] @ self.axes[: units.shape[1]]
+    def project(self, units: np.ndarray, n_axes: int | None = None) -> np.ndarray:
+        return units[:, : len(self.axes)] @ self.axes[: units.shape[1], : n_axes or self.n_axes]
+
+    def sketch(self, units: np.ndarray) -> np.ndarray:
+        """A projection and the length of what it leaves out. No cosine exceeds the product of two such sketches."""
+        seen = self.project(units, _SKETCH_AXES)
+        return np.column_stack([seen, np.sqrt(np.maximum(1 - (seen * seen).sum(axis=1), 0))]).astype(np.float32)
 
     def places(self, vectors: pa.Array) -> pa.Array:
         """Each vector's projection, led by its length so that vectors of different lengths sort apart."""
-        places = np.empty((len(vectors), 1 + self.axes.shape[1]))
+        places = np.empty((len(vectors), 1 + self.n_axes))
         for rows, matrix in _matrices(vectors):
             places[rows, 0], places[rows, 1:] = matrix.shape[1], self.project(_units(matrix))
         return pa.ListArray.from_arrays(np.arange(len(places) + 1) * places.shape[1], places.ravel())
@@ -105,12 +117,12 @@ class _Grid:
 class _Interval:
     """Consecutive vectors in grid order: their ``rows`` in the task, and the box around their projections."""
 
-    def __init__(self, rows: np.ndarray, vectors: np.ndarray, units: np.ndarray, places: np.ndarray) -> None:
-        self.rows, self.vectors, self.units, self._places = rows, vectors, units, places
+    def __init__(self, rows: np.ndarray, vectors: np.ndarray, sketches: np.ndarray, places: np.ndarray) -> None:
+        self.rows, self.vectors, self.sketches, self._places = rows, vectors, sketches, places
         self.low, self.high = places.min(axis=0, initial=np.inf), places.max(axis=0, initial=-np.inf)
 
     def part(self, which: slice | np.ndarray) -> _Interval:
-        return _Interval(self.rows[which], self.vectors[which], self.units[which], self._places[which])
+        return _Interval(self.rows[which], self.vectors[which], self.sketches[which], self._places[which])
 
     @cached_property
     def halves(self) -> tuple[_Interval, _Interval]:
@@ -129,7 +141,7 @@ def _principal_axes(leaders: DataFrame, n_leaders: int, n_axes: int, sample_rows
 
 def _close_blocks(blocks: DataFrame, n_blocks: int, grid: _Grid) -> DataFrame:
     """The pairs ``a <= b`` of blocks within epsilon, found by dividing only those intervals that are themselves."""
-    dims = range(1 + grid.axes.shape[1])
+    dims = range(1 + grid.n_axes)
 
     def boxes(parts: DataFrame, key: str, low: str, high: str) -> DataFrame:
         return parts.groupBy(F.expr(key).alias("interval")).agg(
@@ -157,7 +169,7 @@ def _join_blocks(rows: pa.Table, grid: _Grid) -> pa.Table:
     tally, is_left = LinkTally(rows), rows["block"].to_numpy() == rows["a"][0].as_py()
     for at, matrix in _matrices(rows["content"].combine_chunks()):
         units = _units(matrix)
-        both = _Interval(at, matrix, units, grid.project(units))
+        both = _Interval(at, matrix, grid.sketch(units), grid.project(units))
         sides = (both, both) if is_left.all() else (both.part(is_left[at]), both.part(~is_left[at]))
         for a, b in _close_runs(*sides, grid.epsilon):
             tally.add(*_links(a, b, grid.threshold))
@@ -179,9 +191,14 @@ def _close_runs(a: _Interval, b: _Interval, epsilon: float) -> Iterator[tuple[_I
 
 def _links(a: _Interval, b: _Interval, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The linked rows of two runs. Cosines near the threshold are worked out again in one fixed way."""
-    cosines = (a.units @ b.units.T).ravel()
+    bounds, least = a.sketches @ b.sketches.T, threshold - _SINGLE_PRECISION_SLACK
+    left = np.flatnonzero(bounds.max(axis=1) >= least)
+    if not len(left):
+        return left, left
+    right = np.flatnonzero(bounds[left].max(axis=0) >= least)
+    cosines = (_units(a.vectors[left]) @ _units(b.vectors[right]).T).ravel()
     near = np.flatnonzero(cosines >= threshold - _SLACK)
-    i, j = np.divmod(near, len(b.rows))
+    i, j = left[near // len(right)], right[near % len(right)]
     is_linked = cosines[near] >= threshold + _SLACK
     x, y = a.vectors[i[~is_linked]], b.vectors[j[~is_linked]]
     is_linked[~is_linked] = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1)) >= threshold

@@ -31,6 +31,17 @@ def test_many_dimensions_equal_brute_force(spark):
     assert rows_of(cosine_join(table)) == brute_force(vectors + UNUSABLE, 0.95)
 
 
+def test_cosines_a_hair_from_the_threshold_are_judged_in_double_precision(spark):
+    rng = np.random.default_rng(2)
+    vectors, margins = [], [1e-11, -1e-11, 1e-7, -1e-7] * 40
+    for number, margin in enumerate(margins):
+        # The sketches show all of a short vector, but only part of a long one.
+        along, across = np.linalg.qr(rng.normal(size=(24 if number < 100 else 200, 2))).Q.T
+        vectors += [along.tolist(), (along * (0.95 + margin) + across * sqrt(1 - (0.95 + margin) ** 2)).tolist()]
+    found = rows_of(cosine_join(frame(spark, enumerate(vectors), VECTORS)))
+    assert [row[1] for row in found] == [int(margin > 0) for margin in margins for _ in range(2)]
+
+
 def test_distant_blocks_are_skipped_and_no_link_is_lost(cramped, monkeypatch):
     vectors = np.random.default_rng(1).normal(size=(700, 3)).tolist()
     n_pairs, close_blocks = [], embeddings._close_blocks
