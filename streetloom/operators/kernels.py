@@ -31,6 +31,24 @@ def lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
     return label
 
 
+def through_edges(
+    a: np.ndarray, b: np.ndarray, length: np.ndarray, is_kept: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fewer edges with the same paths between the kept nodes: runs become one edge, and dead ends and loops go."""
+    while True:
+        node, edge = np.concatenate([a, b]), np.tile(np.arange(len(a)), 2)
+        degree = np.where(is_kept, 0, np.bincount(node, minlength=len(is_kept)))
+        is_bend = degree[node] == 2
+        meeting = edge[is_bend][np.argsort(node[is_bend], kind="stable")]
+        run = lowest_connected(meeting[::2], meeting[1::2], len(a))
+        ends = np.flatnonzero(~is_bend)[np.argsort(run[edge[~is_bend]], kind="stable")]
+        first, last = node[ends[::2]], node[ends[1::2]]
+        leads_on = (first != last) & (degree[first] != 1) & (degree[last] != 1)
+        if leads_on.sum() == len(a):
+            return a, b, length
+        a, b, length = first[leads_on], last[leads_on], np.bincount(run, length)[run[edge[ends[::2][leads_on]]]]
+
+
 def nearest_others(group: np.ndarray, x: np.ndarray, y: np.ndarray, along: np.ndarray, tie: float) -> np.ndarray:
     """For each point, the first other point of its ``group`` that is within ``tie`` of being the nearest.
 

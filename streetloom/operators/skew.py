@@ -29,7 +29,7 @@ LIMITS = {
     "linkNodes": 48,  # nodes on a link that is split inside one row
     "shortLineLinks": 512,  # links of a line that a stop is compared with one by one
     "graphBlockEdges": 100_000,  # edges that a task settles at once
-    "wholeComponentEdges": 1_000_000,  # edges of a component that is searched end to end without being cut
+    "skeletonEdges": 200_000,  # edges from junction to junction that a task searches at once
 }
 
 _SAMPLED_ROWS_AT_LIMIT = 40
@@ -50,12 +50,13 @@ class Groups:
     """The key columns ``by``, and which of their values are hot in ``rows``.
 
     Operators that take key columns count the rows that they are given. Pass them one of these instead to count
-    only once, or to count a table with about the same groups that is cheaper to read.
+    only once, or to count a table with about the same groups that is cheaper to read. Nothing is counted if an
+    earlier count has shown that no group ``may_be_hot``.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, by: Sequence[str], may_be_hot: bool = True) -> None:
         self.by = list(by)
-        self.hot = _hot_keys([rows], by, limit(rows.sparkSession, "groupRows"))
+        self.hot = _hot_keys([rows], by, limit(rows.sparkSession, "groupRows")) if may_be_hot else None
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str] | Groups) -> Groups:

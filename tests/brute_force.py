@@ -6,7 +6,9 @@ import heapq
 import math
 from collections import defaultdict
 from functools import cache
-from itertools import combinations, pairwise
+from itertools import pairwise
+
+import numpy as np
 
 
 def distance(p, q) -> float:
@@ -100,25 +102,25 @@ def costs_from(starts: dict, edges) -> dict:
 
 def betweenness(edges) -> dict:
     """From the definition: for every pair of nodes, the fraction of its shortest paths that uses each edge."""
-    cost = {node: costs_from({node: 0.0}, edges) for node in {n for edge in edges for n in edge[:2]}}
-    arcs = [arc for a, b, length in edges for arc in ((a, b, length), (b, a, length))]
-    paths = {}
-    for s in cost:
-        for t in sorted(cost[s], key=cost[s].get):
-            last_steps = [a for a, b, length in arcs if b == t and math.isclose(cost[s][a] + length, cost[s][t])]
-            paths[s, t] = sum(paths[s, a] for a in last_steps) or 1
+    number = {node: i for i, node in enumerate({n for edge in edges for n in edge[:2]})}
+    links, before = [(number[a], number[b], length) for a, b, length in edges], defaultdict(list)
+    for a, b, length in links:
+        before[a].append((b, length))
+        before[b].append((a, length))
+    cost, paths = np.full((2, len(number), len(number)), np.nan)
+    for s in number.values():
+        reached, counts = costs_from({s: 0.0}, links), {}
+        for t in sorted(reached, key=reached.get):
+            counts[t] = sum(counts[a] for a, length in before[t] if math.isclose(reached[a] + length, reached[t])) or 1
+            cost[s, t], paths[s, t] = reached[t], counts[t]
 
     def share(a, b, length):
-        pairs = list(combinations(cost[a], 2))
-        uses = (
-            paths[s, u] * paths[v, t] / paths[s, t]
-            for s, t in pairs
-            for u, v in ((a, b), (b, a))
-            if math.isclose(cost[s][u] + length + cost[v][t], cost[s][t])
-        )
-        return sum(uses) / len(pairs)
-
-    return {(a, b): share(a, b, length) for a, b, length in edges}
+        s, t = (np.flatnonzero(abs(cost[u] + length - cost[v]) < 1e-8) for u, v in ((a, b), (b, a)))
+        is_used = abs(np.add.outer(cost[a, s] + length, cost[b, t]) - cost[np.ix_(s, t)]) < 1e-8
+        uses = np.outer(paths[a, s], paths[b, t]) / paths[np.ix_(s, t)]
+        return uses[is_used].sum() / math.comb(np.isfinite(cost[a]).sum(), 2)
+
+    return {(a, b): share(number[a], number[b], length) for a, b, length in edges}
 
 
 def street_routes(segments, hops, access: float = 50.0) -> list[tuple]:

@@ -23,7 +23,7 @@ TINY_LIMITS = {
     "linkNodes": 3,
     "shortLineLinks": 3,
     "graphBlockEdges": 25,
-    "wholeComponentEdges": 25,
+    "skeletonEdges": 15,
 }
 
 

@@ -6,10 +6,13 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from streetloom.analysis import structure
+from streetloom.operators.betweenness import sources_for
 from streetloom.operators.components import connected_components
+from streetloom.operators.kernels import through_edges
 from streetloom.operators.paths import nearest_sources
 from tests import brute_force
 from tests.helpers import frame, rows_of
@@ -73,6 +76,52 @@ def test_sampled_betweenness_is_close(spark):
     assert found == pytest.approx({str(i): exact[a, b] for i, (a, b, _) in enumerate(edges)}, abs=0.05)
 
 
+def winding_town(spark, side: int):
+    """A grid whose streets have a bend each, with dead ends and loops, and one bridge between its two halves."""
+    rng = random.Random(side)
+    places = {n: (n % side * 80.0, n // side * 60.0) for n in range(side * side)}
+    streets = [(a, b) for a in places for b in places if a < b and brute_force.distance(places[a], places[b]) <= 80]
+    pairs = []
+    for a, b in streets:
+        crosses_river = b == a + 1 and b % side == side // 2
+        if a // side == side // 3 if crosses_river else rng.random() < 0.9:
+            bend, tip, corner = range(len(places), len(places) + 3)
+            x, y = ((places[a][axis] + places[b][axis]) / 2 + rng.choice([0, 0, 4]) for axis in (0, 1))
+            places |= {bend: (x, y), tip: (x + 9, y + 7), corner: (x + 2, y + 12)}
+            pairs += [(a, bend), (bend, b), (bend, tip), (tip, corner), (corner, bend)][: rng.choice([2, 2, 3, 4, 5])]
+    return network(spark, places, pairs)
+
+
+def test_betweenness_of_a_cut_component_is_within_its_error_and_equals_the_uncut_one(spark):
+    cut = spark.newSession()
+    for name, value in {"graphBlockEdges": 150, "skeletonEdges": 170}.items():
+        cut.conf.set(f"spark.streetloom.{name}", value)
+    cut.conf.set("spark.sql.shuffle.partitions", 2)
+    results = []
+    for session in (spark, cut):
+        segments, edges = winding_town(session, 16)
+        scored = structure.betweenness(segments, sources_for(0.05)).collect()
+        results.append({int(row.segment_id): row.betweenness for row in scored})
+    whole, found = results
+    assert found == pytest.approx(whole, rel=1e-9)
+    assert max(row.component_nodes for row in scored) > 8 * sources_for(0.05)
+
+    exact = brute_force.betweenness(edges)
+    errors = sorted(abs(found[i] - exact[a, b]) for i, (a, b, _) in enumerate(edges))
+    assert errors[int(0.95 * len(errors))] <= 0.05 and errors[-1] <= 0.2
+    assert max(exact.values()) > 0.45
+    mean_distance = sum(exact[a, b] * length for a, b, length in edges)
+    assert sum(found[i] * edge[2] for i, edge in enumerate(edges)) == pytest.approx(mean_distance, rel=0.05)
+
+
+def test_through_edges_join_bends_and_drop_dead_ends_and_loops():
+    two_ways, dead_end = [(0, 1), (1, 2), (0, 3), (3, 4), (4, 2)], [(1, 5), (5, 6), (5, 7)]
+    loop_on_a_stalk, ring = [(4, 8), (8, 9), (9, 10), (10, 8)], [(11, 12), (12, 13), (13, 11)]
+    a, b = np.array(two_ways + dead_end + loop_on_a_stalk + ring).T
+    a, b, length = through_edges(a, b, np.ones(len(a)), np.isin(np.arange(14), [0, 2]))
+    assert sorted(zip(np.minimum(a, b), np.maximum(a, b), length)) == [(0, 2, 2), (0, 2, 3)]
+
+
 def test_sections_run_between_junctions_and_rings_have_no_ends(spark):
     tail, loop, ring = [(1, 2), (3, 2)], [(3, 4), (4, 5), (5, 3)], [(6, 7), (8, 7), (8, 6)]
     segments, _ = network(spark, {n: (float(n), float(n * n)) for n in range(9)}, tail + loop + ring)
