@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from math import sqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetloom.functions.geometry import ENDS, distance, undirected
 from streetloom.operators.duplicates import drop_copies
-from streetloom.operators.skew import balanced_join, lookup
+from streetloom.operators.skew import balanced_join, limit, lookup
 from streetloom.operators.spatial import (
     CELL,
     SEGMENT_CELL_SIZE,
     as_others,
     cells_near_segments,
+    cells_with_points,
     closest,
+    half_extent,
     points_near_segments,
     points_with_segment,
 )
@@ -52,11 +58,7 @@ def unnoded_crossings(links: DataFrame, clearance: float) -> DataFrame:
     """
     drawn = _either_way(links)
     fans = materialize(_with_fans(drop_copies(drawn)).withColumnRenamed("link_id", "id"))
-    in_cells = cells_near_segments(fans, 0.0, SEGMENT_CELL_SIZE)
-    others = as_others(in_cells, CELL)
-    visits = balanced_join(in_cells, others.select(*CELL, "other_fan").distinct(), CELL).filter("fan < other_fan")
-    pairs = balanced_join(materialize(visits), others, [*CELL, "other_fan"])
-    crossings = materialize(_crossings(pairs, clearance))
+    crossings = reduce(DataFrame.unionByName, _crossings_by_grid(fans, clearance))
 
     copies = materialize(lookup(drawn, fans, ENDS).select("id", "link_id"))
     firsts = materialize(balanced_join(crossings, copies, ["id"]))
@@ -79,7 +81,28 @@ def _with_fans(links: DataFrame) -> DataFrame:
     )
 
 
-def _crossings(pairs: DataFrame, clearance: float) -> DataFrame:
+def _crossings_by_grid(links: DataFrame, clearance: float) -> Iterator[DataFrame]:
+    """The crossings, in one stored table per grid. Two links meet on the finest grid that the shorter one fits.
+
+    A link that is too long for a grid goes only to the cells that others occupy, and then on to a coarser grid.
+    """
+    max_cells, size = limit(links.sparkSession, "segmentCells"), SEGMENT_CELL_SIZE
+    while True:
+        links = links.withColumn("is_long", half_extent() > max_cells * size / 2)
+        occupied = cells_near_segments(links.filter("NOT is_long"), 0.0, size)
+        centres = occupied.select(*(((F.col(name) + 0.5) * size).alias(axis) for name, axis in zip(CELL, "xy")))
+        (next_half,) = links.filter("is_long").agg(F.min(half_extent())).first()
+        in_cells = occupied if next_half is None else cells_with_points(links, centres, 0.0, size)
+        others = as_others(in_cells, CELL)
+        visits = balanced_join(in_cells, others.select(*CELL, "other_fan").distinct(), CELL).filter("fan < other_fan")
+        pairs = balanced_join(materialize(visits), others, [*CELL, "other_fan"])
+        yield materialize(_crossings(pairs.filter("NOT (is_long AND other_is_long)"), clearance, size))
+        if next_half is None:
+            return
+        links, size = materialize(links.filter("is_long")), next_half / sqrt(max_cells) * 2
+
+
+def _crossings(pairs: DataFrame, clearance: float, size: float) -> DataFrame:
     """The pairs that cross. Two links can share several cells, and only the one with the crossing reports it."""
     turn = "(x2 - x1) * (other_y2 - other_y1) - (y2 - y1) * (other_x2 - other_x1)"
     fractions = {
@@ -91,7 +114,7 @@ def _crossings(pairs: DataFrame, clearance: float) -> DataFrame:
         pairs.withColumns({name: F.expr(value) for name, value in fractions.items()})
         .filter("t BETWEEN 0 AND 1 AND u BETWEEN 0 AND 1")
         .withColumns({axis: F.expr(f"{axis}1 + t * ({axis}2 - {axis}1)") for axis in "xy"})
-        .filter(f"floor(x / {SEGMENT_CELL_SIZE}D) = cell_x AND floor(y / {SEGMENT_CELL_SIZE}D) = cell_y")
+        .filter(f"floor(x / {size!r}D) = cell_x AND floor(y / {size!r}D) = cell_y")
         .filter(F.least(*to_ends) > clearance)
         .select("id", "other_id", "x", "y")
     )

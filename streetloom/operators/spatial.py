@@ -64,6 +64,11 @@ def cells_near_segments(segments: DataFrame, reach: float, size: float) -> DataF
     return segments
 
 
+def half_extent() -> Column:
+    """Half the longer side of a segment's bounding box. The whole side could overflow."""
+    return F.expr("greatest(abs(x2 / 2 - x1 / 2), abs(y2 / 2 - y1 / 2))")
+
+
 def cells_with_points(
     segments: DataFrame, points: DataFrame, reach: float, size: float, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -73,9 +78,8 @@ def cells_with_points(
     the finer occupied ones inside. So its cost does not depend on how far a slipped coordinate has stretched it.
     """
     max_cells = limit(segments.sparkSession, "segmentCells")
-    half_extent = F.expr("greatest(abs(x2 / 2 - x1 / 2), abs(y2 / 2 - y1 / 2))")
-    is_long = half_extent > max_cells * size / 2
-    longest = segments.filter(is_long).select(half_extent.alias("half")).orderBy(F.desc("half")).first()
+    is_long = half_extent() > max_cells * size / 2
+    longest = segments.filter(is_long).select(half_extent().alias("half")).orderBy(F.desc("half")).first()
     if longest is None:
         return cells_near_segments(segments, reach, size)
 

@@ -94,6 +94,14 @@ def test_crossings(cramped):
     assert rows_of(defects.unnoded_crossings(frame(cramped, links, LINKS), 0.4), "link_a", "link_b") == expected
 
 
+def test_crossings_of_links_that_end_absurdly_far_away(spark):
+    far = [(1, 0, 0, 1e12, 0), (2, 5e11, -1e9, 5e11, 1e9), (3, 0, -2e11, 8e11, 2e11)]
+    short = [(4, 100, -5, 100, 5), (5, 9e11, -5, 9e11, 5), (6, 95, 2, 105, 2), (7, 300, 1, 300, 9)]
+    found = rows_of(defects.unnoded_crossings(frame(spark, far + short, LINKS), 0.4))
+    assert [row[:2] for row in found] == [(1, 2), (1, 3), (1, 4), (1, 5), (4, 6)]
+    assert [row[2] for row in found] == pytest.approx([5e11, 4e11, 100, 9e11, 100])
+
+
 def test_dangling_ends_ignore_copies_and_points(spark):
     links = [(1, 0, 0, 10, 0), (2, 10, 0, 0, 0), (3, 4, 2, 4, 20), (4, 4, 20, 4, 20), (5, 10.25, 0, 30, 0)]
     loose = defects.dangling_ends(frame(spark, links, LINKS), snap=0.4, reach=3.0)
