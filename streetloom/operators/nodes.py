@@ -19,14 +19,17 @@ _PATCH_METRES = 0.5
 _MAX_ID_SPAN = 2**61
 
 
-def link_endpoints(links: DataFrame, by: Sequence[str] = (), dense: bool = True) -> DataFrame:
+def link_endpoints(
+    links: DataFrame, by: Sequence[str] = (), dense: bool = True, id_bounds: tuple[int, int] | None = None
+) -> DataFrame:
     """Both ends of every link as ``(endpoint_id, link_id, x, y)``, numbered from 1: all starts, then all ends.
 
     ``dense`` numbers have no gaps and run through all ``by`` groups. Otherwise they follow directly from the
-    link ids, which gives the same order within each group without sorting the links.
+    link ids, which gives the same order within each group without sorting the links. ``id_bounds`` may give numbers
+    that no link id is below or above, which saves looking for them.
     """
     links = links.select(*by, "link_id", *ENDS)
-    lowest, highest = (None, None) if dense else links.agg(F.min("link_id"), F.max("link_id")).first()
+    lowest, highest = (None, None) if dense else id_bounds or links.agg(F.min("link_id"), F.max("link_id")).first()
     if lowest is None or highest - lowest >= _MAX_ID_SPAN:
         ranked = number_rows(links, [*by, "link_id"], "rank")
         n_ranks = ranked.count()

@@ -35,7 +35,22 @@ _SEGMENT_COLUMNS = (
 )
 
 
-def split_at_nearest(held: DataFrame, tie: float = 0.0, by: Sequence[str] = ()) -> DataFrame:
+class UnusualLinks:
+    """The links that hold too few nodes to give a segment, or too many to split inside one row, from one count."""
+
+    def __init__(self, held: DataFrame, by: Sequence[str] = ()) -> None:
+        is_crowded = F.col("n_nodes") > max(2, limit(held.sparkSession, "linkNodes"))
+        self.is_huge = is_crowded & (F.col("n_nodes") > limit(held.sparkSession, "groupRows"))
+        unusual = count_nodes(held, by).filter(is_crowded | (F.col("n_nodes") < 2))
+        observed, n_links = counted(unusual, {"crowded": is_crowded, "huge": self.is_huge})
+        stored = materialize(observed)
+        self.dropped, self.crowded = stored.filter(~is_crowded), stored.filter(is_crowded)
+        self.n_crowded, self.n_huge = n_links.get["crowded"], n_links.get["huge"]
+
+
+def split_at_nearest(
+    held: DataFrame, tie: float = 0.0, by: Sequence[str] = (), unusual: UnusualLinks | None = None
+) -> DataFrame:
     """Join every node on a link to its nearest other node there, visiting nodes by ascending id.
 
     The lowest id wins among nodes within ``tie`` of the least distance, and two nodes that choose each other
@@ -44,17 +59,14 @@ def split_at_nearest(held: DataFrame, tie: float = 0.0, by: Sequence[str] = ())
     A link with a few nodes is handled inside one row, which covers ordinary streets. A crowded link, as in a
     terminal yard, is swept by one task, and one with too many nodes even for that takes a grid search.
     """
-    spark, keys = held.sparkSession, [*by, "link_id"]
-    crowded = count_nodes(held, by).filter(F.col("n_nodes") > max(2, limit(spark, "linkNodes")))
-    is_huge = F.col("n_nodes") > limit(spark, "groupRows")
-    observed, n_links = counted(crowded, {"crowded": F.lit(True), "huge": is_huge})
-    crowded = materialize(observed)
-    if n_links.get["crowded"] == 0:
+    unusual = unusual or UnusualLinks(held, by)
+    if unusual.n_crowded == 0:
         return _split_in_row(held, tie, by)
 
-    links = Groups(held, keys)
+    keys, crowded, is_huge = [*by, "link_id"], unusual.crowded, unusual.is_huge
+    links = Groups(held, keys, may_be_hot=unusual.n_huge > 0)
     choices = _choose_by_sweep(held, crowded.filter(~is_huge), links, tie)
-    if n_links.get["huge"]:
+    if unusual.n_huge:
         huge = materialize(lookup(held, crowded.filter(is_huge), links, "left_semi"))
         choices = choices.unionByName(_choose_by_search(huge, tie, keys))
     ordinary = _split_in_row(lookup(held, crowded, links, "left_anti"), tie, by)

@@ -167,6 +167,9 @@ def _arranged(table: str, rows: DataFrame) -> DataFrame:
     typed = rows.withColumns({name: duration(F.col(name)) for name in _text_times(rows)})
     if not keys:
         return typed
+    # A table that arrives in one piece is in order once that piece is.
+    if rows.rdd.getNumPartitions() <= 1:
+        return typed.sortWithinPartitions(*keys)
     # The source partition breaks ties, so that the rows of a hot key fill several neighbouring files.
     ranged = typed.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys, "_source")
     return ranged.drop("_source").sortWithinPartitions(*keys)

@@ -140,7 +140,7 @@ def convert_layer(
         [
             partial(export_segments, store, segments, srid, [file_format], ["link_id", "source_link_id", "segment_id"]),
             partial(export_nodes, store, network.nodes, srid, [file_format]),
-            partial(build.report_dropped, network.held),
+            partial(build.report_dropped, network.dropped),
         ],
     )
     return exported.drop("file_format")

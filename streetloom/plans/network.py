@@ -43,7 +43,13 @@ from streetloom.operators.nodes import (
 )
 from streetloom.operators.ordering import number_rows
 from streetloom.operators.shapes import route_lines
-from streetloom.operators.splitting import drop_repeated_segments, segment_id, split_at_nearest, split_in_order
+from streetloom.operators.splitting import (
+    UnusualLinks,
+    drop_repeated_segments,
+    segment_id,
+    split_at_nearest,
+    split_in_order,
+)
 from streetloom.runtime import run_together, scratch_scope
 from streetloom.settings import Settings
 from streetloom.sources.store import TableStore
@@ -65,6 +71,7 @@ class Network:
         held: the nodes that each link holds.
         pieces: the segments of all links, before repeated node pairs are removed.
         segments: the final segments, one per node pair, each with its ``segment_id``.
+        dropped: ``(link_id, n_nodes)`` for the links that give no segment.
     """
 
     endpoints: DataFrame
@@ -72,6 +79,7 @@ class Network:
     held: DataFrame
     pieces: DataFrame
     segments: DataFrame
+    dropped: DataFrame
 
 
 class NetworkBuild:
@@ -143,7 +151,9 @@ class NetworkBuild:
         self._depend_on(links)
         by, settings = self.by, self.settings
         # Clustering needs endpoint numbers that are unique over all networks.
-        endpoints = link_endpoints(links, by, dense_ids or (bool(by) and settings.collapse == "cluster"))
+        dense_ids = dense_ids or (bool(by) and settings.collapse == "cluster")
+        id_bounds = (0, self.store.info("raw_links").n_rows) if links is self._stages.get("surviving_links") else None
+        endpoints = link_endpoints(links, by, dense_ids, id_bounds)
         if settings.collapse == "exact":
             nodes = self._stage("nodes", lambda: collapse_identical(endpoints, by))
             find_held = partial(nodes_on_links, nodes, links, settings.snap, by)
@@ -165,15 +175,16 @@ class NetworkBuild:
         """
         endpoints, nodes, held = self.locate_nodes(links, dense_ids)
         if self.settings.split == "chain":
-            pieces = split_in_order(held, self.by)
+            pieces, dropped = split_in_order(held, self.by), count_nodes(held, self.by).filter("n_nodes < 2")
         else:
-            pieces = split_at_nearest(held, self.settings.tie, self.by)
+            unusual = UnusualLinks(held, self.by)
+            pieces, dropped = split_at_nearest(held, self.settings.tie, self.by, unusual), unusual.dropped
         segments = drop_repeated_segments(pieces, self.by).withColumn("segment_id", segment_id())
-        return Network(endpoints, nodes, held, pieces, segments)
+        return Network(endpoints, nodes, held, pieces, segments, dropped)
 
-    def report_dropped(self, held: DataFrame) -> DataFrame:
-        """Store the links that hold fewer than two nodes."""
-        dropped = self.store.write("dropped_links", count_nodes(held, self.by).filter("n_nodes < 2"))
+    def report_dropped(self, sizes: DataFrame) -> DataFrame:
+        """Store those of the links ``(link_id, n_nodes)`` that hold fewer than two nodes."""
+        dropped = self.store.write("dropped_links", sizes.filter("n_nodes < 2"))
         self.store.warn_if_any("dropped_links", "links hold fewer than two nodes and give no segment")
         return dropped
 
@@ -199,7 +210,7 @@ class NetworkBuild:
             [
                 lambda: number_rows(rows, ["link_id", "pair_idx"], "new_id", self.by),
                 lambda: self.store.write("endpoints", network.endpoints, srid=self._srid),
-                lambda: self.report_dropped(network.held),
+                lambda: self.report_dropped(network.dropped),
             ],
         )
         self.endpoint_links(endpoints, network.held).createOrReplaceTempView("endpoint_links")

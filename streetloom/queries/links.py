@@ -58,7 +58,7 @@ def classify_links(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     data = Dataset(spark, data_dir, out_dir)
     build = data.build()
     _, _, held = build.locate_nodes(data.links)
-    build.report_dropped(held)
+    build.report_dropped(nodes.count_nodes(held))
     return inspection.describe_links(held)
 
 
