@@ -1,4 +1,4 @@
-"""A small catalog of licences by SPDX identifier: short full texts, standard headers and one-line notices."""
+"""A catalog of common licences by SPDX identifier: full texts, standard headers and one-line notices."""
 
 from __future__ import annotations
 
@@ -8,6 +8,32 @@ from itertools import product
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from streetloom.llm.licenses import catalog_of
+
+# The canonical digests of the long licences, as ``catalog_of`` gives them for Debian's /usr/share/common-licenses.
+# A second one is of the text up to "END OF TERMS AND CONDITIONS", since many copies leave the appendix out.
+_LONG_TEXTS = (
+    ("Apache-2.0", "8fac7386bfc3a022f700a2bf1ca44de2210579eb80774856831308f36c7ebd05"),
+    ("Apache-2.0", "2ef06fde9b59bcfa37a90841399d475506eaf41da52dc253e9ca6642cf5ecbc3"),
+    ("Artistic-1.0-Perl", "dc1fa3016f6628b62ce05f1820d535db892c57f15c0f0f4a4ad54033a7e8a391"),
+    ("CC0-1.0", "9218782655ac79f0058400fbe67eaa3177245ea3ec5d23b8df37a9ccdb1e6970"),
+    ("GFDL-1.2", "750c4408d65469ecee6614dfb47daa4c50df1d631d9d5c848a147aecf46ab283"),
+    ("GFDL-1.3", "c92eb63a54ca8963cb00783b78fa119ac611e33c40133692b054f7bdb4ffee52"),
+    ("GPL-1.0", "a748d83aecf643276d4e60aeae8902ea15c2bcca5d3aa3715af3bf280b8f20e9"),
+    ("GPL-1.0", "84bdd29a175820f7ed11eef1f482debd3d755c8bc4c0d24d076f71202d9f55c6"),
+    ("GPL-2.0", "98ba9abbea9ca9b7c20a5dcbc4778f4e4e15c69b0938d56344fd760fccd9e79d"),
+    ("GPL-2.0", "93ce6019deafa9cdc65541d18269aa9bb0f056167ab94661d1615a44175f349a"),
+    ("GPL-3.0", "a5cdf980e34f70eb74caf457459d35adf5ea75252a552d89f92236257a8b922f"),
+    ("GPL-3.0", "c1d067b53d69eaa30ccf9deeedb3c125ab553b89e75fef038c50f8c8161f25f5"),
+    ("LGPL-2.0", "8e52fd635d8af047eda69575c171fb92d831deef8b164886fc4002131d72b466"),
+    ("LGPL-2.0", "6ec5456c4f62bb82f4c7d93d7db0c35c9d91b2c9918e50b60b5295bd049ad841"),
+    ("LGPL-2.1", "bfc1d4ef4afa2d8284bd230452de71a91be5712772b3f905f855927f8575e4ef"),
+    ("LGPL-2.1", "f1e07a52972a98ff8fa8948bb90aff69b0c673f244111c60bce2607d72576c91"),
+    ("LGPL-3.0", "4e82ee30a3c1ee514f6ba8c8623c30128dfec70d25057cf3dfdfc6fe295a777f"),
+    ("MPL-1.1", "ed2d653e6b5c4fa1e88c11ae929e4cd3cd43494f993e374ed6d5748fbf3db715"),
+    ("MPL-2.0", "43403ec49aef1916b0d3c3d6c0c66730fedee91bae89fd70013f079f63d7dcff"),
+)
+
 # The published wording of the short permissive licences, and of the headers that the longer ones prescribe.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -89,9 +115,12 @@ _NOTICE_PARTS = (
 
 
 def default_catalog(spark: SparkSession) -> DataFrame:
-    """All of the above as ``(license, text)``."""
-    licenses, texts = zip(*_full_texts(), *_notices())
-    return spark.createDataFrame(pa.table({"license": licenses, "text": texts}))
+    """All of the above as ``(license, digest)``."""
+    texts, digests = (
+        spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=["license", column]))
+        for rows, column in (((*_full_texts(), *_notices()), "text"), (_LONG_TEXTS, "digest"))
+    )
+    return catalog_of(texts).union(digests)
 
 
 def _full_texts() -> Iterator[tuple[str, str]]:

@@ -42,15 +42,14 @@ _COPYRIGHT_LINE = (
 
 
 def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Look up the texts of ``(doc_id, text)`` in a ``catalog`` of ``(license, text)``.
+    """Look up the texts of ``(doc_id, text)`` in a ``catalog`` of ``(license, digest)``; see :func:`catalog_of`.
 
     Returns a row for each ``doc_id``, with ``licenses``, the sorted names of all that were found, and
     ``whole_license``, the one that the entire document is, if any. A null text is empty, and a text with nothing
     left of it matches nothing. Rows with one id, or with none, are reported together. A text that the catalog gives
     several names is reported under the first. Other columns are ignored.
     """
-    entries = catalog.select("license", _bare_lines("text").alias("unit")).filter(F.col("unit").rlike(r"[^\n]"))
-    known = entries.groupBy(_digest("unit")).agg(F.min("license").alias("license"))
+    known = catalog.groupBy("digest").agg(F.min("license").alias("license"))
     # Unit 0 is the whole text. It stays even without a match, so that every document is reported.
     units = F.array_distinct(F.concat(F.array("bare"), F.split("bare", "\n\n"), F.split("bare", "\n")))
     digests = (
@@ -65,20 +64,27 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def catalog_of(texts: DataFrame) -> DataFrame:
+    """The ``(license, digest)`` of each row of ``(license, text)`` that has anything left in its canonical form."""
+    entries = texts.select("license", _bare_lines("text").alias("unit"))
+    return entries.filter(F.col("unit").rlike(r"[^\n]")).select("license", _digest("unit"))
+
+
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """A catalog from a folder of licence texts named ``<license>.txt``."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
-    return files.select(name.alias("license"), F.col("value").alias("text"))
+    return catalog_of(files.select(name.alias("license"), F.col("value").alias("text")))
 
 
 def _bare_lines(text: str) -> Column:
     """The lower-cased letters, digits and line breaks of a text, in common spelling and without copyright lines."""
     lowered = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("&"), F.lit("and"))
-    bare = F.regexp_replace(F.regexp_replace(lowered, _COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]++", "")
+    body = F.regexp_replace(lowered, _COPYRIGHT_LINE, "")
+    # Words must still be apart here. Otherwise "program means" would hold "programme", unless a line ended between.
     for variant, usual in _SPELLINGS.items():
-        bare = F.replace(bare, F.lit(variant), F.lit(usual))
-    return bare
+        body = F.replace(body, F.lit(variant), F.lit(usual))
+    return F.regexp_replace(body, r"[^\p{L}\p{N}\n]++", "")
 
 
 def _digest(bare_lines: str) -> Column:

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from streetloom.llm.license_catalog import APACHE_HEADER, MIT, default_catalog
-from streetloom.llm.licenses import read_catalog, scan_licenses
+from streetloom.llm.licenses import catalog_of, read_catalog, scan_licenses
 from tests.helpers import frame, lay_out, rows_of
 from tests.llm.corpora import ODD_TEXTS, TEXTS, prose, texts_table, with_clashes
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def test_variants_of_known_texts_match_and_changed_terms_do_not(spark):
     respelled = MIT.replace("sublicense", "sub-licence").replace(" and ", " & ")
@@ -34,6 +39,28 @@ def test_variants_of_known_texts_match_and_changed_terms_do_not(spark):
     assert rows_of(scan_licenses(documents, default_catalog(spark))) == [(i, *case[1:]) for i, case in enumerate(cases)]
 
 
+def test_wrapping_never_changes_a_spelling(spark):
+    terms = "The Program means this work, with its known errors and recent repairs."
+    catalog = catalog_of(frame(spark, [("House-1.0", terms)], "license string, text string"))
+    documents = texts_table(spark, [terms.replace(" ", "\n"), terms.replace("Program", "programme")])
+    assert rows_of(scan_licenses(documents, catalog), "whole_license") == [("House-1.0",)] * 2
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no licence texts")
+def test_long_licences_are_known_however_they_are_laid_out(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "MPL-2.0": "MPL-2.0"}
+    cases = []
+    for name, file in files.items():
+        text = (SYSTEM_LICENSES / file).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        narrow = "\n".join(line if "Copyright" in line else line.replace(" ", "\n") for line in text.splitlines())
+        commented = textwrap.indent(text.replace("icense", "icence").upper(), "# ")
+        cases += [(name, each) for each in (text, terms, narrow, commented)]
+        cases.append((None, text.replace(" not ", " ", 1)))
+    found = scan_licenses(texts_table(spark, [text for _, text in cases]), default_catalog(spark))
+    assert rows_of(found, "doc_id", "whole_license") == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
 def test_a_catalog_of_files_with_ties_and_repeated_or_missing_ids(spark, tmp_path):
     files = {"House-1.0.txt": "Copyright <year> <owner>\nDo as you like.", "Same.txt": "do as you like"}
     files["Blank.txt"] = "-\n"
@@ -46,6 +73,6 @@ def test_a_catalog_of_files_with_ties_and_repeated_or_missing_ids(spark, tmp_pat
 
 
 def test_empty_tables(spark):
-    catalog = frame(spark, [], "license string, text string")
+    catalog = catalog_of(frame(spark, [], "license string, text string"))
     assert rows_of(scan_licenses(texts_table(spark, [MIT]), catalog)) == [(0, [], None)]
     assert rows_of(scan_licenses(texts_table(spark, []), catalog)) == []
