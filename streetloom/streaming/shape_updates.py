@@ -18,6 +18,9 @@ from streetloom.runtime import materialize
 from streetloom.sources.store import TableStore
 from streetloom.streaming.runner import catch_up
 
+# The links of one update lie close together, and so in few buckets if those go by tenths of a degree.
+_LINK_AREA = ["floor(lat1 * 10)", "floor(lon1 * 10)"]
+
 
 def track_route_lines(store: TableStore, updates: DataFrame, projection: Projection) -> DataFrame:
     """Keep ``current_route_lines``: each shape's winning update as a projected line, and its number of updates."""
@@ -39,16 +42,32 @@ def track_route_lines(store: TableStore, updates: DataFrame, projection: Project
 
 
 def register_new_links(store: TableStore, updates: DataFrame, known: DataFrame, projection: Projection) -> DataFrame:
-    """Keep ``new_links``: each undirected link that any update has and ``known`` lacks, with when it first appeared."""
-    link = list(DEGREE_ENDS)
-    sightings = (
-        update_links(_once(updates), projection)
-        .join(known, link, "left_anti")
-        .groupBy(*link)
-        .agg(F.count("*").alias("n_updates"), F.min("published_at").alias("first_published_at"))
-    )
-    # The links of one update lie close together, and so in few buckets if those go by tenths of a degree.
-    return _keep_current(store, "new_links", sightings, link, ["floor(lat1 * 10)", "floor(lon1 * 10)"])
+    """Keep ``new_links``: each undirected link that any update has and ``known`` lacks, with when it first appeared.
+
+    The first call stores ``known`` by area as ``known_links``, and later calls go by that copy. A batch opens only
+    its own areas' buckets of either table.
+    """
+    table, link = "new_links", list(DEGREE_ENDS)
+    if store.info("known_links") is None:
+        store.write("known_links", known.select(*link), bucket_by=_LINK_AREA)
+
+    def totals(sightings: DataFrame) -> DataFrame:
+        first = F.min("first_published_at").alias("first_published_at")
+        return materialize(sightings.groupBy(*link).agg(F.sum("n_updates").alias("n_updates"), first), store.spark)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        links = update_links(batch, projection)
+        seen = totals(links.selectExpr(*link, "1 AS n_updates", "published_at AS first_published_at"))
+        stored = store.info(table)
+        if stored and stored.properties["batch_id"] >= batch_id:
+            return
+        new = seen.join(store.read_keys("known_links", seen.select(*link)), link, "left_anti")
+        if stored:
+            new = totals(new.unionByName(store.read_keys(table, seen.select(*link))))
+        store.merge(table, new, link, bucket_by=_LINK_AREA, batch_id=batch_id)
+
+    catch_up(store, table, _once(updates), merge)
+    return store.read(table)
 
 
 def monitor_updates(store: TableStore, updates: DataFrame, window: str, late_after: str) -> DataFrame:

@@ -134,6 +134,22 @@ def test_new_links_are_registered_once(spark, deliver):
     assert rows_of(links) == [(0, 0, 0, 3, 2, START), (0, 0, 40, 0, 1, START)]
 
 
+def test_a_batch_opens_only_the_known_links_of_its_own_area(spark, store, deliver, monkeypatch):
+    elsewhere = [(100 + i, i, 200, 0) for i in range(200)]
+    known = frame(spark, [(0, 3, 4, 0), *elsewhere], "lat1 float, lon1 float, lat2 float, lon2 float")
+    opened, read_keys = set(), store.read_keys
+
+    def watched(name, keys):
+        rows = read_keys(name, keys)
+        opened.update(path for path in rows.inputFiles() if "/known_links/" in path)
+        return rows
+
+    monkeypatch.setattr(store, "read_keys", watched)
+    links = deliver(shape_updates.register_new_links, "new_links", known=known, projection=PLANAR.projection)
+    assert rows_of(links) == [(0, 0, 0, 3, 2, START), (0, 0, 40, 0, 1, START)]
+    assert 0 < len(opened) <= len(store.read("known_links").inputFiles()) / 4
+
+
 def test_late_updates_count_in_the_hour_of_their_publication(deliver):
     hours = deliver(shape_updates.monitor_updates, "update_windows", window="1 hour", late_after="1 hour")
     assert rows_of(hours) == [(START, 4, 3, 0, 1), (START + dt.timedelta(hours=1), 1, 1, 1, 0)]
