@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -30,15 +31,22 @@ _open_scope: ContextVar[list[DataFrame]] = ContextVar("open_scope")
 
 
 def shared_root(spark: SparkSession) -> SharedPath:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only a local session may leave it unset.
+
+    On a cluster a ``file:`` folder draws a warning, since it works only if all machines mount it at the same place.
+    """
     context = spark.sparkContext
+    is_cluster = context.master.partition("[")[0] != "local"
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if is_cluster:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="streetloom-"))
         folder = context.getCheckpointDir()
-    return SharedPath.of(spark, folder)
+    root = SharedPath.of(spark, folder)
+    if is_cluster and root.uri.startswith("file:"):
+        warnings.warn(f"spark.checkpoint.dir is {root.uri}, which every executor must have mounted", RuntimeWarning)
+    return root
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -86,6 +86,13 @@ def test_unknown_and_unsafe_names_are_refused(store):
         store.begin("../elsewhere")
 
 
+def test_a_cluster_is_warned_of_a_folder_on_the_local_file_system(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
+    with pytest.warns(RuntimeWarning, match="every executor must have mounted"):
+        shared_root(spark)
+
+
 def test_scratch_tables_live_in_the_shared_folder(spark):
     root = shared_root(spark).uri.removeprefix("file:")
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
