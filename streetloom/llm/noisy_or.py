@@ -37,16 +37,17 @@ def probability(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
-def fit(bags: Bags, n_features: int, penalty: float) -> tuple[np.ndarray, float]:
-    """The non-negative weights and the leak's hazard that best explain the labels, less ``penalty`` per unit weight.
+def fit(bags: Bags, n_features: int, lasso: float, ridge: float) -> tuple[np.ndarray, float]:
+    """The non-negative weights and the leak's hazard that best explain the labels, under an elastic net.
 
-    The penalty gives the credit to the few features that explain many bags. The search is projected Adam.
+    A weight ``w`` costs ``lasso * w + ridge * w**2 / 2``. The first part keeps idle features at 0. The second shares
+    the credit among features that occur together, so that each is also known alone. The search is projected Adam.
     """
     values = np.append(np.zeros(n_features), np.log(0.05))
     momentum, energy = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         gradient = _gradient(bags, values[:-1], np.exp(values[-1]))
-        gradient[:-1] += penalty
+        gradient[:-1] += lasso + ridge * values[:-1]
         momentum += 0.2 * (gradient - momentum)
         energy += 0.1 * (gradient**2 - energy)
         direction = momentum / (1 - 0.8**step) / (np.sqrt(energy / (1 - 0.9**step)) + 1e-12)

@@ -53,14 +53,19 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_terms: int = 10_000, penalty: float = 0.7
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 40_000,
+    max_terms: int = 10_000,
+    lasso: float = 0.1,
+    ridge: float = 0.4,
 ) -> ToxicityModel:
     """Learn from ``documents (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their ids and read whole. Weights are
-    fitted for the ``max_terms`` terms that lean most clearly towards the toxic ones. Null ids and labels are
-    ignored. Copies of a text count once, as toxic if any label says so. Without examples of both kinds there is
-    nothing to learn, and every text scores 0.
+    fitted for the ``max_terms`` terms that lean most clearly towards the toxic ones, under the penalties ``lasso``
+    and ``ridge``. Null ids and labels are ignored. Copies of a text count once, as toxic if any label says so.
+    Without examples of both kinds there is nothing to learn, and every text scores 0.
     """
     with scratch_scope():
         examples = materialize(_examples(documents, labels, max_examples))
@@ -68,7 +73,7 @@ def train_toxicity(
         if not (sizes.get(True) and sizes.get(False)):
             return ToxicityModel({}, 0.0)
         terms = _telling_terms(examples, sizes[True] / sum(sizes.values()), max_terms)
-        weights, leak = noisy_or.fit(_bags(examples, terms), len(terms), penalty)
+        weights, leak = noisy_or.fit(_bags(examples, terms), len(terms), lasso, ridge)
     return ToxicityModel({term: float(weight) for term, weight in zip(terms, weights) if weight > 0}, leak)
 
 
