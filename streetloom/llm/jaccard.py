@@ -7,7 +7,7 @@ would be quadratic. So the index is sharded, in a way that cannot part two linke
 2. Linked sets have a hash group with identical members (:meth:`Likeness.signatures`). All sets with such a group
    go to one shard, named after the lowest of them, so near copies meet in few shards however much they share.
    Most texts share nothing and go nowhere.
-3. A shard too large for a task is cut into shares, and each pair of shares is a tile of its own.
+3. A shard too large for a task is cut into tiles (see :mod:`streetloom.llm.tiles`).
 4. In a tile, an R-tree finds the pairs whose summed coordinate minima allow a link, and their sets are
    intersected. A pair that meets in several shards counts in the lowest.
 
@@ -26,17 +26,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from streetloom.llm.count_tree import CountTree
-from streetloom.llm.links import TALLY, LinkTally, leaders_of, with_classes
+from streetloom.llm.links import TALLY, LinkTally, components_of, leaders_of, with_classes
 from streetloom.llm.shingles import Likeness, group_counts, overlaps
 from streetloom.llm.texts import slices
+from streetloom.llm.tiles import TEXT_KEY, Tiling
 from streetloom.operators.ordering import first_by
-from streetloom.operators.skew import Groups, lookup_small, shuffle_partitions
+from streetloom.operators.skew import Groups, shuffle_partitions
 from streetloom.runtime import materialize, materialize_and_count, release
 
-# What a text weighs in a share besides its shingles. It bounds the texts of a share, and so the pairs of a tile.
-_TEXT_WEIGHT = 1_000
-_TEXT_KEY = ["id", "text_hash"]
 _MAX_SIEVE_WORDS = 1 << 22
+# So many random pairs for each text are enough to connect the near copies in a tile.
+_PROBES_PER_TEXT = 8
 
 
 def jaccard_join(
@@ -51,22 +51,33 @@ def jaccard_join(
     ignored.
 
     ``n_groups`` is the dimension of the count vectors and ``share_weight`` about half the shingles in a task.
-    Neither affects the result.
+    Neither affects the result. Counting links takes time by their number; see :func:`jaccard_classes`.
     """
-    classes = _classes(documents, Likeness(n_words, Fraction(str(threshold))), n_groups, share_weight)
+    classes = _classes(documents, Likeness(n_words, Fraction(str(threshold))), n_groups, share_weight, count_links=True)
     return classes.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
 
 
+def jaccard_classes(
+    documents: DataFrame, n_words: int = 5, threshold: float = 0.8, n_groups: int = 64, share_weight: int = 1_000_000
+) -> DataFrame:
+    """The rows of :func:`jaccard_join` without ``n_links``.
+
+    Texts that are known to be connected are not compared, so a crowd of near copies costs in proportion to its size.
+    """
+    classes = _classes(documents, Likeness(n_words, Fraction(str(threshold))), n_groups, share_weight)
+    return classes.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
 def drop_near_duplicates(
     documents: DataFrame, n_words: int = 5, threshold: float = 0.8, n_groups: int = 64, share_weight: int = 1_000_000
 ) -> DataFrame:
-    """One row, with all its columns, for each component of :func:`jaccard_join`: that with the lowest id.
+    """One row, with all its columns, for each component of :func:`jaccard_classes`: that with the lowest id.
 
     Rows without an id all stay.
     """
     classes = _classes(documents, Likeness(n_words, Fraction(str(threshold))), n_groups, share_weight)
-    firsts = classes.filter("id = component_id").select(_TEXT_KEY)
-    kept = _keyed(documents, F.struct("*").alias("row")).join(firsts, _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY)
+    firsts = classes.filter("id = component_id").select(TEXT_KEY)
+    kept = _keyed(documents, F.struct("*").alias("row")).join(firsts, TEXT_KEY, "left_semi").dropDuplicates(TEXT_KEY)
     return kept.select("row.*").union(documents.filter(F.col("doc_id").isNull()))
 
 
@@ -75,7 +86,9 @@ def _keyed(documents: DataFrame, payload: Column | str) -> DataFrame:
     return rows.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), payload)
 
 
-def _classes(documents: DataFrame, likeness: Likeness, n_groups: int, share_weight: int) -> DataFrame:
+def _classes(
+    documents: DataFrame, likeness: Likeness, n_groups: int, share_weight: int, count_links: bool = False
+) -> DataFrame:
     texts = _keyed(documents, "text")
     schema = "id long, text_hash long, n_shingles long, content binary, signatures array<long>"
     sketches = materialize(texts.mapInArrow(lambda batches: _sketch(batches, likeness), schema))
@@ -85,14 +98,21 @@ def _classes(documents: DataFrame, likeness: Likeness, n_groups: int, share_weig
     routes, n_routes = materialize_and_count(sharded)
     release(sketches)
 
-    routed_texts = _sieved(texts, routes, n_routes).join(routes, _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY)
-    tallies = (
-        routed_texts.join(_tiles(routes, share_weight), _TEXT_KEY)
-        .repartition(shuffle_partitions(documents.sparkSession), "shard", "tile")
-        .groupBy("shard", "tile")
-        .applyInArrow(lambda tile: _join_tile(tile, likeness, n_groups), TALLY)
-    )
-    return with_classes(members, leaders, tallies)
+    def join(tiles: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
+        wanted_texts = _sieved(texts, wanted, n_wanted).join(wanted, TEXT_KEY, "left_semi").dropDuplicates(TEXT_KEY)
+        return (
+            wanted_texts.join(tiles, TEXT_KEY)
+            .repartition(shuffle_partitions(documents.sparkSession), "shard", "tile")
+            .groupBy("shard", "tile")
+            .applyInArrow(lambda tile: _join_tile(tile, likeness, n_groups, count_links), TALLY)
+        )
+
+    tiling = Tiling(routes, share_weight)
+    if count_links or not tiling.has_crowds():
+        return with_classes(members, leaders, join(tiling.all_pairs(), routes, n_routes))
+    tallies = materialize(join(tiling.first_step(), routes, n_routes))
+    rest, n_rest = materialize_and_count(tiling.second_step(components_of(tallies)))
+    return with_classes(members, leaders, tallies.union(join(rest, rest, n_rest)) if n_rest else tallies)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
@@ -100,7 +120,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[p
         for rows, texts in slices(batch["text"]):
             sets = list(likeness.sets(texts))
             yield pa.record_batch(
-                {name: batch[name][rows] for name in _TEXT_KEY}
+                {name: batch[name][rows] for name in TEXT_KEY}
                 | {
                     "n_shingles": list(map(len, sets)),
                     "content": pa.array([xxh3_128_digest(each) if len(each) else None for each in sets], pa.binary()),
@@ -132,32 +152,28 @@ def _sieved(texts: DataFrame, routes: DataFrame, n_routes: int) -> DataFrame:
     return texts.join(F.broadcast(words), has_all_bits, "left_semi")
 
 
-def _tiles(routes: DataFrame, share_weight: int) -> DataFrame:
-    """A row for each leader in each tile. A tile is a pair of shares; ``is_right`` marks the texts of the second."""
-    placed = routes.withColumn("shard", F.explode("shards"))
-    n_shares = F.ceil(F.sum(F.col("n_shingles") + _TEXT_WEIGHT) / share_weight)
-    large = placed.groupBy("shard").agg(F.least(n_shares, F.count("*")).alias("n_shares")).filter("n_shares > 1")
-    return (
-        lookup_small(placed, large, ["shard"], "left")
-        .fillna(1, "n_shares")
-        .selectExpr("*", "pmod(xxhash64(id), n_shares) AS own", "explode(sequence(0, n_shares - 1)) AS other")
-        .selectExpr(
-            *_TEXT_KEY, "copies", "shards", "shard", "sort_array(array(own, other)) AS tile", "own > other AS is_right"
-        )
-    )
-
-
-def _join_tile(tile: pa.Table, likeness: Likeness, n_groups: int) -> pa.Table:
+def _join_tile(tile: pa.Table, likeness: Likeness, n_groups: int, count_links: bool) -> pa.Table:
+    """Tally the tile's links; all of them if they are to be counted, and otherwise enough to connect the same texts."""
     tally = LinkTally(tile)
     sets = list(likeness.sets(tile["text"].combine_chunks()))
+    sizes = np.fromiter(map(len, sets), np.int64)
+
+    def verify(i: np.ndarray, j: np.ndarray) -> None:
+        is_linked = likeness.reached(overlaps(sets, i, j), sizes[i] + sizes[j])
+        tally.add(i[is_linked], j[is_linked])
+
     i, j = _candidates(tile, np.array([group_counts(each, n_groups) for each in sets], np.int32), likeness)
+    n_probes = _PROBES_PER_TEXT * len(sets)
+    if not count_links and len(i) > 2 * n_probes:
+        probes = np.sort(np.random.default_rng(0).choice(len(i), n_probes, replace=False))
+        verify(i[probes], j[probes])
+        is_open = tally.are_apart(i, j)
+        i, j = i[is_open], j[is_open]
     if len(i):
         shard = tile["shard"][0].as_py()
         shards_so_far = [shards[shards <= shard] for shards in tile["shards"].to_numpy()]
         meet_first = overlaps(shards_so_far, i, j) == 1
-        i, j, sizes = i[meet_first], j[meet_first], np.fromiter(map(len, sets), np.int64)
-        is_linked = likeness.reached(overlaps(sets, i, j), sizes[i] + sizes[j])
-        tally.add(i[is_linked], j[is_linked])
+        verify(i[meet_first], j[meet_first])
     return tally.table()
 
 

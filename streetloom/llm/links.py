@@ -28,13 +28,17 @@ class LinkTally:
         self._label, self._n_links = np.arange(len(leaders)), np.zeros(len(leaders), np.int64)
 
     def add(self, i: np.ndarray, j: np.ndarray) -> None:
-        """Link the rows ``i`` with the rows ``j``. Each link must be added once only, in all tasks together."""
+        """Link the rows ``i`` with the rows ``j``. Counts are right if all tasks together add each link once."""
         np.add.at(self._n_links, i, self._copies[j])
         np.add.at(self._n_links, j, self._copies[i])
         a, b = self._label[i], self._label[j]
         if (a != b).any():
             self._label = lowest_connected(a, b, len(self._label))[self._label]
 
+    def are_apart(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Whether the links so far leave the rows ``i`` and ``j`` unconnected."""
+        return self._label[i] != self._label[j]
+
     def table(self) -> pa.Table:
         """A :data:`TALLY` row for each linked leader; its label is the lowest id that these links connect it to."""
         lowest = self._ids.copy()
@@ -50,14 +54,19 @@ def leaders_of(members: DataFrame, *carried: str) -> DataFrame:
     return materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *values))
 
 
+def components_of(tallies: DataFrame) -> DataFrame:
+    """The ``(id, component)`` of each linked leader, where the component is the lowest id that the links reach."""
+    edges = tallies.filter("id != label").selectExpr("label AS a", "id AS b")
+    return connected_components(edges).withColumnRenamed("node", "id")
+
+
 def with_classes(members: DataFrame, leaders: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add each member's ``n_links`` and ``component_id``. Copies link with each other, null content with none."""
     tallies = materialize(tallies)
-    components = connected_components(tallies.filter("id != label").selectExpr("label AS a", "id AS b"))
     totals = tallies.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     classes = (
         leaders.join(totals, "id", "left")
-        .join(components.withColumnRenamed("node", "id"), "id", "left")
+        .join(components_of(tallies), "id", "left")
         .selectExpr("content", "nvl(n_links, 0) + copies - 1 AS n_links", "nvl(component, id) AS component_id")
         .filter("n_links > 0")
     )

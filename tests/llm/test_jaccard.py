@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations, product
 
@@ -10,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from streetloom.llm.count_tree import CountTree
-from streetloom.llm.jaccard import drop_near_duplicates, jaccard_join
+from streetloom.llm.jaccard import drop_near_duplicates, jaccard_classes, jaccard_join
 from streetloom.llm.shingles import Likeness
+from streetloom.llm.tiles import Tiling
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, TEXTS, classes_of, edited, prose, texts_table, with_clashes
 
@@ -47,6 +49,36 @@ def test_hot_signatures_and_divided_shards_change_nothing(cramped):
     assert rows_of(jaccard_join(texts_table(cramped, texts), share_weight=15_000)) == brute_force(texts, 5, 80)
 
 
+@pytest.mark.parametrize("share_weight", [3_000, 1_000_000])
+def test_classes_without_link_counts_equal_brute_force(cramped, share_weight):
+    texts = [*corpus(), *(edited(prose(6, 300), seed, 1 + seed % 9) for seed in range(120))]
+    classes = jaccard_classes(texts_table(cramped, texts), share_weight=share_weight)
+    assert rows_of(classes) == [row[:3] for row in brute_force(texts, 5, 80)]
+
+
+def one_shard(spark, n_texts: int) -> Tiling:
+    """A shard whose shares hold about ten texts."""
+    routes = spark.range(n_texts).selectExpr("id", "id text_hash", "1L copies", "0L n_shingles", "array(0L) shards")
+    return Tiling(routes, share_weight=10_000)
+
+
+def test_a_crowd_is_copied_a_fixed_number_of_times(spark):
+    tiling, crowd = one_shard(spark, 2_000), spark.range(5, 2_000).selectExpr("id", "5L AS component")
+    assert tiling.all_pairs().count() == 200 * 2_000
+    assert (tiling.first_step().count(), tiling.second_step(crowd).count()) == (2 * 2_000, 1_995 + 5 * 201)
+    assert tiling.second_step(spark.range(2_000).selectExpr("id", "0L AS component")).isEmpty()
+
+
+def test_texts_outside_the_crowd_meet_all_others(spark):
+    components = spark.range(20, 100).selectExpr("id", "if(id < 30, 20L, 30L) AS component")
+    tiles = defaultdict(lambda: ([], []))
+    for row in one_shard(spark, 100).second_step(components).collect():
+        tiles[tuple(row.tile)][row.is_right].append(row.id)
+    pairs = (combinations(sides[0], 2) if a == b else product(*sides) for (a, b), sides in tiles.items())
+    met = sorted(tuple(sorted(pair)) for some in pairs for pair in some)
+    assert met == [pair for pair in combinations(range(100), 2) if pair[0] < 30]
+
+
 def test_a_tie_with_the_threshold_links_and_only_a_to_z_are_lowered(spark):
     texts = ["a b c d e f g h i j k l", "A b c d e f g h i j K", "b c d e f g h i j", "É x", "é X", "é\tx\n"]
     assert rows_of(jaccard_join(texts_table(spark, texts), 3, 0.9)) == [
@@ -71,7 +103,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert rows_of(jaccard_join(texts_table(spark, []))) == []
+    assert rows_of(jaccard_join(texts_table(spark, []))) == rows_of(jaccard_classes(texts_table(spark, []))) == []
 
 
 @settings(deadline=None, derandomize=True, max_examples=300)
