@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import random
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pandas as pd
@@ -46,6 +49,23 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
+def shuffles_of(table: DataFrame) -> list[tuple[str, int]]:
+    """The keys and the number of partitions of every hash shuffle in a table's plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        table.explain()
+    found = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]", re.sub(r"#\d+L?", "", plan.getvalue()))
+    return [(keys, int(width)) for keys, width in found]
+
+
+def with_limits(spark: SparkSession, **limits: int) -> SparkSession:
+    """A session with its own sizes at which work is divided, and in which no table counts as small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name, value in limits.items():
+        session.conf.set(f"spark.streetloom.{name}", value)
+    return session
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns and equal rows in any order, with doubles compared to a hundredth of a millimetre."""
     assert actual.column_names == expected.column_names
