@@ -1,35 +1,44 @@
 """Shortest paths between given pairs of nodes, on a network of any size.
 
-The edges are cut into blocks as in :mod:`~streetloom.operators.paths`. A task runs Dijkstra's search in one block
-for a batch of sources, and keeps a *label* only for the targets and the block's shared nodes: the cost, the node
-at which the path entered the block, and the way from there. A search stops once nothing can improve on its
-targets, so a short hop looks at a few streets however large the network is.
+The edges are cut into blocks as in :mod:`~streetloom.operators.paths`. Most pairs are a few streets apart, and a
+short search inside one block settles them. For the others each block is reduced to its runs from junction to
+junction, and the runs of neighbouring blocks form regions of bounded size. A task searches one region for a batch of
+sources, and keeps a *label* only for the targets and the region's shared nodes: the cost, and the node at which the
+path entered the region. Points are listed last, and only for the *legs* from label to label that a path really takes.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count
 from math import ceil, inf
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetloom.functions.geometry import ENDS
-from streetloom.operators.ordering import first_by
-from streetloom.operators.paths import block_members, for_each_group, number_by_place, with_shared_ends
+from streetloom.functions.geometry import ENDS, length
+from streetloom.operators.ordering import first_by, running_totals
+from streetloom.operators.paths import block_members, for_each_block, number_by_place, pack_blocks, with_shared_ends
+from streetloom.operators.route_search import BOX, block_runs, lower_labels, near_paths, trace_legs
 from streetloom.operators.skew import limit, shuffle_partitions
-from streetloom.runtime import materialize, materialize_and_count
+from streetloom.runtime import materialize, materialize_and_count, release
 
+_PAIR = ["source", "target"]
 _PLACE = ["source", "node"]
-_LABEL = {"source": "long", "node": "long", "cost": "double", "sender": "long", "entry": "long", "way": "array<double>"}
-_REPORT = _LABEL | {"is_paused": "boolean"}
-# Until it hears that its targets in other blocks are reached, a search pauses after a growing share of its block.
+_TASK = ["block", "batch"]
+_LEG = ["block", "entry", "node"]
+# No path from the source through the label's node to a target costs less than its estimate.
+_REPORT = "source long, node long, cost double, estimate double, sender long, entry long, is_paused boolean"
+_PATH = "source long, target long, cost double, way array<double>"
+_RUN = "block long, a long, b long, length double, x1 double, y1 double, x2 double, y2 double, points binary"
+# A search that needs more than this share of its block is cheaper on the runs.
+_NEAR_SHARE = 1 / 128
+# Until it hears that its targets in other regions are reached, a search pauses after a growing share of its region.
 _FIRST_SHARE, _GROWTH = 1 / 16, 4
+# So many bytes of points fill a region as much as one run does.
+_BYTES_PER_RUN = 256
+_LEGS_PER_SEARCH = 256
+_ROUNDING = 1e-9
 
 
 def shortest_paths(edges: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -40,105 +49,124 @@ def shortest_paths(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     spark, block_edges = edges.sparkSession, limit(edges.sparkSession, "graphBlockEdges")
     numbered = number_by_place(edges.selectExpr("a", "b", "length", *ENDS, "x1 AS x", "y1 AS y"))
-    blocks = numbered.withColumn("block", F.expr(f"number div {block_edges}"))
-    members = block_members(blocks)
-    blocks, n_edges = materialize_and_count(with_shared_ends(blocks, members))
-    n_batches = ceil(shuffle_partitions(spark) / max(1, ceil(n_edges / block_edges)))
-    tasks = blocks.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
-    schema = ", ".join(f"{name} {kind}" for name, kind in _REPORT.items())
-
-    goals = materialize(pairs.selectExpr("source", "target AS node"))
-    start = ("source AS node", "0D AS cost", "-1L AS sender", "source AS entry", "slice(array(0D), 1, 0) AS way")
-    labels = goals.select("source").distinct().selectExpr("source", *start)
+    blocks = numbered.withColumn("block", F.expr(f"number div {block_edges}")).drop("number")
+    n_edges, least_rate = blocks.agg(F.count("*"), F.min(F.try_divide("length", length()))).first()
+    members, packed, pairs = block_members(blocks), pack_blocks(blocks), materialize(pairs.select(*_PAIR))
+
+    n_batches = ceil(spark.sparkContext.defaultParallelism / max(1, ceil(n_edges / block_edges)))
+    shared = members.filter("is_shared").select("block", "node")
+    inner = pairs.join(members.filter("NOT is_shared").selectExpr("node AS source", "block"), "source")
+    exits = shared.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
+    asked = inner.withColumn("batch", _batch(n_batches, "source")).withColumnRenamed("source", "node")
+    asked = asked.withColumn("is_exit", F.lit(False))
+    asked = materialize(asked.unionByName(exits.withColumns({"target": F.col("node"), "is_exit": F.lit(True)})))
+    search = partial(near_paths, patience=block_edges * _NEAR_SHARE)
+    paths = materialize(for_each_block(packed, asked, _TASK, search, _PATH))
+    pieces = paths.withColumn("step", F.lit(0))
+
+    goals, n_goals = materialize_and_count(pairs.join(paths, _PAIR, "left_anti").toDF(*_PLACE))
+    if n_goals:
+        ends = members.join(goals.select(F.explode(F.array(*_PLACE)).alias("node")), "node", "left_semi")
+        regions, n_regions = _regions(packed, materialize(shared.unionByName(ends.select("block", "node"))))
+        rate = (least_rate or 0.0) * (1 - _ROUNDING)
+        legs = _legs(goals, _labels(regions, n_regions, goals, rate))
+        pieces = pieces.unionByName(_with_ways(legs, regions, n_regions, rate))
+    return _joined(pieces)
+
+
+def _batch(n_batches: int, *keys: str) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(n_batches))
+
+
+def _regions(packed: DataFrame, kept: DataFrame) -> tuple[DataFrame, int]:
+    """The stored runs between the ``kept (block, node)``, with their region as ``block``, and the number of regions."""
+    runs = materialize(for_each_block(packed, kept, ["block"], block_runs, _RUN))
+    size = F.expr(f"greatest(count(*), sum(length(points)) div {_BYTES_PER_RUN}) AS size")
+    starts = running_totals(runs.groupBy("block").agg(size), ["block"], {"start": F.col("size")})
+    starts = starts.selectExpr("block", f"start div {limit(packed.sparkSession, 'skeletonEdges')} AS region")
+    regions = materialize(runs.join(F.broadcast(starts), "block").drop("block").withColumnRenamed("region", "block"))
+    release(runs, packed)
+    return regions, (starts.agg(F.max("region")).first()[0] or 0) + 1
+
+
+def _labels(regions: DataFrame, n_regions: int, goals: DataFrame, rate: float) -> DataFrame:
+    """Search until no label improves. No edge costs less than ``rate`` times the distance between its ends."""
+    spark = regions.sparkSession
+    members = block_members(regions)
+    packed = pack_blocks(with_shared_ends(regions.drop("points"), members))
+    ends = goals.select(F.explode(F.array(*_PLACE)).alias("node"))
+    inner_ends = members.filter("NOT is_shared").join(ends, "node", "left_semi")
+    members = materialize(members.filter("is_shared").unionByName(inner_ends).drop("is_shared"))
+    places = regions.selectExpr("stack(2, a, x1, y1, b, x2, y2) AS (node, x, y)").dropDuplicates(["node"])
+    box = (side.alias(name) for side, name in zip((F.min("x"), F.min("y"), F.max("x"), F.max("y")), BOX))
+    searches = goals.join(places, "node", "left").groupBy("source").agg(F.count("*").alias("n_targets"), *box)
+    searches = materialize(searches)
+    n_batches = ceil(2 * spark.sparkContext.defaultParallelism / n_regions)
+
+    start = ("source AS node", "0D AS cost", "0D AS estimate", "-1L AS sender", "source AS entry")
+    labels = searches.selectExpr("source", *start)
     news, final = labels.withColumn("is_paused", F.lit(False)), []
     for attempt in count():
-        woken, n_woken = materialize_and_count(_woken(news, labels, goals, members))
+        woken, n_woken = materialize_and_count(_woken(news, labels, goals, members).join(searches, "source"))
         final.append(labels.join(woken, "source", "left_anti"))
         if n_woken == 0:
             break
-        labels = labels.join(woken, "source", "left_semi")
+        labels = labels.join(woken.select("source", "bound").distinct(), "source")
+        labels = labels.filter(F.col("estimate") <= F.col("bound") * (1 + _ROUNDING)).drop("bound")
         known = labels.select(*_PLACE, "cost").unionByName(goals.withColumn("cost", F.lit(inf)))
         heard = known.join(members, "node").join(woken, ["source", "block"])
-        heard = materialize(heard.withColumn("batch", F.pmod(F.hash("source"), F.lit(n_batches))))
-        search = partial(_search_block, patience=block_edges * _FIRST_SHARE * _GROWTH ** min(attempt, 8))
-        reports = materialize(for_each_group(tasks, heard, ["block", "batch"], search, schema))
+        heard = materialize(heard.withColumn("batch", _batch(n_batches, "source")))
+        patience = limit(spark, "skeletonEdges") * _FIRST_SHARE * _GROWTH ** min(attempt, 8)
+        search = partial(lower_labels, rate=rate, patience=patience)
+        reports = materialize(for_each_block(packed, heard, _TASK, search, _REPORT))
+        release(heard)
         offers = labels.unionByName(reports.filter("NOT is_paused"), allowMissingColumns=True)
         ranked = offers.withColumn("rank", F.struct("cost", "is_paused", "sender"))
-        best = materialize(first_by(ranked, _PLACE, "rank").select(*_REPORT))
-        labels, news = best.select(*_LABEL), best.filter("NOT is_paused").unionByName(reports.filter("is_paused"))
-    return _traced_back(goals, materialize(reduce(DataFrame.unionByName, final)))
+        best = materialize(first_by(ranked, _PLACE, "rank").drop("rank"))
+        labels, news = best.drop("is_paused"), best.filter("NOT is_paused").unionByName(reports.filter("is_paused"))
+    return materialize(reduce(DataFrame.unionByName, final))
 
 
 def _woken(news: DataFrame, labels: DataFrame, goals: DataFrame, members: DataFrame) -> DataFrame:
-    """The searches that must run again in a block, each with the ``bound`` that its dearest target costs so far."""
+    """The searches that must run again in a region, each with the ``bound`` that its dearest target costs so far."""
     dearest = F.max(F.coalesce("cost", F.lit(inf))).alias("bound")
-    bounds = goals.join(labels, _PLACE, "left").groupBy("source").agg(dearest, F.count("*").alias("n_targets"))
-    told = news.join(members, "node").filter("is_paused OR block != sender")
-    cheapest = told.groupBy("source", "block").agg(F.min("cost").alias("cost"))
-    return cheapest.join(bounds, "source").filter("cost < bound").drop("cost")
-
-
-def _traced_back(goals: DataFrame, labels: DataFrame) -> DataFrame:
-    """Follow each target's labels back to its source, one block per pass."""
-    paths, whole = goals.join(labels, _PLACE).selectExpr("source", "node AS target", "cost", "entry", "way"), []
-    earlier = labels.selectExpr("source", "node AS entry", "entry AS further", "way AS before")
-    while True:
-        paths, n_open = materialize_and_count(paths, F.col("entry") != F.col("source"))
-        whole.append(paths.filter("entry = source"))
+    bounds = goals.join(labels, _PLACE, "left").groupBy("source").agg(dearest)
+    told = news.join(members, "node").filter("is_paused = (block = sender)")
+    cheapest = told.groupBy("source", "block").agg(F.min("estimate").alias("estimate"))
+    return cheapest.join(bounds, "source").filter("estimate < bound").drop("estimate")
+
+
+def _legs(goals: DataFrame, labels: DataFrame) -> DataFrame:
+    """Follow each target's labels back to its source, one leg per pass. ``step`` rises along the path."""
+    labels, legs = labels.withColumnRenamed("sender", "block"), []
+    last = goals.join(labels, _PLACE).withColumn("target", F.col("node"))
+    for step in count(0, -1):
+        last = last.select(*_PAIR, "cost", *_LEG, F.lit(step).alias("step"))
+        last, n_open = materialize_and_count(last, F.col("entry") != F.col("source"))
+        legs.append(last)
         if n_open == 0:
             break
-        extended = paths.filter("entry != source").join(earlier, ["source", "entry"])
-        paths = extended.selectExpr("source", "target", "cost", "further AS entry", "concat(before, way) AS way")
+        last = last.filter("entry != source").selectExpr(*_PAIR, "cost", "entry AS node")
+        last = last.join(labels.drop("cost"), _PLACE)
+    return reduce(DataFrame.unionByName, legs)
+
+
+def _with_ways(legs: DataFrame, regions: DataFrame, n_regions: int, rate: float) -> DataFrame:
+    """Give each leg its points. They are found once, however many paths take the leg."""
+    spark = legs.sparkSession
+    n_batches = ceil(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism) / n_regions)
+    turn = F.floor(F.row_number().over(Window.partitionBy("block", "entry").orderBy("node")) / _LEGS_PER_SEARCH)
+    asked = legs.filter("entry != node").select(*_LEG).distinct().withColumn("turn", turn)
+    asked = materialize(asked.withColumn("batch", _batch(n_batches, "entry", "turn")))
+    schema = "block long, entry long, node long, way array<double>"
+    ways = for_each_block(pack_blocks(regions), asked, _TASK, partial(trace_legs, rate=rate), schema)
+    traced = legs.join(ways.hint("merge"), _LEG, "left")
+    return traced.select(*_PAIR, "cost", F.coalesce("way", F.array()).alias("way"), "step")
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    """One row per pair, with the ordinates of its pieces as points in order of ``step``."""
+    ordinates = F.flatten(F.sort_array(F.collect_list(F.struct("step", "way")))["way"])
+    paths = pieces.repartition(*_PAIR).groupBy(*_PAIR).agg(F.min("cost").alias("cost"), ordinates.alias("way"))
     points = "transform(slice(way, 1, size(way) div 2), (_, i) -> struct(way[2 * i] AS x, way[2 * i + 1] AS y))"
-    return reduce(DataFrame.unionByName, whole).selectExpr("source", "target", "cost", f"{points} AS way")
-
-
-def _search_block(edges: pd.DataFrame, heard: pd.DataFrame, patience: float) -> pd.DataFrame:
-    block, searches = _Block(edges), defaultdict(list)
-    for row in heard.itertuples():
-        searches[row.source, row.bound, row.n_targets].append((row.cost, row.node))
-    reports = [
-        (source, node, cost, block.number, *rest)
-        for (source, bound, n_targets), known in searches.items()
-        for node, cost, *rest in block.search(known, bound, n_targets, patience)
-    ]
-    return pd.DataFrame(reports, columns=list(_REPORT))
-
-
-class _Block:
-    def __init__(self, edges: pd.DataFrame) -> None:
-        self.number, self._arcs, self._points = edges["block"].iloc[0], defaultdict(list), {}
-        self._shared = {*edges["a"][edges["a_is_shared"]], *edges["b"][edges["b_is_shared"]]}
-        for edge in edges.itertuples():
-            self._arcs[edge.a].append((edge.b, edge.length))
-            self._arcs[edge.b].append((edge.a, edge.length))
-            self._points[edge.a], self._points[edge.b] = (edge.x1, edge.y1), (edge.x2, edge.y2)
-
-    def search(self, known: list[tuple[float, int]], bound: float, n_targets: int, patience: float) -> Iterator[tuple]:
-        """``(node, cost, entry, way, is_paused)`` for each label that improves. Targets are known at infinite cost."""
-        targets = {node for cost, node in known if cost == inf}
-        if len(targets) == n_targets or bound < inf:
-            patience = inf
-        queue = sorted(pair for pair in known if pair[0] < inf)
-        costs, came_from = {node: cost for cost, node in queue}, {}
-        while queue and n_targets and queue[0][0] < bound:
-            cost, node = heapq.heappop(queue)
-            if cost > costs[node]:
-                continue
-            if (patience := patience - 1) < 0:
-                yield node, cost, node, [], True
-                return
-            n_targets -= node in targets
-            if node in came_from and (node in targets or node in self._shared):
-                yield node, cost, *self._way_to(node, came_from), False
-            for neighbour, length in self._arcs[node]:
-                if cost + length < costs.get(neighbour, inf):
-                    costs[neighbour], came_from[neighbour] = cost + length, node
-                    heapq.heappush(queue, (cost + length, neighbour))
-
-    def _way_to(self, node: int, came_from: dict[int, int]) -> tuple[int, list[float]]:
-        points = []
-        while node in came_from:
-            points.append(self._points[node])
-            node = came_from[node]
-        return node, [ordinate for point in reversed(points) for ordinate in point]
+    return paths.selectExpr(*_PAIR, "cost", f"{points} AS way")
