@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from streetloom.functions.geometry import ENDS, distance, midpoint, undirected
 from streetloom.operators.cliques import CLIQUE, approaches, members_in_reach, summarise_cliques, with_clique
 from streetloom.operators.ordering import first_by
-from streetloom.operators.skew import balanced_join
+from streetloom.operators.skew import Groups, balanced_join
 from streetloom.operators.spatial import CELL, as_others, cell_size, cells_near_boxes, own_cell
 from streetloom.runtime import materialize
 
+_PATCH = ("patch_x", "patch_y")
+# Patches of so many search cells a side copy about one midpoint in eight to a neighbour.
+_CELLS_PER_PATCH = 8
+
 
 def drop_copies(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Of the links with the same start and the same end, keep the one with the lowest id."""
@@ -61,8 +65,34 @@ def distinct_midpoints(midpoints: DataFrame) -> DataFrame:
 def drop_near_duplicates(links: DataFrame, radius: Column | float, by: Sequence[str] = ()) -> DataFrame:
     """Keep the links that no lower link displaces. ``radius`` may be an expression over the ``by`` columns.
 
-    Only the leader of a clique of midpoints can survive, so only leaders are compared with their neighbours.
+    A link looks through the midpoints in its patch of the map until one displaces it. In a crowded patch that
+    could take long, so there the links are judged by clique.
     """
+    reach, patch = F.lit(radius) * 2, [*by, *_PATCH]
+    size = cell_size(reach) * _CELLS_PER_PATCH
+    placed = links.withColumns(midpoint())
+    own = placed.withColumns(own_cell(size, _PATCH))
+    nearby = cells_near_boxes(placed, ("x", "y") * 2, reach, size).withColumnsRenamed(dict(zip(CELL, _PATCH)))
+    patches = Groups(nearby, patch, size="joinKeyRows")
+    if patches.hot is None:
+        return _undisplaced(own, nearby, reach, patch).select(*links.columns)
+
+    (own, _), (nearby, crowded) = patches.split(own), patches.split(nearby)
+    leaders = _undisplaced_leaders(materialize(crowded.drop("x", "y")), radius, patch).withColumns(midpoint())
+    for name, home in own_cell(size, _PATCH).items():
+        leaders = leaders.filter(F.col(name) == home)
+    return _undisplaced(own, nearby, reach, patch).select(*links.columns).union(leaders.select(*links.columns))
+
+
+def _undisplaced(links: DataFrame, nearby: DataFrame, reach: Column, patch: Sequence[str]) -> DataFrame:
+    rivals = as_others(nearby.select(*patch, "link_id", "x", "y"))
+    is_rival = F.expr(" AND ".join([*(f"{key} = other_{key}" for key in patch), "other_link_id < link_id"]))
+    is_near = distance(*midpoint().values(), "other_x", "other_y") <= reach
+    return links.join(rivals.hint("merge"), is_rival & is_near, "left_anti")
+
+
+def _undisplaced_leaders(links: DataFrame, radius: Column | float, by: Sequence[str]) -> DataFrame:
+    """Only the leader of a clique of midpoints can survive, so only leaders are compared with their neighbours."""
     reach = F.lit(radius) * 2
     size = cell_size(reach)
     leaders = first_by(with_clique(links.withColumns(midpoint()), reach), [*by, *CLIQUE], "link_id")

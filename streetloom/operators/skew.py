@@ -51,12 +51,12 @@ class Groups:
 
     Operators that take key columns count the rows that they are given. Pass them one of these instead to count
     only once, or to count a table with about the same groups that is cheaper to read. Nothing is counted if an
-    earlier count has shown that no group ``may_be_hot``.
+    earlier count has shown that no group ``may_be_hot``. ``size`` names the limit above which a group is hot.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], may_be_hot: bool = True) -> None:
+    def __init__(self, rows: DataFrame, by: Sequence[str], may_be_hot: bool = True, size: str = "groupRows") -> None:
         self.by = list(by)
-        self.hot = _hot_keys([rows], by, limit(rows.sparkSession, "groupRows")) if may_be_hot else None
+        self.hot = _hot_keys([rows], by, limit(rows.sparkSession, size)) if may_be_hot else None
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str] | Groups) -> Groups:
