@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetloom.analysis.timetable import time_seconds
 from streetloom.functions.digests import set_digest
-from streetloom.functions.geometry import ENDS, length, line_length, undirected
+from streetloom.functions.geometry import ENDS, length, line_length, midpoint, undirected
 from streetloom.functions.projection import Projection
 from streetloom.operators.lines import line_links, new_vertices
-from streetloom.operators.ordering import scan
+from streetloom.operators.ordering import number_rows, scan
 from streetloom.operators.shapes import DEGREE_ENDS, project_ends, route_shapes
-from streetloom.operators.skew import balanced_join, limit, lookup
-from streetloom.operators.spatial import points_near_segments
-from streetloom.runtime import materialize
+from streetloom.operators.skew import Groups, balanced_join, limit, lookup, spread
+from streetloom.operators.spatial import SEGMENT_CELL_SIZE, own_cell, points_near_segments, z_order
+from streetloom.runtime import materialize, materialize_and_count
 
 _LINK = list(DEGREE_ENDS)
+_PROBES = ("x1, y1", "(x1 + x2) / 2, (y1 + y2) / 2", "x2, y2")
 
 
 def collect_route_lines(lines: DataFrame, trips: DataFrame) -> DataFrame:
@@ -151,24 +157,39 @@ def hourly_overlap(
 def segments_under_lines(lines: DataFrame, segments: DataFrame, reach: float) -> DataFrame:
     """``(shape_id, segment_id, length_m)`` where the segment's ends and midpoint are all within ``reach`` of the line.
 
-    The spatial join sees each distinct straight piece once, however many lines run along it.
+    The spatial join sees each distinct straight piece once, with the list of the lines that run along it, and the
+    lists are taken apart only at the very end. To bound them, lines are divided into bands of neighbours.
     """
-    pieces = materialize(line_links(lines).withColumns(undirected()).select("line_id", *ENDS).distinct())
-    probes = materialize(segments.withColumn("length_m", length())).selectExpr(
-        "segment_id", "length_m", "stack(3, 1, x1, y1, 2, (x1 + x2) / 2, (y1 + y2) / 2, 4, x2, y2) AS (probe, x, y)"
-    )
-    near = materialize(
-        points_near_segments(probes, pieces.select(*ENDS).distinct(), reach)
-        .groupBy(*ENDS, "segment_id", "length_m")
-        .agg(F.bit_or("probe").alias("probes"))
-    )
-    return (
-        balanced_join(pieces, near, ENDS)
-        .groupBy(F.col("line_id").alias("shape_id"), "segment_id", "length_m")
-        .agg(F.bit_or("probes").alias("probes"))
-        .filter("bit_count(probes) = 3")
-        .drop("probes")
-    )
+    starts = lines.filter("part = 0").select("line_id", z_order("get(geom, 0).x", "get(geom, 0).y").alias("place"))
+    bands = number_rows(starts.dropDuplicates(["line_id"]), ["place", "line_id"], "number")
+    bands = bands.selectExpr("line_id", f"number div {limit(lines.sparkSession, 'groupRows')} AS band")
+    links = line_links(lines.join(bands, "line_id", "left")).withColumns(undirected())
+    pieces = materialize(links.groupBy(*ENDS, "band").agg(F.collect_set("line_id").alias("lines")))
+
+    segments, n_segments = materialize_and_count(segments.select("segment_id", *ENDS))
+    places = ", ".join(f"{probe}, {place}" for probe, place in enumerate(_PROBES))
+    # Neighbouring segments have nearly the same lists, which compress well if they are shuffled side by side.
+    keys = ["area", "segment_id", "length_m"]
+    segments = segments.withColumns(midpoint())
+    segments = segments.withColumns({"area": F.hash(*own_cell(SEGMENT_CELL_SIZE).values()), "length_m": length()})
+    probes = segments.selectExpr(*keys, f"stack(3, {places}) AS (probe, x, y)")
+    pairs = points_near_segments(probes, pieces, reach).select(*keys, "band", "probe", "lines")
+    together = "area" if Groups(segments, ["area"]).hot is None else "segment_id"
+    near = pairs.mapInArrow(_unite_lines, pairs.schema).withColumn("lines", F.sort_array("lines"))
+    near = spread(near, [together], n_segments * len(_PROBES))
+    at_probes = (F.flatten(F.collect_list(F.when(F.col("probe") == i, F.col("lines")))) for i in range(len(_PROBES)))
+    matched = near.groupBy(*keys, "band").agg(reduce(F.array_intersect, at_probes).alias("lines"))
+    return matched.select(F.explode("lines").alias("shape_id"), "segment_id", "length_m")
+
+
+def _unite_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the ``lines`` of equal rows in each batch. A join gives a probe's pairs in a row, so no sort is needed."""
+    for batch in batches:
+        keys = batch.drop_columns("lines")
+        flat = pa.table(keys.take(pc.list_parent_indices(batch["lines"])))
+        groups = flat.append_column("line", batch["lines"].flatten()).group_by(keys.column_names, use_threads=False)
+        united = groups.aggregate([("line", "distinct")]).select([*keys.column_names, "line_distinct"])
+        yield from united.rename_columns(batch.column_names).cast(batch.schema).to_batches()
 
 
 def segment_service(matches: DataFrame, trips: DataFrame) -> DataFrame:

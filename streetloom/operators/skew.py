@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from copy import copy
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from streetloom.runtime import materialize_and_count
 # Sizes above which work is divided further. Each can be set on the session as spark.streetloom.<name>.
 LIMITS = {
     "groupRows": 50_000,  # rows of one key in a window or a lookup
+    "taskRows": 250_000,  # rows of all keys together that one task sorts or aggregates
     "broadcastRows": 100_000,  # short rows of a table that is sent to every executor
     "joinKeyRows": 2_000,  # rows of one key on either side of a many-to-many join
     "fileSplitBytes": 4 << 20,  # bytes of a feed file that are read at once
@@ -46,6 +47,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition by key, into more tasks the more rows there are.
+
+    Adaptive execution sizes tasks by compressed bytes, which lets millions of short, similar rows into each.
+    """
+    width = -(-n_rows // limit(rows.sparkSession, "taskRows"))
+    is_small = width <= rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(*by) if is_small else rows.repartition(width, *by)
+
+
 class Groups:
     """The key columns ``by``, and which of their values are hot in ``rows``.
 
@@ -55,9 +66,13 @@ class Groups:
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], may_be_hot: bool = True, size: str = "groupRows") -> None:
-        self.by = list(by)
+        self.by, self._rows = list(by), rows
         self.hot = _hot_keys([rows], by, limit(rows.sparkSession, size)) if may_be_hot else None
 
+    @cached_property
+    def n_rows(self) -> int:
+        return self._rows.count()
+
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str] | Groups) -> Groups:
         return by if isinstance(by, Groups) else cls(rows, by)
@@ -70,7 +85,7 @@ class Groups:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Partition by group if none is hot, so that one shuffle serves finer aggregations and windows alike."""
-        return rows.repartition(*self.by) if self.hot is None else rows
+        return spread(rows, self.by, self.n_rows) if self.hot is None else rows
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups, and those of hot ones."""
