@@ -193,8 +193,16 @@ def _unite_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def segment_service(matches: DataFrame, trips: DataFrame) -> DataFrame:
-    """The shapes, routes and trips on each network segment, from the ``matches`` of :func:`segments_under_lines`."""
-    return _usage(matches, ["segment_id", "length_m"], trips)
+    """The shapes, routes and trips on each network segment, from the ``matches`` of :func:`segments_under_lines`.
+
+    Segments that carry the same set of shapes form a corridor, and only one segment of each meets the trips.
+    """
+    matches = materialize(matches)
+    segments = materialize(matches.groupBy("segment_id", "length_m").agg(set_digest("shape_id").alias("corridor")))
+    corridors = materialize(segments.groupBy("corridor").agg(F.min("segment_id").alias("segment_id")))
+    uses = matches.join(corridors.hint("shuffle_hash"), "segment_id", "left_semi").select("segment_id", "shape_id")
+    usage = _usage(uses, ["segment_id"], trips).join(corridors, "segment_id").drop("segment_id")
+    return lookup(segments, usage, ["corridor"]).drop("corridor")
 
 
 def _usage(uses: DataFrame, key: list[str], trips: DataFrame) -> DataFrame:
