@@ -20,8 +20,8 @@ from streetloom.functions.geometry import ENDS, length, midpoint, undirected
 from streetloom.operators.kernels import Arcs, index_nodes
 from streetloom.operators.lines import line_links
 from streetloom.operators.ordering import running_totals, scan
-from streetloom.operators.paths import for_each_group
-from streetloom.operators.skew import Groups, balanced_join, limit, lookup
+from streetloom.operators.paths import for_all_groups
+from streetloom.operators.skew import Groups, limit, lookup
 from streetloom.operators.spatial import points_near_segments
 from streetloom.runtime import materialize, materialize_and_count
 
@@ -66,11 +66,11 @@ def match_lines(lines: DataFrame, segments: DataFrame, reach: float) -> DataFram
     tasks = running_totals(sizes, _STRETCH, {"task": F.col("count"), "search": F.lit(1)})
     tasks = materialize(tasks.selectExpr(*_STRETCH, f"task div {task_rows} AS task", "search"))
     if n_beyond_cuts:
-        tasks = tasks.join(_crossings(corridors, legs, tasks), _STRETCH, "left")
+        tasks = tasks.join(_crossings(corridors, streets, legs, tasks), _STRETCH, "left")
     off = F.lit(_OFF)
     ends = {name: F.coalesce(name, off) if n_beyond_cuts else off for name in ("entry", "exit")}
-    matched = for_each_group(
-        corridors.join(tasks.drop(*ends), _STRETCH).drop(*_STRETCH),
+    matched = for_all_groups(
+        _task_rows(corridors, streets, tasks.drop(*ends)),
         legs.join(tasks.withColumns(ends), _STRETCH).drop("line_id"),
         ["task"],
         _cheapest_ways,
@@ -81,31 +81,33 @@ def match_lines(lines: DataFrame, segments: DataFrame, reach: float) -> DataFram
 
 def _corridors(steps: DataFrame, streets: DataFrame, reach: float) -> DataFrame:
     """The segments near each leg. A step and a segment are near if either's midpoint is within reach of the other."""
-    step = F.struct(*(value.alias(name) for name, value in undirected().items())).alias("step")
-    distinct = materialize(steps.select(step).distinct()).select("step", "step.*")
+    steps, streets = steps.select(*_LEG, *ENDS).withColumns(undirected()), streets.select("segment_id", *ENDS)
 
-    def centres(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumns(midpoint()).select(name, "x", "y")
+    def centres(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(midpoint()).drop(*ENDS)
 
-    near = (
-        points_near_segments(centres(streets, "segment_id"), distinct, reach)
-        .unionByName(points_near_segments(centres(distinct, "step"), streets.select("segment_id", *ENDS), reach))
-        .groupBy("step", "segment_id")
+    return (
+        points_near_segments(centres(streets), steps, reach)
+        .unionByName(points_near_segments(centres(steps), streets, reach))
+        .groupBy(*_LEG, "segment_id")
         .agg(F.min("distance").alias("offset_m"))
     )
-    near = materialize(lookup(materialize(near), streets, ["segment_id"]))
-    on_legs = balanced_join(steps.select(*_LEG, step), near, ["step"]).groupBy(*_LEG, *streets.columns)
-    return on_legs.agg(F.min("offset_m").alias("offset_m")).withColumn("length_m", length())
 
 
-def _crossings(corridors: DataFrame, legs: DataFrame, tasks: DataFrame) -> DataFrame:
+def _task_rows(corridors: DataFrame, streets: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The corridors of ``tasks``. They get their segments' nodes and geometry last, so that those are shuffled once."""
+    rows = corridors.join(tasks, _STRETCH).drop(*_STRETCH)
+    return lookup(rows, streets, Groups(corridors, ["segment_id"])).withColumn("length_m", length())
+
+
+def _crossings(corridors: DataFrame, streets: DataFrame, legs: DataFrame, tasks: DataFrame) -> DataFrame:
     """For each stretch of a line that has several: the ``entry`` and ``exit`` that its cheapest whole way takes."""
     long_lines = legs.filter("stretch > 0").select("line_id").distinct()
     legs = materialize(legs.join(long_lines, "line_id"))
     stretches = legs.select(*_STRETCH).distinct()
     tasks = materialize(tasks.join(stretches, _STRETCH))
-    rows, own_legs = corridors.join(tasks, _STRETCH).drop(*_STRETCH), legs.join(tasks, _STRETCH).drop("line_id")
-    costs = for_each_group(rows, own_legs, ["task"], _costs_across, "search long, entry long, exit long, cost double")
+    rows, own_legs = _task_rows(corridors, streets, tasks), legs.join(tasks, _STRETCH).drop("line_id")
+    costs = for_all_groups(rows, own_legs, ["task"], _costs_across, "search long, entry long, exit long, cost double")
     off_street = {"entry": F.lit(_OFF), "exit": F.lit(_OFF), "cost": F.lit(0.0)}
     bare = stretches.join(tasks, _STRETCH, "left_anti").withColumns(off_street)
     options = costs.join(tasks, "search").select(*bare.columns).unionByName(bare)
