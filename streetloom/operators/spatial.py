@@ -22,8 +22,8 @@ from streetloom.runtime import materialize, materialize_and_count
 CELL = ("cell_x", "cell_y")
 _INNER_CELL = ("inner_x", "inner_y")
 
-# A little more than a typical street link, so that most links lie in one or two cells.
-SEGMENT_CELL_SIZE = 64.0
+# About three typical street links, so that most links lie in one cell.
+SEGMENT_CELL_SIZE = 128.0
 _AREA_CELL_SIZE = 2048.0
 # Cells this many times the search distance copy each point about twice.
 _CELLS_PER_REACH = 4
@@ -203,5 +203,5 @@ def _cell_ranges(reach: float, size: float) -> list[tuple[str, str]]:
 
 
 def _on_grid(points: DataFrame, segments: DataFrame, reach: float, by: Sequence[str] = ()) -> list[DataFrame]:
-    size = max(SEGMENT_CELL_SIZE, 2.0 * reach)
+    size = max(SEGMENT_CELL_SIZE, float(_CELLS_PER_REACH * reach))
     return [points.withColumns(own_cell(size)), cells_with_points(segments, points, reach, size, by)]
