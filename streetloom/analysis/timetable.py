@@ -9,7 +9,7 @@ from streetloom.functions.digests import estimate_distinct
 from streetloom.functions.geometry import length
 from streetloom.functions.times import seconds, service_day
 from streetloom.operators.ordering import scan
-from streetloom.operators.skew import Groups, lookup
+from streetloom.operators.skew import Groups, limit, lookup, lookup_large
 from streetloom.runtime import materialize
 
 # GTFS exception types.
@@ -181,8 +181,9 @@ def trip_hops(stop_times: DataFrame, positions: DataFrame) -> DataFrame:
     """
     hops = consecutive_calls(stop_times)
     stops = Groups(stop_times, ["stop_id"])
-    placed = lookup(hops.filter("secs > 0"), positions.toDF("from_stop", "x1", "y1"), stops.renamed("from_stop"))
-    placed = lookup(placed, positions.toDF("to_stop", "x2", "y2"), stops.renamed("to_stop"))
+    join = lookup_large if positions.count() > limit(positions.sparkSession, "broadcastRows") else lookup
+    placed = join(hops.filter("secs > 0"), positions.toDF("from_stop", "x1", "y1"), stops.renamed("from_stop"))
+    placed = join(placed, positions.toDF("to_stop", "x2", "y2"), stops.renamed("to_stop"))
     return placed.select(*hops.columns, length().alias("distance_m"))
 
 

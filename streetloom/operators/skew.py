@@ -105,6 +105,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Groups, how: s
     return left.join(right, [*groups.by, "_salt"], how).drop("_salt")
 
 
+def lookup_large(rows: DataFrame, table: DataFrame, groups: Groups) -> DataFrame:
+    """An inner :func:`lookup` in a table that is too large to broadcast, in tasks of bounded size."""
+    keys = groups.by
+    if groups.hot is not None:
+        rows, table = (_salted(side, groups.hot, groups.by, number) for number, side in enumerate((rows, table)))
+        keys = [*keys, "_salt"]
+    return spread(rows, keys, groups.n_rows).join(spread(table, keys, groups.n_rows), keys).drop("_salt")
+
+
 def lookup_small(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", keys: DataFrame | None = None
 ) -> DataFrame:
