@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetloom.learning.folds import N_FOLDS, fold_of
-from streetloom.operators.skew import lookup
-from streetloom.runtime import materialize
+from streetloom.operators.skew import lookup, spread
+from streetloom.runtime import materialize, materialize_and_count
 
 _STOPS = ("from_stop", "to_stop")
 _TRAINING_COUNTS = tuple(f"outside_fold_{fold}" for fold in range(N_FOLDS))
@@ -31,13 +31,15 @@ def predict_run_times(hops: DataFrame) -> DataFrame:
     }
     hops = materialize(hops.withColumns(features).drop("departure_secs", "distance_m"))
     outside = (F.count_if(F.col("fold") != fold).alias(name) for fold, name in enumerate(_TRAINING_COUNTS))
-    counts = materialize(hops.groupBy(*_STOPS, "distance_band", "hour", "secs").agg(*outside))
+    counts, n_counts = materialize_and_count(hops.groupBy(*_STOPS, "distance_band", "hour", "secs").agg(*outside))
 
     overall = counts.agg(*(F.percentile("secs", 0.5, F.col(name)) for name in _TRAINING_COUNTS)).first()
     by_distance = _medians(counts, ["distance_band"], 3, "by_distance")
-    by_stops = materialize(_medians(counts, [*_STOPS, "distance_band"], 1, "by_stops"))
+    # A pair of stops has one row per hour and duration, and all steps of its medians can share one shuffle.
+    of_pairs = spread(counts, _STOPS, n_counts)
+    by_stops = materialize(_medians(of_pairs, [*_STOPS, "distance_band"], 1, "by_stops"))
     model = (
-        _medians(counts, [*_STOPS, "hour"], 2, "by_hour")
+        _medians(of_pairs, [*_STOPS, "hour"], 2, "by_hour")
         .join(lookup(by_stops, by_distance, ["distance_band"]), list(_STOPS))
         .withColumn("overall", F.lit([secs or _SECS_WITHOUT_DATA for secs in overall]))
     )
