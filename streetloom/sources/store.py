@@ -225,6 +225,8 @@ class TableStore:
             rows, partition_by = rows.withColumn(_BUCKET, base.bucket()).hint("rebalance", _BUCKET), [_BUCKET]
         observed, observation = counted(rows, {"n_rows": F.lit(True), **(tallies or {})})
         writer = observed.write.options(header=True, maxRecordsPerFile=rows_per_file)
+        if base.file_format == "parquet":
+            writer = writer.option("compression", "zstd")
         writer.save(folder.uri, base.file_format, "append", list(partition_by) or None)
 
         counts = dict(observation.get)
