@@ -22,6 +22,8 @@ from streetloom.operators.spatial import SEGMENT_CELL_SIZE, own_cell, points_nea
 from streetloom.runtime import materialize, materialize_and_count
 
 _LINK = list(DEGREE_ENDS)
+# About so many hourly counts are kept for each link of a shape, since shapes share their links.
+_HOURS_PER_LINK = 4
 _PROBES = ("x1, y1", "(x1 + x2) / 2, (y1 + y2) / 2", "x2, y2")
 
 
@@ -138,8 +140,10 @@ def hourly_overlap(
         .groupBy("route_id", "shape_id", F.expr("hour - hour % 64").alias("base"))
         .agg(F.expr("bit_or(shiftleft(1L, hour % 64)) AS mask"))
     )
+    links, n_links = materialize_and_count(links)
+    # One shuffle by link serves both counts, so the rows for single hours never leave their task.
     on_links = (
-        balanced_join(materialize(links), active, ["shape_id"])
+        spread(balanced_join(links, active, ["shape_id"]), _LINK, n_links * _HOURS_PER_LINK)
         .groupBy(*_LINK, "route_id", "base")
         .agg(F.bit_or("mask").alias("mask"))
     )
