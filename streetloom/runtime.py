@@ -64,7 +64,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     scratch.make_temporary()
     folder = scratch / uuid.uuid4().hex
     # Coordinates and ids rarely repeat, so a small dictionary lets the writer give up on them early.
-    rows.write.option("parquet.dictionary.page.size", _DICTIONARY_BYTES).parquet(folder.uri)
+    rows.write.option("parquet.dictionary.page.size", _DICTIONARY_BYTES).parquet(folder.uri, compression="zstd")
     table = spark.read.schema(rows.schema).parquet(folder.uri)
     _scratch_folders[table] = folder
     _open_scope.get([]).append(table)
