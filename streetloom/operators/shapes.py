@@ -46,7 +46,8 @@ def route_lines(shapes: DataFrame, projection: Projection, by: Sequence[str] = (
 def points_with_previous(shapes: DataFrame, projection: Projection) -> DataFrame:
     """:func:`shape_points` with the struct ``previous``, which is null for a shape's first point."""
     points = shape_points(shapes, projection)
-    return scan(points, ["shape_id"], POINT_ORDER, previous={"previous": F.struct("sequence", "lat", "lon")})
+    lines = Groups(points, ["shape_id"])
+    return scan(lines.gather(points), lines, POINT_ORDER, previous={"previous": F.struct("sequence", "lat", "lon")})
 
 
 def has_moved() -> Column:

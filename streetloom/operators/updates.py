@@ -13,6 +13,7 @@ from streetloom.functions.geometry import vertex_pairs
 from streetloom.functions.projection import Projection
 from streetloom.operators.shapes import DEGREE_ENDS, shape_links
 from streetloom.operators.skew import Groups, lookup
+from streetloom.runtime import materialize
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -54,6 +55,7 @@ def link_changes(shapes: DataFrame, winners: DataFrame, projection: Projection)
 
     Shapes without an update are chopped once and count on both sides.
     """
+    winners = materialize(winners)
     updated = winners.select("shape_id", F.lit(True).alias("is_updated"))
     old = lookup(shape_links(shapes, projection), updated, Groups(shapes, ["shape_id"]), "left")
     new = shape_links(updated_shapes(winners), projection)
