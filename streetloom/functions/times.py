@@ -19,7 +19,12 @@ def seconds(text: Column) -> Column:
 
 def duration(text: Column) -> Column:
     """The time as an interval since midnight, or null if the text is not a time."""
-    return seconds(text).cast("interval second").cast("interval hour to second")
+    return as_duration(seconds(text))
+
+
+def as_duration(secs: Column) -> Column:
+    """Seconds after midnight as an interval."""
+    return secs.cast("interval second").cast("interval hour to second")
 
 
 def service_day(number: Column) -> Column:

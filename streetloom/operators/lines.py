@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streetloom.functions.geometry import ENDS, line_length, vertex_pairs, without_repeats
 from streetloom.operators.ordering import running_totals
-from streetloom.operators.skew import limit
+from streetloom.operators.skew import limit, lookup_small
 from streetloom.runtime import materialize
 
 
@@ -27,9 +27,16 @@ def assemble_lines(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def whole_lines(lines: DataFrame) -> DataFrame:
-    """``(line_id, geom)`` with one row for each line however long, for readers that know nothing of parts."""
+    """``(line_id, geom)`` with one row for each line however long, for readers that know nothing of parts.
+
+    Only lines of several parts are shuffled.
+    """
+    long_ids = lines.filter("part = 1").select("line_id", F.lit(True).alias("_is_long"))
+    marked = lookup_small(lines, long_ids, ["line_id"], "left")
     own = F.expr("struct(part, slice(geom, if(part > 0, 2, 1), size(geom)) AS geom)")
-    return lines.groupBy("line_id").agg(F.flatten(F.sort_array(F.collect_list(own))["geom"]).alias("geom"))
+    geom = F.flatten(F.sort_array(F.collect_list(own))["geom"])
+    joined = marked.filter("_is_long").groupBy("line_id").agg(geom.alias("geom"))
+    return marked.filter("_is_long IS NULL").select("line_id", "geom").unionByName(joined)
 
 
 def new_vertices() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from streetloom.analysis.feed_quality import choose_srids, count_left_out
 from streetloom.analysis.timetable import trip_arrivals
 from streetloom.functions.projection import WGS84, OwnZones, Projection
-from streetloom.functions.times import TIME_PATTERN, duration
+from streetloom.functions.times import TIME_PATTERN, as_duration, seconds
 from streetloom.operators.shapes import BUS, shapes_of_route_type
 from streetloom.operators.skew import lookup_small
 from streetloom.plans.loading import FEED, load_whole_feeds
@@ -164,14 +164,20 @@ def _text_times(rows: DataFrame) -> list[str]:
 
 def _arranged(table: str, rows: DataFrame) -> DataFrame:
     keys = [name for name in LOOKUP_KEYS.get(table, ()) if name in rows.columns]
-    typed = rows.withColumns({name: duration(F.col(name)) for name in _text_times(rows)})
+    times = _text_times(rows)
+    # Times are shuffled as whole seconds, which compress better than the microseconds of an interval.
+    ordered = _in_order(rows.withColumns({name: seconds(F.col(name)) for name in times}), keys)
+    return ordered.withColumns({name: as_duration(F.col(name)) for name in times})
+
+
+def _in_order(rows: DataFrame, keys: list[str]) -> DataFrame:
     if not keys:
-        return typed
+        return rows
     # A table that arrives in one piece is in order once that piece is.
     if rows.rdd.getNumPartitions() <= 1:
-        return typed.sortWithinPartitions(*keys)
+        return rows.sortWithinPartitions(*keys)
     # The source partition breaks ties, so that the rows of a hot key fill several neighbouring files.
-    ranged = typed.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys, "_source")
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys, "_source")
     return ranged.drop("_source").sortWithinPartitions(*keys)
 
 

@@ -24,7 +24,10 @@ from streetloom.sources.filesystem import SharedPath
 
 _SCRATCH_NAME = f"streetloom-scratch-{uuid.uuid4().hex}"
 _CONCURRENT_JOBS = 8
-_DICTIONARY_BYTES = 32 * 1024
+
+# Coordinates and ids rarely repeat, so a small dictionary lets the writer give up on them early. The second
+# version of the format then stores ids as differences, which takes next to no room where they are in order.
+GEOMETRY_ENCODING = {"parquet.dictionary.page.size": 32 * 1024, "parquet.writer.version": "v2"}
 
 _scratch_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 _open_scope: ContextVar[list[DataFrame]] = ContextVar("open_scope")
@@ -63,8 +66,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     scratch = shared_root(spark) / _SCRATCH_NAME
     scratch.make_temporary()
     folder = scratch / uuid.uuid4().hex
-    # Coordinates and ids rarely repeat, so a small dictionary lets the writer give up on them early.
-    rows.write.option("parquet.dictionary.page.size", _DICTIONARY_BYTES).parquet(folder.uri, compression="zstd")
+    rows.write.options(**GEOMETRY_ENCODING).parquet(folder.uri, compression="zstd")
     table = spark.read.schema(rows.schema).parquet(folder.uri)
     _scratch_folders[table] = folder
     _open_scope.get([]).append(table)

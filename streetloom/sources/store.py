@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streetloom.operators.skew import shuffle_partitions
-from streetloom.runtime import counted, new_folder
+from streetloom.runtime import GEOMETRY_ENCODING, counted, new_folder
 from streetloom.sources.filesystem import SharedPath
 
 log = logging.getLogger(__name__)
@@ -226,7 +226,8 @@ class TableStore:
         observed, observation = counted(rows, {"n_rows": F.lit(True), **(tallies or {})})
         writer = observed.write.options(header=True, maxRecordsPerFile=rows_per_file)
         if base.file_format == "parquet":
-            writer = writer.option("compression", "zstd")
+            has_coordinates = any(kind in ("float", "double") for _, kind in rows.dtypes)
+            writer = writer.options(compression="zstd", **(GEOMETRY_ENCODING if has_coordinates else {}))
         writer.save(folder.uri, base.file_format, "append", list(partition_by) or None)
 
         counts = dict(observation.get)
