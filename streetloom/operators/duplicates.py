@@ -21,6 +21,8 @@ from streetloom.runtime import materialize
 _PATCH = ("patch_x", "patch_y")
 # Patches of so many search cells a side copy about one midpoint in eight to a neighbour.
 _CELLS_PER_PATCH = 8
+# A patch holds several links of a street in a row, so that their shared ends compress in the shuffle.
+_LEAST_PATCH_SIZE = 256.0
 
 
 def drop_copies(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -68,27 +70,38 @@ def drop_near_duplicates(links: DataFrame, radius: Column | float, by: Sequence[
     A link looks through the midpoints in its patch of the map until one displaces it. In a crowded patch that
     could take long, so there the links are judged by clique.
     """
-    reach, patch = F.lit(radius) * 2, [*by, *_PATCH]
-    size = cell_size(reach) * _CELLS_PER_PATCH
-    placed = links.withColumns(midpoint())
-    own = placed.withColumns(own_cell(size, _PATCH))
-    nearby = cells_near_boxes(placed, ("x", "y") * 2, reach, size).withColumnsRenamed(dict(zip(CELL, _PATCH)))
-    patches = Groups(nearby, patch, size="joinKeyRows")
+    reach = F.lit(radius) * 2
+    size = F.greatest(cell_size(reach) * _CELLS_PER_PATCH, F.lit(_LEAST_PATCH_SIZE))
+    nearby = cells_near_boxes(links.withColumns(midpoint()), ("x", "y") * 2, reach, size, _PATCH).drop("x", "y")
+    patches = Groups(nearby, [*by, *_PATCH], size="joinKeyRows")
     if patches.hot is None:
-        return _undisplaced(own, nearby, reach, patch).select(*links.columns)
+        return _undisplaced(nearby, reach, size, by).select(*links.columns)
+
+    nearby, crowded = patches.split(nearby)
+    leaders = _undisplaced_leaders(materialize(crowded), radius, patches.by).alias("own").filter(_is_at_home(size))
+    return _undisplaced(nearby, reach, size, by).select(*links.columns).union(leaders.select(*links.columns))
+
+
+def _undisplaced(nearby: DataFrame, reach: Column, size: Column, by: Sequence[str]) -> DataFrame:
+    """A link's copies in other patches meet themselves and go.
+
+    For a single network both sides have the same columns under the same names, so Spark runs one shuffle for both.
+    """
+    rivals = nearby.withColumnsRenamed({key: f"other_{key}" for key in by}).hint("merge").alias("rival")
+    same_patch = " AND ".join([*(f"{key} <=> other_{key}" for key in by), *(f"own.{c} = rival.{c}" for c in _PATCH)])
+    is_rival = " AND ".join([*(f"{key} IS NOT NULL" for key in by), "rival.link_id < own.link_id"])
+    displaces = F.expr(is_rival) & (distance(*_midpoint_of("own"), *_midpoint_of("rival")) <= reach)
+    return nearby.alias("own").join(rivals, F.expr(same_patch) & (displaces | ~_is_at_home(size)), "left_anti")
+
 
-    (own, _), (nearby, crowded) = patches.split(own), patches.split(nearby)
-    leaders = _undisplaced_leaders(materialize(crowded.drop("x", "y")), radius, patch).withColumns(midpoint())
-    for name, home in own_cell(size, _PATCH).items():
-        leaders = leaders.filter(F.col(name) == home)
-    return _undisplaced(own, nearby, reach, patch).select(*links.columns).union(leaders.select(*links.columns))
+def _midpoint_of(side: str) -> list[Column]:
+    return [F.expr(f"({side}.{axis}1 + {side}.{axis}2) / 2") for axis in "xy"]
 
 
-def _undisplaced(links: DataFrame, nearby: DataFrame, reach: Column, patch: Sequence[str]) -> DataFrame:
-    rivals = as_others(nearby.select(*patch, "link_id", "x", "y"))
-    is_rival = F.expr(" AND ".join([*(f"{key} = other_{key}" for key in patch), "other_link_id < link_id"]))
-    is_near = distance(*midpoint().values(), "other_x", "other_y") <= reach
-    return links.join(rivals.hint("merge"), is_rival & is_near, "left_anti")
+def _is_at_home(size: Column) -> Column:
+    """Is the link ``own`` in the patch of its midpoint, rather than copied there from a neighbour?"""
+    x, y = _midpoint_of("own")
+    return (F.col("own.patch_x") == F.floor(x / size)) & (F.col("own.patch_y") == F.floor(y / size))
 
 
 def _undisplaced_leaders(links: DataFrame, radius: Column | float, by: Sequence[str]) -> DataFrame:

@@ -14,17 +14,20 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetloom.functions.geometry import ENDS, distance, distance_to_segment, undirected
+from streetloom.functions.geometry import ENDS, distance, distance_to_segment, midpoint, undirected
 from streetloom.operators.ordering import first_by
-from streetloom.operators.skew import balanced_join, balanced_semi_join, limit, lookup
+from streetloom.operators.skew import Groups, balanced_join, balanced_semi_join, limit, lookup, spread
 from streetloom.runtime import materialize, materialize_and_count
 
 CELL = ("cell_x", "cell_y")
 _INNER_CELL = ("inner_x", "inner_y")
+_DISTRICT = ("district_x", "district_y")
 
 # About three typical street links, so that most links lie in one cell.
 SEGMENT_CELL_SIZE = 128.0
 _AREA_CELL_SIZE = 2048.0
+# Wide enough for a run of some twenty links, and narrow enough to hold few rows.
+_DISTRICT_SIZE = 1024.0
 # Cells this many times the search distance copy each point about twice.
 _CELLS_PER_REACH = 4
 # Added to every reach, so that floating-point error at a cell's edge cannot lose a pair.
@@ -44,11 +47,13 @@ def cell_size(reach: Column | float) -> Column:
     return (F.lit(reach) + _SLACK) * _CELLS_PER_REACH
 
 
-def cells_near_boxes(rows: DataFrame, box: Sequence[str], reach: Column | float, size: Column | float) -> DataFrame:
+def cells_near_boxes(
+    rows: DataFrame, box: Sequence[str], reach: Column | float, size: Column | float, names: Sequence[str] = CELL
+) -> DataFrame:
     """Copy each row to every cell within ``reach`` of its box, given as the columns west, south, east, north."""
     west, south, east, north = map(F.col, box)
     pad = F.lit(reach) + _SLACK
-    for name, low, high in zip(CELL, (west, south), (east, north)):
+    for name, low, high in zip(names, (west, south), (east, north)):
         rows = rows.withColumn(name, F.explode(F.sequence(F.floor((low - pad) / size), F.floor((high + pad) / size))))
     return rows
 
@@ -106,8 +111,8 @@ def points_near_segments(points: DataFrame, segments: DataFrame, reach: float, b
 def points_near_points(points: DataFrame, others: DataFrame, reach: float, by: Sequence[str] = ()) -> DataFrame:
     """Every pair of points ``x, y`` and ``other_x, other_y`` at most ``reach`` apart, with its ``distance``."""
     size = cell_size(reach)
-    spread = cells_near_boxes(others, ("other_x", "other_y") * 2, reach, size)
-    pairs = balanced_join(points.withColumns(own_cell(size)), spread, [*by, *CELL]).drop(*CELL)
+    copies = cells_near_boxes(others, ("other_x", "other_y") * 2, reach, size)
+    pairs = balanced_join(points.withColumns(own_cell(size)), copies, [*by, *CELL]).drop(*CELL)
     return pairs.withColumn("distance", distance("x", "y", "other_x", "other_y")).filter(F.col("distance") <= reach)
 
 
@@ -121,6 +126,26 @@ def distinct_segments(segments: DataFrame) -> DataFrame:
     return segments.select(*ENDS).withColumns(undirected()).distinct()
 
 
+def district_by_district(
+    operator: Callable[[DataFrame, Sequence[str]], DataFrame],
+    links: DataFrame,
+    by: Sequence[str] = (),
+    points: DataFrame | None = None,
+) -> DataFrame:
+    """``operator(links, by)``, for an aggregation that only ever combines links or segments with the same midpoint.
+
+    Neighbours share their ends, so they compress well while they stay together, and a shuffle by exact key parts
+    them. Here they are shuffled and returned by square of the map. Crowded squares are left to the operator's own
+    shuffle. To find those, ``points`` may be a table that is about as dense as ``links`` and cheaper to read.
+    """
+    keys, district = [*by, *_DISTRICT], own_cell(_DISTRICT_SIZE, _DISTRICT)
+    placed = links.withColumns(midpoint()).withColumns(district).select(*_DISTRICT, *links.columns)
+    districts = Groups(placed if points is None else points.withColumns(district), keys)
+    ordinary, *crowded = [placed] if districts.hot is None else districts.split(placed)
+    results = (operator(rows, keys) for rows in (spread(ordinary, keys, districts.n_rows), *crowded))
+    return reduce(DataFrame.unionByName, results).sortWithinPartitions(*keys, "link_id").drop(*_DISTRICT)
+
+
 def segments_around(points: DataFrame, segments: DataFrame, reach: float) -> DataFrame:
     """A stored superset of the segments within ``reach`` of ``points``: those in the same few square kilometres.
 

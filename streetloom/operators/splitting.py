@@ -13,6 +13,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from streetloom.operators.kernels import nearest_others
 from streetloom.operators.nodes import count_nodes
@@ -22,6 +23,8 @@ from streetloom.operators.spatial import as_others, closest_at_any_distance, poi
 from streetloom.runtime import counted, materialize
 
 _FIRST_REACH = 1 / 32
+# Links with consecutive numbers share nodes, which compress if a run of so many goes to the same task.
+_LINKS_PER_RUN = 256
 _SEGMENT_COLUMNS = (
     "link_id",
     "bigint(pair_idx) AS pair_idx",
@@ -124,9 +127,12 @@ def _split_in_row(held: DataFrame, tie: float, by: Sequence[str]) -> DataFrame:
     bounds = f"transform(gaps, own -> array_min(own) + {float(tie)!r}D)"
     choice = f"zip_with(gaps, {bounds}, (own, bound) -> int(array_position(transform(own, d -> d <= bound), true)) - 1)"
     givers = "filter(sequence(0, size(nodes) - 1), i -> choice[i] > i OR choice[choice[i]] != i)"
+    is_numbered = isinstance(held.schema["link_id"].dataType, IntegralType)
+    run = f"link_id div {_LINKS_PER_RUN}" if is_numbered else "hash(link_id)"
     return (
-        held.repartition(*by, "link_id")
-        .groupBy(*by, "link_id")
+        held.selectExpr(*by, f"{run} AS run", "link_id", "node_id", "x", "y")
+        .repartition(*by, "run")
+        .groupBy(*by, "run", "link_id")
         .agg(F.sort_array(F.collect_list(F.struct("node_id", "x", "y"))).alias("nodes"))
         .filter("size(nodes) > 1")
         .withColumn("gaps", F.expr(f"if(size(nodes) = 2, NULL, {gaps})"))

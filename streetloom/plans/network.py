@@ -43,6 +43,7 @@ from streetloom.operators.nodes import (
 )
 from streetloom.operators.ordering import number_rows
 from streetloom.operators.shapes import route_lines
+from streetloom.operators.spatial import district_by_district
 from streetloom.operators.splitting import (
     UnusualLinks,
     drop_repeated_segments,
@@ -138,8 +139,8 @@ class NetworkBuild:
     def simplify(self, lines: DataFrame) -> DataFrame:
         """Reduce lines to the links that survive the removal of exact and near duplicates."""
         radius = self.settings.duplicate_radius
-        raw = self.chop(lines)
-        distinct = self._stage("distinct_links", lambda: drop_copies(raw.drop("line_id", "pos"), self.by))
+        raw = self.chop(lines).drop("line_id", "pos")
+        distinct = self._stage("distinct_links", lambda: district_by_district(drop_copies, raw, self.by))
         return self._stage("surviving_links", lambda: drop_near_duplicates(distinct, radius, self.by), radius)
 
     def with_origin(self, rows: DataFrame) -> DataFrame:
@@ -179,8 +180,8 @@ class NetworkBuild:
         else:
             unusual = UnusualLinks(held, self.by)
             pieces, dropped = split_at_nearest(held, self.settings.tie, self.by, unusual), unusual.dropped
-        segments = drop_repeated_segments(pieces, self.by).withColumn("segment_id", segment_id())
-        return Network(endpoints, nodes, held, pieces, segments, dropped)
+        segments = district_by_district(drop_repeated_segments, pieces, self.by, held)
+        return Network(endpoints, nodes, held, pieces, segments.withColumn("segment_id", segment_id()), dropped)
 
     def report_dropped(self, sizes: DataFrame) -> DataFrame:
         """Store those of the links ``(link_id, n_nodes)`` that hold fewer than two nodes."""
@@ -204,7 +205,7 @@ class NetworkBuild:
 
         The tables that only serve to explain the output, ``endpoints`` and ``dropped_links``, are stored meanwhile.
         """
-        rows = network.segments.drop("from_node", "to_node", "is_split")
+        rows = network.segments.drop("from_node", "to_node", "segment_id")
         numbered, endpoints, _ = run_together(
             self.store.spark,
             [
@@ -214,7 +215,7 @@ class NetworkBuild:
             ],
         )
         self.endpoint_links(endpoints, network.held).createOrReplaceTempView("endpoint_links")
-        return numbered.select(*self.by, "link_id", "segment_id", "new_id", *ENDS)
+        return numbered.select(*self.by, "link_id", segment_id().alias("segment_id"), "new_id", *ENDS)
 
     def publish(self, network: Network, output: str) -> DataFrame:
         """Replace the table ``output`` with the network's numbered segments."""
